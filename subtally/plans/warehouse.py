@@ -1,0 +1,32 @@
+"""Where a warehouse keeps its tables."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from subtally.models.graph import Models
+from subtally.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """A folder of tables: `raw/` and `rejected/` per source, `marts/`, and `reports/` of the runs."""
+
+    spark: SparkSession
+    location: str
+
+    def raw(self, source: str) -> Table:
+        return Table(self.spark, f"{self.location}/raw/{source}")
+
+    def rejected(self, source: str) -> Table:
+        return Table(self.spark, f"{self.location}/rejected/{source}")
+
+    def mart(self, name: str) -> Table:
+        return Table(self.spark, f"{self.location}/marts/{name}")
+
+    def report(self, name: str) -> Table:
+        return Table(self.spark, f"{self.location}/reports/{name}")
+
+    def models(self) -> Models:
+        """The models over the stored raw layer."""
+        return Models(lambda source: self.raw(source).read())
