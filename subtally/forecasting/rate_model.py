@@ -22,13 +22,17 @@ MAX_LEVELS = 24
 # Sums of floats depend on the order in which tasks finish. Cutting that noise off keeps reruns identical.
 _DECIMALS = 8
 
-# The largest log rate, so that an extrapolated trend stays finite.
-_MAX_SCORE = 50.0
+# How each family turns its score into a rate. The cap keeps an extrapolated trend finite.
+_RATE_OF_SCORE = {
+    "binomial": lambda score: 1 / (1 + F.exp(-score)),
+    "poisson": lambda score: F.exp(F.least(score, F.lit(50.0))),
+    "gaussian": lambda score: F.greatest(score, F.lit(0.0)),
+}
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """A fitted model: `family` is 'binomial' for a probability or 'poisson' for an amount per exposure."""
+    """A fitted model: `family` is 'binomial' for a probability, 'poisson' for a count, 'gaussian' for an amount."""
 
     family: str
     intercept: float
@@ -43,7 +47,7 @@ class RateModel:
             score += F.coalesce(by_level[_level(factor)], F.lit(0.0))
         for trend, slope in self.slopes.items():
             score += F.col(trend) * slope
-        return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(F.least(score, F.lit(_MAX_SCORE)))
+        return _RATE_OF_SCORE[self.family](score)
 
 
 def fit_rate_model(
@@ -79,7 +83,8 @@ def fit_rate_model(
         array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
     ).cache()
     try:
-        fitted = GeneralizedLinearRegression(family=family, weightCol="exposure", regParam=penalty).fit(training)
+        regression = GeneralizedLinearRegression(family=family, weightCol="exposure", regParam=penalty, maxIter=100)
+        fitted = regression.fit(training)
     finally:
         training.unpersist()
 

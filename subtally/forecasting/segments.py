@@ -17,7 +17,7 @@ from subtally.functions.dates import AS_OF
 from subtally.operators.concurrent import side_by_side
 from subtally.sources.scratch import pinned
 
-STARTS = 6
+STARTS = 3
 
 # The side of a grid cell, in standard deviations.
 _CELL = 0.125
@@ -77,7 +77,7 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
             return [[0.0] * len(points.columns)]
         runs = side_by_side(
             points.sparkSession,
-            lambda seed: KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=2e-3).fit(cells),
+            lambda seed: KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(cells),
             range(STARTS),
         )
     finally:

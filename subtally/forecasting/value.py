@@ -16,7 +16,8 @@ from subtally.sources.scratch import pinned
 
 HORIZON_MONTHS = 6
 
-VALUE_FACTORS = ("standing_and_size", "acquisition_channel", "commitment", "age")
+COLLECTION_FACTORS = ("standing_and_size", "acquisition_channel", "commitment", "age")
+WINDFALL_FACTORS = ("standing_and_size", "age")
 
 
 def ltv_prediction(
@@ -24,9 +25,9 @@ def ltv_prediction(
 ) -> DataFrame:
     """For each customer signed up by the month end `cutoff`: the next six months' cash, predicted and actual.
 
-    A customer's running plans commit them to some billing. The model learns, from the half year before
-    the cutoff, what share of such a commitment is collected after churn, plan changes and failures, and
-    what free and lapsed customers bring without one.
+    A customer's running plans commit them to some billing. Two models learn from the half year before
+    the cutoff: what share of a commitment is collected after churn, plan changes and failures, and what
+    free, prepaid and lapsed customers bring without one.
     """
     earlier = month_end(cutoff, -HORIZON_MONTHS)
     accounts = (
@@ -41,10 +42,12 @@ def ltv_prediction(
     profiles = pinned(customers.where(F.col("signup_date") <= cutoff).join(accounts, "customer_id", "left"))
 
     training = _examples(profiles, "then", earlier)
-    collected = F.greatest("cash", F.lit(0))
-    model = fit_rate_model(training, "poisson", collected, VALUE_FACTORS, exposure=F.col("exposure"), penalty=1e-4)
+    cash, committed = F.col("cash"), F.col("committed")
+    collection = fit_rate_model(training.where(committed > 0), "gaussian", cash, COLLECTION_FACTORS, exposure=committed)
+    windfall = fit_rate_model(training.where(committed <= 0), "gaussian", cash, WINDFALL_FACTORS)
+    predicted = F.when(committed > 0, collection.rate() * committed).otherwise(windfall.rate())
     return _examples(profiles, "now", cutoff).select(
-        "customer_id", F.col("cash").alias("actual_cash"), (model.rate() * F.col("exposure")).alias("predicted_cash")
+        "customer_id", cash.alias("actual_cash"), predicted.alias("predicted_cash")
     )
 
 
@@ -84,15 +87,15 @@ def _outlook(day: date, before: str, after: str) -> Column:
 
 
 def _examples(profiles: DataFrame, outlook: str, day: date) -> DataFrame:
-    """The customers known on `day` with the model's factors. Without a commitment, the exposure is 1."""
-    committed, is_paying = F.col(f"{outlook}.committed"), F.col(f"{outlook}.is_paying")
+    """The customers known on `day` with the models' factors, their commitment and the cash that followed."""
+    committed, is_paying = or_zero(f"{outlook}.committed"), F.col(f"{outlook}.is_paying")
     standing = F.when(committed > 0, "billed").when(is_paying, "prepaid").when(~is_paying, "free").otherwise("lapsed")
     return profiles.where(F.col("signup_date") <= day).select(
         "customer_id",
         F.struct(standing, label("company_size")).alias("standing_and_size"),
         label("acquisition_channel").alias("acquisition_channel"),
-        band(or_zero(committed), 0, 100, 300, 1000).alias("commitment"),
+        band(committed, 100, 300, 1000).alias("commitment"),
         band(F.datediff(F.lit(day), "signup_date"), 45, 180, 365).alias("age"),
-        F.when(committed > 0, committed).otherwise(1).alias("exposure"),
+        committed.alias("committed"),
         or_zero(f"{outlook}.cash").cast(TOTAL).alias("cash"),
     )

@@ -21,8 +21,12 @@ _MONEY = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without leading and trailing space separators."""
-    return F.btrim(text, F.lit(SPACES))
+    """The text without leading and trailing space separators.
+
+    ASCII text can only be padded with plain spaces, which Spark trims several times faster.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def label(text: Column | str) -> Column:

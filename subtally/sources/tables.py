@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,14 +56,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this version after later writes."""
-        commit = self._latest()
-        if not commit.version:
-            raise FileNotFoundError(f"no table has been written to {self.location}")
+        commit = self._written()
         return self._merged(commit, list(commit.parts))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys in the one-column `keys`, as the first half of an upsert."""
-        return self.read().join(keys.distinct(), keys.columns, "left_semi")
+        """The stored rows of some upsert keys, given as one column. No other key's versions are compared."""
+        commit = self._written()
+        versions = self._scan(commit, list(commit.parts)).join(keys.distinct(), keys.columns, "left_semi")
+        if commit.key is None:
+            return versions.drop("_part")
+        age = F.rank().over(Window.partitionBy(commit.key).orderBy(F.desc("_part")))
+        return versions.withColumn("_part", age).where(F.col("_part") == 1).drop("_part")
 
     def create(self, schema: StructType) -> "Table":
         """Start a table that does not exist yet, without rows."""
@@ -110,21 +113,19 @@ class Table:
 
     def _merged(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
         """The rows of the parts; in an upserted table, each key's rows from the newest part that has it."""
+        rows = self._scan(commit, parts)
+        columns = rows.columns[:-1]
+        if commit.key is not None and len(parts) > 1:
+            newest = rows.where(F.col("_part") > 0).groupBy(commit.key).agg(F.max("_part").alias("_newest"))
+            rows = rows.join(newest, commit.key, "left").where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
+        return rows.select(*columns)
+
+    def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
+        """All rows of the parts, with each part's place in the list as `_part`."""
         schema = StructType.fromJson(commit.schema)
-        if not parts:
-            return small_frame(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema)
-        folders = [self._folder(name) for name in parts]
-        if commit.key is None or len(parts) == 1:
-            return reader.parquet(*folders)
-        numbered = [reader.parquet(folder).withColumn("_part", F.lit(i)) for i, folder in enumerate(folders)]
-        newest = union_all(numbered[1:]).groupBy(commit.key).agg(F.max("_part").alias("_newest"))
-        return (
-            union_all(numbered)
-            .join(newest, commit.key, "left")
-            .where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
-            .select(*numbered[0].columns[:-1])
-        )
+        scans = [self.spark.read.schema(schema).parquet(self._folder(name)) for name in parts]
+        scans = scans or [small_frame(self.spark, [], schema.toDDL())]
+        return union_all(scan.withColumn("_part", F.lit(place)) for place, scan in enumerate(scans))
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         name = uuid4().hex
@@ -149,6 +150,11 @@ class Table:
             self._known = _Commit(**json.loads(self._commit_file(version).read_text()))
         return self._known
 
+    def _written(self) -> _Commit:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.location}")
+        return self._known
+
     def _folder(self, part: str) -> str:
         return f"{self.location}/data/{part}"
 
