@@ -24,6 +24,10 @@ def _with_inputs(name: str) -> list[str]:
     return list(dict.fromkeys([*(needed for table in inputs for needed in _with_inputs(table)), name]))
 
 
+def has_definition(name: str) -> bool:
+    return name in _definitions()
+
+
 def definition(name: str) -> str:
     """One self-contained SELECT over the raw tables for the definition called `name`."""
     steps = ",\n".join(f"{step} AS (\n{_definitions()[step]})" for step in _with_inputs(name))

@@ -22,10 +22,13 @@ MAX_LEVELS = 24
 # Sums of floats depend on the order in which tasks finish. Cutting that noise off keeps reruns identical.
 _DECIMALS = 8
 
-# How each family turns its score into a rate. The cap keeps an extrapolated trend finite.
+# A trend fitted to one burst would run away, so no prediction exceeds this multiple of the highest rate seen.
+MAX_EXTRAPOLATION = 10
+
+# How each family turns its score into a rate.
 _RATE_OF_SCORE = {
     "binomial": lambda score: 1 / (1 + F.exp(-score)),
-    "poisson": lambda score: F.exp(F.least(score, F.lit(50.0))),
+    "poisson": F.exp,
     "gaussian": lambda score: F.greatest(score, F.lit(0.0)),
 }
 
@@ -35,7 +38,8 @@ class RateModel:
     """A fitted model: `family` is 'binomial' for a probability, 'poisson' for a count, 'gaussian' for an amount."""
 
     family: str
-    intercept: float
+    ceiling: float = 0.0
+    intercept: float = 0.0
     level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
@@ -47,7 +51,7 @@ class RateModel:
             score += F.coalesce(by_level[_level(factor)], F.lit(0.0))
         for trend, slope in self.slopes.items():
             score += F.col(trend) * slope
-        return _RATE_OF_SCORE[self.family](score)
+        return F.least(_RATE_OF_SCORE[self.family](score), F.lit(self.ceiling))
 
 
 def fit_rate_model(
@@ -72,13 +76,15 @@ def fit_rate_model(
             F.count("*").alias("rows"),
         )
     )
-    if cells.where(F.col("outcome") > 0).isEmpty():
-        return RateModel(family, float("-inf"))
+    observed = F.col("outcome") / F.col("exposure")
+    highest = cells.agg(F.max(observed)).first()[0] or 0.0
+    if highest <= 0:
+        return RateModel(family)
 
     levels = _frequent_levels(cells, factors)
     features = [*(F.col(factor) == level for factor, level in levels), *map(F.col, trends)]
     training = cells.select(
-        (F.col("outcome") / F.col("exposure")).alias("label"),
+        observed.alias("label"),
         "exposure",
         array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
     ).cache()
@@ -93,7 +99,8 @@ def fit_rate_model(
     for (factor, level), weight in zip(levels, weights[: len(levels)], strict=True):
         level_weights[factor][level] = weight
     slopes = dict(zip(trends, weights[len(levels) :], strict=True))
-    return RateModel(family, round(fitted.intercept, _DECIMALS), dict(level_weights), slopes)
+    intercept = round(fitted.intercept, _DECIMALS)
+    return RateModel(family, highest * MAX_EXTRAPOLATION, intercept, dict(level_weights), slopes)
 
 
 def band(value: Column, *upper_bounds: float) -> Column:

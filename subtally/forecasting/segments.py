@@ -73,11 +73,11 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
         .cache()
     )
     try:
-        if not cells.count():
+        if cells.count() <= 1:
             return [[0.0] * len(points.columns)]
         runs = side_by_side(
             points.sparkSession,
-            lambda seed: KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(cells),
+            lambda seed: KMeans(k=count, seed=seed, weightCol="count", maxIter=100, tol=0.005, solver="row").fit(cells),
             range(STARTS),
         )
     finally:

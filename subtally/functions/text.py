@@ -25,8 +25,7 @@ def trimmed(text: Column | str) -> Column:
 
     ASCII text can only be padded with plain spaces, which Spark trims several times faster.
     """
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
+    return F.when(_is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
 
 
 def label(text: Column | str) -> Column:
@@ -49,15 +48,29 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def as_date(text: Column | str) -> Column:
+def as_date(column: str) -> Column:
     """A real day written yyyy-mm-dd, padding aside; otherwise null."""
-    return _unpadded_match(text, _DATE).try_cast("date")
+    text = F.col(column)
+    has_shape = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8)
+    return _strict_cast(text, _DATE, "date", is_plain=has_shape & (text >= "1"))
 
 
-def as_money(text: Column | str) -> Column:
+def as_money(column: str) -> Column:
     """A plain decimal number rounded half away from zero to cents; null if unreadable or too large."""
-    return _unpadded_match(text, _MONEY).try_cast(PRICE)
+    text = F.col(column)
+    return _strict_cast(text, _MONEY, PRICE, is_plain=_is_ascii(text) & (text >= "0") & ~F.lower(text).contains("e"))
 
 
-def _unpadded_match(text: Column | str, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A\p{{Zs}}*+({pattern})\p{{Zs}}*+\z", 1)
+def _strict_cast(text: Column, pattern: str, data_type: str, is_plain: Column) -> Column:
+    """Cast the text if it matches `pattern`, padding aside.
+
+    Matching costs several times as much as casting, so nearly all values skip it: text that `is_plain`
+    and ends in a digit has none of the forms that the cast accepts and the pattern does not.
+    """
+    ends_in_digit = F.substring(text, -1, 1).between("0", "9")
+    matched = F.regexp_extract(text, rf"\A\p{{Zs}}*+({pattern})\p{{Zs}}*+\z", 1)
+    return F.when(is_plain & ends_in_digit, text).otherwise(matched).try_cast(data_type)
+
+
+def _is_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) == F.length(text)

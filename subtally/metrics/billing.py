@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import AS_OF, billing_day, month_of, months_apart
+from subtally.functions.dates import AS_OF, billing_day, month_end, month_of, months_apart
 from subtally.functions.money import CHARGE, PRICE, or_zero, total, total_over
+from subtally.functions.text import or_unknown
 from subtally.models.staging import has_status
 from subtally.operators.frames import union_all
 from subtally.operators.joins import join_catalogue, lookup
@@ -23,6 +24,27 @@ def billing_schedule(periods: DataFrame, plans: DataFrame, as_of: date = AS_OF)
     )
 
 
+def renewal_calendar(periods: DataFrame, plans: DataFrame, as_of: date = AS_OF, months: int = 12) -> DataFrame:
+    """What the periods running on `as_of` will be charged in each coming month and tier, if none changes.
+
+    Yearly renewals are shown apart: each is a decision by the customer, and the month's largest risk.
+    """
+    running = periods.where((F.col("start_date") <= as_of) & (F.col("valid_date") > as_of))
+    steps_done = F.floor(months_apart(F.lit(as_of), "start_date") / F.col("step_months")).cast("int")
+    is_yearly = F.col("step_months") == 12
+    return (
+        _charges(_billing_terms(running, plans, month_end(as_of, months)), first_step=steps_done)
+        .where(F.col("charge_date") > as_of)
+        .groupBy(month_of("charge_date").alias("billing_month"), or_unknown("tier").alias("tier"))
+        .agg(
+            F.count("*").alias("charges"),
+            total("amount").alias("amount"),
+            F.count_if(is_yearly).alias("yearly_renewals"),
+            total("amount", is_yearly).alias("yearly_amount"),
+        )
+    )
+
+
 def billing_reconciliation(schedule: DataFrame, payments: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The subscriptions and months whose collected cash differs from the expected charges, and how."""
     charges = schedule.select("subscription_id", F.col("charge_date").alias("day"), F.col("amount").alias("charged"))

@@ -21,18 +21,17 @@ from subtally.operators.series import fill_gaps
 def period_changes(periods: DataFrame, unit: CalendarUnit, through: date, by: Sequence[str] = ()) -> DataFrame:
     """Per group and `day`, the change in `subscriptions`, `paid_subscriptions` and `mrr`.
 
-    An empty or reversed period leaves a change of 0 on its start date.
+    An empty or reversed period leaves a change of 0 on its start date; one without a start leaves none.
     """
-    start = unit.start_of(F.col("start_date"))
-    end = F.greatest(unit.start_of(F.col("valid_date")), start)
-    price = or_zero("mrr")
+    start, end, price = F.col("start_date"), F.col("valid_date"), or_zero("mrr")
+    stop = F.when(start <= end, end).otherwise(start)
 
     def edge(day: Column, sign: int, amount: Column) -> Column:
         return F.struct(day.alias("day"), F.lit(sign).alias("sign"), amount.alias("amount"))
 
     return (
-        periods.where(F.isnotnull("start_date"))
-        .select(*by, (price > 0).alias("is_paid"), F.inline(F.array(edge(start, 1, price), edge(end, -1, -price))))
+        periods.withColumns({"start_date": unit.start_of(start), "valid_date": unit.start_of(end)})
+        .select(*by, (price > 0).alias("is_paid"), F.inline(F.array(edge(start, 1, price), edge(stop, -1, -price))))
         .where(F.col("day") <= through)
         .groupBy(*by, "day")
         .agg(

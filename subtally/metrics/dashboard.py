@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.money import or_zero, ratio, total
+from subtally.functions.money import TOTAL, or_zero, ratio
 from subtally.functions.text import or_unknown
 from subtally.models.staging import has_status
-from subtally.operators.frames import union_all
+from subtally.operators.frames import small_frame, union_all
 from subtally.operators.joins import lookup
 
 CUSTOMER_FILTERS = frozenset(
@@ -25,40 +25,21 @@ PAYMENT_FILTERS = frozenset({"currency", "status"})
 PLAN_FILTERS = frozenset({"tier"})
 GRAINS = ("month", "quarter", "year")
 
-
-def executive_dashboard(bridge: DataFrame, payment_facts: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Revenue, churn, cash and acquisition for every month that any of the three marts knows."""
-    revenue = bridge.select(F.col("event_month").alias("report_month"), "ending_mrr", "net_mrr_change", "churned_mrr")
-    cash = payment_facts.groupBy(F.col("payment_month").alias("report_month")).agg(*_payment_measures())
-    signups = dim_customers.groupBy(F.col("cohort_month").alias("report_month")).agg(*_customer_measures())
-    months = (
-        union_all([revenue, cash, signups])
-        .where(F.isnotnull("report_month"))
-        .groupBy("report_month")
-        .agg(
-            *(F.max(name).alias(name) for name in ("ending_mrr", "payments", "success_rate", "new_customers")),
-            *(total(name).alias(name) for name in ("net_mrr_change", "churned_mrr", "collected_cash", "cohort_ltv")),
-        )
-        .fillna(0, ["payments", "new_customers"])
-        .withColumn("ending_mrr", _carried_forward("report_month"))
-    )
-    return months.select(
-        "report_month",
-        "ending_mrr",
-        "net_mrr_change",
-        ratio("net_mrr_change", F.col("ending_mrr") - F.col("net_mrr_change")).alias("mrr_growth"),
-        "churned_mrr",
-        "payments",
-        "collected_cash",
-        "success_rate",
-        "new_customers",
-        "cohort_ltv",
-    )
+# The figures that add up over time, and their types.
+_ADDITIVE = {
+    "net_mrr_change": TOTAL,
+    "churned_mrr": TOTAL,
+    "payments": "bigint",
+    "successes": "bigint",
+    "collected_cash": TOTAL,
+    "new_customers": "bigint",
+    "cohort_ltv": TOTAL,
+}
 
 
 @dataclass(frozen=True)
 class Slice:
-    """A dashboard request: the accepted values of some columns, a range of months, and a time grain."""
+    """A dashboard request: the accepted values of some columns, a time grain, and a range of months."""
 
     filters: Mapping[str, Sequence] = field(default_factory=dict)
     grain: str = "month"
@@ -71,9 +52,16 @@ class Slice:
         if self.grain not in GRAINS:
             raise ValueError(f"the grain must be one of {', '.join(GRAINS)}")
 
-    def has_begun_by(self, month: Column, grain: str = "month") -> Column:
-        """Whether the range starts in or before the period of `grain` that begins with `month`."""
-        return month >= F.trunc(F.lit(self.first_month), grain) if self.first_month else month.isNotNull()
+    def applied_to(self, mart: DataFrame, columns: frozenset[str]) -> DataFrame:
+        """The rows that pass the filters on `columns`. A None among the values selects nulls."""
+        for name in sorted(self.filters.keys() & columns):
+            values = list(self.filters[name])
+            mart = mart.where(F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values)))
+        return mart
+
+    def has_begun_by(self, start: Column, grain: str = "month") -> Column:
+        """Whether the range starts in or before the period of `grain` that begins on `start`."""
+        return start >= F.trunc(F.lit(self.first_month), grain) if self.first_month else start.isNotNull()
 
     def lasts_until(self, month: Column) -> Column:
         return month <= self.last_month if self.last_month else month.isNotNull()
@@ -95,87 +83,89 @@ class Dashboard:
 
     def answer(self, request: Slice) -> DataFrame:
         """One row per period in which a mart that the filters reach has something to show."""
-        sections = [
-            self._revenue(request),
-            self._churn(request),
-            self._cash(request),
-            self._signups(request),
-        ]
-        figures = [name for section in sections for name in section.columns[1:]]
-        periods = union_all(sections).groupBy("period_start").agg(*(F.max(name).alias(name) for name in figures))
-        if not request.filters:
-            periods = periods.withColumn("ending_mrr", _carried_forward("period_start"))
-        return periods.where(request.has_begun_by(F.col("period_start"), request.grain))
+        months = self._monthly_figures(request)
+        month, period = F.col("month"), F.col("period_start")
 
-    def plans(self, request: Slice) -> DataFrame:
-        """The plans in the tiers that the request selects, for slicers and price lists."""
-        plans = self._marts["dim_plans"].withColumn("tier", or_unknown("tier"))
-        return _matching(plans, request, PLAN_FILTERS)
+        def summed(figure: str) -> Column:
+            if figure not in months.columns:
+                return F.lit(None)
+            return F.coalesce(F.sum(F.when(request.has_begun_by(month), F.col(figure))), F.lit(0))
 
-    def _revenue(self, request: Slice) -> DataFrame:
-        """Months before the range add no flows, but stay so that their balance can be carried into it."""
-        month = F.col("event_month")
+        # Months before the range add to no sum, but stay until their balance has been carried into it.
+        balance = or_zero(F.last("balance", ignorenulls=True).over(Window.orderBy(period)))
         return (
-            self._marts["mrr_by_month"]
-            .where(F.lit(not request.filters) & request.lasts_until(month))
+            months.where(request.lasts_until(month))
             .groupBy(F.trunc(month, request.grain).alias("period_start"))
             .agg(
-                F.max_by("ending_mrr", month).alias("ending_mrr"),
-                total("net_mrr_change", request.has_begun_by(month)).alias("net_mrr_change"),
+                F.max_by("balance", F.when(F.isnotnull("balance"), month)).alias("balance"),
+                *(summed(figure).cast(data_type).alias(figure) for figure, data_type in _ADDITIVE.items()),
+            )
+            .select(
+                period,
+                F.when(F.lit(not request.filters), balance).alias("ending_mrr"),
+                "net_mrr_change",
+                "churned_mrr",
+                "payments",
+                "collected_cash",
+                ratio("successes", "payments").alias("success_rate"),
+                "new_customers",
+                "cohort_ltv",
             )
+            .where(request.has_begun_by(period, request.grain))
         )
 
+    def executive_view(self) -> DataFrame:
+        """The whole company month by month, with MRR growth over the opening balance."""
+        months = self.answer(Slice())
+        opening = F.col("ending_mrr") - F.col("net_mrr_change")
+        return months.select(
+            F.col("period_start").alias("report_month"),
+            "ending_mrr",
+            "net_mrr_change",
+            ratio("net_mrr_change", opening).alias("mrr_growth"),
+            *months.drop("period_start", "ending_mrr", "net_mrr_change").columns,
+        )
+
+    def plans(self, request: Slice) -> DataFrame:
+        """The plans in the tiers that the request selects, for slicers and price lists."""
+        return request.applied_to(self._marts["dim_plans"].withColumn("tier", or_unknown("tier")), PLAN_FILTERS)
+
+    def _monthly_figures(self, request: Slice) -> DataFrame:
+        """Rows by `month` from each mart that all filters reach, holding that mart's figures alone."""
+        bridge = self._marts["mrr_by_month"]
+        if request.filters:
+            sections = [small_frame(bridge.sparkSession, [], f"month date, balance {TOTAL}")]
+        else:
+            revenue = bridge.select("event_month", "ending_mrr", "net_mrr_change")
+            sections = [revenue.toDF("month", "balance", "net_mrr_change")]
+        for reached_by, section in [
+            (PLAN_FILTERS, self._churn),
+            (PAYMENT_FILTERS | CUSTOMER_FILTERS, self._cash),
+            (CUSTOMER_FILTERS, self._signups),
+        ]:
+            if request.filters.keys() <= reached_by:
+                sections.append(section(request).where(request.has_begun_by(F.col("month"))))
+        return union_all(sections)
+
     def _churn(self, request: Slice) -> DataFrame:
-        churn = _matching(self._marts["churn_by_tier"], request, PLAN_FILTERS)
-        return _per_period(churn, "event_month", request, PLAN_FILTERS, [total("churned_mrr").alias("churned_mrr")])
+        churn = request.applied_to(self._marts["churn_by_tier"], PLAN_FILTERS)
+        return churn.select(F.col("event_month").alias("month"), "churned_mrr")
 
     def _cash(self, request: Slice) -> DataFrame:
-        payments = _matching(self._marts["payment_facts"], request, PAYMENT_FILTERS)
+        payments = request.applied_to(self._marts["payment_facts"], PAYMENT_FILTERS)
         if request.filters.keys() & CUSTOMER_FILTERS:
             chosen = self._customers(request).select("customer_id")
             payments = lookup(payments, chosen, "customer_id", "left_semi", spread_by="payment_id")
-        return _per_period(payments, "payment_month", request, PAYMENT_FILTERS | CUSTOMER_FILTERS, _payment_measures())
+        succeeded = has_status("succeeded")
+        return payments.groupBy(F.col("payment_month").alias("month")).agg(
+            F.count("*").alias("payments"),
+            F.count_if(succeeded).alias("successes"),
+            F.sum(F.when(succeeded, F.col("amount"))).alias("collected_cash"),
+        )
 
     def _signups(self, request: Slice) -> DataFrame:
-        return _per_period(self._customers(request), "cohort_month", request, CUSTOMER_FILTERS, _customer_measures())
+        cohorts = self._customers(request).groupBy(F.col("cohort_month").alias("month"))
+        return cohorts.agg(F.count("*").alias("new_customers"), F.sum("lifetime_value").alias("cohort_ltv"))
 
     def _customers(self, request: Slice) -> DataFrame:
-        return _matching(self._marts["dim_customers"], request, CUSTOMER_FILTERS)
-
-
-def _matching(mart: DataFrame, request: Slice, columns: frozenset[str]) -> DataFrame:
-    """The rows that pass the request's filters on `columns`. A None among the values selects nulls."""
-    for name in sorted(request.filters.keys() & columns):
-        values = list(request.filters[name])
-        mart = mart.where(F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values)))
-    return mart
-
-
-def _per_period(
-    mart: DataFrame, month: str, request: Slice, reachable: frozenset[str], measures: Sequence[Column]
-) -> DataFrame:
-    """The measures per period; no rows, and no scan, if a filter of the request cannot reach the mart."""
-    in_range = request.has_begun_by(F.col(month)) & request.lasts_until(F.col(month))
-    return (
-        mart.where(F.lit(request.filters.keys() <= reachable) & in_range)
-        .groupBy(F.trunc(month, request.grain).alias("period_start"))
-        .agg(*measures)
-    )
-
-
-def _payment_measures() -> list[Column]:
-    succeeded = has_status("succeeded")
-    return [
-        F.count("*").alias("payments"),
-        total("amount", succeeded).alias("collected_cash"),
-        ratio(F.count_if(succeeded), F.count("*")).alias("success_rate"),
-    ]
-
-
-def _customer_measures() -> list[Column]:
-    return [F.count("*").alias("new_customers"), total("lifetime_value").alias("cohort_ltv")]
-
-
-def _carried_forward(period: str) -> Column:
-    """The latest known `ending_mrr` up to each period; 0 before the first."""
-    return or_zero(F.last("ending_mrr", ignorenulls=True).over(Window.orderBy(period)))
+        return request.applied_to(self._marts["dim_customers"], CUSTOMER_FILTERS)

@@ -179,13 +179,13 @@ def plan_migration_matrix(movements: DataFrame) -> DataFrame:
 def subscription_chains(subscriptions: DataFrame) -> DataFrame:
     """Each period traced back through its plan changes to the period that began the unbroken relationship."""
     nodes = _with_predecessors(subscriptions.dropna(subset=["customer_id", "start_date"]))
-    return find_roots(nodes, node="subscription_id", parent="predecessor_id", inherit=["start_date"]).select(
+    return find_roots(nodes, node="subscription_id", parent="predecessor").select(
         "subscription_id",
         "customer_id",
-        "predecessor_id",
+        F.col("predecessor.subscription_id").alias("predecessor_id"),
         F.col("root.subscription_id").alias("root_id"),
         F.col("root.start_date").alias("chain_start"),
-        F.col("depth").cast("int").alias("plan_changes"),
+        F.col("depth").alias("plan_changes"),
     )
 
 
@@ -202,8 +202,9 @@ def _with_predecessors(periods: DataFrame) -> DataFrame:
         "subscription_id", "customer_id", "start_date", "end_date", F.inline(F.array(begins, ends))
     ).where(F.isnotnull("day"))
     last_offer = earlier_max(F.when(F.col("is_offer"), F.struct(*order)))
+    predecessor = F.when(F.isnotnull("offer"), F.struct("offer.subscription_id", "offer.start_date"))
     return (
         scan_groups(listings, ["customer_id", "day"], [*order, "is_offer"], offer=last_offer)
         .where(~F.col("is_offer"))
-        .select("subscription_id", "customer_id", "start_date", F.col("offer.subscription_id").alias("predecessor_id"))
+        .select("subscription_id", "customer_id", "start_date", predecessor.alias("predecessor"))
     )

@@ -26,6 +26,12 @@ def mrr_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return revenue.mrr_snapshot(Models.read(spark, data_dir).subscription_periods, as_of)
 
 
+def unit_economics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Annual recurring revenue, revenue per account, quick ratio and MRR churn rates, month by month."""
+    models = Models.read(spark, data_dir)
+    return revenue.unit_economics(models.mrr_by_month, revenue.mrr_snapshot(models.subscription_periods, as_of))
+
+
 def mrr_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The event ledger's balance beside the period snapshot, with the drift explained."""
     models = Models.read(spark, data_dir)
@@ -175,6 +181,12 @@ def billing_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return billing.billing_schedule(models.subscription_periods, models.stg_plans, as_of)
 
 
+def renewal_calendar(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The charges and yearly renewals that today's subscriptions bring in each of the next twelve months."""
+    models = Models.read(spark, data_dir)
+    return billing.renewal_calendar(models.subscription_periods, models.stg_plans, as_of)
+
+
 def billing_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue leakage and wrong billing per subscription and month."""
     schedule = billing_schedule(spark, data_dir, as_of)

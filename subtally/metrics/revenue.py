@@ -11,7 +11,7 @@ from subtally.functions.text import or_unknown
 from subtally.metrics.coverage import customer_changes, levels, period_changes
 from subtally.models.intermediate import booked_mrr, priced_events
 from subtally.models.marts import FLOWS, monthly_flows, with_ending_mrr
-from subtally.operators.frames import union_all
+from subtally.operators.frames import shuffle_partitions, union_all
 from subtally.operators.joins import lookup
 
 INACTIVE = "inactive"
@@ -93,6 +93,27 @@ def mrr_snapshot(periods: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
+def unit_economics(bridge: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The standard health ratios for each month of the snapshot.
+
+    Annual recurring revenue and revenue per paying account come from the snapshot. The quick ratio is
+    MRR gained over MRR lost, and the churn rates set losses, gross or net of expansion, against the
+    bridge's opening balance. A month without movements has none of those three.
+    """
+    months = snapshot.join(bridge.withColumnRenamed("event_month", "snapshot_month"), "snapshot_month", "left")
+    opening = F.col("ending_mrr") - F.col("net_mrr_change")
+    gained = F.col("new_mrr") + F.col("expansion_mrr") + F.col("reactivation_mrr")
+    lost = F.col("contraction_mrr") + F.col("churned_mrr")
+    return months.select(
+        "snapshot_month",
+        (F.col("mrr") * 12).cast(TOTAL).alias("annual_recurring_revenue"),
+        ratio("mrr", "paying_customers").alias("mrr_per_paying_customer"),
+        ratio(gained, lost).alias("quick_ratio"),
+        ratio(lost, opening).alias("gross_mrr_churn_rate"),
+        ratio(lost - F.col("expansion_mrr"), opening).alias("net_mrr_churn_rate"),
+    )
+
+
 def daily_mrr_by_plan(periods: DataFrame, plans: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Subscriptions, distinct customers and MRR of every plan on every day since the first period began."""
     counts = ["subscriptions", "customers"]
@@ -160,7 +181,7 @@ def customer_mrr_by_month(periods: DataFrame, as_of: date = AS_OF) -> DataFrame:
         {"price": or_zero("mrr"), "tier": or_unknown("tier")}
     )
     # A fixed count keeps adaptive execution from merging partitions that are about to grow manyfold.
-    partitions = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(periods.sparkSession)
     changes = period_changes(priced, MONTH, as_of, holding).repartition(partitions, "customer_id")
     dearest_first = F.when(F.col("subscriptions") > 0, F.struct(-F.col("price"), "tier"))
     months = (

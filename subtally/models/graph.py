@@ -17,7 +17,7 @@ class Models:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Models":
-        """The models over a folder that holds `raw_<source>.parquet` for each source."""
+        """The models over a warehouse, or over a folder that holds `raw_<source>.parquet` for each source."""
         return cls(partial(read_raw, spark, data_dir))
 
     def named(self, model: str) -> DataFrame:

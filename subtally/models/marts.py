@@ -73,6 +73,11 @@ def mrr_by_month(movements: DataFrame) -> DataFrame:
     return with_ending_mrr(monthly_flows(movements))
 
 
+def bridge_of_flows(flows: DataFrame) -> DataFrame:
+    """One bridge from several rows of `FLOWS` per month, such as a stored bridge and those of new events."""
+    return with_ending_mrr(flows.groupBy("event_month").agg(*(total(flow).alias(flow) for flow in FLOWS)))
+
+
 def churn_by_tier(movements: DataFrame, plans: DataFrame) -> DataFrame:
     """Customers and MRR lost per month and tier of the plan left. Leaving a free plan counts, at 0."""
     return (

@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session sizes a full shuffle for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first whole row of each key.
 

@@ -4,8 +4,6 @@ Each pass is written to scratch space, so plans stay short and a lost executor c
 handled by partial aggregation and by `lookup`; no node's neighbours are ever gathered in one place.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,36 +12,36 @@ from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 
 
-def find_roots(nodes: DataFrame, node: str, parent: str, inherit: Sequence[str] = ()) -> DataFrame:
-    """Add each node's `depth`, and its `root` as a struct of that root's id and `inherit` columns.
+def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Add each node's `root` and its `depth` below it.
 
-    `nodes` must be a forest with one row per node; a root has a null `parent`. Every pass replaces each
-    unfinished node's pointer by the pointer of the node that it points to, doubling its reach.
+    `nodes` is a forest with one row per `node`. `parent` is null for a root, and otherwise a struct of
+    the parent's `node` column and any others of its columns; `root` has the same fields. Every pass
+    replaces each unfinished node's pointer by that of the node it points to, doubling its reach.
     """
-    is_root = F.isnull(parent)
-    state = pinned(
-        nodes.withColumns(
-            {
-                "_next": F.col(parent),
-                "root": F.when(is_root, F.struct(node, *inherit)),
-                "depth": (~is_root).cast("long"),
-            }
-        )
+    nodes = pinned(nodes)
+    itself = F.struct(*nodes.schema[parent].dataType.names)
+    roots = nodes.where(F.isnull(parent)).withColumns({"root": itself, "depth": F.lit(0)})
+    climbing = nodes.where(F.isnotnull(parent)).withColumns(
+        {"root": F.col(parent), "depth": F.lit(1), "_arrived": F.lit(False)}
     )
-    finished = []
-    while True:
-        finished.append(state.where(F.isnull("_next")))
-        climbing = state.where(F.isnotnull("_next"))
-        if climbing.isEmpty():
-            return union_all(finished).drop("_next")
-        pointers = union_all([*finished, climbing]).select(
-            F.struct("_next", "root", "depth").alias("_above"), F.col(node).alias("_next")
+    arrived = []
+    while not climbing.isEmpty():
+        pointers = union_all([*arrived, climbing]).select(
+            F.col(node).alias("_next"), F.struct("root", "depth", "_arrived").alias("_above")
         )
-        state = pinned(
-            lookup(climbing, pointers, "_next", "left", spread_by=node).select(
-                *nodes.columns, "_above._next", "_above.root", (F.col("depth") + F.col("_above.depth")).alias("depth")
+        pointing = climbing.withColumn("_next", F.col("root")[node])
+        advanced = pinned(
+            lookup(pointing, pointers, "_next", "left", spread_by=node).select(
+                *nodes.columns,
+                F.coalesce("_above.root", "root").alias("root"),
+                (F.col("depth") + F.coalesce("_above.depth", F.lit(0))).alias("depth"),
+                F.coalesce("_above._arrived", F.lit(True)).alias("_arrived"),
             )
         )
+        arrived.append(advanced.where("_arrived"))
+        climbing = advanced.where(~F.col("_arrived"))
+    return union_all([roots, *arrived]).drop("_arrived")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -49,15 +49,17 @@ def join_catalogue(facts: DataFrame, catalogue: DataFrame, key: str, how: str =
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, spread_by: str) -> DataFrame:
     """Join a dimension that grows with the business, however many facts share one key.
 
-    Below the session's broadcast threshold this is a plain join, and the facts are not shuffled.
-    Beyond it, the facts of each hot key (null too) are salted by `spread_by`, a column that tells facts
-    apart, and only those keys' dimension rows are repeated once per salt. Sample and salt are hashes,
-    so a retried task sends every row where it went before. A stream is bounded by its batch size instead.
+    If either side is below the session's broadcast threshold, the other is not shuffled. Otherwise the
+    facts of each hot key (null too) are salted by `spread_by`, a column that tells facts apart, and only
+    those keys' dimension rows are repeated once per salt. Sample and salt are hashes, so a retried task
+    sends every row where it went before.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if facts.isStreaming or fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
+    if fits_broadcast(facts):
+        return facts.join(dimension.join(facts.select(key), key, "left_semi"), key, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, key, spread_by))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from subtally.operators.frames import shuffle_partitions
 from subtally.sources.scratch import pinned
 
 _SLICE = "_slice"
@@ -145,7 +146,10 @@ def scan_groups(
     sliced = pinned(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
     shared = _groups_at_slice_ends(sliced, by)
 
-    scanned = sliced.withColumns({name: measure.inside(layout) for name, measure in measures.items()})
+    # One slice per task: hashing the slices would put several in some tasks and none in others.
+    scanned = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).withColumns(
+        {name: measure.inside(layout) for name, measure in measures.items()}
+    )
     for day in dict.fromkeys(measure.day for measure in measures.values()):
         keys = [*by, _SLICE] if day is None else [*by, _SLICE, day]
         carries = _carries(shared, layout, keys, {n: m for n, m in measures.items() if m.day == day})

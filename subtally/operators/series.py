@@ -25,19 +25,19 @@ def fill_gaps(
     """Give each series a row for every step from its first one through `through`, or its last one.
 
     In added rows the `flows` are 0, and all other columns are balances that keep their last value.
+    Rows that are undated or later than `through` are left out.
     """
     day, offset = F.col(on), F.col("_offset")
-    last = day if through is None else unit.start_of(F.lit(through))
     next_day = F.lead(day).over(Window.partitionBy(*by).orderBy(day))
-    missing = F.coalesce(unit.distance(next_day, day) - 1, unit.distance(last, day))
+    gap = unit.distance(next_day, day) - 1
+    missing = F.least(gap, unit.distance(F.lit(through), day)) if through else F.coalesce(gap, unit.distance(day, day))
     zeroed = {
         name: F.when(offset == 0, F.col(name)).otherwise(F.lit(0).cast(series.schema[name].dataType))
         for name in flows
     }
     return (
-        series.where(day <= last)
-        .withColumn("_missing", missing)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_missing")))
+        series.withColumn("_missing", missing)
+        .withColumn("_offset", F.explode(F.when(F.col("_missing") >= 0, F.sequence(F.lit(0), "_missing"))))
         .withColumns({on: unit.advance(day, offset), **zeroed})
         .select(*series.columns)
     )

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_of
-from subtally.functions.money import total, total_over
+from subtally.functions.money import total_over
 from subtally.functions.text import as_date
 from subtally.models.intermediate import mrr_movements
-from subtally.models.marts import FLOWS, monthly_flows, with_ending_mrr
+from subtally.models.marts import bridge_of_flows, monthly_flows
 from subtally.models.staging import stg_subscription_events
 from subtally.operators.frames import union_all
 from subtally.sources.scratch import pinned
@@ -43,8 +43,7 @@ def refresh_bridge(movements: DataFrame, bridge: Table, log: Table, through: dat
 
     known = union_all([deltas, bridge.read().drop("ending_mrr")]) if bridge.exists() else deltas
     log.append(_restatements(known).where(~load.isin(_loads(log))), {"loads": sorted({*_loads(log), *loads})})
-    flows = known.groupBy("event_month").agg(*(total(flow).alias(flow) for flow in FLOWS))
-    bridge.replace(with_ending_mrr(flows), {"loads": _loads(bridge) + loads})
+    bridge.replace(bridge_of_flows(known), {"loads": _loads(bridge) + loads})
     return loads
 
 

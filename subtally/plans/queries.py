@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import AS_OF
-from subtally.metrics import dashboard
 from subtally.metrics.dashboard import Dashboard, Slice
 from subtally.models.graph import Models
 from subtally.operators.concurrent import side_by_side
@@ -17,10 +16,10 @@ from subtally.operators.frames import union_all
 from subtally.plans import build, incremental, load, merge
 from subtally.plans.refresh import refresh_warehouse
 from subtally.plans.warehouse import Warehouse
+from subtally.quality import consistency
 from subtally.sources.csv_files import CsvDrop, write_csv
 from subtally.sources.raw import SOURCE_COLUMNS, raw_location, read_export_lines, read_raw
 from subtally.sources.scratch import scratch_folder
-from subtally.sources.tables import Table
 
 # The panels of the standard dashboard page.
 DASHBOARD_PANELS = {
@@ -81,8 +80,7 @@ def payment_facts(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def executive_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, churn, cash and acquisition from the stored marts, which are built if absent."""
-    marts = _stored_marts(spark, data_dir, target)
-    return dashboard.executive_dashboard(marts["mrr_by_month"], marts["payment_facts"], marts["dim_customers"])
+    return Dashboard(_stored_marts(spark, data_dir, target)).executive_view()
 
 
 def dashboard_slicing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -94,6 +92,11 @@ def dashboard_slicing(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def mart_consistency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Whether the stored marts, which are built if absent, agree on the figures that they share."""
+    return consistency.mart_consistency(_stored_marts(spark, data_dir, target))
+
+
 def merge_payment_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The payments after upserting each new export, marked by how they changed in this run."""
     before, after = _merge(spark, data_dir, target, merge.PAYMENTS)
@@ -145,10 +148,8 @@ def _publish(spark: SparkSession, data_dir: str, target: str | None, mart: str)
 
 def _merge(spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule) -> tuple[DataFrame, DataFrame]:
     """The rule's table before and after the delivered exports."""
-    folder = f"{_warehouse(spark, target).location}/merged"
-    table = Table(spark, f"{folder}/{rule.source}")
-    if not table.exists():
-        table.replace(rule.start(read_raw(spark, data_dir, rule.source)))
+    warehouse = _warehouse(spark, target)
+    table = merge.start_table(rule, read_raw(spark, data_dir, rule.source), warehouse)
     before = table.read()
-    merge.apply_exports(rule, read_export_lines(spark, data_dir), table, Table(spark, f"{folder}/{rule.source}_rejected"))
+    merge.apply_exports(rule, read_export_lines(spark, data_dir), warehouse)
     return before, table.read()

@@ -5,22 +5,26 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from subtally.models.graph import Models
+from subtally.sources.raw import landed_table
 from subtally.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables: `raw/` and `rejected/` per source, `marts/`, and `reports/` of the runs."""
+    """A folder of tables: `raw/`, `merged/` and `rejected/` per source, `marts/`, and `reports/` of the runs."""
 
     spark: SparkSession
     location: str
 
     def raw(self, source: str) -> Table:
-        return Table(self.spark, f"{self.location}/raw/{source}")
+        return landed_table(self.spark, self.location, source)
 
     def rejected(self, source: str) -> Table:
         return Table(self.spark, f"{self.location}/rejected/{source}")
 
+    def merged(self, source: str) -> Table:
+        return Table(self.spark, f"{self.location}/merged/{source}")
+
     def mart(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/marts/{name}")
 

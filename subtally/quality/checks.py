@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import or_open_end
-from subtally.operators.joins import lookup
+from subtally.operators.joins import fits_broadcast, lookup, measured
 from subtally.operators.ordered import earlier_max, scan_groups
 
 
@@ -26,10 +26,19 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 
 def orphan_rows(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The children whose non-null `column` is the id of no parent. Both tables have their id first."""
+    """The children whose non-null `column` is the id of no parent. Both tables have their id first.
+
+    Against a large parent only the children's distinct keys are shuffled. The missing ones are usually
+    few enough to be broadcast back.
+    """
     parent_ids = parents.select(F.col(parents.columns[0]).alias(column))
     referring = children.where(F.isnotnull(column))
-    return lookup(referring, parent_ids, column, "left_anti", spread_by=children.columns[0]).select(*children.columns)
+    if fits_broadcast(parent_ids):
+        orphans = referring.join(parent_ids, column, "left_anti")
+    else:
+        missing = measured(referring.select(column).distinct().join(parent_ids, column, "left_anti"))
+        orphans = lookup(referring, missing, column, "left_semi", spread_by=children.columns[0])
+    return orphans.select(*children.columns)
 
 
 def overlapping_periods(subscriptions: DataFrame) -> DataFrame:

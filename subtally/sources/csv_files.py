@@ -19,7 +19,13 @@ from subtally.sources.scratch import pinned
 RECORDS_PER_FILE = 2_000_000
 
 # Quotes are escaped by doubling them, backslashes are ordinary, and padding is part of the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(table: DataFrame, folder: str) -> None:

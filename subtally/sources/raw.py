@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from subtally.sources.tables import Table
+
 # The columns of each source in file order; the first is its id.
 SOURCE_COLUMNS = {
     "customers": ("customer_id", "signup_date", "acquisition_channel", "country", "company_size", "email"),
@@ -34,8 +36,16 @@ def raw_location(data_dir: str, source: str) -> str:
     return f"{data_dir}/raw_{source}.parquet"
 
 
+def landed_table(spark: SparkSession, warehouse: str, source: str) -> Table:
+    """Where a warehouse keeps a source."""
+    return Table(spark, f"{warehouse}/raw/{source}")
+
+
 def read_raw(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """A source with its declared schema, which spares Spark a job to look at the files."""
+    """A source from a warehouse or a plain data folder. Declaring its schema spares Spark a job."""
+    landed = landed_table(spark, data_dir, source)
+    if landed.exists():
+        return landed.read()
     return spark.read.schema(raw_schema(source)).parquet(raw_location(data_dir, source))
 
 

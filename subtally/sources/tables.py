@@ -50,6 +50,10 @@ class Table:
     def exists(self) -> bool:
         return self.version() > 0
 
+    def has_data(self) -> bool:
+        """Whether any rows, or at least an empty batch of them, have been written."""
+        return bool(self._latest().parts)
+
     def notes(self) -> dict[str, Any]:
         """What writers have recorded since the table was last replaced."""
         return dict(self._latest().notes)
@@ -109,7 +113,7 @@ class Table:
         names, sizes = list(commit.parts), list(commit.parts.values())
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         kept = {name: commit.parts[name] for name in names[:start]}
-        return replace(commit, parts=kept | self._write(self._merged(commit, names[start:])))
+        return replace(commit, parts=kept | self._write(self._merged(commit, names[start:]).hint("rebalance")))
 
     def _merged(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
         """The rows of the parts; in an upserted table, each key's rows from the newest part that has it."""

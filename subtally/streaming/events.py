@@ -1,7 +1,8 @@
 """Streams over raw plan events. Subscriptions and plans are fixed, staged tables.
 
-Events can be months late and must still count, so there are no watermarks. Each job keeps the least
-state that gives the same result in any arrival order.
+Events can be months late and must still count, so there are no watermarks: sums and latest events merge
+to the same result in any order. Events meet their subscriptions batch by batch rather than in a
+stream-to-table join, which could not split a hot subscription.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from subtally.functions.money import or_zero, total
 from subtally.metrics.lifecycle import lifecycle_events, timeline_order
 from subtally.models.intermediate import MOVEMENT_TYPES, cancellations, is_event, mrr_movements
-from subtally.models.marts import monthly_flows, with_ending_mrr
+from subtally.models.marts import bridge_of_flows, mrr_by_month
 from subtally.models.staging import stg_subscription_events
+from subtally.operators.joins import lookup
+from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
-from subtally.streaming.runtime import Append, Replace, Upsert, start_stream
+from subtally.streaming.runtime import Accumulate, Append, Upsert, start_stream
 
 
 def start_event_intake(
@@ -22,9 +25,8 @@ def start_event_intake(
 ) -> StreamingQuery:
     """Append each distinct event once: to `accepted`, or to `quarantine` if the bridge cannot book it.
 
-    The `route` tells why: 'orphan', 'undated' or 'other_type'. The state is every event seen.
+    The `route` tells why: 'orphan', 'undated' or 'other_type'. The state store holds every event seen.
     """
-    events = stg_subscription_events(raw_events)
     known = subscriptions.select("subscription_id", F.lit(True).alias("is_known"))
     route = (
         F.when(F.isnull("is_known"), "orphan")
@@ -32,24 +34,28 @@ def start_event_intake(
         .when(is_event(*MOVEMENT_TYPES), "accepted")
         .otherwise("other_type")
     )
-    routed = events.dropDuplicates().join(known, "subscription_id", "left")
+
+    def routed(events: DataFrame) -> DataFrame:
+        checked = lookup(pinned(events), known, "subscription_id", "left", spread_by="event_id")
+        return checked.select(*events.columns, route.alias("route"))
+
     is_accepted = F.col("route") == "accepted"
+    new_events = stg_subscription_events(raw_events).dropDuplicates()
     return start_stream(
-        routed.select(*events.columns, route.alias("route")),
-        "append",
-        Append(accepted, lambda batch: batch.where(is_accepted)),
-        Append(quarantine, lambda batch: batch.where(~is_accepted)),
-        every=every,
-        pin_batches=True,
+        new_events, routed, Append(accepted, is_accepted), Append(quarantine, ~is_accepted), every=every
     )
 
 
 def start_mrr_bridge(
     raw_events: DataFrame, subscriptions: DataFrame, plans: DataFrame, bridge: Table, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the monthly MRR bridge current. The state is each month's flows; balances follow from them."""
-    flows = monthly_flows(_movements(raw_events, subscriptions, plans))
-    return start_stream(flows, "complete", Replace(bridge, with_ending_mrr), every=every)
+    """Keep the monthly MRR bridge current. A late event changes its month's flows and all later balances."""
+    return start_stream(
+        stg_subscription_events(raw_events),
+        lambda events: mrr_by_month(mrr_movements(events, subscriptions, plans)),
+        Accumulate(bridge, bridge_of_flows),
+        every=every,
+    )
 
 
 def start_churn_windows(
@@ -58,17 +64,23 @@ def start_churn_windows(
     """Keep cancellations and lost MRR per tier for the four weeks from every Monday."""
     # Windows count from 1970-01-01, a Thursday. A timestamp without time zone keeps them on whole days.
     four_weeks = F.window(F.col("event_date").cast("timestamp_ntz"), "28 days", "7 days", startTime="4 days")
-    windows = (
-        cancellations(_movements(raw_events, subscriptions, plans), plans)
-        .groupBy(four_weeks, "tier")
-        .agg(F.count("*").alias("cancellations"), total("previous_mrr").alias("churned_mrr"))
-    )
 
-    def as_days(batch: DataFrame) -> DataFrame:
+    def windowed(events: DataFrame) -> DataFrame:
+        days = (
+            cancellations(mrr_movements(events, subscriptions, plans), plans)
+            .groupBy("event_date", "tier")
+            .agg(F.count("*").alias("cancellations"), total("previous_mrr").alias("churned_mrr"))
+        )
         bounds = (F.col(f"window.{bound}").cast("date").alias(f"window_{bound}") for bound in ("start", "end"))
-        return batch.select(*bounds, "tier", "cancellations", "churned_mrr")
+        return days.withColumn("window", four_weeks).select(*bounds, "tier", "cancellations", "churned_mrr")
 
-    return start_stream(windows, "complete", Replace(totals, as_days), every=every)
+    return start_stream(stg_subscription_events(raw_events), windowed, Accumulate(totals, _window_totals), every=every)
+
+
+def _window_totals(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "window_end", "tier").agg(
+        F.sum("cancellations").alias("cancellations"), total("churned_mrr").alias("churned_mrr")
+    )
 
 
 def start_customer_state(
@@ -76,30 +88,34 @@ def start_customer_state(
 ) -> StreamingQuery:
     """Keep each customer's current plan and MRR, from their last event in time rather than in arrival.
 
-    The state is one event and one date per customer, and a batch rewrites only the customers in it.
+    A batch rewrites only the customers in it. The table's `last_event` is what new events are ranked against.
     """
-    latest = (
-        lifecycle_events(_movements(raw_events, subscriptions, plans))
-        .groupBy("customer_id")
-        .agg(
-            F.min("event_date").alias("first_event_date"),
-            F.max(F.struct(*timeline_order(), "new_mrr")).alias("last"),
+
+    def batch_states(events: DataFrame) -> DataFrame:
+        sightings = lifecycle_events(mrr_movements(events, subscriptions, plans)).select(
+            "customer_id",
+            F.col("event_date").alias("first_event_date"),
+            F.struct(*timeline_order(), "new_mrr").alias("last_event"),
+        )
+        return _customer_states(sightings)
+
+    sink = Upsert(states, "customer_id", merge=_customer_states)
+    return start_stream(stg_subscription_events(raw_events), batch_states, sink, every=every)
+
+
+def _customer_states(sightings: DataFrame) -> DataFrame:
+    last = F.col("last_event")
+    is_active = last["event_type"] != "canceled"
+    return (
+        sightings.groupBy("customer_id")
+        .agg(F.min("first_event_date").alias("first_event_date"), F.max(last).alias("last_event"))
+        .select(
+            "customer_id",
+            is_active.alias("is_active"),
+            F.when(is_active, last["new_plan_id"]).alias("plan_id"),
+            or_zero(F.when(is_active, last["new_mrr"])).alias("mrr"),
+            "first_event_date",
+            *(last[name].alias(f"last_{name}") for name in ("event_id", "event_type", "event_date")),
+            last,
         )
     )
-    return start_stream(latest, "update", Upsert(states, _customer_states, "customer_id"), every=every)
-
-
-def _customer_states(latest: DataFrame) -> DataFrame:
-    is_active = F.col("last.event_type") != "canceled"
-    return latest.select(
-        "customer_id",
-        is_active.alias("is_active"),
-        F.when(is_active, F.col("last.new_plan_id")).alias("plan_id"),
-        or_zero(F.when(is_active, F.col("last.new_mrr"))).alias("mrr"),
-        "first_event_date",
-        *(F.col(f"last.{name}").alias(f"last_{name}") for name in ("event_id", "event_type", "event_date")),
-    )
-
-
-def _movements(raw_events: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    return mrr_movements(stg_subscription_events(raw_events), subscriptions, plans)

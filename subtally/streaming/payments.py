@@ -22,8 +22,12 @@ def start_payment_upsert(
 
     The table itself is the state, so no second copy of every payment is kept.
     """
-    sink = Upsert(facts, lambda batch: payment_facts(batch, subscriptions), "payment_id", merge=latest_payments)
-    return start_stream(payment_messages(raw_payments), "append", sink, every=every)
+    return start_stream(
+        payment_messages(raw_payments),
+        lambda messages: payment_facts(messages, subscriptions),
+        Upsert(facts, "payment_id", merge=latest_payments),
+        every=every,
+    )
 
 
 def start_first_payment(
@@ -47,7 +51,8 @@ def start_first_payment(
         .groupBy("subscription_id")
         .agg(F.collect_set("event_date").alias("start_days"), F.collect_set("payment_date").alias("paid_days"))
     )
-    return start_stream(calendars, "update", Upsert(starts, _matched_starts, "subscription_id"), every=every)
+    sink = Upsert(starts, "subscription_id")
+    return start_stream(calendars, _matched_starts, sink, output_mode="update", every=every)
 
 
 def _matched_starts(calendars: DataFrame) -> DataFrame:
@@ -72,15 +77,13 @@ def start_failure_episodes(raw_payments: DataFrame, episodes: Table, every: str
         .dropna(subset=["subscription_id", "payment_date"])
         .dropDuplicates()
     )
-    sink = Upsert(episodes, _one_day_episodes, "subscription_id", merge=_fused)
-    return start_stream(attempts, "append", sink, every=every, pin_batches=True)
+    return start_stream(attempts, _one_day_episodes, Upsert(episodes, "subscription_id", merge=_fused), every=every)
 
 
 def _one_day_episodes(attempts: DataFrame) -> DataFrame:
     day = F.col("payment_date")
-    return attempts.groupBy("subscription_id", day.alias("first_failure"), day.alias("last_failure")).agg(
-        F.count("*").alias("attempts")
-    )
+    days = attempts.groupBy("subscription_id", day.alias("first_failure"), day.alias("last_failure"))
+    return days.agg(F.count("*").alias("attempts"))
 
 
 def _fused(episodes: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def stream_customer_state(spark: SparkSession, data_dir: str, target: str | None
     states = _table(spark, target, "customer_states")
     arrivals, models = _arrivals(spark, data_dir, "subscription_events"), Models.read(spark, data_dir)
     events.start_customer_state(arrivals, models.stg_subscriptions, models.stg_plans, states).awaitTermination()
-    return states.read()
+    return states.read().drop("last_event")
 
 
 def stream_payment_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

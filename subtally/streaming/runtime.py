@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from subtally.operators.frames import small_frame
@@ -16,77 +16,84 @@ from subtally.sources.raw import raw_schema
 from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
 
-_LAST_BATCH = "last_batch"
+Step = Callable[[DataFrame], DataFrame]
 
+_LAST_BATCH = "last_batch"
 
-def read_arrivals(spark: SparkSession, location: str, source: str, max_batch_bytes: int = 2**30) -> DataFrame:
-    """The Parquet files of a raw source as they arrive at `location`.
 
-    A backlog is worked off in batches of bounded size, which also bounds what one hot key can send to
-    one task.
-    """
+def read_arrivals(spark: SparkSession, location: str, source: str, max_batch_bytes: int = 2**32) -> DataFrame:
+    """The Parquet files of a raw source as they arrive at `location`. A backlog comes in bounded batches."""
     reader = spark.readStream.schema(raw_schema(source)).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(location)
 
 
 @dataclass(frozen=True)
 class Sink(ABC):
-    """A table, and how to turn a batch into `rows` of that table."""
+    """A table, and how new rows get into it."""
 
     table: Table
-    rows: Callable[[DataFrame], DataFrame]
 
     @abstractmethod
-    def write(self, batch: DataFrame, notes: dict[str, int]) -> None: ...
+    def write(self, rows: DataFrame, notes: dict[str, int]) -> None: ...
 
 
+@dataclass(frozen=True)
 class Append(Sink):
-    def write(self, batch: DataFrame, notes: dict[str, int]) -> None:
-        self.table.append(self.rows(batch), notes)
+    """Adds the new rows that match `where`."""
+
+    where: Column
+
+    def write(self, rows: DataFrame, notes: dict[str, int]) -> None:
+        self.table.append(rows.where(self.where), notes)
+
+
+@dataclass(frozen=True)
+class Accumulate(Sink):
+    """Replaces a small table of totals by the `merge` of its rows and the new ones."""
 
+    merge: Step
 
-class Replace(Sink):
-    def write(self, batch: DataFrame, notes: dict[str, int]) -> None:
-        self.table.replace(self.rows(batch), notes)
+    def write(self, rows: DataFrame, notes: dict[str, int]) -> None:
+        self.table.replace(self.merge(self.table.read().unionByName(rows)), notes)
 
 
 @dataclass(frozen=True)
 class Upsert(Sink):
-    """Replaces the rows of each `key` in the batch: by the new ones, or by the `merge` of old and new."""
+    """Replaces the stored rows of each new row's `key`: by the new ones, or by the `merge` of both."""
 
     key: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Step | None = None
 
-    def write(self, batch: DataFrame, notes: dict[str, int]) -> None:
-        rows = self.rows(batch)
-        if self.merge:
-            rows = self.merge(self.table.read_keys(batch.select(self.key)).unionByName(rows))
-        self.table.upsert(rows, self.key, notes)
+    def write(self, rows: DataFrame, notes: dict[str, int]) -> None:
+        if self.merge and self.table.has_data():
+            rows = pinned(rows)
+            rows = self.table.read_keys(rows.select(self.key)).unionByName(rows)
+        self.table.upsert(self.merge(rows) if self.merge else rows, self.key, notes)
 
 
 def start_stream(
-    stream: DataFrame, output_mode: str, *sinks: Sink, every: str | None = None, pin_batches: bool = False
+    stream: DataFrame, prepare: Step, *sinks: Sink, output_mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
-    """Feed the sinks, resuming from the progress kept inside the first sink's table.
+    """Feed the sinks with what `prepare` makes of each batch, resuming from progress kept in the first table.
 
     With `every`, such as '5 minutes', the query keeps running; without, it stops once it has caught up.
-    Set `pin_batches` if the sinks read a batch of a stateful stream more than once, as each reading
-    would otherwise update the state again.
+    Every reading of a stateful stream's batch updates its state. Each sink reads once, so `prepare` must
+    pin such a batch if there are several.
     """
-    no_rows = small_frame(stream.sparkSession, [], stream.schema.toDDL())
-    for sink in sinks:
-        if not sink.table.exists():
-            sink.table.create(sink.rows(no_rows).schema)
+    if missing := [sink.table for sink in sinks if not sink.table.exists()]:
+        schema = prepare(small_frame(stream.sparkSession, [], stream.schema.toDDL())).schema
+        for table in missing:
+            table.create(schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         due = [sink for sink in sinks if batch_id > sink.table.notes().get(_LAST_BATCH, -1)]
         if not due:
             # Spark saves a batch's state only while its rows are read, so a replay is read all the same.
             batch.write.format("noop").mode("append").save()
-        elif pin_batches:
-            batch = pinned(batch)
+            return
+        rows = prepare(batch)
         for sink in due:
-            sink.write(batch, {_LAST_BATCH: batch_id})
+            sink.write(rows, {_LAST_BATCH: batch_id})
 
     return (
         stream.writeStream.outputMode(output_mode)

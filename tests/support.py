@@ -4,16 +4,19 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.definitions import definition
 from subtally.models.graph import Models
 from subtally.operators.frames import small_frame
 from subtally.sources.raw import SOURCE_COLUMNS, raw_schema
+from subtally.sources.tables import Table
 
 EXPORT_LINES = pa.schema(
     {
@@ -26,6 +29,13 @@ EXPORT_LINES = pa.schema(
     }
 )
 
+# Small inputs then run as large ones would: nothing is broadcast unasked, and groups span many tasks.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 7,
+}
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
@@ -86,6 +96,24 @@ def _agree(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_before_commit(table: Table, after: int = 0) -> Iterator[None]:
+    """The block must be stopped when it has made `after` commits to the table and written the next one's files."""
+    publish, last_version = Table._publish, table.version() + after
+
+    def publish_or_stop(self: Table, commit) -> None:
+        if self.location == table.location and commit.version > last_version:
+            raise Stopped("stopped before a commit")
+        publish(self, commit)
+
+    with patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped before a commit"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Run a block under other session settings."""
