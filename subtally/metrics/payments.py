@@ -55,10 +55,9 @@ def failed_payment_recovery(payments: DataFrame, within_days: int = 14) -> DataF
         *day, F.struct("payment_id", "amount", "payment_date").alias("success")
     )
     wait = F.datediff("success.payment_date", "payment_date")
-    recoveries = as_of_join(
-        failures.select(*day).distinct(), successes, by="subscription_id", on="payment_date", forward=True, same_day=False
-    ).where(wait <= within_days)
-    return failures.join(recoveries, day, "left").select(
+    failure_days = failures.select(*day).distinct()
+    matches = as_of_join(failure_days, successes, by="subscription_id", on="payment_date", forward=True, same_day=False)
+    return failures.join(matches.where(wait <= within_days), day, "left").select(
         "payment_id",
         *day,
         "amount",

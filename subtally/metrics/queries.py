@@ -228,9 +228,9 @@ def payment_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_paying_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Distinct paying customers per country and period, from monthly sketches stored in the table at `target`."""
     models = Models.read(spark, data_dir)
-    monthly = Table(spark, target or scratch_folder(spark, "paying-customers"))
-    monthly.replace(sketches.paying_customer_sketches(models.stg_payments, models.stg_subscriptions, models.stg_customers))
-    return sketches.approx_paying_customers(monthly.read())
+    monthly = sketches.paying_customer_sketches(models.stg_payments, models.stg_subscriptions, models.stg_customers)
+    stored = Table(spark, target or scratch_folder(spark, "paying-customers")).replace(monthly)
+    return sketches.approx_paying_customers(stored.read())
 
 
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

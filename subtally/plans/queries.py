@@ -146,7 +146,9 @@ def _publish(spark: SparkSession, data_dir: str, target: str | None, mart: str)
     return _warehouse(spark, target).mart(mart).replace(Models.read(spark, data_dir).named(mart)).read()
 
 
-def _merge(spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule) -> tuple[DataFrame, DataFrame]:
+def _merge(
+    spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule
+) -> tuple[DataFrame, DataFrame]:
     """The rule's table before and after the delivered exports."""
     warehouse = _warehouse(spark, target)
     table = merge.start_table(rule, read_raw(spark, data_dir, rule.source), warehouse)

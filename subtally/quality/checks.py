@@ -47,7 +47,8 @@ def overlapping_periods(subscriptions: DataFrame) -> DataFrame:
         "subscription_id", "customer_id", "start_date", "end_date"
     )
     end = or_open_end("end_date")
-    history = scan_groups(periods, ["customer_id"], ["start_date", end, "subscription_id"], earlier_end=earlier_max(end))
+    order = ["start_date", end, "subscription_id"]
+    history = scan_groups(periods, ["customer_id"], order, earlier_end=earlier_max(end))
     shared_days = F.datediff(F.least(end, "earlier_end"), "start_date")
     return history.where(F.col("start_date") < F.col("earlier_end")).withColumn(
         "overlap_days", F.greatest(shared_days, F.lit(0))

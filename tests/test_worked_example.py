@@ -68,7 +68,8 @@ def test_the_orphan_cancellation_explains_all_drift_from_the_snapshot(models):
 
 def test_a_month_end_charge_stays_clamped_and_can_fall_on_the_last_day(models):
     charges = billing.billing_schedule(models.subscription_periods, models.stg_plans).where("subscription_id = '21'")
-    assert rows_of(charges, "charge_date", "amount") == [(date(2023, m, d), 149) for m, d in [(1, 31), (2, 28), (3, 28)]]
+    days = [date(2023, 1, 31), date(2023, 2, 28), date(2023, 3, 28)]
+    assert rows_of(charges, "charge_date", "amount") == [(day, 149) for day in days]
 
 
 def test_the_audits_find_the_planted_dirt(models):
@@ -95,7 +96,8 @@ def test_periods_turned_into_events_and_back_are_unchanged(spark, models):
 def test_all_views_of_month_end_mrr_agree_on_messy_data(spark, messy_dir):
     models = Models.read(spark, messy_dir)
     periods, as_of = models.subscription_periods, date(2024, 3, 31)
-    month_ends = revenue.daily_mrr_by_plan(periods, models.stg_plans, as_of).where("snapshot_date = last_day(snapshot_date)")
+    daily = revenue.daily_mrr_by_plan(periods, models.stg_plans, as_of)
+    month_ends = daily.where("snapshot_date = last_day(snapshot_date)")
     by_plan = month_ends.groupBy(F.trunc("snapshot_date", "month")).sum("mrr")
     by_customer = revenue.customer_mrr_by_month(periods.fillna("nobody", ["customer_id"]), as_of)
     expected = rows_of(revenue.mrr_snapshot(periods, as_of), "snapshot_month", "mrr")
