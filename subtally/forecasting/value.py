@@ -30,12 +30,13 @@ def ltv_prediction(
     free, prepaid and lapsed customers bring without one.
     """
     earlier = month_end(cutoff, -HORIZON_MONTHS)
+    known_recent_cash = F.when(F.col("start_date") <= cutoff, F.col("recent_cash"))
     accounts = (
         join_catalogue(subscriptions, plans, "plan_id", "left")
         .join(_half_year_cash(messages, cutoff), "subscription_id", "left")
         .groupBy("customer_id")
         .agg(
-            _outlook(earlier, before="old_cash", after="recent_cash").alias("then"),
+            _outlook(earlier, before="old_cash", after=known_recent_cash).alias("then"),
             _outlook(cutoff, before="recent_cash", after="coming_cash").alias("now"),
         )
     )
@@ -67,7 +68,7 @@ def _half_year_cash(messages: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _outlook(day: date, before: str, after: str) -> Column:
+def _outlook(day: date, before: str, after: Column | str) -> Column:
     """Aggregate over a customer's subscriptions: their position on `day`, and the cash that followed.
 
     An annual plan commits to a renewal if one falls due. Any other commits to its price every month, or

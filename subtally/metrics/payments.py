@@ -51,7 +51,7 @@ def failed_payment_recovery(payments: DataFrame, within_days: int = 14) -> DataF
     day = ["subscription_id", "payment_date"]
     dated = payments.dropna(subset=day)
     failures = dated.where(has_status("failed"))
-    successes = first_per_key(dated.where(has_status("succeeded")), day, [F.asc("payment_id")]).select(
+    successes = first_per_key(dated.where(has_status("succeeded")), day, {"payment_id": "lowest"}).select(
         *day, F.struct("payment_id", "amount", "payment_date").alias("success")
     )
     wait = F.datediff("success.payment_date", "payment_date")

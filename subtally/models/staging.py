@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.text import as_date, as_money, blank_as_null, label, or_unknown, trimmed
-from subtally.operators.frames import first_per_key
+from subtally.operators.frames import Precedence, first_per_key
+
+# A payment is its latest-dated message. The tie rules leave no choice, so arrival order never matters.
+PAYMENT_PRECEDENCE: Precedence = {
+    "payment_date": "highest",
+    "amount": "highest",
+    "status": "lowest",
+    "currency": "lowest",
+    "subscription_id": "lowest",
+}
 
 
 def stg_customers(raw: DataFrame, *extra: Column | str) -> DataFrame:
@@ -73,16 +82,8 @@ def payment_messages(raw: DataFrame) -> DataFrame:
 
 
 def latest_payments(messages: DataFrame) -> DataFrame:
-    """The latest-dated message of each payment.
-
-    Ties go to the highest amount, then the smallest status, currency and subscription. Null loses at
-    every step. The order is total, so the winner does not depend on how or when messages arrive.
-    """
-    order = [
-        *(F.desc_nulls_last(name) for name in ("payment_date", "amount")),
-        *(F.asc_nulls_last(name) for name in ("status", "currency", "subscription_id")),
-    ]
-    return first_per_key(messages, ["payment_id"], order)
+    """The current version of each payment, by `PAYMENT_PRECEDENCE`."""
+    return first_per_key(messages, ["payment_id"], PAYMENT_PRECEDENCE)
 
 
 def stg_payments(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Small conveniences for combining DataFrames and for moving summaries in and out of them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Which of several rows wins: columns in order of importance, each with its winning end. Null always loses.
+Precedence = Mapping[str, Literal["highest", "lowest"]]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
@@ -20,13 +24,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first whole row of each key.
+def best_first(precedence: Precedence) -> list[Column]:
+    """The sort order that puts the winning row first."""
+    orders = {"highest": F.desc_nulls_last, "lowest": F.asc_nulls_last}
+    return [orders[winner](column) for column, winner in precedence.items()]
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], precedence: Precedence) -> DataFrame:
+    """The one whole row of each key that wins by `precedence`.
 
     Spark cuts each key to one row on the map side for this pattern, so a hot key shuffles one row
     per task.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*best_first(precedence)))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtally.operators.frames import small_frame, union_all
+from subtally.operators.frames import Precedence, best_first, small_frame, union_all
+from subtally.operators.joins import fits_broadcast
 from subtally.sources.paths import StoragePath
 
 MAX_PARTS = 12
 
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -31,8 +34,9 @@ class _Commit:
     version: int = 0
     schema: dict = field(default_factory=dict)
     parts: dict[str, int] = field(default_factory=dict)
-    key: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    key: str | None = None
+    precedence: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -61,68 +65,70 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this version after later writes."""
         commit = self._written()
-        return self._merged(commit, list(commit.parts))
+        rows = self._scan(commit, list(commit.parts))
+        if commit.key is None or len(commit.parts) == 1:
+            return rows.drop("_part")
+        changed = rows.where(F.col("_part") > 0).select(commit.key)
+        if not fits_broadcast(changed):
+            return _winners(rows, commit)
+        untouched = rows.where(F.col("_part") == 0).join(changed, commit.key, "left_anti").drop("_part")
+        contested = _winners(rows.join(changed, commit.key, "left_semi"), commit)
+        return untouched.unionByName(contested).select(*rows.drop("_part").columns)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some upsert keys, given as one column. No other key's versions are compared."""
         commit = self._written()
         versions = self._scan(commit, list(commit.parts)).join(keys.distinct(), keys.columns, "left_semi")
-        if commit.key is None:
-            return versions.drop("_part")
-        age = F.rank().over(Window.partitionBy(commit.key).orderBy(F.desc("_part")))
-        return versions.withColumn("_part", age).where(F.col("_part") == 1).drop("_part")
+        return _winners(versions, commit)
 
     def create(self, schema: StructType) -> "Table":
         """Start a table that does not exist yet, without rows."""
         self._publish(_Commit(1, schema.jsonValue()))
         return self
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> "Table":
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
         """Make `rows` the whole table, and `notes` all its notes."""
-        version = self.version() + 1
-        self._publish(_Commit(version, rows.schema.jsonValue(), self._write(rows), None, dict(notes or {})))
+        self._publish(_Commit(self.version() + 1, rows.schema.jsonValue(), self._write(rows), dict(notes or {})))
         return self
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> "Table":
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
         """Add `rows`, creating the table if need be."""
-        return self._add(rows, None, notes or {})
+        return self._add(rows, notes or {}, None, {})
+
+    def upsert(
+        self, rows: DataFrame, key: str, notes: Notes | None = None, precedence: Precedence | None = None
+    ) -> "Table":
+        """Replace all stored rows of each non-null `key` in `rows`, unless they rank higher by `precedence`.
 
-    def upsert(self, rows: DataFrame, key: str, notes: Mapping[str, Any] | None = None) -> "Table":
-        """Replace all stored rows of each non-null `key` in `rows` by those rows; only they are written."""
-        return self._add(rows, key, notes or {})
+        Only `rows` are written and nothing is read, so an upsert costs what its rows cost, however large
+        the table is. The versions of a key are compared when the table is read or its parts are folded.
+        """
+        return self._add(rows, notes or {}, key, dict(precedence or {}))
 
     def unreferenced_folders(self) -> list[str]:
         """Data folders of older versions and stopped writes, for a retention policy to remove."""
         current = self._latest().parts
         return [self._folder(name) for name in self._path("data").children() if name not in current]
 
-    def _add(self, rows: DataFrame, key: str | None, notes: Mapping[str, Any]) -> "Table":
+    def _add(self, rows: DataFrame, notes: Notes, key: str | None, precedence: dict[str, str]) -> "Table":
         last = self._latest()
-        if len(last.parts) > 1 and last.key != key:
-            raise ValueError(f"{self.location} is merged on {last.key}, not on {key}")
+        if len(last.parts) > 1 and (last.key, last.precedence) != (key, precedence):
+            raise ValueError(f"{self.location} is merged on {last.key} by {last.precedence or 'recency'}")
         schema = StructType.fromJson(last.schema) if last.version else rows.schema
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{self.location} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         parts = last.parts | self._write(rows)
-        commit = _Commit(last.version + 1, schema.jsonValue(), parts, key, {**last.notes, **notes})
-        self._publish(self._compacted(commit) if len(parts) > MAX_PARTS else commit)
+        commit = _Commit(last.version + 1, schema.jsonValue(), parts, {**last.notes, **notes}, key, precedence)
+        self._publish(self._folded(commit) if len(parts) > MAX_PARTS else commit)
         return self
 
-    def _compacted(self, commit: _Commit) -> _Commit:
+    def _folded(self, commit: _Commit) -> _Commit:
         """Fold the newest parts into one. A part is rewritten only once the newer ones outweigh it."""
         names, sizes = list(commit.parts), list(commit.parts.values())
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         kept = {name: commit.parts[name] for name in names[:start]}
-        return replace(commit, parts=kept | self._write(self._merged(commit, names[start:]).hint("rebalance")))
-
-    def _merged(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        """The rows of the parts; in an upserted table, each key's rows from the newest part that has it."""
-        rows = self._scan(commit, parts)
-        columns = rows.columns[:-1]
-        if commit.key is not None and len(parts) > 1:
-            newest = rows.where(F.col("_part") > 0).groupBy(commit.key).agg(F.max("_part").alias("_newest"))
-            rows = rows.join(newest, commit.key, "left").where(F.col("_part") == F.coalesce("_newest", F.lit(0)))
-        return rows.select(*columns)
+        rows = _winners(self._scan(commit, names[start:]), commit).hint("rebalance")
+        return replace(commit, parts=kept | self._write(rows))
 
     def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
         """All rows of the parts, with each part's place in the list as `_part`."""
@@ -167,3 +173,11 @@ class Table:
 
     def _path(self, relative: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{relative}")
+
+
+def _winners(versions: DataFrame, commit: _Commit) -> DataFrame:
+    """Each key's rows of the highest precedence, and among those of the newest part; all rows if there is no key."""
+    if commit.key is not None:
+        ranking = Window.partitionBy(commit.key).orderBy(*best_first(commit.precedence), F.desc("_part"))
+        versions = versions.withColumn("_rank", F.rank().over(ranking)).where(F.col("_rank") == 1)
+    return versions.drop("_part", "_rank")

@@ -17,7 +17,7 @@ from subtally.models.staging import stg_subscription_events
 from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
-from subtally.streaming.runtime import Accumulate, Append, Upsert, start_stream
+from subtally.streaming.runtime import Accumulate, Append, Upsert, first_sightings, start_stream
 
 
 def start_event_intake(
@@ -40,7 +40,7 @@ def start_event_intake(
         return checked.select(*events.columns, route.alias("route"))
 
     is_accepted = F.col("route") == "accepted"
-    new_events = stg_subscription_events(raw_events).dropDuplicates()
+    new_events = first_sightings(stg_subscription_events(raw_events))
     return start_stream(
         new_events, routed, Append(accepted, is_accepted), Append(quarantine, ~is_accepted), every=every
     )

@@ -6,10 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtally.models.intermediate import is_event, priced_events
 from subtally.models.marts import payment_facts
-from subtally.models.staging import has_status, latest_payments, payment_messages, stg_subscription_events
+from subtally.models.staging import (
+    PAYMENT_PRECEDENCE,
+    has_status,
+    latest_payments,
+    payment_messages,
+    stg_subscription_events,
+)
 from subtally.operators.frames import union_all
 from subtally.sources.tables import Table
-from subtally.streaming.runtime import Upsert, start_stream
+from subtally.streaming.runtime import Upsert, first_sightings, start_stream
 
 FIRST_PAYMENT_DAYS = 14
 EPISODE_GAP_DAYS = 7
@@ -20,12 +26,12 @@ def start_payment_upsert(
 ) -> StreamingQuery:
     """Keep the payment fact current. A message replaces the stored row only if it is the later version.
 
-    The table itself is the state, so no second copy of every payment is kept.
+    A batch costs only its own rows: there is no state, and the stored fact is not read.
     """
     return start_stream(
         payment_messages(raw_payments),
-        lambda messages: payment_facts(messages, subscriptions),
-        Upsert(facts, "payment_id", merge=latest_payments),
+        lambda messages: payment_facts(latest_payments(messages), subscriptions),
+        Upsert(facts, "payment_id", PAYMENT_PRECEDENCE),
         every=every,
     )
 
@@ -51,8 +57,7 @@ def start_first_payment(
         .groupBy("subscription_id")
         .agg(F.collect_set("event_date").alias("start_days"), F.collect_set("payment_date").alias("paid_days"))
     )
-    sink = Upsert(starts, "subscription_id")
-    return start_stream(calendars, _matched_starts, sink, output_mode="update", every=every)
+    return start_stream(calendars, _matched_starts, Upsert(starts, "subscription_id"), every=every)
 
 
 def _matched_starts(calendars: DataFrame) -> DataFrame:
@@ -70,12 +75,11 @@ def start_failure_episodes(raw_payments: DataFrame, episodes: Table, every: str
     The state remembers which attempts have been counted. New ones are fused with the subscription's
     stored episodes, so a late attempt can join two episodes into one.
     """
-    attempts = (
+    attempts = first_sightings(
         payment_messages(raw_payments)
         .where(has_status("failed"))
         .select("payment_id", "subscription_id", "payment_date")
         .dropna(subset=["subscription_id", "payment_date"])
-        .dropDuplicates()
     )
     return start_stream(attempts, _one_day_episodes, Upsert(episodes, "subscription_id", merge=_fused), every=every)
 

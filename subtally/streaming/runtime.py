@@ -9,9 +9,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subtally.operators.frames import small_frame
+from subtally.operators.frames import Precedence, small_frame
 from subtally.sources.raw import raw_schema
 from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
@@ -22,9 +23,27 @@ _LAST_BATCH = "last_batch"
 
 
 def read_arrivals(spark: SparkSession, location: str, source: str, max_batch_bytes: int = 2**32) -> DataFrame:
-    """The Parquet files of a raw source as they arrive at `location`. A backlog comes in bounded batches."""
-    reader = spark.readStream.schema(raw_schema(source)).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(location)
+    """The Parquet files of a raw source as they arrive at `location`. A backlog comes in bounded batches.
+
+    By default Spark would ignore a file that is a week older than the newest one when it arrives.
+    """
+    reader = spark.readStream.schema(raw_schema(source))
+    return reader.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d").parquet(location)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however late its repeats come.
+
+    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges them map-side,
+    and a row is new while the only batch time that it has met is the current one.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 @dataclass(frozen=True)
@@ -59,21 +78,24 @@ class Accumulate(Sink):
 
 @dataclass(frozen=True)
 class Upsert(Sink):
-    """Replaces the stored rows of each new row's `key`: by the new ones, or by the `merge` of both."""
+    """Replaces the stored rows of each new row's `key`.
+
+    New rows win outright, or if they rank higher by `precedence`; neither reads the table. A `merge`
+    instead combines them with the stored rows of their keys.
+    """
 
     key: str
+    precedence: Precedence | None = None
     merge: Step | None = None
 
     def write(self, rows: DataFrame, notes: dict[str, int]) -> None:
         if self.merge and self.table.has_data():
             rows = pinned(rows)
             rows = self.table.read_keys(rows.select(self.key)).unionByName(rows)
-        self.table.upsert(self.merge(rows) if self.merge else rows, self.key, notes)
+        self.table.upsert(self.merge(rows) if self.merge else rows, self.key, notes, self.precedence)
 
 
-def start_stream(
-    stream: DataFrame, prepare: Step, *sinks: Sink, output_mode: str = "append", every: str | None = None
-) -> StreamingQuery:
+def start_stream(stream: DataFrame, prepare: Step, *sinks: Sink, every: str | None = None) -> StreamingQuery:
     """Feed the sinks with what `prepare` makes of each batch, resuming from progress kept in the first table.
 
     With `every`, such as '5 minutes', the query keeps running; without, it stops once it has caught up.
@@ -96,7 +118,7 @@ def start_stream(
             sink.write(rows, {_LAST_BATCH: batch_id})
 
     return (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{sinks[0].table.location}/progress")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -8,7 +8,8 @@ import pytest
 
 from subtally.operators.frames import small_frame
 from subtally.sources.csv_files import CsvDrop, read_csv, write_csv
-from subtally.sources.export_lines import records, rejects
+from subtally.sources.export_lines import parse_lines, records, rejects
+from subtally.sources.raw import EXPORT_LINES_SCHEMA
 from tests.support import in_order, rows_of, settings
 
 COLUMNS = ("first", "middle", "last")
@@ -72,6 +73,18 @@ def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     assert rows_of(rejects(parsed), "line_no", "problem") == [(2, "bad_quoting"), (2, "no_header"), (4, "bad_quoting")]
 
 
+def test_two_sources_may_use_the_same_file_name(spark):
+    texts = {"plans": ["tier,plan_id", "0,7"], "payments": ["payment_id", "9"]}
+    rows = [
+        (len(source) * 10 + line_no, source, "part-0.csv", date(2025, 1, 7), line_no, text)
+        for source in texts
+        for line_no, text in enumerate(texts[source], start=1)
+    ]
+    lines = small_frame(spark, rows, EXPORT_LINES_SCHEMA)
+    assert rows_of(records(parse_lines(lines, "plans")), "plan_id") == [("7",)]
+    assert rows_of(records(parse_lines(lines, "payments")), "payment_id") == [("9",)]
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     files = {"payments_2025-01-07.csv": "".join(f"{number}\n" for number in range(1, 3_001))}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):

@@ -31,7 +31,11 @@ def sample_dir(test_data):
 
 @pytest.fixture(scope="module")
 def small_tables(test_data):
-    return {source: pd.read_parquet(test_data / "sf0.001" / f"raw_{source}.parquet") for source in SOURCE_COLUMNS}
+    """The smallest sample, plus a made-up period that was paid for long before it began."""
+    tables = {source: pd.read_parquet(test_data / "sf0.001" / f"raw_{source}.parquet") for source in SOURCE_COLUMNS}
+    tables["subscriptions"].loc[-1] = ["prepaid", "2", "20", "2024-12-01", None, "active"]
+    tables["payments"].loc[-1] = ["advance", "prepaid", "500", "USD", "succeeded", "2024-03-01"]
+    return tables
 
 
 def to_pandas(frame):

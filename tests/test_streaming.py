@@ -1,6 +1,8 @@
 """Each stream ends in its definition's table when rows arrive in any order and the job is killed on the way."""
 
+import os
 import shutil
+import time
 from datetime import date
 
 import pytest
@@ -37,7 +39,10 @@ def test_a_stream_takes_each_batch_once_across_restarts(spark, tmp_path, messy_r
 
     def arrive(part):
         for source in ("subscription_events", "payments"):
-            write_source(data / f"raw_{source}.parquet" / f"{part}.parquet", source, messy_rows[source][part::3])
+            file = data / f"raw_{source}.parquet" / f"{part}.parquet"
+            write_source(file, source, messy_rows[source][part::3])
+            a_month_older_each_time = time.time() - part * 30 * 86_400
+            os.utime(file, (a_month_older_each_time, a_month_older_each_time))
 
     arrive(0)
     stream(spark, str(data), str(tmp_path / "first"))

@@ -9,7 +9,7 @@ from subtally.operators.frames import small_frame
 from subtally.sources import tables
 from subtally.sources.scratch import pinned, scratch_folder
 from subtally.sources.tables import Table
-from tests.support import rows_of, stopped_before_commit
+from tests.support import rows_of, settings, stopped_before_commit
 
 
 @pytest.fixture
@@ -66,6 +66,16 @@ def test_upserts_replace_whole_groups_through_compactions(spark, table, monkeypa
     assert len(table.read().inputFiles()) <= 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**7, -1])
+def test_an_upsert_of_lower_precedence_changes_nothing(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table.replace(pairs(spark, (1, 5), (2, 5), (3, 5), (4, 5)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        for _ in range(3):
+            table.upsert(pairs(spark, (1, 9), (2, 1), (3, None), (5, None)), "key", precedence={"value": "highest"})
+            assert rows_of(Table(spark, table.location).read()) == [(1, 9), (2, 5), (3, 5), (4, 5), (5, None)]
+
+
 def test_appends_keep_every_row_through_compactions(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table.create(pairs(spark).schema)

@@ -103,7 +103,7 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_work(spark, tmp_path
     for _ in range(2):
         result = refresh_warehouse(drop, warehouse)
         assert set(versions(warehouse).values()) == {1}
-        assert [test.failures for test in result.tests.verdicts if not test.passed] == [1, 1]
+        assert [test.failures for test in result.tests.failed] == [1, 1]
 
     deliver(tmp_path / "drop", {source: EXAMPLE[source][:-1] for source in ("payments", "subscription_events")})
     assert refresh_warehouse(drop, warehouse).tests.passed
