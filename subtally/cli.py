@@ -6,17 +6,18 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from subtally.catalog import all_queries
+from subtally.models.graph import Models
 from subtally.plans import merge
-from subtally.plans.build import build_marts, control_totals
+from subtally.plans.build import control_totals, rebuild, register_views
 from subtally.plans.load import load_folder
 from subtally.plans.refresh import check_warehouse, refresh_warehouse
-from subtally.plans.warehouse import Warehouse
 from subtally.quality.suite import DataQualityError
 from subtally.session import build_session
 from subtally.sources.csv_files import CsvDrop, write_csv
+from subtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger("subtally")
 
@@ -38,13 +39,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(options: argparse.Namespace) -> None:
     """Land a folder of CSV exports as raw tables."""
-    load_folder(CsvDrop(_session(options), options.exports, options.multiline), _warehouse(options))
+    load_folder(_drop(options), _warehouse(options))
 
 
 def _build(options: argparse.Namespace) -> None:
     """Rebuild the marts from the raw tables."""
     warehouse = _warehouse(options)
-    build_marts(warehouse.models(), warehouse, strict=options.strict)
+    rebuild(warehouse, strict=options.strict)
     control_totals(warehouse).show(truncate=False)
 
 
@@ -57,15 +58,14 @@ def _test(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load, build and test in one run, resuming after a stop."""
-    drop = CsvDrop(_session(options), options.exports, options.multiline)
-    result = refresh_warehouse(drop, _warehouse(options), strict=options.strict)
+    result = refresh_warehouse(_drop(options), _warehouse(options), strict=options.strict)
     result.report.show(_SHOWN_ROWS, truncate=False)
     result.tests.raise_if_failed()
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Upsert dated CSV exports into the merged payments, subscriptions and customer history."""
-    drop, warehouse = CsvDrop(_session(options), options.exports), _warehouse(options)
+    drop, warehouse = _drop(options), _warehouse(options)
     for rule in (merge.PAYMENTS, merge.SUBSCRIPTIONS, merge.CUSTOMER_HISTORY):
         if drop.has(rule.source):
             merge.start_table(rule, warehouse.raw(rule.source).read(), warehouse)
@@ -79,11 +79,14 @@ def _query(options: argparse.Namespace) -> None:
     given = {name: value for name in ("as_of", "target") if (value := getattr(options, name))}
     if unsupported := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unsupported))}")
-    result = query(_session(options), options.data, **given)
-    if options.csv:
-        write_csv(result, options.csv)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    _output(query(_session(options), options.data, **given), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL over the models and marts, and show or export its result."""
+    spark = _session(options)
+    register_views(Models.read(spark, options.data))
+    _output(spark.sql(options.statement), options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -92,10 +95,21 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _output(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.csv:
+        write_csv(result, options.csv)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
 
 
+def _drop(options: argparse.Namespace) -> CsvDrop:
+    return CsvDrop(_session(options), options.exports, getattr(options, "multiline", False), options.delimiter)
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.warehouse)
 
@@ -110,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "folder of the warehouse"},
         "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
         "data": {"help": "a warehouse, or a folder of raw_<source>.parquet tables"},
+        "statement": {"help": "such as: SELECT * FROM mrr_by_month"},
+        "--delimiter": {"default": ",", "help": "the character between fields"},
         "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
         "--strict": {"action": "store_true", "help": "fail on an unreadable date or amount"},
         "--as-of": {"type": date.fromisoformat, "help": "the month end on which the books close"},
@@ -123,11 +139,12 @@ def _parser() -> argparse.ArgumentParser:
         for argument in names:
             command.add_argument(argument, **arguments[argument])
 
-    add("load", _load, "exports", "warehouse", "--multiline")
+    add("load", _load, "exports", "warehouse", "--delimiter", "--multiline")
     add("build", _build, "warehouse", "--strict")
     add("test", _test, "warehouse")
-    add("refresh", _refresh, "exports", "warehouse", "--multiline", "--strict")
-    add("merge", _merge, "exports", "warehouse")
+    add("refresh", _refresh, "exports", "warehouse", "--delimiter", "--multiline", "--strict")
+    add("merge", _merge, "exports", "warehouse", "--delimiter")
     add("query", _query, "name", "data", "--as-of", "--target", "--csv")
+    add("sql", _sql, "statement", "data", "--csv")
     add("list", _list)
     return parser

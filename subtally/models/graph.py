@@ -6,19 +6,35 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.models import intermediate, marts, staging
-from subtally.sources.raw import read_raw
+from subtally.sources.raw import SOURCE_COLUMNS, read_raw
+from subtally.sources.warehouse import Warehouse
+
+
+def _mart(build: Callable[["Models"], DataFrame]) -> cached_property:
+    """A model that is read from its stored table where there is a current one, and computed otherwise."""
+
+    def rows(models: "Models") -> DataFrame:
+        stored = models.stored(build.__name__)
+        return build(models) if stored is None else stored
+
+    return cached_property(rows)
 
 
 class Models:
-    """Every model as a lazy DataFrame. `raw` returns the raw table of a source, such as 'payments'."""
+    """Every model as a lazy DataFrame.
+
+    `raw` returns the raw table of a source, such as 'payments'. `stored` returns a mart that has already
+    been built from those tables, or None.
+    """
 
-    def __init__(self, raw: Callable[[str], DataFrame]):
+    def __init__(self, raw: Callable[[str], DataFrame], stored: Callable[[str], DataFrame | None] = lambda name: None):
         self.raw = cache(raw)
+        self.stored = cache(stored)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Models":
-        """The models over a warehouse, or over a folder that holds `raw_<source>.parquet` for each source."""
-        return cls(partial(read_raw, spark, data_dir))
+        """The models over a warehouse, whose marts they reuse, or over a folder of `raw_<source>.parquet` tables."""
+        return cls(partial(read_raw, spark, data_dir), Warehouse(spark, data_dir).current_mart)
 
     def named(self, model: str) -> DataFrame:
         """The model of this name, such as 'dim_customers'."""
@@ -46,6 +62,9 @@ class Models:
 
     @cached_property
     def stg_payments(self) -> DataFrame:
+        facts = self.stored("payment_facts")
+        if facts is not None:
+            return facts.select(*SOURCE_COLUMNS["payments"])
         return staging.stg_payments(self.raw("payments"))
 
     @cached_property
@@ -60,22 +79,22 @@ class Models:
     def mrr_movements(self) -> DataFrame:
         return intermediate.mrr_movements(self.stg_subscription_events, self.stg_subscriptions, self.stg_plans)
 
-    @cached_property
+    @_mart
     def dim_customers(self) -> DataFrame:
         return marts.dim_customers(self.stg_customers, self.stg_subscriptions, self.stg_plans, self.stg_payments)
 
-    @cached_property
+    @_mart
     def dim_plans(self) -> DataFrame:
         return marts.dim_plans(self.stg_plans)
 
-    @cached_property
+    @_mart
     def mrr_by_month(self) -> DataFrame:
         return marts.mrr_by_month(self.mrr_movements)
 
-    @cached_property
+    @_mart
     def churn_by_tier(self) -> DataFrame:
         return marts.churn_by_tier(self.mrr_movements, self.stg_plans)
 
-    @cached_property
+    @_mart
     def payment_facts(self) -> DataFrame:
         return marts.payment_facts(self.stg_payments, self.stg_subscriptions)

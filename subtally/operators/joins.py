@@ -9,7 +9,7 @@ CATALOGUE_BYTES = 16 * 1024 * 1024
 
 # One fact in SAMPLE_ONE_IN is counted to find the hot keys. Each is cut into pieces of about
 # ROWS_PER_PIECE rows, or into MAX_PIECES larger ones. Keys beyond the MAX_HOT_KEYS hottest hold less
-# than a thousandth of the rows each; they join unsalted, where adaptive execution can still split them.
+# than a thousandth of the rows each; those, and exact copies of one fact, are left to adaptive execution.
 SAMPLE_ONE_IN = 100
 ROWS_PER_PIECE = 1_000
 MAX_PIECES = 4_096

@@ -87,8 +87,10 @@ def trailing_sum(value: str, day: str, days: int) -> Measure:
     """The sum of a non-null value over the `days` whole days that end with this row's `day`."""
 
     def trailing(amount: Column | str, *partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
-        return F.sum(amount).over(window)
+        """A difference of running sums; a sliding frame would be summed anew for every day."""
+        window = Window.partitionBy(*partition).orderBy(F.unix_date(day))
+        expired = F.sum(amount).over(window.rangeBetween(Window.unboundedPreceding, -days))
+        return F.sum(amount).over(window) - F.coalesce(expired, F.lit(0))
 
     return Measure(
         inside=lambda layout: trailing(value, *layout.by, _SLICE),

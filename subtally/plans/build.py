@@ -10,10 +10,10 @@ from subtally.models.graph import Models
 from subtally.models.marts import dim_customers
 from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import union_all
-from subtally.plans.warehouse import Warehouse
 from subtally.quality.raw_audit import unreadable_rows
 from subtally.quality.suite import DataQualityError
 from subtally.sources.raw import SOURCE_COLUMNS, require_columns
+from subtally.sources.warehouse import Warehouse
 
 VIEWS = (
     "stg_customers",
@@ -40,32 +40,43 @@ MARTS = {
 _LANES = (("payment_facts", "dim_customers"), ("mrr_by_month",), ("churn_by_tier",), ("dim_plans",))
 
 
-def build_marts(models: Models, warehouse: Warehouse, *, strict: bool = False, build_id: str | None = None) -> None:
+def rebuild(warehouse: Warehouse, *, strict: bool = False, resume: bool = False) -> None:
+    """Build the marts from the warehouse's own raw layer. With `resume`, those that are current are left alone."""
+    current = [name for name in MARTS if resume and warehouse.current_mart(name) is not None]
+    models = Models(lambda source: warehouse.raw(source).read())
+    build_marts(models, warehouse, strict=strict, skip=current, built_from=warehouse.raw_state())
+
+
+def build_marts(
+    models: Models,
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    skip: Sequence[str] = (),
+    built_from: str | None = None,
+) -> None:
     """Register the `VIEWS` and replace the `MARTS`, each in one commit.
 
-    An unreadable date or amount counts as null; with `strict` it fails the build before anything is
-    written. Marts that already carry this `build_id` are left alone, which lets a stopped build resume.
+    An unreadable date or amount counts as null; with `strict` it fails the build before anything is written.
     """
     for source in SOURCE_COLUMNS:
         require_columns(models.raw(source), source)
     if strict:
         _require_readable(models)
-    for name in VIEWS:
-        models.named(name).createOrReplaceTempView(name)
-
-    def rows_of(name: str) -> DataFrame:
-        if name != "dim_customers":
-            return models.named(name)
-        payments = warehouse.mart("payment_facts").read()
-        return dim_customers(models.stg_customers, models.stg_subscriptions, models.stg_plans, payments)
 
     def build(lane: Sequence[str]) -> None:
         for name in lane:
-            mart = warehouse.mart(name)
-            if build_id is None or mart.notes().get("build_id") != build_id:
-                mart.replace(rows_of(name), {"build_id": build_id})
+            if name not in skip:
+                warehouse.mart(name).replace(_mart_rows(name, models, warehouse), {"built_from": built_from})
 
     side_by_side(warehouse.spark, build, _LANES)
+    register_views(models, VIEWS)
+
+
+def register_views(models: Models, names: Sequence[str] = (*VIEWS, *MARTS)) -> None:
+    """Make models available to the session's SQL under their own names."""
+    for name in names:
+        models.named(name).createOrReplaceTempView(name)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -78,6 +89,16 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _mart_rows(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
+    if name == "payment_facts":
+        # In date order, Parquet's statistics let a reader of a few months skip the rest, without another shuffle.
+        return models.payment_facts.sortWithinPartitions("payment_month")
+    if name == "dim_customers":
+        payments = warehouse.mart("payment_facts").read()
+        return dim_customers(models.stg_customers, models.stg_subscriptions, models.stg_plans, payments)
+    return models.named(name)
+
+
 def _require_readable(models: Models) -> None:
     if found := unreadable_rows(models.raw).first():
         raise DataQualityError(

@@ -1,7 +1,7 @@
 """Keeping the stored MRR bridge current load by load, with a log of how late events restate it.
 
-A load is the events that arrived in one month. Flows add up, so a run needs only the new loads and the
-stored bridge, never the earlier events.
+A load is the events that arrived in one month. Flows add up, so a run joins and sums only the new loads,
+and adds them to the stored bridge.
 """
 
 from datetime import date

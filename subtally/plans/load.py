@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import union_all
-from subtally.plans.warehouse import Warehouse
 from subtally.sources.csv_files import CsvDrop
 from subtally.sources.export_lines import parse_lines, records, rejects
 from subtally.sources.raw import SOURCE_COLUMNS
+from subtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

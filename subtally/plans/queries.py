@@ -15,11 +15,11 @@ from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import union_all
 from subtally.plans import build, incremental, load, merge
 from subtally.plans.refresh import refresh_warehouse
-from subtally.plans.warehouse import Warehouse
 from subtally.quality import consistency
 from subtally.sources.csv_files import CsvDrop, write_csv
 from subtally.sources.raw import SOURCE_COLUMNS, raw_location, read_export_lines, read_raw
 from subtally.sources.scratch import scratch_folder
+from subtally.sources.warehouse import Warehouse
 
 # The panels of the standard dashboard page.
 DASHBOARD_PANELS = {
@@ -136,8 +136,14 @@ def _built_warehouse(spark: SparkSession, data_dir: str, target: str | None) ->
 
 
 def _stored_marts(spark: SparkSession, data_dir: str, target: str | None) -> dict[str, DataFrame]:
-    warehouse = _warehouse(spark, target)
-    if not all(warehouse.mart(name).exists() for name in build.MARTS):
+    """The marts in the data folder itself, or else those at `target`, which are built first if any is absent."""
+
+    def has_marts(warehouse: Warehouse) -> bool:
+        return all(warehouse.mart(name).exists() for name in build.MARTS)
+
+    source = Warehouse(spark, data_dir)
+    warehouse = source if has_marts(source) else _warehouse(spark, target)
+    if not has_marts(warehouse):
         build.build_marts(Models.read(spark, data_dir), warehouse)
     return {name: warehouse.mart(name).read() for name in build.MARTS}
 

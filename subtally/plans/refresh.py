@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from subtally.models.graph import Models
 from subtally.operators.frames import small_frame
-from subtally.plans.build import MARTS, build_marts, control_totals
+from subtally.plans.build import MARTS, control_totals, rebuild
 from subtally.plans.load import load_folder
-from subtally.plans.warehouse import Warehouse
 from subtally.quality.suite import WAREHOUSE_TESTS, DataTest, SuiteResult, Verdict, run_tests
 from subtally.sources.csv_files import CsvDrop
-from subtally.sources.raw import SOURCE_COLUMNS
+from subtally.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,7 @@ def refresh_warehouse(
 ) -> RefreshResult:
     """Load the drop, rebuild the marts and test what was stored. A failed test removes nothing."""
     loads = load_folder(drop, warehouse)
-    raw_versions = "-".join(str(warehouse.raw(source).version()) for source in SOURCE_COLUMNS)
-    build_marts(warehouse.models(), warehouse, strict=strict, build_id=raw_versions)
+    rebuild(warehouse, strict=strict, resume=True)
 
     report = warehouse.report("refresh")
     inputs = {"marts": [warehouse.mart(name).version() for name in MARTS], "tests": repr(tuple(tests))}
@@ -52,9 +51,5 @@ def refresh_warehouse(
 
 def check_warehouse(warehouse: Warehouse, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> SuiteResult:
     """Test the stored marts, and the staging views over the stored raw layer."""
-    views = warehouse.models()
-
-    def stored(model: str) -> DataFrame:
-        return warehouse.mart(model).read() if model in MARTS else views.named(model)
-
-    return run_tests(stored, warehouse.report("violations"), tests)
+    models = Models(lambda source: warehouse.raw(source).read(), lambda name: warehouse.mart(name).read())
+    return run_tests(models.named, warehouse.report("violations"), tests)

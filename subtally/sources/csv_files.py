@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.csv_fields import header_names
@@ -15,6 +15,8 @@ from subtally.sources.paths import StoragePath
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.scratch import pinned
 
+Paths = str | list[str]
+
 # A file with line breaks inside values cannot be split, so exports are cut into files of bounded size.
 RECORDS_PER_FILE = 2_000_000
 
@@ -43,23 +45,23 @@ def write_csv(table: DataFrame, folder: str) -> None:
     draft.move_to(target)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: Paths, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
     """Parse files whose quoted values may span lines, in the shape that `parse_lines` gives.
 
     Spark's reader goes by position, so files are grouped by header and each group is read by its own.
     """
-    layouts = _header_layouts(spark, path).collect()
-    if not layouts:
-        return _read_layout(spark, path, columns, columns, "\n")
+    layouts = _header_layouts(spark, path, delimiter).collect()
     if unreadable := [file for layout in layouts if layout.names is None for file in layout.files]:
         raise ValueError(f"the header of {unreadable[0]} is badly quoted")
-    return union_all(
-        _read_layout(spark, path, layout.names, columns, layout.line_end).where(F.col("file_name").isin(layout.files))
-        for layout in layouts
-    )
 
+    def read(names: Sequence[str], line_end: str) -> DataFrame:
+        return _read_layout(spark.read.options(sep=delimiter, lineSep=line_end), path, names, columns)
+
+    groups = [read(names, line_end).where(F.col("file_name").isin(files)) for names, line_end, files in layouts]
+    return union_all(groups or [read(columns, "\n")])
 
-def read_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: Paths, source: str) -> DataFrame:
     """Files with one record per line as a table of numbered lines, for `parse_lines`.
 
     Large files are read in blocks by many tasks; a line's number is its place in its block plus the
@@ -91,7 +93,7 @@ def read_lines(spark: SparkSession, path: str, source: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvDrop:
-    """A delivered folder. A source's files are `<source>.csv`, `<source>_*.csv` and `<source>/*.csv`.
+    """A delivered folder. A source's files are `<source>.csv`, `<source>_*.csv` and all in `<source>/`.
 
     Set `multiline` if quoted values may hold line breaks. Leave it off if records are one per line:
     large files are then split over tasks, and an unclosed quote cannot swallow the lines after it.
@@ -100,9 +102,10 @@ class CsvDrop:
     spark: SparkSession
     folder: str
     multiline: bool = False
+    delimiter: str = ","
 
     def has(self, source: str) -> bool:
-        return StoragePath(self.spark, self._files(source)).matches_any()
+        return self._pattern(f"{source}.csv", f"{source}_*.csv", f"{source}/*.csv").matches_any()
 
     def fingerprint(self, source: str) -> str:
         """Changes whenever a file of the source is added, removed or rewritten. No content is read."""
@@ -114,14 +117,17 @@ class CsvDrop:
 
     def parsed(self, source: str) -> DataFrame:
         if self.multiline:
-            return read_csv(self.spark, self._files(source), SOURCE_COLUMNS[source])
-        return parse_lines(self.lines(source), source)
+            return read_csv(self.spark, self._files(source), SOURCE_COLUMNS[source], self.delimiter)
+        return parse_lines(self.lines(source), source, self.delimiter)
+
+    def _files(self, source: str) -> list[str]:
+        return self._pattern(f"{source}.csv", f"{source}_*.csv", source).matches()
 
-    def _files(self, source: str) -> str:
-        return f"{self.folder}/{{{source}.csv,{source}_*.csv,{source}/*.csv}}"
+    def _pattern(self, *names: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.folder}/{{{','.join(names)}}}")
 
 
-def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
+def _header_layouts(spark: SparkSession, path: Paths, delimiter: str) -> DataFrame:
     """The distinct headers and line ends under `path`, each with its files. It is as long as the file listing."""
     first_blocks = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
     header = F.col("header")
@@ -130,20 +136,18 @@ def _header_layouts(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
         .groupBy(
-            header_names(F.rtrim(header, F.lit("\r"))).alias("names"),
+            header_names(F.rtrim(header, F.lit("\r")), delimiter).alias("names"),
             F.when(header.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
         )
         .agg(F.collect_list("file_path").alias("files"))
     )
 
 
-def _read_layout(
-    spark: SparkSession, path: str, names: Sequence[str], columns: Sequence[str], line_end: str
-) -> DataFrame:
+def _read_layout(reader: DataFrameReader, path: Paths, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
     fields = [f"field_{position}" for position in range(len(names))]
     rows = (
-        spark.read.schema(", ".join(f"{name} string" for name in (*fields, "damaged")))
-        .options(**_DIALECT, multiLine=True, lineSep=line_end, columnNameOfCorruptRecord="damaged")
+        reader.schema(", ".join(f"{name} string" for name in (*fields, "damaged")))
+        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="damaged")
         .csv(path)
     )
     # Spark only counts a record's fields if it has to parse them all, so `problem` depends on every one.

@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,11 @@ class StoragePath:
         """Whether this path, read as a glob pattern, matches anything."""
         return bool(self._files.globStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """What this path matches as a glob pattern, escaped so that Spark's readers take each literally."""
+        found = (entry.getPath().toString() for entry in self._files.globStatus(self._path) or [])
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in found]
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []

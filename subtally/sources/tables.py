@@ -106,7 +106,7 @@ class Table:
         return self._add(rows, notes or {}, key, dict(precedence or {}))
 
     def unreferenced_folders(self) -> list[str]:
-        """Data folders of older versions and stopped writes, for a retention policy to remove."""
+        """Data folders of older versions and stopped writes, for a retention policy to remove between writes."""
         current = self._latest().parts
         return [self._folder(name) for name in self._path("data").children() if name not in current]
 

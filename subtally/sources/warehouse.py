@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from subtally.models.graph import Models
-from subtally.sources.raw import landed_table
+from subtally.sources.raw import SOURCE_COLUMNS, landed_table
 from subtally.sources.tables import Table
 
 
@@ -19,18 +18,23 @@ class Warehouse:
     def raw(self, source: str) -> Table:
         return landed_table(self.spark, self.location, source)
 
-    def rejected(self, source: str) -> Table:
-        return Table(self.spark, f"{self.location}/rejected/{source}")
-
     def merged(self, source: str) -> Table:
         return Table(self.spark, f"{self.location}/merged/{source}")
 
+    def rejected(self, source: str) -> Table:
+        return Table(self.spark, f"{self.location}/rejected/{source}")
+
     def mart(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/marts/{name}")
 
     def report(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/reports/{name}")
 
-    def models(self) -> Models:
-        """The models over the stored raw layer."""
-        return Models(lambda source: self.raw(source).read())
+    def raw_state(self) -> str:
+        """Names the present content of the raw layer. A mart built from it notes this as `built_from`."""
+        return "-".join(str(self.raw(source).version()) for source in SOURCE_COLUMNS)
+
+    def current_mart(self, name: str) -> DataFrame | None:
+        """The stored mart, provided that nothing has been loaded since it was built."""
+        mart = self.mart(name)
+        return mart.read() if mart.exists() and mart.notes().get("built_from") == self.raw_state() else None

@@ -52,7 +52,7 @@ def test_exporting_again_replaces_the_folder_and_deletes_nothing(spark, tmp_path
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     files = {
         "plans.csv": "\N{BYTE ORDER MARK}plan_id,plan_name,tier,monthly_price,billing_interval\n1, Free ,0,0,monthly\n",
-        "plans_more of them.csv": 'tier,note,"plan_id",tier\r\n"2",x,2,9\r\nshort\r\n"",y,NA,9\r\n1,2,3,4,5\r\n',
+        "plans_more [2].csv": 'tier,note,"plan_id",tier\r\n"2",x,2,9\r\nshort\r\n"",y,NA,9\r\n1,2,3,4,5\r\n',
         "plans/part-1.csv": 'plan_name,plan_id\n"a,""b""\\",3',
         "plansXYZ.csv": "plan_id\nnot a file of this source\n",
     }
@@ -66,6 +66,13 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     assert rows_of(rejects(parsed), "line_text", "problem") == [("1,2,3,4,5", "field_count"), ("short", "field_count")]
 
 
+@pytest.mark.parametrize(("delimiter", "multiline"), [("|", False), ("\t", False), (";", True)])
+def test_fields_may_be_separated_by_another_character(spark, tmp_path, delimiter, multiline):
+    files = {"plans.csv": 'plan_id;plan_name\n1;a,b\n2;"c;d"\n'.replace(";", delimiter)}
+    parsed = CsvDrop(spark, deliver(tmp_path, files), multiline, delimiter).parsed("plans")
+    assert rows_of(records(parsed), "plan_id", "plan_name") == [("1", "a,b"), ("2", f"c{delimiter}d")]
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
     files = {"plans.csv": 'plan_id,tier\n1,"0\n2,1\n3,"2"x\n', "plans_b.csv": '"plan_id\n4\n'}
     parsed = CsvDrop(spark, deliver(tmp_path, files)).parsed("plans")

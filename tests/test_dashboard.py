@@ -8,7 +8,7 @@ from subtally.metrics.dashboard import Dashboard, Slice
 from subtally.operators.concurrent import side_by_side
 from subtally.plans.build import MARTS, build_marts
 from subtally.plans.queries import dashboard_slicing
-from subtally.plans.warehouse import Warehouse
+from subtally.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import assert_same_rows, models_of, rows_of, run_definition
 

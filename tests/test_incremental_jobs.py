@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from subtally.models.graph import Models
 from subtally.plans import merge
 from subtally.plans.incremental import loaded_movements, refresh_bridge
-from subtally.plans.warehouse import Warehouse
 from subtally.sources.export_lines import parse_lines
 from subtally.sources.raw import read_export_lines, read_raw
+from subtally.sources.warehouse import Warehouse
 from tests.support import assert_matches_definition, assert_same_rows, run_definition, stopped_before_commit
 
 RULES = {

@@ -8,16 +8,16 @@ import pytest
 from subtally import cli
 from subtally.models.graph import Models
 from subtally.plans import queries
-from subtally.plans.build import MARTS, VIEWS, build_marts
+from subtally.plans.build import MARTS, VIEWS, build_marts, rebuild
 from subtally.plans.load import load_folder
 from subtally.plans.refresh import refresh_warehouse
-from subtally.plans.warehouse import Warehouse
 from subtally.quality.consistency import mart_consistency
 from subtally.quality.queries import check_unreadable_values
 from subtally.quality.suite import DataQualityError, NotNull, Relationship, Unique, run_tests
 from subtally.sources.csv_files import CsvDrop, read_csv
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.tables import Table
+from subtally.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import (
     assert_matches_definition,
@@ -110,6 +110,19 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_work(spark, tmp_path
     assert [versions(warehouse)[name] for name in ("customers", "payments", "payment_facts")] == [1, 2, 2]
 
 
+def test_queries_use_the_stored_marts_only_while_those_are_current(spark, tmp_path, warehouse):
+    def cash_and_layers():
+        customers = Models.read(spark, warehouse.location).dim_customers
+        layers = {file.partition(warehouse.location)[2].split("/")[1] for file in customers.inputFiles()}
+        return sum(row.lifetime_value for row in customers.collect()), layers
+
+    load_folder(CsvDrop(spark, deliver(tmp_path / "first", EXAMPLE)), warehouse)
+    rebuild(warehouse)
+    assert cash_and_layers() == (213, {"marts"})
+    load_folder(CsvDrop(spark, deliver(tmp_path / "second", {"payments": EXAMPLE["payments"][:1]})), warehouse)
+    assert cash_and_layers() == (15, {"raw"})
+
+
 def test_every_test_runs_and_stores_its_rows_although_others_fail_or_break(spark, tmp_path):
     tests = [
         NotNull("dim_plans", "no_such_column"),
@@ -153,6 +166,9 @@ def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path, wareh
     assert cli.main(["query", "mrr_snapshot", warehouse.location, "--as-of", "2023-02-28", "--csv", report]) == 0
     assert rows_of(read_csv(spark, report, ["mrr"]), "mrr") == [("164.00",), ("198.00",)]
 
+    assert cli.main(["sql", "SELECT count(*) AS n FROM stg_payments", warehouse.location, "--csv", report]) == 0
+    assert rows_of(read_csv(spark, report, ["n"]), "n") == [("5",)]
+
     refund = {"payments": [("1", "11", "15", "USD", "refunded", "2023-07-01")]}
     assert cli.main(["merge", deliver(tmp_path / "weekly", refund, "_2023-07-03"), warehouse.location]) == 0
     assert rows_of(warehouse.merged("payments").read().where("payment_id = '1'"), "status") == [("refunded",)]
