@@ -178,7 +178,8 @@ def revenue_concentration(dim_customers: DataFrame) -> DataFrame:
     ).withColumn("customers", F.least(run_end, end_of(percentile)) - F.greatest(run_start, end_of(percentile - 1)))
     so_far, overall = Window.orderBy("percentile_no"), Window.partitionBy()
     return (
-        pieces.groupBy(percentile.cast("int").alias("percentile_no"))
+        pieces.where(F.col("customers") > 0)
+        .groupBy(percentile.cast("int").alias("percentile_no"))
         .agg(
             F.sum("customers").alias("customers"),
             total(F.col("lifetime_value") * F.col("customers")).alias("total_ltv"),

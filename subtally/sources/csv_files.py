@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from subtally.functions.csv_fields import header_names
 from subtally.operators.frames import union_all
@@ -136,7 +137,7 @@ def _header_layouts(spark: SparkSession, path: Paths, delimiter: str) -> DataFra
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("header"))
         .groupBy(
-            header_names(F.rtrim(header, F.lit("\r")), delimiter).alias("names"),
+            header_names(F.btrim(header, F.lit("\r")), delimiter).alias("names"),
             F.when(header.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
         )
         .agg(F.collect_list("file_path").alias("files"))
@@ -144,19 +145,19 @@ def _header_layouts(spark: SparkSession, path: Paths, delimiter: str) -> DataFra
 
 
 def _read_layout(reader: DataFrameReader, path: Paths, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    fields = [f"field_{position}" for position in range(len(names))]
+    """Read files under one header. Only the first field of a wanted name is used."""
+    fields = [name if name in columns and names.index(name) == i else f"_unused_{i}" for i, name in enumerate(names)]
     rows = (
-        reader.schema(", ".join(f"{name} string" for name in (*fields, "damaged")))
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="damaged")
+        reader.schema(StructType([StructField(name, StringType()) for name in (*fields, "_damaged")]))
+        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="_damaged")
         .csv(path)
     )
     # Spark only counts a record's fields if it has to parse them all, so `problem` depends on every one.
-    damaged = F.when(F.isnotnull("damaged"), F.coalesce("damaged", *fields))
-    values = [F.col(fields[names.index(name)]) if name in names else F.lit(None) for name in columns]
+    damaged = F.when(F.isnotnull("_damaged"), F.coalesce("_damaged", *fields))
     return rows.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         damaged.alias("line_text"),
-        *(value.cast("string").alias(name) for name, value in zip(columns, values, strict=True)),
+        *(name if name in names else F.lit(None).cast("string").alias(name) for name in columns),
         F.when(damaged.isNotNull(), "field_count").alias("problem"),
     )

@@ -22,7 +22,7 @@ def skewed(spark, rows):
     """Key 0 holds a third of the rows, all on two days."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.pmod(F.hash("id"), F.lit(500)))
     day = F.date_add(F.lit(date(2024, 1, 1)), F.pmod(F.hash("id", "id"), F.when(key == 0, 2).otherwise(40)))
-    return spark.range(rows).select("id", key.alias("key"), day.alias("day"), (F.col("id") % 17 - 5).alias("value"))
+    return spark.range(rows, numPartitions=8).withColumns({"key": key, "day": day, "value": F.col("id") % 17 - 5})
 
 
 def largest_task_share(rows):
@@ -51,6 +51,19 @@ def test_a_lookup_spreads_a_hot_key_over_many_tasks(spark, large_data_plans, hot
         assert largest_task_share(joins.lookup(facts, dimension, "key", "left", spread_by="id")) < 0.1
 
 
+def test_exact_copies_of_one_fact_are_split_by_adaptive_execution(spark, large_data_plans):
+    facts = skewed(spark, 300_000).withColumn("message", F.when(F.col("key") == 0, 0).otherwise(F.col("id")))
+    dimension = spark.range(500).select(F.col("id").cast("int").alias("key"))
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, MANY_TASKS | small_partitions):
+        joined = joins.lookup(facts, dimension, "key", "left", spread_by="message")
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert tasks.value_counts(normalize=True).max() < 0.1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_few_facts_filter_a_large_dimension_before_it_is_shuffled(spark, how):
     facts = small_frame(spark, [(1, 5), (2, 5), (3, -1), (4, None)], "id int, key bigint")
