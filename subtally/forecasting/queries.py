@@ -57,10 +57,8 @@ def payment_failure_risk(
 ) -> DataFrame:
     """The chance that each charge of the latest quarter fails, and whether it did."""
     models = Models.read(spark, data_dir)
-    first_day = month_end(as_of, -3) + timedelta(days=1)
-    scores = risk.payment_failure_risk(
-        models.payment_messages, models.stg_subscriptions, models.stg_customers, first_day
-    )
+    cutoff = month_end(as_of, -3)
+    scores = risk.payment_failure_risk(models.payment_messages, models.stg_subscriptions, models.stg_customers, cutoff)
     return _publish(scores, probability_quality, "payment_failure_risk", target)
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from subtally.forecasting.rate_model import band, fit_rate_model
 from subtally.functions.dates import month_end
 from subtally.functions.text import label
-from subtally.models.staging import has_status, latest_payments
-from subtally.operators.frames import union_all
+from subtally.models.staging import has_status, payments_split_at
 from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 
@@ -38,8 +37,9 @@ def churn_risk(periods: DataFrame, customers: DataFrame, messages: DataFrame, cu
         .agg(F.array(*(F.max(F.when(paid_on <= last, paid_on)) for last in days)).alias("last_failures"))
     )
     last_failure = F.map_from_arrays(F.lit(days), "last_failures")[day]
+    relevant = periods.where((F.col("start_date") <= cutoff) & (F.col("valid_date") > days[-1]))
     snapshots = (
-        with_customer_traits(periods.join(failures, "subscription_id", "left"), customers)
+        pinned(_with_customer_traits(relevant, customers).join(failures, "subscription_id", "left"))
         .select("*", F.inline(quarters))
         .where((F.col("start_date") <= day) & (day < F.col("valid_date")))
         .withColumns(
@@ -57,17 +57,17 @@ def churn_risk(periods: DataFrame, customers: DataFrame, messages: DataFrame, cu
 
 
 def payment_failure_risk(
-    messages: DataFrame, subscriptions: DataFrame, customers: DataFrame, first_day: date
+    messages: DataFrame, subscriptions: DataFrame, customers: DataFrame, cutoff: date
 ) -> DataFrame:
-    """For each payment dated from `first_day` on: the chance that it fails, as known the day before.
+    """For each payment dated after `cutoff`: the chance that it fails, as known the day before.
 
-    The model learns from the payments as they stood before `first_day`. It weighs the customer's
+    The model learns from the payments as they stood on `cutoff`. It weighs the customer's
     country and the subscription's record on earlier days; `is_failed` tells what happened.
     """
     day = ["subscription_id", "payment_date"]
-    is_held_out = F.col("payment_date") >= first_day
-    charges = union_all(latest_payments(messages.where(side)) for side in (is_held_out, ~is_held_out))
-    countries = with_customer_traits(subscriptions, customers).select("subscription_id", "country")
+    is_held_out = F.col("payment_date") > cutoff
+    charges = payments_split_at(messages, cutoff)
+    countries = _with_customer_traits(subscriptions, customers).select("subscription_id", "country")
     context = _billing_records(messages).join(countries, "subscription_id", "left")
     examples = pinned(
         charges.join(context, day, "left").select(
@@ -78,7 +78,7 @@ def payment_failure_risk(
     return examples.where(is_held_out).select("payment_id", "is_failed", model.rate().alias("failure_probability"))
 
 
-def with_customer_traits(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
+def _with_customer_traits(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """Subscriptions with their customer's channel, country and size in one spelling; null if unknown."""
     traits = (label(name).alias(name) for name in ("acquisition_channel", "country", "company_size"))
     return lookup(

@@ -9,8 +9,7 @@ from subtally.forecasting.rate_model import band, fit_rate_model
 from subtally.functions.dates import month_end, months_apart, or_open_end
 from subtally.functions.money import TOTAL, or_zero, total
 from subtally.functions.text import label
-from subtally.models.staging import has_status, latest_payments
-from subtally.operators.frames import union_all
+from subtally.models.staging import has_status, payments_split_at
 from subtally.operators.joins import join_catalogue
 from subtally.sources.scratch import pinned
 
@@ -55,14 +54,14 @@ def ltv_prediction(
 def _half_year_cash(messages: DataFrame, cutoff: date) -> DataFrame:
     """Each subscription's cash in the two half years up to the cutoff, as known then, and in the one after."""
     day = F.col("payment_date")
-    payments = union_all(latest_payments(messages.where(side)) for side in (day <= cutoff, day > cutoff))
 
     def half_year(offset: int) -> Column:
         after, through = (month_end(cutoff, HORIZON_MONTHS * n) for n in (offset - 1, offset))
         return total("amount", (day > after) & (day <= through))
 
     return (
-        payments.where(has_status("succeeded"))
+        payments_split_at(messages, cutoff)
+        .where(has_status("succeeded"))
         .groupBy("subscription_id")
         .agg(half_year(-1).alias("old_cash"), half_year(0).alias("recent_cash"), half_year(1).alias("coming_cash"))
     )

@@ -45,7 +45,7 @@ def or_unknown(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with only A to Z lower-cased."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def as_date(column: str) -> Column:

@@ -4,6 +4,8 @@ Ids are never touched, and no row is dropped for being wrong. An unreadable date
 null; `subtally.quality` finds those.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +88,13 @@ def latest_payments(messages: DataFrame) -> DataFrame:
     return first_per_key(messages, ["payment_id"], PAYMENT_PRECEDENCE)
 
 
+def payments_split_at(messages: DataFrame, cutoff: date) -> DataFrame:
+    """The dated payments as they stood on `cutoff`, and beside them the latest versions dated after it."""
+    sided = messages.withColumn("is_later", F.col("payment_date") > cutoff)
+    versions = first_per_key(sided, ["payment_id", "is_later"], PAYMENT_PRECEDENCE)
+    return versions.where(F.isnotnull("payment_date")).drop("is_later")
+
+
 def stg_payments(raw: DataFrame) -> DataFrame:
     """One typed row per payment: its latest version."""
     return latest_payments(payment_messages(raw))

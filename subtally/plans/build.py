@@ -59,8 +59,7 @@ def build_marts(
 
     An unreadable date or amount counts as null; with `strict` it fails the build before anything is written.
     """
-    for source in SOURCE_COLUMNS:
-        require_columns(models.raw(source), source)
+    side_by_side(warehouse.spark, lambda source: require_columns(models.raw(source), source), list(SOURCE_COLUMNS))
     if strict:
         _require_readable(models)
 

@@ -36,7 +36,7 @@ def load_folder(drop: CsvDrop, warehouse: Warehouse) -> list[LoadResult]:
     def load(source: str) -> LoadResult:
         if not drop.has(source):
             return _skip(warehouse, source)
-        origin = {"files": drop.fingerprint(source), "multiline": drop.multiline}
+        origin = {"files": drop.fingerprint(source), "multiline": drop.multiline, "delimiter": drop.delimiter}
         if warehouse.raw(source).notes() != origin:
             _store(warehouse, source, drop.parsed(source), origin)
         return _loaded(warehouse, source)

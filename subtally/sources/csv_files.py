@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatch
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,10 +36,13 @@ def write_csv(table: DataFrame, folder: str) -> None:
     """Export a table as a folder of headed UTF-8 files. Null and empty text both become an empty field.
 
     The files are written beside `folder` and moved in when complete, so a stopped export leaves the
-    earlier one as it was. That one is not deleted but kept as `_<name>.replaced-<id>`.
+    earlier one as it was. That one is not deleted but kept as `_<name>.replaced-<id>`. A folder that
+    holds anything but an earlier export is refused.
     """
     spark, export_id = table.sparkSession, uuid4().hex
     target = StoragePath(spark, folder)
+    if not all(name == "_SUCCESS" or fnmatch(name, "part-*.csv") for name in target.children()):
+        raise FileExistsError(f"{folder} holds something other than an earlier export")
     draft = target.sibling(f"_{target.name}.draft-{export_id}")
     table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(str(draft))
     if target.exists():
@@ -66,28 +70,31 @@ def read_lines(spark: SparkSession, path: Paths, source: str) -> DataFrame:
     """Files with one record per line as a table of numbered lines, for `parse_lines`.
 
     Large files are read in blocks by many tasks; a line's number is its place in its block plus the
-    lines in earlier blocks. `exported_on` is the last yyyy-mm-dd in the file's path, if it has one.
+    lines in earlier blocks. `line_id` counts on through the files in the order of their names, and
+    `exported_on` is the last yyyy-mm-dd in the file's path, if it has one.
     """
     lines = pinned(
         spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
+            F.monotonically_increasing_id().alias("position"),
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
             F.col("value").alias("line_text"),
         )
     )
-    earlier = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
-    first_line_no = F.sum("lines").over(earlier) - F.col("lines") + 1
+
+    def offset(*within: str) -> Column:
+        return F.sum("lines").over(Window.partitionBy(*within).orderBy("block")) - F.col("last_position")
+
     offsets = (
         lines.groupBy("block")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .select("block", (first_line_no - F.col("first_id")).alias("offset"))
+        .agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
+        .select("block", offset().alias("to_line_id"), offset("block.file_path").alias("to_line_no"))
     )
-    return lookup(lines, measured(offsets), "block", "inner", spread_by="line_id").select(
-        "line_id",
+    return lookup(lines, measured(offsets), "block", "left", spread_by="position").select(
+        (F.col("position") + F.col("to_line_id")).alias("line_id"),
         F.lit(source).alias("source_name"),
         F.col("block.file_path").alias("file_name"),
         F.regexp_extract("block.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date").alias("exported_on"),
-        (F.col("line_id") + F.col("offset")).alias("line_no"),
+        (F.col("position") + F.col("to_line_no")).alias("line_no"),
         "line_text",
     )
 

@@ -1,5 +1,7 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -11,14 +13,16 @@ SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder in the shared folder that the session names.
 
-    Only a single-machine session that names none falls back on a temporary folder.
+    Only a single-machine session that names none falls back on a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
+        temporary = tempfile.mkdtemp(prefix="subtally-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 

@@ -48,6 +48,12 @@ def test_exporting_again_replaces_the_folder_and_deletes_nothing(spark, tmp_path
     assert any("a,a,a" in file.read_text() for file in tmp_path.glob("_out.replaced-*/*.csv"))
 
 
+def test_an_export_does_not_displace_other_files(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        write_csv(text_table(spark, []), deliver(tmp_path, {"notes.txt": "keep"}))
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     files = {
@@ -93,8 +99,9 @@ def test_two_sources_may_use_the_same_file_name(spark):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
-    files = {"payments_2025-01-07.csv": "".join(f"{number}\n" for number in range(1, 3_001))}
+    numbers = {"payments_2025-01-07_a.csv": range(1, 11), "payments_2025-01-07_b.csv": range(11, 3_001)}
+    files = {name: "".join(f"{number}\n" for number in numbers[name]) for name in numbers}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         lines = CsvDrop(spark, deliver(tmp_path, files)).lines("payments")
-    expected = [(number, str(number), date(2025, 1, 7)) for number in range(1, 3_001)]
-    assert rows_of(lines, "line_no", "line_text", "exported_on") == expected
+    expected = [(n, n if n <= 10 else n - 10, str(n), date(2025, 1, 7)) for n in range(1, 3_001)]
+    assert rows_of(lines, "line_id", "line_no", "line_text", "exported_on") == expected
