@@ -10,7 +10,7 @@ TOTAL = "decimal(38,2)"
 
 def or_zero(amount: Column | str) -> Column:
     """The amount, with 0 standing in for null and without widening its type."""
-    return F.coalesce(amount, F.lit(0).cast(PRICE))
+    return F.coalesce(amount, F.expr("0.00"))
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:

@@ -1,6 +1,7 @@
-"""Turning exported text into clean labels, dates and money.
+"""Turning columns of exported text into clean labels, dates and money.
 
-Nothing here raises, whether or not ANSI mode is on: text that cannot be read becomes null.
+Nothing here raises, whether or not ANSI mode is on: text that cannot be read becomes null. Every job
+starts with dozens of these expressions, so each is one SQL snippet rather than many calls into the JVM.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -20,57 +21,57 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MONEY = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(column: str) -> Column:
     """The text without leading and trailing space separators.
 
     ASCII text can only be padded with plain spaces, which Spark trims several times faster.
     """
-    return F.when(_is_ascii(text), F.trim(text)).otherwise(F.btrim(text, F.lit(SPACES)))
+    return F.expr(f"if({_is_ascii(column)}, trim({column}), btrim({column}, '{SPACES}'))")
 
 
-def label(text: Column | str) -> Column:
+def label(column: str) -> Column:
     """The text trimmed and lower-cased, as statuses and types are compared."""
-    return F.lower(trimmed(text))
+    return F.lower(trimmed(column))
 
 
-def blank_as_null(text: Column | str) -> Column:
+def blank_as_null(column: str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+    return F.nullif(trimmed(column), F.lit(""))
 
 
-def or_unknown(text: Column | str) -> Column:
+def or_unknown(column: str) -> Column:
     """The text, with 'unknown' standing in for null."""
-    return F.coalesce(text, F.lit(UNKNOWN))
+    return F.coalesce(column, F.lit(UNKNOWN))
 
 
-def ascii_lower(text: Column | str) -> Column:
+def ascii_lower(column: str) -> Column:
     """The text with only A to Z lower-cased."""
-    return F.when(_is_ascii(text), F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    letter_by_letter = f"translate({column}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"if({_is_ascii(column)}, lower({column}), {letter_by_letter})")
 
 
 def as_date(column: str) -> Column:
     """A real day written yyyy-mm-dd, padding aside; otherwise null."""
-    text = F.col(column)
-    has_shape = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (F.locate("-", text, 6) == 8)
-    return _strict_cast(text, _DATE, "date", is_plain=has_shape & (text >= "1"))
+    has_shape = f"octet_length({column}) = 10 AND instr({column}, '-') = 5 AND locate('-', {column}, 6) = 8"
+    return _strict_cast(column, _DATE, "date", is_plain=f"{has_shape} AND {column} >= '1'")
 
 
 def as_money(column: str) -> Column:
     """A plain decimal number rounded half away from zero to cents; null if unreadable or too large."""
-    text = F.col(column)
-    return _strict_cast(text, _MONEY, PRICE, is_plain=_is_ascii(text) & (text >= "0") & ~F.lower(text).contains("e"))
+    has_shape = f"{_is_ascii(column)} AND NOT contains(lower({column}), 'e')"
+    return _strict_cast(column, _MONEY, PRICE, is_plain=f"{has_shape} AND {column} >= '0'")
 
 
-def _strict_cast(text: Column, pattern: str, data_type: str, is_plain: Column) -> Column:
+def _strict_cast(column: str, pattern: str, data_type: str, is_plain: str) -> Column:
     """Cast the text if it matches `pattern`, padding aside.
 
     Matching costs several times as much as casting, so nearly all values skip it: text that `is_plain`
     and ends in a digit has none of the forms that the cast accepts and the pattern does not.
     """
-    ends_in_digit = F.substring(text, -1, 1).between("0", "9")
-    matched = F.regexp_extract(text, rf"\A\p{{Zs}}*+({pattern})\p{{Zs}}*+\z", 1)
-    return F.when(is_plain & ends_in_digit, text).otherwise(matched).try_cast(data_type)
+    ends_in_digit = f"contains('0123456789', substring({column}, -1))"
+    matched = rf"regexp_extract({column}, r'\A\p{{Zs}}*+({pattern})\p{{Zs}}*+\z', 1)"
+    return F.expr(f"try_cast(if({is_plain} AND {ends_in_digit}, {column}, {matched}) AS {data_type})")
 
 
-def _is_ascii(text: Column | str) -> Column:
-    return F.octet_length(text) == F.length(text)
+def _is_ascii(column: str) -> str:
+    return f"octet_length({column}) = length({column})"

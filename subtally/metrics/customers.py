@@ -213,7 +213,8 @@ def linked_accounts(raw_customers: DataFrame, dim_customers: DataFrame) -> DataF
     contacts = (
         raw_customers.select("customer_id", F.explode(F.split("email", ";")).alias("address"))
         .where(F.col("address").contains("@"))
-        .withColumn("address", ascii_lower(trimmed("address")))
+        .withColumn("address", trimmed("address"))
+        .withColumn("address", ascii_lower("address"))
     )
     shared = (
         contacts.groupBy("address")

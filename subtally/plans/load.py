@@ -58,23 +58,27 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> list[LoadResult]:
 
 def load_report(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
     """Control totals of every stored column, to compare with those of the system that sent the files."""
-    reports = []
-    for result in results:
-        columns = [
-            F.struct(
-                F.lit(result.source).alias("source_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(result.status).alias("status"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(name)).alias("null_count"),
-                F.coalesce(F.sum(F.length(name)), F.lit(0)).alias("total_chars"),
-                F.lit(result.rejected_lines).cast("bigint").alias("rejected_lines"),
-            )
-            for name in SOURCE_COLUMNS[result.source]
-        ]
-        totals = warehouse.raw(result.source).read().agg(F.array(*columns).alias("columns"))
-        reports.append(totals.select(F.inline("columns")))
-    return union_all(reports)
+    return union_all(_column_totals(warehouse.raw(result.source).read(), result) for result in results)
+
+
+def _column_totals(table: DataFrame, result: LoadResult) -> DataFrame:
+    per_column = [
+        F.expr(f"('{name}' AS name, count_if({name} IS NULL) AS nulls, sum(length({name})) AS chars)")
+        for name in table.columns
+    ]
+    return (
+        table.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
+        .select("row_count", F.inline("columns"))
+        .select(
+            F.lit(result.source).alias("source_name"),
+            F.col("name").alias("column_name"),
+            F.lit(result.status).alias("status"),
+            "row_count",
+            F.col("nulls").alias("null_count"),
+            F.coalesce("chars", F.lit(0)).alias("total_chars"),
+            F.lit(result.rejected_lines).cast("bigint").alias("rejected_lines"),
+        )
+    )
 
 
 def _store(warehouse: Warehouse, source: str, parsed: DataFrame, origin: dict) -> None:

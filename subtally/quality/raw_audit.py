@@ -134,10 +134,11 @@ def column_profile(raw: RawTables) -> DataFrame:
     cleaned_values = (
         cells.groupBy(*column, value)
         .agg(F.count("*").alias("rows"))
-        .groupBy(*column, ascii_lower(trimmed(value)).alias("cleaned"))
+        .withColumn("trimmed", trimmed("value"))
+        .groupBy(*column, ascii_lower("trimmed").alias("cleaned"))
         .agg(
             F.sum(rows).alias("rows"),
-            F.sum(F.when(value != trimmed(value), rows)).alias("padded"),
+            F.sum(F.when(value != F.col("trimmed"), rows)).alias("padded"),
             F.count(value).alias("spellings"),
             F.max(F.length(value)).alias("longest"),
         )
