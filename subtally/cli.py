@@ -69,7 +69,7 @@ def _merge(options: argparse.Namespace) -> None:
     for rule in (merge.PAYMENTS, merge.SUBSCRIPTIONS, merge.CUSTOMER_HISTORY):
         if drop.has(rule.source):
             merge.start_table(rule, warehouse.raw(rule.source).read(), warehouse)
-            applied = merge.apply_exports(rule, drop.lines(rule.source), warehouse)
+            applied = merge.apply_exports(rule, drop.lines(rule.source), warehouse, drop.delimiter)
             logger.info("%s: applied %s", rule.source, ", ".join(applied) or "nothing new")
 
 

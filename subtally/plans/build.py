@@ -90,7 +90,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def _mart_rows(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
     if name == "payment_facts":
-        # In date order, Parquet's statistics let a reader of a few months skip the rest, without another shuffle.
+        # In month order, Parquet's statistics let a reader of a few months skip the rest, without another shuffle.
         return models.payment_facts.sortWithinPartitions("payment_month")
     if name == "dim_customers":
         payments = warehouse.mart("payment_facts").read()

@@ -45,7 +45,10 @@ def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Deliver the raw tables as CSV, then load, build and test a warehouse from the files; report each stage."""
+    """Deliver the raw tables as CSV, then load, build and test a warehouse from the files; report each stage.
+
+    Run again on the same `target` it resumes, and so keeps the files that were already delivered.
+    """
     warehouse = _warehouse(spark, target)
     drop = CsvDrop(spark, f"{warehouse.location}/delivery", multiline=True)
     undelivered = [source for source in SOURCE_COLUMNS if not drop.has(source)]
@@ -98,13 +101,13 @@ def mart_consistency(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def merge_payment_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The payments after upserting each new export, marked by how they changed in this run."""
+    """The payments after upserting each new export, marked by how they differ from the starting table."""
     before, after = _merge(spark, data_dir, target, merge.PAYMENTS)
     return merge.with_change_type(after, before, "payments")
 
 
 def merge_subscription_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The subscription history after upserting each new export, marked by how it changed in this run."""
+    """The subscription history after upserting each new export, marked by how it differs from the starting table."""
     before, after = _merge(spark, data_dir, target, merge.SUBSCRIPTIONS)
     return merge.with_change_type(after, before, "subscriptions")
 
@@ -155,9 +158,10 @@ def _publish(spark: SparkSession, data_dir: str, target: str | None, mart: str)
 def _merge(
     spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule
 ) -> tuple[DataFrame, DataFrame]:
-    """The rule's table before and after the delivered exports."""
+    """The rule's table before any export and after all delivered ones."""
     warehouse = _warehouse(spark, target)
-    table = merge.start_table(rule, read_raw(spark, data_dir, rule.source), warehouse)
-    before = table.read()
+    raw = read_raw(spark, data_dir, rule.source)
+    table = merge.start_table(rule, raw, warehouse)
+    before = rule.start(raw) if merge.applied_exports(table) else table.read()
     merge.apply_exports(rule, read_export_lines(spark, data_dir), warehouse)
     return before, table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subtally.models.graph import Models
 from subtally.plans import merge
 from subtally.plans.incremental import loaded_movements, refresh_bridge
+from subtally.plans.queries import merge_subscription_exports
 from subtally.sources.export_lines import parse_lines
 from subtally.sources.raw import read_export_lines, read_raw
 from subtally.sources.warehouse import Warehouse
@@ -41,7 +42,7 @@ def test_a_stopped_merge_neither_loses_nor_repeats_an_export(spark, messy_dir, l
     table = merge.start_table(rule, read_raw(spark, messy_dir, rule.source), warehouse)
     with stopped_before_commit(table, after=1):
         merge.apply_exports(rule, lines, warehouse)
-    assert merge.applied_exports(table) == ["2025-01-07"]
+    assert list(merge.applied_exports(table)) == ["2025-01-07"]
     assert merge.apply_exports(rule, lines, warehouse) == ["2025-01-14", "2025-01-21"]
     assert merge.apply_exports(rule, lines, warehouse) == []
 
@@ -59,6 +60,20 @@ def test_an_older_export_never_overwrites_a_newer_one(spark, messy_dir, lines, w
     assert_holds_definition(table, name, messy_dir)
 
 
+def test_a_rerun_reports_the_same_changes(spark, messy_dir, warehouse):
+    for _ in range(2):
+        merged = merge_subscription_exports(spark, messy_dir, warehouse.location)
+    assert_matches_definition(merged, "merge_subscription_exports", messy_dir)
+
+
+def test_a_late_file_of_an_applied_export_is_warned_about(spark, messy_dir, lines, warehouse, caplog):
+    last_export = lines.where("exported_on = '2025-01-21'")
+    merge.start_table(merge.PAYMENTS, read_raw(spark, messy_dir, "payments"), warehouse)
+    merge.apply_exports(merge.PAYMENTS, last_export.where("file_name = 'payments_2.csv'"), warehouse)
+    assert merge.apply_exports(merge.PAYMENTS, last_export, warehouse) == []
+    assert "the export of 2025-01-21 has changed" in caplog.text
+
+
 def test_the_customer_history_refuses_an_export_out_of_order(spark, messy_dir, lines, warehouse):
     rule = merge.CUSTOMER_HISTORY
     merge.start_table(rule, read_raw(spark, messy_dir, rule.source), warehouse)
