@@ -46,7 +46,8 @@ def refresh_warehouse(
         *(("test", test.name, test.failures, "ok" if test.passed else "fail") for test in outcome.verdicts),
     ]
     rows = small_frame(warehouse.spark, stages, "stage string, object_name string, row_count bigint, status string")
-    return RefreshResult(report.replace(rows, {"inputs": inputs, "verdicts": outcome.verdicts}).read(), outcome)
+    report.replace(rows.coalesce(1), {"inputs": inputs, "verdicts": outcome.verdicts})
+    return RefreshResult(report.read(), outcome)
 
 
 def check_warehouse(warehouse: Warehouse, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> SuiteResult:

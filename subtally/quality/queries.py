@@ -11,10 +11,10 @@ from subtally.sources.tables import Table
 def data_quality_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The verdict of each warehouse test. Violating rows are stored in the table at `target`."""
     models = Models.read(spark, data_dir)
-    # Five tests read the payment fact, so its deduplication is done once for all of them.
-    models.payment_facts = pinned(models.payment_facts)
+    # Many tests depend on the payments, so these are deduplicated once for all of them.
+    stored = {"payment_facts": pinned(models.payment_facts)}
     violations = Table(spark, target or scratch_folder(spark, "violations"))
-    return suite.run_tests(models.named, violations).to_frame(spark)
+    return suite.run_tests(Models(models.raw, stored.get).named, violations).to_frame(spark)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
