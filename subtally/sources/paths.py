@@ -20,6 +20,11 @@ class StoragePath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, as other file libraries take it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def sibling(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self._files.makeQualified(self._path).getParent().toString()}/{name}")
 
