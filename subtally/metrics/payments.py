@@ -7,6 +7,7 @@ from subtally.functions.dates import month_of
 from subtally.functions.money import ratio, total
 from subtally.models.staging import has_status, latest_payments
 from subtally.operators.frames import first_per_key, union_all
+from subtally.operators.joins import lookup, measured
 from subtally.operators.series import as_of_join
 
 
@@ -49,7 +50,8 @@ def failed_payment_recovery(payments: DataFrame, within_days: int = 14) -> DataF
     costs no more than the calendar is long.
     """
     day = ["subscription_id", "payment_date"]
-    dated = payments.dropna(subset=day)
+    settled = payments.where(has_status("failed") | has_status("succeeded")).dropna(subset=day)
+    dated = measured(settled.select("payment_id", *day, "amount", "status"))
     failures = dated.where(has_status("failed"))
     successes = first_per_key(dated.where(has_status("succeeded")), day, {"payment_id": "lowest"}).select(
         *day, F.struct("payment_id", "amount", "payment_date").alias("success")
@@ -57,7 +59,7 @@ def failed_payment_recovery(payments: DataFrame, within_days: int = 14) -> DataF
     wait = F.datediff("success.payment_date", "payment_date")
     failure_days = failures.select(*day).distinct()
     matches = as_of_join(failure_days, successes, by="subscription_id", on="payment_date", forward=True, same_day=False)
-    return failures.join(matches.where(wait <= within_days), day, "left").select(
+    return lookup(failures, matches.where(wait <= within_days), day, "left", spread_by="payment_id").select(
         "payment_id",
         *day,
         "amount",

@@ -1,15 +1,18 @@
 """Graph algorithms whose number of passes grows with the logarithm of the longest path.
 
-Each pass is written to scratch space, so plans stay short and a lost executor costs one pass at most. Hubs are
-handled by partial aggregation and by `lookup`; no node's neighbours are ever gathered in one place.
+Each pass is written to scratch space, so plans stay short and a lost executor costs one pass at most; only the
+result is kept. Hubs are handled by partial aggregation and by `lookup`; no node's neighbours are ever gathered in
+one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.frames import union_all
 from subtally.operators.joins import lookup
-from subtally.sources.scratch import pinned
+from subtally.sources.scratch import pinned, scratch_scope
 
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -19,7 +22,11 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     the parent's `node` column and any others of its columns; `root` has the same fields. Every pass
     replaces each unfinished node's pointer by that of the node it points to, doubling its reach.
     """
-    nodes = pinned(nodes)
+    with scratch_scope(nodes.sparkSession) as pin:
+        return pinned(_climb(pin(nodes), node, parent, pin))
+
+
+def _climb(nodes: DataFrame, node: str, parent: str, pin: Callable[[DataFrame], DataFrame]) -> DataFrame:
     itself = F.struct(*nodes.schema[parent].dataType.names)
     roots = nodes.where(F.isnull(parent)).withColumns({"root": itself, "depth": F.lit(0)})
     climbing = nodes.where(F.isnotnull(parent)).withColumns(
@@ -31,7 +38,7 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.col(node).alias("_next"), F.struct("root", "depth", "_arrived").alias("_above")
         )
         pointing = climbing.withColumn("_next", F.col("root")[node])
-        advanced = pinned(
+        advanced = pin(
             lookup(pointing, pointers, "_next", "left", spread_by=node).select(
                 *nodes.columns,
                 F.coalesce("_above.root", "root").alias("root"),
@@ -53,10 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = pinned(links.where(F.col("high") != F.col("low")).distinct())
-    while not _is_stars(links):
-        links = pinned(_small_star(pinned(_large_star(links))))
-    return links.toDF("node", "component")
+    with scratch_scope(edges.sparkSession) as pin:
+        links = pin(links.where(F.col("high") != F.col("low")).distinct())
+        while not _is_stars(links):
+            links = pin(_small_star(pin(_large_star(links))))
+        return pinned(links.toDF("node", "component"))
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Joins of a large fact table to a table with one row per key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.operators.frames import small_frame
 from subtally.sources.scratch import pinned
 
 CATALOGUE_BYTES = 16 * 1024 * 1024
@@ -15,6 +19,9 @@ ROWS_PER_PIECE = 1_000
 MAX_PIECES = 4_096
 MAX_HOT_KEYS = 1_000
 
+# The most 64-bit words in the bitmap that stands in for a set of keys too large to broadcast.
+BITMAP_WORDS = 1 << 22
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which costs no job and is huge where the size is unknown."""
@@ -46,23 +53,47 @@ def join_catalogue(facts: DataFrame, catalogue: DataFrame, key: str, how: str =
     return facts.join(F.broadcast(catalogue) if is_small else catalogue, key, how)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, spread_by: str) -> DataFrame:
+class HotKeys:
+    """The hot values of a source's key column, counted from that column alone, once, and only if a lookup asks."""
+
+    def __init__(self, source: DataFrame, key: str):
+        self._source, self._key = source, key
+
+    @cached_property
+    def pieces(self) -> DataFrame:
+        sample = self._source.select(self._key).sample(1 / SAMPLE_ONE_IN, seed=0)
+        found = _hot_keys(sample, F.col(self._key))
+        return small_frame(found.sparkSession, found.collect(), found.schema.toDDL())
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
     """Join a dimension that grows with the business, however many facts share one key.
 
     If either side is below the session's broadcast threshold, the other is not shuffled. Otherwise the
     facts of each hot key (null too) are salted by `spread_by`, a column that tells facts apart, and only
-    those keys' dimension rows are repeated once per salt. Sample and salt are hashes, so a retried task
-    sends every row where it went before.
+    those keys' dimension rows are repeated once per salt. The salt is a hash, so a retried task sends every
+    row where it went before. Without `hot`, the hot keys come from a hashed sample of the facts themselves.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, keys, how)
     if fits_broadcast(facts):
-        return facts.join(dimension.join(facts.select(key), key, "left_semi"), key, how)
+        return facts.join(dimension.join(facts.select(keys), keys, "left_semi"), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(facts, key, spread_by))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    whole_key = F.col(key) if isinstance(key, str) else F.struct(*keys)
+    sample = facts.where(F.xxhash64(spread_by) % SAMPLE_ONE_IN == 0)
+    hot_keys = F.broadcast(hot.pieces if hot else _hot_keys(sample, whole_key))
+    is_hot = whole_key.eqNullSafe(F.col("_hot_key"))
     pieces = F.coalesce("_pieces", F.lit(1))
     salted = facts.join(hot_keys, is_hot, "left").select(
         *facts.columns, F.pmod(F.hash(spread_by), pieces).alias("_salt")
@@ -70,15 +101,31 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str, *, spread
     repeated = dimension.join(hot_keys, is_hot, "left").select(
         *dimension.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
     )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match `keys` on its columns, and those that surely do not. `rows` is never shuffled.
+
+    Keys too many to broadcast are hashed into a bitmap of bounded size. That also lets through about one
+    other key in a thousand for every 270,000 keys given, always with all its rows.
+    """
+    if fits_broadcast(keys):
+        matched, unmatched = (rows.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        return matched.select(rows.columns), unmatched.select(rows.columns)
+    place = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(place, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def _hot_keys(sample: DataFrame, key: Column) -> DataFrame:
     """At most `MAX_HOT_KEYS` rows: the most frequent keys and the number of pieces for each."""
     pieces = F.ceil(F.count("*") * SAMPLE_ONE_IN / ROWS_PER_PIECE)
     return (
-        facts.where(F.xxhash64(spread_by) % SAMPLE_ONE_IN == 0)
-        .groupBy(F.col(key).alias("_hot_key"))
+        sample.groupBy(key.alias("_hot_key"))
         .agg(pieces.alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_hot_key")

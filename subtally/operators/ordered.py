@@ -1,9 +1,9 @@
 """Window functions over groups of any size.
 
 `Window.partitionBy(customer)` sorts a whole customer in one task, and one customer can hold a third
-of the table. `scan_groups` instead range-partitions the rows by group and order into slices of equal
-size and runs the windows inside each slice. Only the first and last group of a slice can continue
-elsewhere, so what must be carried between slices is a table of two rows per slice at most.
+of the table. `scan_groups` uses such a window only for ordinary groups. It range-partitions the hot ones
+into slices of equal size and runs the windows inside each slice. Only the first and last group of a slice
+can continue elsewhere, so what must be carried between slices is a table of two rows per slice at most.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from subtally.operators.frames import shuffle_partitions
+from subtally.operators.frames import collect_summary, shuffle_partitions, small_frame
+from subtally.operators.joins import fits_broadcast, measured
 from subtally.sources.scratch import pinned
 
 _SLICE = "_slice"
@@ -142,6 +143,31 @@ def scan_groups(
     """Add one column per measure, computed along each group of `by` in ascending `order`.
 
     `by` must hold no nulls, and may be empty to scan the whole table. `order` must leave no ties.
+    A group is hot if it has more than one task's share of the rows, so there are fewer hot groups than tasks.
+    """
+    if not by:
+        return scan_in_slices(rows, by, order, **measures)
+    rows, tasks = measured(rows), shuffle_partitions(rows.sparkSession)
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        windows = {name: measure.inside(_Layout(by, order)) for name, measure in measures.items()}
+        return ordinary.withColumn(_SLICE, F.lit(0)).withColumns(windows).drop(_SLICE)
+
+    if fits_broadcast(rows):
+        return in_one_window(rows)
+    large = rows.groupBy(*by).count().where(F.col("count") > rows.count() / tasks).select(*by)
+    if not (found := collect_summary(large, tasks)):
+        return in_one_window(rows)
+    hot = F.broadcast(small_frame(rows.sparkSession, found, large.schema.toDDL()))
+    sliced = scan_in_slices(rows.join(hot, list(by), "left_semi"), by, order, **measures)
+    return in_one_window(rows.join(hot, list(by), "left_anti").select(rows.columns)).unionByName(sliced)
+
+
+def scan_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """`scan_groups` for groups that are all large.
+
     The rows are pinned once sliced, because Spark draws the slice bounds from a sample.
     """
     layout = _Layout(by, order)

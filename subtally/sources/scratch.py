@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,31 @@ def pinned(rows: DataFrame) -> DataFrame:
 
     Unlike `checkpoint()`, Parquet tells the optimizer their real size and lets readers skip columns.
     """
-    folder = scratch_folder(rows.sparkSession, "pinned")
+    return _written(rows, scratch_folder(rows.sparkSession, "pinned"))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `pinned` for the passes of one job. They share a folder, made here, which is removed after the block."""
+    folder = scratch_folder(spark, "passes")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows computed once and kept on the executors for the block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows.select("*")
+    finally:
+        rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
