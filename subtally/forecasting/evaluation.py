@@ -1,24 +1,23 @@
 """How good predictions were on held-out rows. Each report is one row, null where a figure is undefined."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.money import ratio
-
-# Scores that agree in this many decimals count as tied, which bounds the table that has to be sorted.
-_SCORE_DECIMALS = 4
+from subtally.operators.ordered import running_sum, scan_groups
 
 
 def probability_quality(scored: DataFrame, happened: str, probability: str) -> DataFrame:
     """The area under the ROC curve, and the predicted share beside the actual one."""
-    steps = scored.groupBy(F.round(probability, _SCORE_DECIMALS).alias("score")).agg(
+    steps = scored.groupBy(F.col(probability).alias("score")).agg(
         F.count_if(happened).cast("double").alias("positives"),
         F.count_if(~F.col(happened)).cast("double").alias("negatives"),
         F.sum(probability).alias("expected"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
+    ranked = scan_groups(steps, [], ["score"], negatives_so_far=running_sum("negatives"))
+    outranked = F.col("negatives_so_far") - F.col("negatives") / 2
     rows = F.sum("positives") + F.sum("negatives")
-    return steps.withColumn("wins", F.col("positives") * outranked).agg(
+    return ranked.withColumn("wins", F.col("positives") * outranked).agg(
         F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"),
         ratio(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("area_under_roc"),
         ratio(F.sum("positives"), rows).alias("actual_share"),

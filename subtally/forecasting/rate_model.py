@@ -5,26 +5,31 @@ statistics. One aggregation therefore reduces any number of rows to a small tabl
 iterates over the cells instead of the rows, to the same optimum.
 """
 
+import json
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.operators.frames import collect_summary
 from subtally.sources.scratch import pinned
 
-# Levels beyond a factor's most frequent ones get no weight of their own and are predicted as average.
-MAX_LEVELS = 24
+# Every level of every factor has a weight. A model with more than this is refused: its factors are not categories.
+MAX_WEIGHTS = 1_000_000
+
+# MLlib solves for up to this many weights directly; beyond that it needs its iterative solvers.
+_DIRECT_SOLVER_WEIGHTS = 4_096
 
 # Sums of floats depend on the order in which tasks finish. Cutting that noise off keeps reruns identical.
 _DECIMALS = 8
 
-# A trend fitted to one burst would run away, so no prediction exceeds this multiple of the highest rate seen.
-MAX_EXTRAPOLATION = 10
-
 # How each family turns its score into a rate.
 _RATE_OF_SCORE = {
     "binomial": lambda score: 1 / (1 + F.exp(-score)),
@@ -38,8 +43,7 @@ class RateModel:
     """A fitted model: `family` is 'binomial' for a probability, 'poisson' for a count, 'gaussian' for an amount."""
 
     family: str
-    ceiling: float = 0.0
-    intercept: float = 0.0
+    intercept: float = -math.inf
     level_weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
@@ -47,11 +51,11 @@ class RateModel:
         """The prediction for a row that has the model's factor and trend columns; never null."""
         score = F.lit(self.intercept)
         for factor, weights in self.level_weights.items():
-            by_level = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+            by_level = F.parse_json(F.lit(json.dumps(weights))).cast("map<string, double>")
             score += F.coalesce(by_level[_level(factor)], F.lit(0.0))
         for trend, slope in self.slopes.items():
             score += F.col(trend) * slope
-        return F.least(_RATE_OF_SCORE[self.family](score), F.lit(self.ceiling))
+        return _RATE_OF_SCORE[self.family](score)
 
 
 def fit_rate_model(
@@ -73,24 +77,19 @@ def fit_rate_model(
         rows.groupBy(*(_level(factor).alias(factor) for factor in factors), *trends).agg(
             F.sum(outcome).cast("double").alias("outcome"),
             F.sum(F.lit(1) if exposure is None else exposure).cast("double").alias("exposure"),
-            F.count("*").alias("rows"),
         )
     )
-    observed = F.col("outcome") / F.col("exposure")
-    highest = cells.agg(F.max(observed)).first()[0] or 0.0
-    if highest <= 0:
+    if cells.where(F.col("outcome") > 0).isEmpty():
         return RateModel(family)
 
-    levels = _frequent_levels(cells, factors)
-    features = [*(F.col(factor) == level for factor, level in levels), *map(F.col, trends)]
-    training = cells.select(
-        observed.alias("label"),
-        "exposure",
-        array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features"),
-    ).cache()
+    tagged = cells.withColumn("tags", F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in factors)))
+    tags = sorted(tag for (tag,) in collect_summary(tagged.select(F.explode("tags")).distinct(), MAX_WEIGHTS))
+    levels = [tag.split("=", 1) for tag in tags]
+    one_hot = CountVectorizerModel.from_vocabulary(tags, "tags", "one_hot").transform(tagged)
+    examples = VectorAssembler(inputCols=["one_hot", *trends], outputCol="features").transform(one_hot)
+    regression, training = _regression(examples, family, len(tags) + len(trends))
     try:
-        regression = GeneralizedLinearRegression(family=family, weightCol="exposure", regParam=penalty, maxIter=100)
-        fitted = regression.fit(training)
+        fitted = regression.setWeightCol("exposure").setRegParam(penalty).setMaxIter(100).fit(training.cache())
     finally:
         training.unpersist()
 
@@ -100,7 +99,7 @@ def fit_rate_model(
         level_weights[factor][level] = weight
     slopes = dict(zip(trends, weights[len(levels) :], strict=True))
     intercept = round(fitted.intercept, _DECIMALS)
-    return RateModel(family, highest * MAX_EXTRAPOLATION, intercept, dict(level_weights), slopes)
+    return RateModel(family, intercept, dict(level_weights), slopes)
 
 
 def band(value: Column, *upper_bounds: float) -> Column:
@@ -112,13 +111,12 @@ def _level(factor: str) -> Column:
     return F.coalesce(F.col(factor).cast("string"), F.lit(""))
 
 
-def _frequent_levels(cells: DataFrame, factors: Sequence[str]) -> list[tuple[str, str]]:
-    by_frequency = Window.partitionBy("factor").orderBy(F.desc("rows"), "level")
-    frequent = (
-        cells.unpivot("rows", list(factors), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= MAX_LEVELS)
-    )
-    return sorted((row.factor, row.level) for row in frequent.collect())
+def _regression(cells: DataFrame, family: str, weights: int) -> tuple[Estimator, DataFrame]:
+    """The estimator that can fit so many weights, and the cells as it takes them."""
+    rates = cells.select("features", (F.col("outcome") / F.col("exposure")).alias("label"), "exposure")
+    if weights <= _DIRECT_SOLVER_WEIGHTS or family == "poisson":
+        return GeneralizedLinearRegression(family=family), rates
+    if family == "gaussian":
+        return LinearRegression(standardization=False), rates
+    outcomes = cells.selectExpr("features", "stack(2, 1d, outcome, 0d, exposure - outcome) AS (label, exposure)")
+    return LogisticRegression(standardization=False), outcomes

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.forecasting.rate_model import band, fit_rate_model
-from subtally.functions.dates import month_end
+from subtally.functions.dates import months_apart
 from subtally.functions.text import label
 from subtally.models.staging import has_status, payments_split_at
 from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 
-TRAINING_QUARTERS = 4
-
 CHURN_FACTORS = ("plan_id", "company_size", "acquisition_channel", "age", "last_failure")
 FAILURE_FACTORS = ("country", "recent_outcome", "failure_record")
 
@@ -25,22 +23,24 @@ FAILURE_FACTORS = ("country", "recent_outcome", "failure_record")
 def churn_risk(periods: DataFrame, customers: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
     """For each period running on the month end `cutoff`: the chance that it cancels within three months.
 
-    The model learns from the periods that ran at each of the quarter ends before, whose outcome was
-    known by the cutoff. `churned` tells what happened afterwards, as far as the data goes.
+    The model learns from the periods that ran at every third month end before, back to the first period, so
+    every outcome was known by the cutoff. `churned` tells what happened afterwards, as far as the data goes.
     """
-    days = [month_end(cutoff, -3 * back) for back in range(TRAINING_QUARTERS + 1)]
-    quarters = F.array(*(F.struct(F.lit(day).alias("day"), F.lit(month_end(day, 3)).alias("horizon")) for day in days))
-    paid_on, day = F.col("payment_date"), F.col("day")
     failures = (
-        messages.where(has_status("failed"))
+        messages.where(has_status("failed") & (F.col("payment_date") <= cutoff))
         .groupBy("subscription_id")
-        .agg(F.array(*(F.max(F.when(paid_on <= last, paid_on)) for last in days)).alias("last_failures"))
+        .agg(F.collect_set("payment_date").alias("failure_days"))
     )
-    last_failure = F.map_from_arrays(F.lit(days), "last_failures")[day]
-    relevant = periods.where((F.col("start_date") <= cutoff) & (F.col("valid_date") > days[-1]))
+    day = F.col("day")
+    last_failure = F.array_max(F.filter("failure_days", lambda failed_on: failed_on <= day))
+    ends = (F.least("valid_date", F.lit(cutoff)), F.col("start_date"))
+    quarters_back = F.sequence(*(F.floor(months_apart(F.lit(cutoff), end) / 3).cast("int") for end in ends))
+    begun = periods.where(F.col("start_date") <= cutoff)
     snapshots = (
-        pinned(_with_customer_traits(relevant, customers).join(failures, "subscription_id", "left"))
-        .select("*", F.inline(quarters))
+        pinned(_with_customer_traits(begun, customers).join(failures, "subscription_id", "left"))
+        .withColumn("back", F.explode(quarters_back))
+        .withColumn("day", F.last_day(F.add_months(F.lit(cutoff), -3 * F.col("back"))))
+        .withColumn("horizon", F.last_day(F.add_months(day, 3)))
         .where((F.col("start_date") <= day) & (day < F.col("valid_date")))
         .withColumns(
             {
@@ -70,7 +70,7 @@ def payment_failure_risk(
     countries = _with_customer_traits(subscriptions, customers).select("subscription_id", "country")
     context = _billing_records(messages).join(countries, "subscription_id", "left")
     examples = pinned(
-        charges.join(context, day, "left").select(
+        lookup(charges, context, day, "left", spread_by="payment_id").select(
             "payment_id", "payment_date", has_status("failed").alias("is_failed"), *FAILURE_FACTORS
         )
     )

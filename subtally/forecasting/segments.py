@@ -1,10 +1,11 @@
 """Clustering customers by value, plan changes, age and activity.
 
 K-means needs dozens of passes and several starts. Customers are therefore counted into a fine grid once,
-MLlib clusters the weighted cells, and a last pass gives every customer the centre nearest to their exact
-point. The grid's size depends on the spread of the features, not on the number of customers.
+whose size depends on the spread of the features alone, and MLlib clusters the weighted cells. Those centres
+are only seeds: Lloyd's algorithm then settles them on every customer's exact point, usually in a pass or two.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,6 +20,9 @@ from subtally.sources.scratch import pinned
 
 STARTS = 3
 
+# The centres have settled when none moves by more than this many standard deviations in a pass.
+TOLERANCE = 0.005
+
 # The side of a grid cell, in standard deviations.
 _CELL = 0.125
 
@@ -43,7 +47,8 @@ def customer_segments(dim_customers: DataFrame, segments: int = 5, as_of: date =
         .select("customer_id", "lifetime_value", *features)
     )
     points = customers.withColumns(_standardized(customers, list(features)))
-    clustered = points.withColumn("cluster", _nearest(list(features), _centres(points.select(*features), segments)))
+    centres = settled_centres(points.select(*features), _seeds(points.select(*features), segments))
+    clustered = points.withColumn("cluster", _nearest(list(features), centres))
 
     worth = clustered.groupBy("cluster").agg(F.avg("lifetime_value").alias("mean")).collect()
     ranking = [row.cluster for row in sorted(worth, key=lambda row: (-row.mean, row.cluster))]
@@ -61,7 +66,18 @@ def _standardized(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]
     return scaled
 
 
-def _centres(points: DataFrame, count: int) -> list[list[float]]:
+def settled_centres(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to the mean of the points nearest to it, until they settle. One without points stays put."""
+    while True:
+        clusters = points.groupBy(_nearest(points.columns, centres)).avg(*points.columns)
+        means = {number: [round(at, _DECIMALS) for at in mean] for number, *mean in clusters.collect()}
+        moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+        if max(map(math.dist, moved, centres)) <= TOLERANCE:
+            return moved
+        centres = moved
+
+
+def _seeds(points: DataFrame, count: int) -> list[list[float]]:
     """The best of several k-means runs on the grid cells that hold the points."""
     cell = F.array(*(F.rint(F.col(name) / _CELL) * _CELL for name in points.columns))
     cells = (

@@ -46,6 +46,7 @@ def signup_forecast(customers: DataFrame, first_day: date, last_day: date) -> Da
 
     The model is a Poisson regression on the earlier days, with month and weekday effects. Growth is a
     trend that may bend a year and again half a year before the forecast, so the recent pace carries on.
+    A rise is continued in a straight line rather than compounded, so that one burst cannot run away.
     """
     anchor = small_frame(customers.sparkSession, [(first_day,)], "signup_date date")
     counts = (
@@ -63,4 +64,8 @@ def signup_forecast(customers: DataFrame, first_day: date, last_day: date) -> Da
     model = fit_rate_model(
         days.where(day < first_day), "poisson", F.col("actual_signups"), ["month", "weekday"], trends=list(trends)
     )
-    return days.where(day >= first_day).select(day, "actual_signups", model.rate().alias("predicted_signups"))
+    years_ahead = (F.datediff(day, F.lit(first_day)) + 1) / 365
+    drift = years_ahead * sum(model.slopes.values())
+    predicted = model.rate() * F.when(drift > 0, 1 + drift).otherwise(F.exp(drift))
+    at_last_known_level = days.where(day >= first_day).withColumns({name: F.col(name) - years_ahead for name in trends})
+    return at_last_known_level.select(day, "actual_signups", predicted.alias("predicted_signups"))

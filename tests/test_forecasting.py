@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtally.forecasting import queries
+from subtally.forecasting.evaluation import probability_quality
 from subtally.forecasting.rate_model import fit_rate_model
+from subtally.forecasting.segments import settled_centres
+from subtally.operators.frames import small_frame
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.tables import Table
 from tests.support import rows_of, run_definition, write_tables
@@ -145,6 +148,39 @@ def test_a_rate_model_recovers_the_rates_that_made_its_rows(spark):
     assert rates == pytest.approx([0.1, 0.4, 0.7], abs=1e-3)
 
 
+@pytest.mark.parametrize(("family", "countries"), [("binomial", 60), ("binomial", 5_000), ("gaussian", 5_000)])
+def test_every_level_gets_its_own_weight(spark, family, countries):
+    rows = spark.range(countries * 10).select((F.col("id") % countries).alias("country"), "id")
+    outcome = (F.col("id") < countries * F.when(F.col("country") == 39, 8).otherwise(1)).cast("int")
+    model = fit_rate_model(rows, family, outcome, ["country"], penalty=1e-8)
+    assert len(model.level_weights["country"]) == countries
+    rates = [rate for (rate,) in rows_of(spark.range(38, 41).toDF("country").select(model.rate()))]
+    assert rates == pytest.approx([0.1, 0.1, 0.8], abs=0.03)
+
+
+def test_churn_is_learned_from_history_of_any_age(spark, tmp_path):
+    def period(number, plan, *dates_and_status):
+        return (f"{number}-{plan}", None, plan, *dates_and_status)
+
+    old = [period(n, "1", "2020-03-15", "2020-04-15", "canceled") for n in range(50)]
+    old += [period(n, "2", "2020-03-15", "2020-04-15", "superseded") for n in range(50)]
+    running = [period("new", plan, "2024-09-15", None, "active") for plan in "12"]
+    plans = [(plan, "Plan", "1", "10", "monthly") for plan in "12"]
+    scores = queries.churn_risk(spark, write_tables(tmp_path, {"plans": plans, "subscriptions": old + running}))
+    assert [round(chance, 1) for _, chance in rows_of(scores, "subscription_id", "churn_probability")] == [1.0, 0.0]
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    rows = [(False, 0.500001), (True, 0.500002), (False, 0.500002)]
+    scored = small_frame(spark, rows, "churned boolean, score double")
+    assert probability_quality(scored, "churned", "score").first().area_under_roc == 0.75
+
+
+def test_centres_settle_on_the_means_of_exact_points(spark):
+    points = small_frame(spark, [(0.01,), (0.04,), (1.0,), (5.02,), (5.03,)], "value double")
+    assert settled_centres(points, [[0.0], [1.0], [99.0]]) == [[0.35], [5.025], [99.0]]
+
+
 def test_segments_are_tight_repeatable_and_numbered_by_value(spark, sample_dir):
     segments = queries.customer_segments(spark, sample_dir)
     assert rows_of(segments) == rows_of(queries.customer_segments(spark, sample_dir))
