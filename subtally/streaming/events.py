@@ -15,7 +15,6 @@ from subtally.models.intermediate import MOVEMENT_TYPES, cancellations, is_event
 from subtally.models.marts import bridge_of_flows, mrr_by_month
 from subtally.models.staging import stg_subscription_events
 from subtally.operators.joins import lookup
-from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
 from subtally.streaming.runtime import Accumulate, Append, Upsert, first_sightings, start_stream
 
@@ -36,7 +35,7 @@ def start_event_intake(
     )
 
     def routed(events: DataFrame) -> DataFrame:
-        checked = lookup(pinned(events), known, "subscription_id", "left", spread_by="event_id")
+        checked = lookup(events, known, "subscription_id", "left", spread_by="event_id")
         return checked.select(*events.columns, route.alias("route"))
 
     is_accepted = F.col("route") == "accepted"

@@ -6,6 +6,7 @@ rows, so a replay is recognised and leaves the table alone.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subtally.operators.frames import Precedence, small_frame
 from subtally.sources.raw import raw_schema
-from subtally.sources.scratch import pinned
+from subtally.sources.scratch import cached
 from subtally.sources.tables import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -89,18 +90,20 @@ class Upsert(Sink):
     merge: Step | None = None
 
     def write(self, rows: DataFrame, notes: dict[str, int]) -> None:
-        if self.merge and self.table.has_data():
-            rows = pinned(rows)
-            rows = self.table.read_keys(rows.select(self.key)).unionByName(rows)
-        self.table.upsert(self.merge(rows) if self.merge else rows, self.key, notes, self.precedence)
+        if not (self.merge and self.table.has_data()):
+            self.table.upsert(self.merge(rows) if self.merge else rows, self.key, notes, self.precedence)
+            return
+        with cached(rows) as new:
+            combined = self.table.read_keys(new.select(self.key)).unionByName(new)
+            self.table.upsert(self.merge(combined), self.key, notes, self.precedence)
 
 
 def start_stream(stream: DataFrame, prepare: Step, *sinks: Sink, every: str | None = None) -> StreamingQuery:
     """Feed the sinks with what `prepare` makes of each batch, resuming from progress kept in the first table.
 
     With `every`, such as '5 minutes', the query keeps running; without, it stops once it has caught up.
-    Every reading of a stateful stream's batch updates its state. Each sink reads once, so `prepare` must
-    pin such a batch if there are several.
+    Every reading of a stateful stream's batch updates its state. Each sink reads once, so a batch is
+    cached while several read it.
     """
     if missing := [sink.table for sink in sinks if not sink.table.exists()]:
         schema = prepare(small_frame(stream.sparkSession, [], stream.schema.toDDL())).schema
@@ -113,9 +116,10 @@ def start_stream(stream: DataFrame, prepare: Step, *sinks: Sink, every: str | No
             # Spark saves a batch's state only while its rows are read, so a replay is read all the same.
             batch.write.format("noop").mode("append").save()
             return
-        rows = prepare(batch)
-        for sink in due:
-            sink.write(rows, {_LAST_BATCH: batch_id})
+        with cached(batch) if len(sinks) > 1 else nullcontext(batch) as arrived:
+            rows = prepare(arrived)
+            for sink in due:
+                sink.write(rows, {_LAST_BATCH: batch_id})
 
     return (
         stream.writeStream.outputMode("update")

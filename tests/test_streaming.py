@@ -4,11 +4,13 @@ import os
 import shutil
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from subtally.sources.tables import Table
 from subtally.streaming import queries
+from subtally.streaming.events import start_event_intake
 from subtally.streaming.payments import start_failure_episodes
 from subtally.streaming.runtime import read_arrivals
 from tests.support import assert_matches_definition, rows_of, settings, stopped_before_commit, write_source
@@ -78,3 +80,22 @@ def test_a_late_attempt_fuses_two_episodes_while_the_stream_runs(spark, tmp_path
         assert fail_on(8, 1) == [(first, last, 3)]
     finally:
         running.stop()
+
+
+def test_ten_micro_batches_leave_nothing_in_scratch_space(spark, tmp_path):
+    for number in range(5):
+        day = f"2024-01-0{number + 1}"
+        write_source(tmp_path / "payments" / f"{number}.parquet", "payments", [(day, "1", "5", "USD", "failed", day)])
+        event = (day, "1", "created", day, None, "2", day)
+        write_source(tmp_path / "subscription_events" / f"{number}.parquet", "subscription_events", [event])
+    sources = ("payments", "subscription_events")
+    payments, events = (read_arrivals(spark, str(tmp_path / name), name, max_batch_bytes=1) for name in sources)
+    episodes, accepted, quarantine = (Table(spark, str(tmp_path / name)) for name in "abc")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+
+    start_failure_episodes(payments, episodes).awaitTermination()
+    start_event_intake(events, spark.sql("SELECT '1' AS subscription_id"), accepted, quarantine).awaitTermination()
+    assert episodes.notes() == accepted.notes() == {"last_batch": 4}
+    assert (rows_of(episodes.read(), "attempts"), accepted.read().count()) == ([(5,)], 5)
+    assert set(scratch.iterdir()) == before
