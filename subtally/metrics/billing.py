@@ -28,8 +28,10 @@ def renewal_calendar(periods: DataFrame, plans: DataFrame, as_of: date = AS_OF,
     """What the periods running on `as_of` will be charged in each coming month and tier, if none changes.
 
     Yearly renewals are shown apart: each is a decision by the customer, and the month's largest risk.
+    A period that was canceled or superseded but given no end date will not be billed, and is left out.
     """
-    running = periods.where((F.col("start_date") <= as_of) & (F.col("valid_date") > as_of))
+    is_closed = F.isnull("end_date") & (has_status("canceled") | has_status("superseded"))
+    running = periods.where((F.col("start_date") <= as_of) & (F.col("valid_date") > as_of) & ~is_closed)
     steps_done = F.floor(months_apart(F.lit(as_of), "start_date") / F.col("step_months")).cast("int")
     is_yearly = F.col("step_months") == 12
     return (

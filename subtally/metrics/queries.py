@@ -29,7 +29,7 @@ def mrr_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def unit_economics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Annual recurring revenue, revenue per account, quick ratio and MRR churn rates, month by month."""
     models = Models.read(spark, data_dir)
-    return revenue.unit_economics(models.mrr_by_month, revenue.mrr_snapshot(models.subscription_periods, as_of))
+    return revenue.unit_economics(models.mrr_by_month, revenue.mrr_snapshot(models.subscription_periods, as_of), as_of)
 
 
 def mrr_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

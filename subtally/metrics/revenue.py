@@ -13,6 +13,7 @@ from subtally.models.intermediate import booked_mrr, priced_events
 from subtally.models.marts import FLOWS, monthly_flows, with_ending_mrr
 from subtally.operators.frames import shuffle_partitions, union_all
 from subtally.operators.joins import lookup
+from subtally.operators.series import fill_gaps
 
 INACTIVE = "inactive"
 SEGMENT = ("acquisition_channel", "country")
@@ -93,14 +94,15 @@ def mrr_snapshot(periods: DataFrame, as_of: date = AS_OF) -> DataFrame:
     )
 
 
-def unit_economics(bridge: DataFrame, snapshot: DataFrame) -> DataFrame:
+def unit_economics(bridge: DataFrame, snapshot: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The standard health ratios for each month of the snapshot.
 
     Annual recurring revenue and revenue per paying account come from the snapshot. The quick ratio is
     MRR gained over MRR lost, and the churn rates set losses, gross or net of expansion, against the
-    bridge's opening balance. A month without movements has none of those three.
+    bridge's opening balance. A month without movements loses nothing, so its churn rates are 0.
     """
-    months = snapshot.join(bridge.withColumnRenamed("event_month", "snapshot_month"), "snapshot_month", "left")
+    every_month = fill_gaps(bridge, "event_month", MONTH, through=as_of, flows=FLOWS)
+    months = snapshot.join(every_month.withColumnRenamed("event_month", "snapshot_month"), "snapshot_month", "left")
     opening = F.col("ending_mrr") - F.col("net_mrr_change")
     gained = F.col("new_mrr") + F.col("expansion_mrr") + F.col("reactivation_mrr")
     lost = F.col("contraction_mrr") + F.col("churned_mrr")

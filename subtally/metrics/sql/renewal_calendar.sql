@@ -5,6 +5,7 @@ WITH RECURSIVE charges AS (
     FROM subscription_periods p
     JOIN stg_plans USING (plan_id)
     WHERE mrr > 0 AND start_date <= DATE '2024-12-31' AND valid_date > DATE '2024-12-31'
+        AND (end_date IS NULL AND status IN ('canceled', 'superseded')) IS NOT TRUE
     UNION ALL
     SELECT * REPLACE (CAST(charge_date + to_months(step) AS DATE) AS charge_date)
     FROM charges
