@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import or_open_end
-from subtally.operators.joins import fits_broadcast, lookup, measured
+from subtally.operators.joins import HotKeys, fits_broadcast, lookup, measured
 from subtally.operators.ordered import earlier_max, scan_groups
 
 
@@ -15,30 +15,30 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _counted(rows.where(F.isnotnull(column)), column).where(F.col("row_count") > 1)
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows that have no value in `column`."""
-    return rows.where(F.isnull(column))
-
-
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The values of `column` outside `accepted`, with their `row_count`. Null passes."""
     return _counted(rows.where(~F.col(column).isin(*accepted)), column)
 
 
 def orphan_rows(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """The children whose non-null `column` is the id of no parent. Both tables have their id first.
+    """The children whose non-null `column` is the id of no parent. Both tables have their id first."""
+    return mark_orphans(children, children, column, parents, "_is_orphan").where("_is_orphan").drop("_is_orphan")
+
+
+def mark_orphans(rows: DataFrame, children: DataFrame, column: str, parents: DataFrame, flag: str) -> DataFrame:
+    """`rows`, which are `children` with any earlier marks, and a `flag` on the orphans among them.
 
     Against a large parent only the children's distinct keys are shuffled. The missing ones are usually
     few enough to be broadcast back.
     """
     parent_ids = parents.select(F.col(parents.columns[0]).alias(column))
-    referring = children.where(F.isnotnull(column))
     if fits_broadcast(parent_ids):
-        orphans = referring.join(parent_ids, column, "left_anti")
-    else:
-        missing = measured(referring.select(column).distinct().join(parent_ids, column, "left_anti"))
-        orphans = lookup(referring, missing, column, "left_semi", spread_by=children.columns[0])
-    return orphans.select(*children.columns)
+        joined = rows.join(parent_ids.distinct().withColumn(flag, F.lit(False)), column, "left")
+        return joined.select(*rows.columns, F.coalesce(flag, F.isnotnull(column)).alias(flag))
+    missing = measured(children.select(column).dropna().distinct().join(parent_ids, column, "left_anti"))
+    flags, hot = missing.withColumn(flag, F.lit(True)), HotKeys(children, column)
+    joined = lookup(rows, flags, column, "left", spread_by=children.columns[0], hot=hot)
+    return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
 def overlapping_periods(subscriptions: DataFrame) -> DataFrame:

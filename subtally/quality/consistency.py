@@ -13,9 +13,10 @@ from subtally.operators.frames import union_all
 def mart_consistency(marts: Mapping[str, DataFrame]) -> DataFrame:
     """For each figure that one mart summarises and another details: the keys on which the two disagree.
 
-    Totals alone would let errors cancel out, so every month and every customer is compared.
+    Totals alone would let errors cancel out, so every month and every customer is compared. `mismatches` are keys
+    whose amounts differ, and `missing_keys` those that only the detail has, as when the summary is stale.
     """
-    collected = marts["payment_facts"].where(has_status("succeeded"))
+    collected = marts["payment_facts"].where(has_status("succeeded") & F.isnotnull("customer_id"))
     comparisons = {
         "churned_mrr_per_month": (
             marts["mrr_by_month"].select("event_month", "churned_mrr"),
@@ -30,18 +31,19 @@ def mart_consistency(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _compare(name: str, summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """Both sides are (key, amount). Detail rows whose key the summary lacks are left to the relationship tests."""
-    details = detail.toDF("detail_key", "amount").groupBy("detail_key").agg(F.sum("amount").alias("detailed"))
-    mismatches = F.count_if(F.col("stated") != or_zero("detailed"))
+    """Both sides are (key, amount), and the summary's amounts are never null."""
+    details = detail.toDF("detail_key", "amount").groupBy("detail_key").agg(total("amount").alias("detailed"))
+    mismatches, missing = F.count_if(F.col("stated") != or_zero("detailed")), F.count_if(F.isnull("stated"))
     return (
         summary.toDF("key", "stated")
-        .join(details, F.col("key").eqNullSafe(F.col("detail_key")), "left")
+        .join(details, F.col("key").eqNullSafe(F.col("detail_key")), "full")
         .agg(
             F.lit(name).alias("check_name"),
             F.count("*").alias("compared"),
             mismatches.alias("mismatches"),
+            missing.alias("missing_keys"),
             total("stated").alias("summary_total"),
             total("detailed").alias("detail_total"),
-            (mismatches == 0).alias("passed"),
+            (mismatches + missing == 0).alias("passed"),
         )
     )
