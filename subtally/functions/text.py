@@ -22,11 +22,8 @@ _MONEY = r"[+-]?[0-9]++(?:\.[0-9]++)?"
 
 
 def trimmed(column: str) -> Column:
-    """The text without leading and trailing space separators.
-
-    ASCII text can only be padded with plain spaces, which Spark trims several times faster.
-    """
-    return F.expr(f"if({_is_ascii(column)}, trim({column}), btrim({column}, '{SPACES}'))")
+    """The text without leading and trailing space separators."""
+    return F.expr(trimmed_sql(column))
 
 
 def label(column: str) -> Column:
@@ -52,17 +49,30 @@ def ascii_lower(column: str) -> Column:
 
 def as_date(column: str) -> Column:
     """A real day written yyyy-mm-dd, padding aside; otherwise null."""
-    has_shape = f"octet_length({column}) = 10 AND instr({column}, '-') = 5 AND locate('-', {column}, 6) = 8"
-    return _strict_cast(column, _DATE, "date", is_plain=f"{has_shape} AND {column} >= '1'")
+    return F.expr(date_sql(column))
 
 
 def as_money(column: str) -> Column:
     """A plain decimal number rounded half away from zero to cents; null if unreadable or too large."""
+    return F.expr(money_sql(column))
+
+
+def trimmed_sql(column: str) -> str:
+    """ASCII text can only be padded with plain spaces, which Spark trims several times faster."""
+    return f"if({_is_ascii(column)}, trim({column}), btrim({column}, '{SPACES}'))"
+
+
+def date_sql(column: str) -> str:
+    has_shape = f"octet_length({column}) = 10 AND instr({column}, '-') = 5 AND locate('-', {column}, 6) = 8"
+    return _strict_cast(column, _DATE, "date", is_plain=f"{has_shape} AND {column} >= '1'")
+
+
+def money_sql(column: str) -> str:
     has_shape = f"{_is_ascii(column)} AND NOT contains(lower({column}), 'e')"
     return _strict_cast(column, _MONEY, PRICE, is_plain=f"{has_shape} AND {column} >= '0'")
 
 
-def _strict_cast(column: str, pattern: str, data_type: str, is_plain: str) -> Column:
+def _strict_cast(column: str, pattern: str, data_type: str, is_plain: str) -> str:
     """Cast the text if it matches `pattern`, padding aside.
 
     Matching costs several times as much as casting, so nearly all values skip it: text that `is_plain`
@@ -70,7 +80,7 @@ def _strict_cast(column: str, pattern: str, data_type: str, is_plain: str) -> Co
     """
     ends_in_digit = f"contains('0123456789', substring({column}, -1))"
     matched = rf"regexp_extract({column}, r'\A\p{{Zs}}*+({pattern})\p{{Zs}}*+\z', 1)"
-    return F.expr(f"try_cast(if({is_plain} AND {ends_in_digit}, {column}, {matched}) AS {data_type})")
+    return f"try_cast(if({is_plain} AND {ends_in_digit}, {column}, {matched}) AS {data_type})"
 
 
 def _is_ascii(column: str) -> str:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.text import as_date, as_money, blank_as_null, label, or_unknown, trimmed
+from subtally.functions.text import UNKNOWN, date_sql, money_sql, trimmed_sql
 from subtally.operators.frames import Precedence, first_per_key
 
 # A payment is its latest-dated message. The tie rules leave no choice, so arrival order never matters.
@@ -21,66 +21,72 @@ PAYMENT_PRECEDENCE: Precedence = {
     "subscription_id": "lowest",
 }
 
+# The cleaned columns of each source. They are SQL so that the published views can share them.
+CLEANED_COLUMNS = {
+    "customers": (
+        "customer_id",
+        f"{date_sql('signup_date')} AS signup_date",
+        f"coalesce(acquisition_channel, '{UNKNOWN}') AS acquisition_channel",
+        f"{trimmed_sql('country')} AS country",
+        f"{trimmed_sql('company_size')} AS company_size",
+    ),
+    "plans": (
+        "plan_id",
+        f"{trimmed_sql('plan_name')} AS plan_name",
+        f"lower({trimmed_sql('tier')}) AS tier",
+        f"{money_sql('monthly_price')} AS monthly_price",
+        f"lower({trimmed_sql('billing_interval')}) AS billing_interval",
+    ),
+    "subscriptions": (
+        "subscription_id",
+        "customer_id",
+        "plan_id",
+        f"{date_sql('start_date')} AS start_date",
+        f"{date_sql('end_date')} AS end_date",
+        f"lower({trimmed_sql('status')}) AS status",
+    ),
+    "subscription_events": (
+        "event_id",
+        "subscription_id",
+        f"lower({trimmed_sql('event_type')}) AS event_type",
+        f"{date_sql('event_date')} AS event_date",
+        f"nullif({trimmed_sql('previous_plan_id')}, '') AS previous_plan_id",
+        f"nullif({trimmed_sql('new_plan_id')}, '') AS new_plan_id",
+    ),
+    "payments": (
+        "payment_id",
+        "subscription_id",
+        f"{money_sql('amount')} AS amount",
+        f"upper({trimmed_sql('currency')}) AS currency",
+        f"lower({trimmed_sql('status')}) AS status",
+        f"{date_sql('payment_date')} AS payment_date",
+    ),
+}
+
 
 def stg_customers(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Typed customers without their contact data. The channel keeps its spelling; null is 'unknown'."""
-    return raw.select(
-        "customer_id",
-        as_date("signup_date").alias("signup_date"),
-        or_unknown("acquisition_channel").alias("acquisition_channel"),
-        trimmed("country").alias("country"),
-        trimmed("company_size").alias("company_size"),
-        *extra,
-    )
+    return _cleaned(raw, "customers", *extra)
 
 
 def stg_plans(raw: DataFrame) -> DataFrame:
     """The typed plan catalogue. The tier stays text, and the price is per month for annual plans too."""
-    return raw.select(
-        "plan_id",
-        trimmed("plan_name").alias("plan_name"),
-        label("tier").alias("tier"),
-        as_money("monthly_price").alias("monthly_price"),
-        label("billing_interval").alias("billing_interval"),
-    )
+    return _cleaned(raw, "plans")
 
 
 def stg_subscriptions(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Typed plan periods. The end is exclusive, and null while the period is open."""
-    return raw.select(
-        "subscription_id",
-        "customer_id",
-        "plan_id",
-        as_date("start_date").alias("start_date"),
-        as_date("end_date").alias("end_date"),
-        label("status").alias("status"),
-        *extra,
-    )
+    return _cleaned(raw, "subscriptions", *extra)
 
 
 def stg_subscription_events(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Typed plan transitions, repeats and orphans included. A blank plan id means no plan."""
-    return raw.select(
-        "event_id",
-        "subscription_id",
-        label("event_type").alias("event_type"),
-        as_date("event_date").alias("event_date"),
-        blank_as_null("previous_plan_id").alias("previous_plan_id"),
-        blank_as_null("new_plan_id").alias("new_plan_id"),
-        *extra,
-    )
+    return _cleaned(raw, "subscription_events", *extra)
 
 
-def payment_messages(raw: DataFrame) -> DataFrame:
+def payment_messages(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """Every message of the payment processor, typed: copies and outdated versions are still there."""
-    return raw.select(
-        "payment_id",
-        "subscription_id",
-        as_money("amount").alias("amount"),
-        F.upper(trimmed("currency")).alias("currency"),
-        label("status").alias("status"),
-        as_date("payment_date").alias("payment_date"),
-    )
+    return _cleaned(raw, "payments", *extra)
 
 
 def latest_payments(messages: DataFrame) -> DataFrame:
@@ -95,11 +101,15 @@ def payments_split_at(messages: DataFrame, cutoff: date) -> DataFrame:
     return versions.where(F.isnotnull("payment_date")).drop("is_later")
 
 
-def stg_payments(raw: DataFrame) -> DataFrame:
+def stg_payments(raw: DataFrame, *extra: Column | str) -> DataFrame:
     """One typed row per payment: its latest version."""
-    return latest_payments(payment_messages(raw))
+    return latest_payments(payment_messages(raw, *extra))
 
 
 def has_status(status: str) -> Column:
     """Whether a staged payment or period has this status; false, never null, if it has none."""
     return F.col("status").eqNullSafe(status)
+
+
+def _cleaned(raw: DataFrame, source: str, *extra: Column | str) -> DataFrame:
+    return raw.select(*map(F.expr, CLEANED_COLUMNS[source]), *extra)
