@@ -9,14 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.catalog import all_queries
+from subtally.functions.dates import month_end
+from subtally.metrics.dashboard import GRAINS, Slice
 from subtally.models.graph import Models
 from subtally.plans import merge
-from subtally.plans.build import control_totals, rebuild, register_views
-from subtally.plans.load import load_folder
+from subtally.plans.build import OutdatedMartsError, control_totals, rebuild, register_views
+from subtally.plans.load import LoadResult, load_folder
+from subtally.plans.publish import publish
 from subtally.plans.refresh import check_warehouse, refresh_warehouse
+from subtally.plans.update import update_marts
 from subtally.quality.suite import DataQualityError
 from subtally.session import build_session
 from subtally.sources.csv_files import CsvDrop, write_csv
+from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger("subtally")
@@ -25,13 +30,13 @@ _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if the data failed a test or a strict build."""
+    """Run one command. The exit code is 1 if data was refused or failed a test, or if the marts are outdated."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options.run(options)
-    except DataQualityError as error:
+    except (DataQualityError, OutdatedMartsError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -39,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(options: argparse.Namespace) -> None:
     """Land a folder of CSV exports as raw tables."""
-    load_folder(_drop(options), _warehouse(options))
+    _raise_if_refused(load_folder(_drop(options), _warehouse(options)))
 
 
 def _build(options: argparse.Namespace) -> None:
@@ -60,32 +65,47 @@ def _refresh(options: argparse.Namespace) -> None:
     """Load, build and test in one run, resuming after a stop."""
     result = refresh_warehouse(_drop(options), _warehouse(options), strict=options.strict)
     result.report.show(_SHOWN_ROWS, truncate=False)
+    _raise_if_refused(result.loads)
     result.tests.raise_if_failed()
 
 
 def _merge(options: argparse.Namespace) -> None:
-    """Upsert dated CSV exports into the merged payments, subscriptions and customer history."""
-    drop, warehouse = _drop(options), _warehouse(options)
-    for rule in (merge.PAYMENTS, merge.SUBSCRIPTIONS, merge.CUSTOMER_HISTORY):
-        if drop.has(rule.source):
-            merge.start_table(rule, warehouse.raw(rule.source).read(), warehouse)
-            applied = merge.apply_exports(rule, drop.lines(rule.source), warehouse, drop.delimiter)
-            logger.info("%s: applied %s", rule.source, ", ".join(applied) or "nothing new")
+    """Merge the new files of dated CSV exports into the tables that the next build reads."""
+    days = merge.apply_exports(merge.ALL_RULES, _drop(options), _warehouse(options))
+    logger.info("applied %s", ", ".join(map(str, days)) or "nothing new")
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Merge the new files export by export, rebuild the marts after each, and report what changed."""
+    report = update_marts(_drop(options), _warehouse(options))
+    report.orderBy("exported_on", "mart_name", ascending=[False, True]).show(_SHOWN_ROWS, truncate=False)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Register the raw, staging, intermediate and marts schemas in Spark's catalog."""
+    publish(_warehouse(options), options.prefix)
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show or export its result."""
     query = all_queries()[options.name]
     given = {name: value for name in ("as_of", "target") if (value := getattr(options, name))}
+    if options.where or options.grain or options.months:
+        given["request"] = _slice(options)
     if unsupported := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unsupported))}")
     _output(query(_session(options), options.data, **given), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the models and marts, and show or export its result."""
+    """Run Spark SQL over the raw tables, models and marts, and show or export its result."""
     spark = _session(options)
-    register_views(Models.read(spark, options.data))
+    if options.publish:
+        publish(Warehouse(spark, options.data))
+    models = Models.read(spark, options.data)
+    register_views(models)
+    for source in SOURCE_COLUMNS:
+        models.raw(source).createOrReplaceTempView(f"raw_{source}")
     _output(spark.sql(options.statement), options)
 
 
@@ -95,6 +115,33 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _raise_if_refused(loads: Sequence[LoadResult]) -> None:
+    if refused := [load.source for load in loads if load.status == "refused"]:
+        raise DataQualityError(f"refused the files of {', '.join(refused)}")
+
+
+def _slice(options: argparse.Namespace) -> Slice:
+    filters: dict[str, list[str | None]] = {}
+    for condition in options.where:
+        column, _, value = condition.partition("=")
+        filters.setdefault(column, []).append(value or None)
+    try:
+        return Slice(filters, options.grain or "month", *(options.months or ()))
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+
+
+def _month_end(text: str) -> date:
+    day = date.fromisoformat(text)
+    if day != month_end(day):
+        raise argparse.ArgumentTypeError(f"{text} is not the last day of a month")
+    return day
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _output(result: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
         write_csv(result, options.csv)
@@ -107,7 +154,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _drop(options: argparse.Namespace) -> CsvDrop:
-    return CsvDrop(_session(options), options.exports, getattr(options, "multiline", False), options.delimiter)
+    return CsvDrop(_session(options), options.exports)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -125,10 +172,13 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
         "data": {"help": "a warehouse, or a folder of raw_<source>.parquet tables"},
         "statement": {"help": "such as: SELECT * FROM mrr_by_month"},
-        "--delimiter": {"default": ",", "help": "the character between fields"},
-        "--multiline": {"action": "store_true", "help": "quoted values may hold line breaks"},
+        "--prefix": {"default": "", "help": "put before the name of each schema"},
+        "--publish": {"action": "store_true", "help": "publish first, for names such as marts.dim_customers"},
+        "--where": {"action": "append", "default": [], "metavar": "COLUMN=VALUE", "help": "a value to slice by"},
+        "--grain": {"choices": GRAINS, "help": "the periods of a slice"},
+        "--months": {"type": _month, "nargs": 2, "metavar": "YYYY-MM", "help": "the first and last month of a slice"},
         "--strict": {"action": "store_true", "help": "fail on an unreadable date or amount"},
-        "--as-of": {"type": date.fromisoformat, "help": "the month end on which the books close"},
+        "--as-of": {"type": _month_end, "help": "the month end on which the books close"},
         "--target": {"help": "where the query keeps the tables that it writes"},
         "--csv": {"help": "export the result to this folder"},
     }
@@ -139,12 +189,14 @@ def _parser() -> argparse.ArgumentParser:
         for argument in names:
             command.add_argument(argument, **arguments[argument])
 
-    add("load", _load, "exports", "warehouse", "--delimiter", "--multiline")
+    add("load", _load, "exports", "warehouse")
     add("build", _build, "warehouse", "--strict")
     add("test", _test, "warehouse")
-    add("refresh", _refresh, "exports", "warehouse", "--delimiter", "--multiline", "--strict")
-    add("merge", _merge, "exports", "warehouse", "--delimiter")
-    add("query", _query, "name", "data", "--as-of", "--target", "--csv")
-    add("sql", _sql, "statement", "data", "--csv")
+    add("refresh", _refresh, "exports", "warehouse", "--strict")
+    add("merge", _merge, "exports", "warehouse")
+    add("update", _update, "exports", "warehouse")
+    add("publish", _publish, "warehouse", "--prefix")
+    add("query", _query, "name", "data", "--as-of", "--target", "--csv", "--where", "--grain", "--months")
+    add("sql", _sql, "statement", "data", "--csv", "--publish")
     add("list", _list)
     return parser

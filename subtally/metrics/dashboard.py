@@ -12,11 +12,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.money import TOTAL, or_zero, ratio
+from subtally.functions.money import TOTAL, or_zero, ratio, total
 from subtally.functions.text import or_unknown
+from subtally.models.intermediate import is_event
+from subtally.models.marts import with_ending_mrr
 from subtally.models.staging import has_status
-from subtally.operators.frames import small_frame, union_all
-from subtally.operators.joins import lookup
+from subtally.operators.frames import union_all
+from subtally.operators.joins import join_catalogue, lookup
 
 CUSTOMER_FILTERS = frozenset(
     {"acquisition_channel", "country", "company_size", "cohort_month", "initial_tier", "is_currently_active"}
@@ -68,27 +70,26 @@ class Slice:
 
 
 class Dashboard:
-    """Answers `Slice` requests from the five marts, given by name.
+    """Answers `Slice` requests from the tables of the star schema, given by name.
 
-    It holds only immutable DataFrames, so any number of threads can share it. Marts read from a `Table`
-    keep their version, so answers stay consistent with each other while a rebuild runs.
+    It holds only immutable DataFrames, so any number of threads can share it. Every filter reaches every
+    figure, by semi-joins along real keys, so no row is ever repeated:
 
-    A filter reaches a mart only along a real key: customer attributes reach customers and payments,
-    currency and status reach payments, and tier reaches churn and plans. Where a filter does not reach
-    a mart, its figures are null; an unfiltered total would pass for a filtered one.
+    - Customer attributes select the customers, and with them their movements and payments.
+    - Tier selects the MRR on plans of that tier, so a plan change leaves one tier and enters another. It
+      also selects the payments of subscriptions on those plans, and the customers who ever had one.
+    - Currency and status select payments, and the customers who made such a payment, with all their MRR.
     """
 
     def __init__(self, marts: Mapping[str, DataFrame]):
         self._marts = dict(marts)
 
     def answer(self, request: Slice) -> DataFrame:
-        """One row per period in which a mart that the filters reach has something to show."""
+        """One row per period in which the slice has something to show."""
         months = self._monthly_figures(request)
         month, period = F.col("month"), F.col("period_start")
 
         def summed(figure: str) -> Column:
-            if figure not in months.columns:
-                return F.lit(None)
             return F.coalesce(F.sum(F.when(request.has_begun_by(month), F.col(figure))), F.lit(0))
 
         # Months before the range add to no sum, but stay until their balance has been carried into it.
@@ -102,7 +103,7 @@ class Dashboard:
             )
             .select(
                 period,
-                F.when(F.lit(not request.filters), balance).alias("ending_mrr"),
+                balance.alias("ending_mrr"),
                 "net_mrr_change",
                 "churned_mrr",
                 "payments",
@@ -131,41 +132,73 @@ class Dashboard:
         return request.applied_to(self._marts["dim_plans"].withColumn("tier", or_unknown("tier")), PLAN_FILTERS)
 
     def _monthly_figures(self, request: Slice) -> DataFrame:
-        """Rows by `month` from each mart that all filters reach, holding that mart's figures alone."""
-        bridge = self._marts["mrr_by_month"]
-        if request.filters:
-            sections = [small_frame(bridge.sparkSession, [], f"month date, balance {TOTAL}")]
-        else:
-            revenue = bridge.select("event_month", "ending_mrr", "net_mrr_change")
-            sections = [revenue.toDF("month", "balance", "net_mrr_change")]
-        for reached_by, section in [
-            (PLAN_FILTERS, self._churn),
-            (PAYMENT_FILTERS | CUSTOMER_FILTERS, self._cash),
-            (CUSTOMER_FILTERS, self._signups),
-        ]:
-            if request.filters.keys() <= reached_by:
-                sections.append(section(request).where(request.has_begun_by(F.col("month"))))
-        return union_all(sections)
-
-    def _churn(self, request: Slice) -> DataFrame:
-        churn = request.applied_to(self._marts["churn_by_tier"], PLAN_FILTERS)
-        return churn.select(F.col("event_month").alias("month"), "churned_mrr")
-
-    def _cash(self, request: Slice) -> DataFrame:
-        payments = request.applied_to(self._marts["payment_facts"], PAYMENT_FILTERS)
-        if request.filters.keys() & CUSTOMER_FILTERS:
-            chosen = self._customers(request).select("customer_id")
-            payments = lookup(payments, chosen, "customer_id", "left_semi", spread_by="payment_id")
+        """Rows by `month` from each fact, holding that fact's figures alone."""
         succeeded = has_status("succeeded")
-        return payments.groupBy(F.col("payment_month").alias("month")).agg(
-            F.count("*").alias("payments"),
-            F.count_if(succeeded).alias("successes"),
-            F.sum(F.when(succeeded, F.col("amount"))).alias("collected_cash"),
+        cash = self._payments(request).groupBy(F.col("payment_month").alias("month"))
+        signups = self._customers(request).groupBy(F.col("cohort_month").alias("month"))
+        sections = [
+            cash.agg(
+                F.count("*").alias("payments"),
+                F.count_if(succeeded).alias("successes"),
+                total("amount", succeeded).alias("collected_cash"),
+            ),
+            signups.agg(F.count("*").alias("new_customers"), F.sum("lifetime_value").alias("cohort_ltv")),
+        ]
+        revenue = self._bridge(request).selectExpr(
+            "event_month AS month", "ending_mrr AS balance", "net_mrr_change", "churned_mrr"
         )
-
-    def _signups(self, request: Slice) -> DataFrame:
-        cohorts = self._customers(request).groupBy(F.col("cohort_month").alias("month"))
-        return cohorts.agg(F.count("*").alias("new_customers"), F.sum("lifetime_value").alias("cohort_ltv"))
+        return union_all([revenue, *(section.where(request.has_begun_by(F.col("month"))) for section in sections)])
+
+    def _bridge(self, request: Slice) -> DataFrame:
+        """The slice's own MRR bridge: its movements are chosen first, and the balance accumulated after."""
+        if not request.filters:
+            return self._marts["mrr_by_month"]
+        movements = self._marts["movement_facts"]
+        if request.filters.keys() & PAYMENT_FILTERS:
+            movements = _matching(movements, self._payments(request), "customer_id", distinct=True)
+        elif request.filters.keys() & CUSTOMER_FILTERS:
+            movements = _matching(movements, self._with_attributes(request), "customer_id")
+
+        def side(plan: str, change: Column, *event_types: str) -> Column:
+            leg = F.struct(F.col(f"{plan}_plan_id").alias("plan_id"), change.alias("change"))
+            return F.when(is_event("upgraded", "downgraded", *event_types), leg)
+
+        entered = side("new", F.col("new_mrr"), "created", "reactivated")
+        left = side("previous", -F.col("previous_mrr"), "canceled")
+        legs = movements.select("event_month", "event_type", F.inline(F.array_compact(F.array(entered, left))))
+        flows = self._in_tiers(legs, request).groupBy("event_month")
+        churned = total(-F.col("change"), is_event("canceled"))
+        return with_ending_mrr(flows.agg(total("change").alias("net_mrr_change"), churned.alias("churned_mrr")))
+
+    def _payments(self, request: Slice) -> DataFrame:
+        payments = request.applied_to(self._marts["payment_facts"], PAYMENT_FILTERS)
+        if request.filters.keys() & CUSTOMER_FILTERS:
+            payments = _matching(payments, self._with_attributes(request), "customer_id")
+        if request.filters.keys() & PLAN_FILTERS:
+            payments = _matching(payments, self._in_tiers(self._marts["dim_subscriptions"], request), "subscription_id")
+        return payments
 
     def _customers(self, request: Slice) -> DataFrame:
+        customers = self._with_attributes(request)
+        if request.filters.keys() & PAYMENT_FILTERS:
+            return _matching(customers, self._payments(request), "customer_id", distinct=True)
+        if request.filters.keys() & PLAN_FILTERS:
+            subscriptions = self._in_tiers(self._marts["dim_subscriptions"], request)
+            return _matching(customers, subscriptions, "customer_id", distinct=True)
+        return customers
+
+    def _with_attributes(self, request: Slice) -> DataFrame:
         return request.applied_to(self._marts["dim_customers"], CUSTOMER_FILTERS)
+
+    def _in_tiers(self, rows: DataFrame, request: Slice) -> DataFrame:
+        """The rows whose `plan_id` is in the selected tiers; 'unknown' stands for a missing plan or tier."""
+        if not request.filters.keys() & PLAN_FILTERS:
+            return rows
+        tiered = join_catalogue(rows, self._marts["dim_plans"].select("plan_id", "tier"), "plan_id", "left")
+        return request.applied_to(tiered.withColumn("tier", or_unknown("tier")), PLAN_FILTERS)
+
+
+def _matching(rows: DataFrame, chosen: DataFrame, key: str, distinct: bool = False) -> DataFrame:
+    """The rows, whose id comes first, with a `key` that is in `chosen`. Set `distinct` if it repeats there."""
+    keys = chosen.select(key).distinct() if distinct else chosen.select(key)
+    return lookup(rows, keys, key, "left_semi", spread_by=rows.columns[0]).select(rows.columns)

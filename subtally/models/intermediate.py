@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import month_of, or_open_end
 from subtally.functions.money import or_zero
 from subtally.functions.text import or_unknown
-from subtally.operators.joins import join_catalogue, lookup
+from subtally.operators.joins import HotKeys, join_catalogue, lookup
 from subtally.operators.ordered import nulls_last
 
 # The lifecycle event types and the movement that each books. Any other type is booked as 'other'.
@@ -91,10 +91,12 @@ def priced_events(events: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def mrr_movements(events: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+def mrr_movements(
+    events: DataFrame, subscriptions: DataFrame, plans: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Priced and classified events with their customer. Events of unknown subscriptions are dropped."""
     owners = subscriptions.select("subscription_id", "customer_id")
-    movements = priced_events(lookup(events, owners, "subscription_id", "inner", spread_by="event_id"), plans)
+    movements = priced_events(lookup(events, owners, "subscription_id", "inner", spread_by="event_id", hot=hot), plans)
     leading = ["event_id", "subscription_id", "customer_id", "event_date", "event_month"]
     return movements.select(*leading, *(name for name in movements.columns if name not in leading))
 

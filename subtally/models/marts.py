@@ -9,7 +9,7 @@ from subtally.functions.dates import month_of
 from subtally.functions.money import TOTAL, or_zero, total, total_over
 from subtally.models.intermediate import booked_mrr, cancellations, customer_cohorts, is_event
 from subtally.models.staging import has_status
-from subtally.operators.joins import lookup
+from subtally.operators.joins import HotKeys, lookup
 
 # The columns of the MRR bridge that add up over time. Its balance, ending_mrr, does not.
 FLOWS = ("new_mrr", "expansion_mrr", "reactivation_mrr", "contraction_mrr", "churned_mrr", "net_mrr_change")
@@ -90,10 +90,10 @@ def churn_by_tier(movements: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def payment_facts(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def payment_facts(payments: DataFrame, subscriptions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Each payment with its customer (null for an orphan), month and 0/1 outcome flags."""
     owners = subscriptions.select("subscription_id", "customer_id")
-    return lookup(payments, owners, "subscription_id", "left", spread_by="payment_id").select(
+    return lookup(payments, owners, "subscription_id", "left", spread_by="payment_id", hot=hot).select(
         "payment_id",
         "subscription_id",
         "customer_id",

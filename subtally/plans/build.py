@@ -1,13 +1,13 @@
 """Rebuilding the star schema: staging and intermediate models as views, marts as tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.money import total
 from subtally.models.graph import Models
-from subtally.models.marts import dim_customers
+from subtally.models.marts import churn_by_tier, dim_customers, mrr_by_month
 from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import union_all
 from subtally.quality.raw_audit import unreadable_rows
@@ -35,27 +35,54 @@ MARTS = {
     "payment_facts": "amount",
 }
 
-# Lanes run side by side. Lifetime value is summed from the stored payment fact, so that the largest
-# table is deduplicated once.
-_LANES = (("payment_facts", "dim_customers"), ("mrr_by_month",), ("churn_by_tier",), ("dim_plans",))
+# The marts with the two tables through which any figure can be sliced by customer or plan.
+STAR_SCHEMA = (*MARTS, "movement_facts", "dim_subscriptions")
+
+# Readers of a few months open only those months' folders.
+PARTITIONS = {"payment_facts": ("payment_month",)}
+
+# Lanes run side by side. Summaries are made from the stored facts, so that payments are deduplicated once
+# and events meet their subscriptions once.
+_LANES = (
+    ("payment_facts", "dim_customers"),
+    ("movement_facts", "mrr_by_month", "churn_by_tier"),
+    ("dim_plans", "dim_subscriptions"),
+)
+
+
+class OutdatedMartsError(Exception):
+    """Data has been loaded or merged since the marts were built."""
 
 
 def rebuild(warehouse: Warehouse, *, strict: bool = False, resume: bool = False) -> None:
-    """Build the marts from the warehouse's own raw layer. With `resume`, those that are current are left alone."""
-    current = [name for name in MARTS if resume and warehouse.current_mart(name) is not None]
-    models = Models(lambda source: warehouse.raw(source).read())
+    """Build the marts from the warehouse's raw layer and merged exports. With `resume`, current ones are left alone."""
+    current = set(STAR_SCHEMA) - set(outdated_marts(warehouse)) if resume else ()
+    models = Models(warehouse.read_raw, merged=warehouse.current_merge)
     build_marts(models, warehouse, strict=strict, skip=current, built_from=warehouse.raw_state())
 
 
+def outdated_marts(warehouse: Warehouse) -> list[str]:
+    """The tables of the star schema that are absent, or older than the last load or merge."""
+    state = warehouse.raw_state()
+    return [name for name in STAR_SCHEMA if warehouse.mart(name).notes().get("built_from") != state]
+
+
+def current_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored star schema by name. Raises rather than let stale figures pass for current ones."""
+    if outdated := outdated_marts(warehouse):
+        raise OutdatedMartsError(f"build {warehouse.location} again; out of date: {', '.join(outdated)}")
+    return {name: warehouse.mart(name).read() for name in STAR_SCHEMA}
+
+
 def build_marts(
     models: Models,
     warehouse: Warehouse,
     *,
     strict: bool = False,
-    skip: Sequence[str] = (),
+    skip: Collection[str] = (),
     built_from: str | None = None,
 ) -> None:
-    """Register the `VIEWS` and replace the `MARTS`, each in one commit.
+    """Register the `VIEWS` and replace the `STAR_SCHEMA`, each table all at once.
 
     An unreadable date or amount counts as null; with `strict` it fails the build before anything is written.
     """
@@ -65,8 +92,11 @@ def build_marts(
 
     def build(lane: Sequence[str]) -> None:
         for name in lane:
-            if name not in skip:
-                warehouse.mart(name).replace(_mart_rows(name, models, warehouse), {"built_from": built_from})
+            if name in skip:
+                warehouse.mart(name).settle()
+            else:
+                rows = _mart_rows(name, models, warehouse)
+                warehouse.mart(name).replace(rows, {"built_from": built_from}, PARTITIONS.get(name, ()))
 
     side_by_side(warehouse.spark, build, _LANES)
     register_views(models, VIEWS)
@@ -89,9 +119,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def _mart_rows(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
-    if name == "payment_facts":
-        # In month order, Parquet's statistics let a reader of a few months skip the rest, without another shuffle.
-        return models.payment_facts.sortWithinPartitions("payment_month")
+    if name == "mrr_by_month":
+        return mrr_by_month(warehouse.mart("movement_facts").read())
+    if name == "churn_by_tier":
+        return churn_by_tier(warehouse.mart("movement_facts").read(), models.stg_plans)
     if name == "dim_customers":
         payments = warehouse.mart("payment_facts").read()
         return dim_customers(models.stg_customers, models.stg_subscriptions, models.stg_plans, payments)

@@ -1,68 +1,100 @@
 """Keeping the stored MRR bridge current load by load, with a log of how late events restate it.
 
-A load is the events that arrived in one month. Flows add up, so a run joins and sums only the new loads,
-and adds them to the stored bridge.
+A load is the events that arrived in one month, in any number of files. A run reads only the event files that are
+new or changed, and keeps a tally of each: how many events of each kind it brought per load and event month. The
+bridge and the log follow from the tallies, so a load may go on growing after it was first applied.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_of
 from subtally.functions.money import total_over
 from subtally.functions.text import as_date
-from subtally.models.intermediate import mrr_movements
+from subtally.models.graph import Models
+from subtally.models.intermediate import priced_events
 from subtally.models.marts import bridge_of_flows, monthly_flows
 from subtally.models.staging import stg_subscription_events
 from subtally.operators.frames import union_all
+from subtally.operators.joins import lookup
+from subtally.sources.paths import file_fingerprint, list_files, no_older_than
+from subtally.sources.raw import raw_files
 from subtally.sources.scratch import pinned
 from subtally.sources.tables import Table
+from subtally.sources.warehouse import Warehouse
 
-
-def loaded_movements(raw_events: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    """The dated movements with their `load_month`: that of their arrival, or else of the event itself."""
-    load_month = month_of(F.coalesce(as_date("loaded_at"), as_date("event_date"))).alias("load_month")
-    events = stg_subscription_events(raw_events, load_month).where(F.isnotnull("event_date"))
-    return mrr_movements(events, subscriptions, plans)
+_KIND = ("fingerprint", "load_month", "event_date", "event_type", "previous_plan_id", "new_plan_id")
 
 
-def refresh_bridge(movements: DataFrame, bridge: Table, log: Table, through: date = date.max) -> list[str]:
-    """Apply the loads up to `through` that `bridge` has not had yet, and return their months.
+def refresh_bridge(warehouse: Warehouse) -> DataFrame:
+    """Take in the new event files, bring the mart `incremental_mrr` up to date, and return the restatement log.
 
-    A load is applied once, so `through` should be the last month that is complete. However many loads
-    are due, the events are read once. The log is committed first and knows its own loads, so a stop
-    between the two commits repeats nothing.
+    The log gains the rows of new loads, and is rewritten only if an earlier load has changed. The tallies also name
+    the files taken, in the same commit, so a stop at any point applies no file twice.
     """
-    load = F.col("load_month").cast("string")
-    due = movements.where(~load.isin(_loads(bridge)) & (F.col("load_month") <= through))
-    deltas = pinned(monthly_flows(due, ["load_month"], movements=F.count("*")))
-    loads = sorted(row[0] for row in deltas.select(load).distinct().collect())
-    if not loads and bridge.exists():
-        return []
+    models = Models(warehouse.read_raw)
+    booked = _take_new_files(warehouse, models).read().where("is_booked")
+    amounts = {name: F.col(name) * F.col("events") for name in ("previous_mrr", "new_mrr", "mrr_change")}
+    movements = priced_events(booked, models.stg_plans).withColumns(amounts)
+    deltas = pinned(monthly_flows(movements, ["load_month"], movements=F.sum("events")))
+
+    log, entries = warehouse.report("mrr_restatements"), _restatements(deltas)
+    if log.exists() and log.read().exceptAll(entries).isEmpty():
+        log.append(entries.exceptAll(log.read()))
+    else:
+        log.replace(entries)
+    warehouse.mart("incremental_mrr").replace(bridge_of_flows(deltas))
+    return log.read()
+
 
-    known = union_all([deltas, bridge.read().drop("ending_mrr")]) if bridge.exists() else deltas
-    log.append(_restatements(known).where(~load.isin(_loads(log))), {"loads": sorted({*_loads(log), *loads})})
-    bridge.replace(bridge_of_flows(known), {"loads": _loads(bridge) + loads})
-    return loads
+def _take_new_files(warehouse: Warehouse, models: Models) -> Table:
+    """The stored tallies, with those of new files added and those of vanished files gone.
 
+    Orphans keep their subscription_id and are looked up again on every run, since their subscription may yet
+    arrive. Each file also has one row without events, so that a file with none counts as taken too.
+    """
+    spark, tallies = warehouse.spark, warehouse.report("mrr_event_tallies")
+    files = pinned(list_files(spark, raw_files(spark, warehouse.data_dir, "subscription_events")))
+    kept, new_files = [], files
+    if tallies.exists():
+        kept = [tallies.read().join(files, "fingerprint", "left_semi")]
+        new_files = pinned(files.join(tallies.read().where(F.isnull("events")), "fingerprint", "left_anti"))
 
-def _loads(table: Table) -> list[str]:
-    return table.notes().get("loads", [])
+    load_month = month_of(F.coalesce(as_date("loaded_at"), as_date("event_date"))).alias("load_month")
+    recent = models.raw("subscription_events").where(no_older_than(new_files))
+    events = stg_subscription_events(recent, load_month, file_fingerprint().alias("fingerprint"))
+    bookable = events.dropna(subset=["subscription_id", "event_date"])
+    arrived = (
+        lookup(bookable, new_files, "fingerprint", "left_semi", spread_by="event_id")
+        .withColumn("event_date", month_of("event_date"))
+        .groupBy(*_KIND, "subscription_id")
+        .agg(F.count("*").alias("events"))
+    )
+    known = models.stg_subscriptions.select("subscription_id", F.lit(True).alias("is_known"))
+    settled = (
+        union_all([arrived, *(rows.where("NOT is_booked") for rows in kept)])
+        .join(known, "subscription_id", "left")
+        .groupBy(
+            *_KIND,
+            F.when(F.isnull("is_known"), F.col("subscription_id")).alias("subscription_id"),
+            F.isnotnull("is_known").alias("is_booked"),
+        )
+        .agg(F.sum("events").alias("events"))
+    )
+    return tallies.replace(union_all([settled, files.select("fingerprint"), *(r.where("is_booked") for r in kept)]))
 
 
 def _restatements(known: DataFrame) -> DataFrame:
     """For each load and each month that it touched, that month's figures as they stood after the load.
 
-    `known` has one row per load and event month; rows of the stored bridge have no load and come first.
-    Each month's net change is repeated for the loads that leave it untouched, so that a running total
-    within a load gives the balance as known then.
+    `known` has one row per load and event month. Each month's net change is repeated for the loads that
+    leave it untouched, so that a running total within a load gives the balance as known then.
     """
     restated = Window.partitionBy("event_month").orderBy("load_no")
     last_load = F.max("load_no").over(Window.partitionBy())
     as_known = Window.partitionBy("after_load").orderBy("event_month")
     return (
-        known.withColumn("load_no", F.dense_rank().over(Window.orderBy(F.asc_nulls_first("load_month"))))
+        known.withColumn("load_no", F.dense_rank().over(Window.orderBy("load_month")))
         .withColumns(
             {
                 "net_delta": F.col("net_mrr_change"),
@@ -72,7 +104,7 @@ def _restatements(known: DataFrame) -> DataFrame:
         )
         .withColumn("after_load", F.explode(F.sequence("load_no", "holds_through")))
         .withColumn("ending_mrr", total_over("net_mrr_change", as_known))
-        .where((F.col("after_load") == F.col("load_no")) & F.isnotnull("load_month"))
+        .where(F.col("after_load") == F.col("load_no"))
         .select(
             "load_month",
             "event_month",

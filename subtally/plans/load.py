@@ -1,28 +1,31 @@
 """Landing CSV exports as all-text raw tables.
 
-A delivered source replaces its table whole, in one commit, so a stopped load leaves each table old or
-new. A source that was not delivered is warned about and keeps its older table.
+A delivered source replaces its table whole, so a stopped load leaves each table old or new. A source that
+was not delivered, or whose files are not recognisably its own, is warned about and keeps its older table.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from subtally.operators.concurrent import side_by_side
-from subtally.operators.frames import union_all
+from subtally.operators.frames import small_frame, union_all
 from subtally.sources.csv_files import CsvDrop
-from subtally.sources.export_lines import parse_lines, records, rejects
-from subtally.sources.raw import SOURCE_COLUMNS
+from subtally.sources.csv_lines import numbered
+from subtally.sources.export_lines import parse_lines, rejects
+from subtally.sources.raw import SOURCE_COLUMNS, raw_schema
 from subtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_REJECTS = "file_name string, line_no bigint, line_text string, problem string"
+
 
 class LoadResult(NamedTuple):
-    """What became of one source: 'loaded' or 'skipped', the rows now stored, and the lines set aside."""
+    """What became of one source: 'loaded', 'skipped' or 'refused', the rows now stored, and the lines set aside."""
 
     source: str
     status: str
@@ -31,14 +34,24 @@ class LoadResult(NamedTuple):
 
 
 def load_folder(drop: CsvDrop, warehouse: Warehouse) -> list[LoadResult]:
-    """Load a folder of CSV files. A table that already holds exactly these files is not loaded again."""
+    """Load a folder of CSV files. A table that already holds exactly these files is not loaded again.
+
+    Each table notes the `delimiters` found, and its files also keep the name of every row's CSV file.
+    """
+
+    def numbered_rejects(stored: DataFrame) -> DataFrame:
+        return numbered(stored.where("NOT is_record"), stored).where("line_no > 1")
 
     def load(source: str) -> LoadResult:
         if not drop.has(source):
-            return _skip(warehouse, source)
-        origin = {"files": drop.fingerprint(source), "multiline": drop.multiline, "delimiter": drop.delimiter}
-        if warehouse.raw(source).notes() != origin:
-            _store(warehouse, source, drop.parsed(source), origin)
+            return _keep_older(warehouse, source, "skipped", "nothing was delivered")
+        fingerprint = drop.fingerprint(source)
+        if warehouse.raw(source).notes().get("files") != fingerprint:
+            parsed = drop.scan(source)
+            if parsed.refusal:
+                return _keep_older(warehouse, source, "refused", parsed.refusal)
+            origin = {"files": fingerprint, "delimiters": parsed.delimiters}
+            _store(warehouse, source, parsed.lines, origin, numbered_rejects, headers=parsed.files)
         return _loaded(warehouse, source)
 
     return side_by_side(warehouse.spark, load, list(SOURCE_COLUMNS))
@@ -49,8 +62,8 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> list[LoadResult]:
 
     def load(source: str) -> LoadResult:
         if lines.where(F.col("source_name") == source).isEmpty():
-            return _skip(warehouse, source)
-        _store(warehouse, source, parse_lines(lines, source), {})
+            return _keep_older(warehouse, source, "skipped", "nothing was delivered")
+        _store(warehouse, source, parse_lines(lines, source), {}, lambda stored: stored.where("NOT is_record"))
         return _loaded(warehouse, source)
 
     return side_by_side(warehouse.spark, load, list(SOURCE_COLUMNS))
@@ -61,6 +74,15 @@ def load_report(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFram
     return union_all(_column_totals(warehouse.raw(result.source).read(), result) for result in results)
 
 
+def dialect_report(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
+    """The control totals of a loaded folder, with the delimiters that each source's files were found to use."""
+    found = [(r.source, ", ".join(warehouse.raw(r.source).notes().get("delimiters", []))) for r in results]
+    delimiter = F.create_map(*(F.lit(part) for pair in found for part in pair))[F.col("source_name")]
+    return load_report(warehouse, results).select(
+        "source_name", "column_name", delimiter.alias("delimiter"), "row_count", "null_count", "total_chars"
+    )
+
+
 def _column_totals(table: DataFrame, result: LoadResult) -> DataFrame:
     per_column = [
         F.expr(f"('{name}' AS name, count_if({name} IS NULL) AS nulls, sum(length({name})) AS chars)")
@@ -81,19 +103,42 @@ def _column_totals(table: DataFrame, result: LoadResult) -> DataFrame:
     )
 
 
-def _store(warehouse: Warehouse, source: str, parsed: DataFrame, origin: dict) -> None:
-    """The raw table is committed last, as its notes mark the source as done."""
-    warehouse.rejected(source).replace(rejects(parsed))
-    warehouse.raw(source).replace(records(parsed).select(*SOURCE_COLUMNS[source]), origin)
+def _store(
+    warehouse: Warehouse,
+    source: str,
+    parsed: DataFrame,
+    origin: dict,
+    rejects_of: Callable[[DataFrame], DataFrame],
+    headers: int = 0,
+) -> None:
+    """Parse and write every line once, the records to one folder and all others to another.
+
+    The first folder becomes the raw table. It is moved in last, as its notes mark the source as done.
+    """
+    table, counts = warehouse.raw(source), Observation()
+    draft, is_record = table.draft_folder(), F.isnull("problem")
+    sorted_out = parsed.withColumns({"line_text": F.when(~is_record, F.col("line_text")), "is_record": is_record})
+    tallies = F.count_if("is_record").alias("rows"), F.count("*").alias("lines")
+    sorted_out.observe(counts, *tallies).write.partitionBy("is_record").parquet(draft)
+
+    rejected = counts.get["lines"] - counts.get["rows"] - headers
+    if rejected:
+        set_aside = rejects(rejects_of(warehouse.spark.read.schema(sorted_out.schema).parquet(draft)))
+    else:
+        set_aside = small_frame(warehouse.spark, [], _REJECTS)
+    warehouse.rejected(source).replace(set_aside)
+    notes = {**origin, "rows": counts.get["rows"], "rejected": rejected}
+    table.adopt(f"{draft}/is_record=true", raw_schema(source), notes)
 
 
 def _loaded(warehouse: Warehouse, source: str) -> LoadResult:
-    rows, rejected = (table.read().count() for table in (warehouse.raw(source), warehouse.rejected(source)))
-    logger.info("%s: %d rows loaded, %d lines set aside", source, rows, rejected)
-    return LoadResult(source, "loaded", rows, rejected)
+    notes = warehouse.raw(source).notes()
+    level = logging.WARNING if notes["rejected"] else logging.INFO
+    logger.log(level, "%s: %d rows loaded, %d lines set aside", source, notes["rows"], notes["rejected"])
+    return LoadResult(source, "loaded", notes["rows"], notes["rejected"])
 
 
-def _skip(warehouse: Warehouse, source: str) -> LoadResult:
-    logger.warning("%s: nothing was delivered, so any older table stays", source)
+def _keep_older(warehouse: Warehouse, source: str, status: str, reason: str) -> LoadResult:
+    logger.warning("%s: %s, so any older table stays", source, reason)
     table = warehouse.raw(source)
-    return LoadResult(source, "skipped", table.read().count() if table.exists() else 0, 0)
+    return LoadResult(source, status, table.read().count() if table.exists() else 0, 0)

@@ -4,6 +4,7 @@ Each writes below `target`, by default a new scratch folder, and returns what it
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from subtally.metrics.dashboard import Dashboard, Slice
 from subtally.models.graph import Models
 from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import union_all
-from subtally.plans import build, incremental, load, merge
+from subtally.plans import build, incremental, load, merge, publish, update
 from subtally.plans.refresh import refresh_warehouse
 from subtally.quality import consistency
 from subtally.sources.csv_files import CsvDrop, write_csv
-from subtally.sources.raw import SOURCE_COLUMNS, raw_location, read_export_lines, read_raw
+from subtally.sources.export_lines import ExportLines
+from subtally.sources.raw import SOURCE_COLUMNS, raw_files, read_export_lines, read_raw
 from subtally.sources.scratch import scratch_folder
 from subtally.sources.warehouse import Warehouse
 
@@ -28,6 +30,7 @@ DASHBOARD_PANELS = {
     "us_direct_by_quarter": Slice({"country": ["US"], "acquisition_channel": ["direct"]}, "quarter"),
     "active_customers_in_usd": Slice({"is_currently_active": [True], "currency": ["USD"]}, "year"),
     "top_tier_churn": Slice({"tier": ["3", "4"]}, "quarter"),
+    "top_tiers_in_germany": Slice({"tier": ["3", "4"], "country": ["DE"]}, "year"),
 }
 
 
@@ -50,7 +53,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     Run again on the same `target` it resumes, and so keeps the files that were already delivered.
     """
     warehouse = _warehouse(spark, target)
-    drop = CsvDrop(spark, f"{warehouse.location}/delivery", multiline=True)
+    drop = CsvDrop(spark, f"{warehouse.location}/delivery")
     undelivered = [source for source in SOURCE_COLUMNS if not drop.has(source)]
     side_by_side(spark, lambda name: write_csv(read_raw(spark, data_dir, name), f"{drop.folder}/{name}"), undelivered)
     return refresh_warehouse(drop, warehouse).report
@@ -82,86 +85,102 @@ def payment_facts(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Monthly revenue, churn, cash and acquisition from the stored marts, which are built if absent."""
-    return Dashboard(_stored_marts(spark, data_dir, target)).executive_view()
+    """Monthly revenue, churn, cash and acquisition from the stored marts: built if absent, refused if outdated."""
+    return Dashboard(build.current_marts(_with_marts(spark, data_dir, target))).executive_view()
 
 
-def dashboard_slicing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """All `DASHBOARD_PANELS`, answered at once from the stored marts, which are built if absent."""
-    board = Dashboard(_stored_marts(spark, data_dir, target))
+def dashboard_slicing(
+    spark: SparkSession, data_dir: str, target: str | None = None, request: Slice | None = None
+) -> DataFrame:
+    """Any slice of the stored marts, by default all `DASHBOARD_PANELS`: built if absent, refused if outdated."""
+    board = Dashboard(build.current_marts(_with_marts(spark, data_dir, target)))
     return union_all(
-        board.answer(request).select(F.lit(panel).alias("panel"), F.lit(request.grain).alias("grain"), "*")
-        for panel, request in DASHBOARD_PANELS.items()
+        board.answer(wanted).select(F.lit(panel).alias("panel"), F.lit(wanted.grain).alias("grain"), "*")
+        for panel, wanted in ({"requested": request} if request else DASHBOARD_PANELS).items()
     )
 
 
 def mart_consistency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether the stored marts, which are built if absent, agree on the figures that they share."""
-    return consistency.mart_consistency(_stored_marts(spark, data_dir, target))
+    warehouse = _with_marts(spark, data_dir, target)
+    return consistency.mart_consistency({name: warehouse.mart(name).read() for name in build.MARTS})
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Publish the raw, staging, intermediate and marts schemas, and list the columns that readers see there.
+
+    Without a `target` the schemas get a prefix of their own, so that they displace no others.
+    """
+    if prefix is None:
+        prefix = "" if target else f"subtally_{uuid4().hex[:8]}_"
+    publish.publish(_warehouse(spark, target, data_dir), prefix)
+    return publish.published_columns(spark, prefix)
 
 
 def merge_payment_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The payments after upserting each new export, marked by how they differ from the starting table."""
-    before, after = _merge(spark, data_dir, target, merge.PAYMENTS)
-    return merge.with_change_type(after, before, "payments")
+    return merge.with_change_type(merge.PAYMENTS, _merged(spark, data_dir, target, merge.PAYMENTS)).drop("exported_on")
 
 
 def merge_subscription_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The subscription history after upserting each new export, marked by how it differs from the starting table."""
-    before, after = _merge(spark, data_dir, target, merge.SUBSCRIPTIONS)
-    return merge.with_change_type(after, before, "subscriptions")
+    return merge.with_change_type(merge.SUBSCRIPTIONS, _merged(spark, data_dir, target, merge.SUBSCRIPTIONS))
 
 
 def merge_customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The type-2 history of customer attributes after applying each new export."""
-    _, after = _merge(spark, data_dir, target, merge.CUSTOMER_HISTORY)
-    return after
+    return merge.customer_versions(_merged(spark, data_dir, target, merge.CUSTOMER_HISTORY))
+
+
+def merge_event_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The MRR bridge after appending each exported event once, with what the exports restated in each month."""
+    return update.restate_bridge(ExportLines(read_export_lines(spark, data_dir)), _warehouse(spark, target, data_dir))
+
+
+def refresh_marts_from_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Carry each new export through to the stored marts, and report the rows that it inserted, updated and deleted."""
+    return update.update_marts(ExportLines(read_export_lines(spark, data_dir)), _warehouse(spark, target, data_dir))
 
 
 def incremental_mrr_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Bring the stored bridge up to date with the loads that it lacks, and return the restatement log."""
-    warehouse, models = _warehouse(spark, target), Models.read(spark, data_dir)
-    events = incremental.loaded_movements(models.raw("subscription_events"), models.stg_subscriptions, models.stg_plans)
-    log = warehouse.report("mrr_restatements")
-    incremental.refresh_bridge(events, warehouse.mart("incremental_mrr"), log)
-    return log.read()
+    """Bring the stored bridge up to date with the event files that it lacks, and return the restatement log."""
+    return incremental.refresh_bridge(_warehouse(spark, target, data_dir))
 
 
-def _warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    return Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, target: str | None, raw_dir: str | None = None) -> Warehouse:
+    return Warehouse(spark, target or scratch_folder(spark, "warehouse"), raw_dir)
 
 
 def _built_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
     """The files' own schemas are read here, not the declared ones, so that the build can check them."""
-    warehouse = _warehouse(spark, target)
-    build.build_marts(Models(lambda source: spark.read.parquet(raw_location(data_dir, source))), warehouse)
+    warehouse = _warehouse(spark, target, data_dir)
+    models = Models(lambda name: spark.read.parquet(raw_files(spark, data_dir, name)), merged=warehouse.current_merge)
+    build.build_marts(models, warehouse, built_from=warehouse.raw_state())
     return warehouse
 
 
-def _stored_marts(spark: SparkSession, data_dir: str, target: str | None) -> dict[str, DataFrame]:
-    """The marts in the data folder itself, or else those at `target`, which are built first if any is absent."""
+def _with_marts(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    """The data folder itself if it has marts, or else `target`, where they are built first if any is absent."""
 
     def has_marts(warehouse: Warehouse) -> bool:
-        return all(warehouse.mart(name).exists() for name in build.MARTS)
+        return all(warehouse.mart(name).exists() for name in build.STAR_SCHEMA)
 
     source = Warehouse(spark, data_dir)
-    warehouse = source if has_marts(source) else _warehouse(spark, target)
+    warehouse = source if has_marts(source) else _warehouse(spark, target, data_dir)
     if not has_marts(warehouse):
-        build.build_marts(Models.read(spark, data_dir), warehouse)
-    return {name: warehouse.mart(name).read() for name in build.MARTS}
+        build.rebuild(warehouse)
+    return warehouse
 
 
-def _publish(spark: SparkSession, data_dir: str, target: str | None, mart: str) -> DataFrame:
-    return _warehouse(spark, target).mart(mart).replace(Models.read(spark, data_dir).named(mart)).read()
+def _publish(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
+    rows = Models.read(spark, data_dir).named(name)
+    return _warehouse(spark, target).mart(name).replace(rows, partition_by=build.PARTITIONS.get(name, ())).read()
 
 
-def _merge(
-    spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule
-) -> tuple[DataFrame, DataFrame]:
-    """The rule's table before any export and after all delivered ones."""
-    warehouse = _warehouse(spark, target)
-    raw = read_raw(spark, data_dir, rule.source)
-    table = merge.start_table(rule, raw, warehouse)
-    before = rule.start(raw) if merge.applied_exports(table) else table.read()
-    merge.apply_exports(rule, read_export_lines(spark, data_dir), warehouse)
-    return before, table.read()
+def _merged(spark: SparkSession, data_dir: str, target: str | None, rule: merge.MergeRule) -> Warehouse:
+    warehouse = _warehouse(spark, target, data_dir)
+    merge.start_table(rule, warehouse)
+    merge.apply_exports([rule], ExportLines(read_export_lines(spark, data_dir)), warehouse)
+    return warehouse

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from subtally.models.graph import Models
 from subtally.operators.frames import small_frame
 from subtally.plans.build import MARTS, control_totals, rebuild
-from subtally.plans.load import load_folder
+from subtally.plans.load import LoadResult, load_folder
 from subtally.quality.suite import WAREHOUSE_TESTS, DataTest, SuiteResult, Verdict, run_tests
 from subtally.sources.csv_files import CsvDrop
 from subtally.sources.warehouse import Warehouse
@@ -20,16 +20,20 @@ from subtally.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The stored `report`, with a row per stage and object, and the `tests` for the caller to act on."""
+    """The stored `report`, with a row per stage and object, and the `loads` and `tests` for the caller to act on."""
 
     report: DataFrame
+    loads: Sequence[LoadResult]
     tests: SuiteResult
 
 
 def refresh_warehouse(
     drop: CsvDrop, warehouse: Warehouse, *, strict: bool = False, tests: Sequence[DataTest] = WAREHOUSE_TESTS
 ) -> RefreshResult:
-    """Load the drop, rebuild the marts and test what was stored. A failed test removes nothing."""
+    """Load the drop, rebuild the marts and test what was stored. A failed test removes nothing.
+
+    A source with malformed lines gets a further row in the report, of stage 'reject', that counts them.
+    """
     loads = load_folder(drop, warehouse)
     rebuild(warehouse, strict=strict, resume=True)
 
@@ -42,15 +46,16 @@ def refresh_warehouse(
 
     stages = [
         *(("load", load.source, load.row_count, "ok" if load.status == "loaded" else load.status) for load in loads),
+        *(("reject", load.source, load.rejected_lines, "fail") for load in loads if load.rejected_lines),
         *(("build", mart.mart_name, mart.row_count, "ok") for mart in control_totals(warehouse).collect()),
         *(("test", test.name, test.failures, "ok" if test.passed else "fail") for test in outcome.verdicts),
     ]
     rows = small_frame(warehouse.spark, stages, "stage string, object_name string, row_count bigint, status string")
     report.replace(rows.coalesce(1), {"inputs": inputs, "verdicts": outcome.verdicts})
-    return RefreshResult(report.read(), outcome)
+    return RefreshResult(report.read(), loads, outcome)
 
 
 def check_warehouse(warehouse: Warehouse, tests: Sequence[DataTest] = WAREHOUSE_TESTS) -> SuiteResult:
     """Test the stored marts, and the staging views over the stored raw layer."""
-    models = Models(lambda source: warehouse.raw(source).read(), lambda name: warehouse.mart(name).read())
+    models = Models(warehouse.read_raw, lambda name: warehouse.mart(name).read(), warehouse.current_merge)
     return run_tests(models.named, warehouse.report("violations"), tests)

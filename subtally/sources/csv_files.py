@@ -1,26 +1,27 @@
-"""Folders of headed CSV files, read and written with every value as exact text."""
+"""Folders of headed CSV files, read and written with every value as exact text.
+
+Reading needs no options. Each file's delimiter is the one under which its header names the most known columns,
+lines may end in LF or CRLF, and quoted values may hold line breaks.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from subtally.functions.csv_fields import header_names
-from subtally.operators.frames import union_all
-from subtally.operators.joins import lookup, measured
-from subtally.sources.export_lines import parse_lines
-from subtally.sources.paths import StoragePath
+from subtally.functions.csv_fields import has_odd_quotes, header_names, split_fields, without_return
+from subtally.operators.frames import small_frame
+from subtally.operators.joins import lookup
+from subtally.sources.csv_lines import by_delimiter, join_multiline_records, numbered, scan_lines
+from subtally.sources.export_lines import layout_of, records, values_and_problem
+from subtally.sources.paths import StoragePath, list_files, no_older_than
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.scratch import pinned
 
-Paths = str | list[str]
-
-# A file with line breaks inside values cannot be split, so exports are cut into files of bounded size.
-RECORDS_PER_FILE = 2_000_000
+DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
 
 # Quotes are escaped by doubling them, backslashes are ordinary, and padding is part of the value.
 _DIALECT = {
@@ -44,127 +45,122 @@ def write_csv(table: DataFrame, folder: str) -> None:
     if not all(name == "_SUCCESS" or fnmatch(name, "part-*.csv") for name in target.children()):
         raise FileExistsError(f"{folder} holds something other than an earlier export")
     draft = target.sibling(f"_{target.name}.draft-{export_id}")
-    table.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(str(draft))
+    table.write.options(**_DIALECT, emptyValue="").csv(str(draft))
     if target.exists():
         target.move_to(target.sibling(f"_{target.name}.replaced-{export_id}"))
     draft.move_to(target)
 
 
-def read_csv(spark: SparkSession, path: Paths, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
-    """Parse files whose quoted values may span lines, in the shape that `parse_lines` gives.
+@dataclass(frozen=True)
+class ParsedFiles:
+    """The `lines` of some files with their values and `problem`, and what their headers showed.
 
-    Spark's reader goes by position, so files are grouped by header and each group is read by its own.
+    Header lines are among the lines, with the problem 'header'. `refusal` says why the files cannot stand for the
+    whole table, if a header has no known column or none is usable.
     """
-    layouts = _header_layouts(spark, path, delimiter).collect()
-    if unreadable := [file for layout in layouts if layout.names is None for file in layout.files]:
-        raise ValueError(f"the header of {unreadable[0]} is badly quoted")
 
-    def read(names: Sequence[str], line_end: str) -> DataFrame:
-        return _read_layout(spark.read.options(sep=delimiter, lineSep=line_end), path, names, columns)
+    lines: DataFrame
+    files: int
+    delimiters: list[str]
+    refusal: str | None
 
-    groups = [read(names, line_end).where(F.col("file_name").isin(files)) for names, line_end, files in layouts]
-    return union_all(groups or [read(columns, "\n")])
 
+def parse_files(lines: DataFrame, columns: Sequence[str]) -> ParsedFiles:
+    """Read the columns from the result of `scan_lines`, by each file's own header.
 
-def read_lines(spark: SparkSession, path: Paths, source: str) -> DataFrame:
-    """Files with one record per line as a table of numbered lines, for `parse_lines`.
-
-    Large files are read in blocks by many tasks; a line's number is its place in its block plus the
-    lines in earlier blocks. `line_id` counts on through the files in the order of their names, and
-    `exported_on` is the last yyyy-mm-dd in the file's path, if it has one.
+    A first pass, which splits no data line, finds the headers. Unless it meets an open quote, lines are then parsed
+    straight from the files.
     """
-    lines = pinned(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("position"),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
-        )
+    layouts = pinned(_layouts(lines, columns))
+    files, delimiters, has_open_quotes, foreign = layouts.selectExpr(
+        "count(*)",
+        "sort_array(collect_set(if(known > 0, delimiter, NULL)))",
+        "bool_or(has_open_quote)",
+        "min(if(known = 0, file_name, NULL))",
+    ).first()
+    if has_open_quotes and delimiters:
+        lines = join_multiline_records(lines, layouts, delimiters)
+    parsed = (
+        lookup(lines, layouts, "file_name", "inner", spread_by="line_text")
+        .withColumn("line_text", without_return("line_text"))
+        .withColumn("fields", by_delimiter(delimiters or [","], split_fields))
+        .select(*lines.columns, "header", *values_and_problem(columns))
+        .withColumn("problem", F.expr("if(line_text = header, 'header', problem)"))
+        .drop("header")
     )
+    refusal = f"the header of {foreign} has no known column" if foreign else None if delimiters else "no usable header"
+    return ParsedFiles(parsed, files, [DELIMITERS[mark] for mark in delimiters], refusal)
 
-    def offset(*within: str) -> Column:
-        return F.sum("lines").over(Window.partitionBy(*within).orderBy("block")) - F.col("last_position")
 
-    offsets = (
-        lines.groupBy("block")
-        .agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
-        .select("block", offset().alias("to_line_id"), offset("block.file_path").alias("to_line_no"))
-    )
-    return lookup(lines, measured(offsets), "block", "left", spread_by="position").select(
-        (F.col("position") + F.col("to_line_id")).alias("line_id"),
-        F.lit(source).alias("source_name"),
-        F.col("block.file_path").alias("file_name"),
-        F.regexp_extract("block.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date").alias("exported_on"),
-        (F.col("position") + F.col("to_line_no")).alias("line_no"),
-        "line_text",
-    )
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The columns of the well-formed records in the files at `path`."""
+    return records(parse_files(scan_lines(spark, path), columns).lines).select(*columns)
 
 
 @dataclass(frozen=True)
 class CsvDrop:
-    """A delivered folder. A source's files are `<source>.csv`, `<source>_*.csv` and all in `<source>/`.
-
-    Set `multiline` if quoted values may hold line breaks. Leave it off if records are one per line:
-    large files are then split over tasks, and an unclosed quote cannot swallow the lines after it.
-    """
+    """A delivered folder. A source's files are `<source>.csv`, `<source>_*.csv` and all in `<source>/`."""
 
     spark: SparkSession
     folder: str
-    multiline: bool = False
-    delimiter: str = ","
 
     def has(self, source: str) -> bool:
-        return self._pattern(f"{source}.csv", f"{source}_*.csv", f"{source}/*.csv").matches_any()
+        own_folder = StoragePath(self.spark, f"{self.folder}/{source}/[^_.]*")
+        return own_folder.matches_any() or StoragePath(self.spark, f"{self.folder}/{source}{{,_*}}.csv").matches_any()
+
+    def files(self, source: str) -> DataFrame:
+        """The source's files as `list_files` gives them. `exported_on` is the last yyyy-mm-dd in a file's path."""
+        if not self.has(source):
+            return small_frame(self.spark, [], "file_name string, exported_on date, fingerprint long")
+        day = F.regexp_extract("file_name", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+        return list_files(self.spark, self._pattern(source)).withColumn("exported_on", day)
 
     def fingerprint(self, source: str) -> str:
         """Changes whenever a file of the source is added, removed or rewritten. No content is read."""
-        files = self.spark.read.format("binaryFile").load(self._files(source))
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return str(self.files(source).agg(F.bit_xor("fingerprint")).first()[0])
 
-    def lines(self, source: str) -> DataFrame:
-        return read_lines(self.spark, self._files(source), source)
+    def scan(self, source: str, which_files: Column | None = None) -> ParsedFiles:
+        return parse_files(scan_lines(self.spark, self._pattern(source), which_files), SOURCE_COLUMNS[source])
 
-    def parsed(self, source: str) -> DataFrame:
-        if self.multiline:
-            return read_csv(self.spark, self._files(source), SOURCE_COLUMNS[source], self.delimiter)
-        return parse_lines(self.lines(source), source, self.delimiter)
+    def parsed(self, source: str, files: DataFrame | None = None) -> DataFrame:
+        """The numbered data lines of at least the given `files`, in the shape that `parse_lines` gives."""
+        stored = pinned(self.scan(source, None if files is None else no_older_than(files)).lines)
+        return numbered(stored, stored).where("line_no > 1").withColumn("line_id", F.lit(None).cast("long"))
 
-    def _files(self, source: str) -> list[str]:
-        return self._pattern(f"{source}.csv", f"{source}_*.csv", source).matches()
+    def _pattern(self, source: str) -> str:
+        return f"{self.folder}/{{{source}.csv,{source}_*.csv,{source}}}"
 
-    def _pattern(self, *names: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self.folder}/{{{','.join(names)}}}")
 
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file: its `header`, `delimiter` and layout, and whether any line leaves a quote open.
 
-def _header_layouts(spark: SparkSession, path: Paths, delimiter: str) -> DataFrame:
-    """The distinct headers and line ends under `path`, each with its files. It is as long as the file listing."""
-    first_blocks = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    `known` counts the wanted columns in the header, and is -1 if that is badly quoted.
+    """
+    names_a_column = " OR ".join(f"contains(line_text, '{name}')" for name in columns)
+    # Grouping by the few lines that can be a header avoids a sort, which taking the first of all texts would need.
+    headers = (
+        lines.groupBy("file_name", F.expr(f"if(block = 0 AND ({names_a_column}), line_text, '')").alias("header"))
+        .agg(
+            F.expr("min(if(block = 0, position, NULL)) AS position"),
+            F.bool_or(has_odd_quotes(F.col("line_text"))).alias("is_odd"),
+        )
+        .groupBy("file_name")
+        .agg(F.min_by("header", "position").alias("header"), F.bool_or("is_odd").alias("has_open_quote"))
+        .withColumn("header", without_return("header"))
+        # A file whose lines end in CR alone would pass for one long header without records.
+        .withColumn("header", F.expr(r"if(contains(header, '\r'), '', header)"))
+    )
     header = F.col("header")
+    readings = [F.struct(F.lit(mark).alias("mark"), header_names(header, mark).alias("names")) for mark in DELIMITERS]
+    known = F.transform("readings.names", lambda names: F.array_size(F.array_intersect(names, F.lit(list(columns)))))
     return (
-        first_blocks.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-        .groupBy(
-            header_names(F.btrim(header, F.lit("\r")), delimiter).alias("names"),
-            F.when(header.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
+        headers.withColumn("readings", F.array(*readings))
+        .withColumn("known", known)
+        .withColumn("best", F.expr("get(readings, int(array_position(known, array_max(known))) - 1)"))
+        .select(
+            *headers.columns,
+            F.expr("coalesce(array_max(known), -1) AS known"),
+            F.col("best.mark").alias("delimiter"),
+            *layout_of(F.col("best.names"), columns),
         )
-        .agg(F.collect_list("file_path").alias("files"))
-    )
-
-
-def _read_layout(reader: DataFrameReader, path: Paths, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Read files under one header. Only the first field of a wanted name is used."""
-    fields = [name if name in columns and names.index(name) == i else f"_unused_{i}" for i, name in enumerate(names)]
-    rows = (
-        reader.schema(StructType([StructField(name, StringType()) for name in (*fields, "_damaged")]))
-        .options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="_damaged")
-        .csv(path)
-    )
-    # Spark only counts a record's fields if it has to parse them all, so `problem` depends on every one.
-    damaged = F.when(F.isnotnull("_damaged"), F.coalesce("_damaged", *fields))
-    return rows.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"),
-        damaged.alias("line_text"),
-        *(name if name in names else F.lit(None).cast("string").alias(name) for name in columns),
-        F.when(damaged.isNotNull(), "field_count").alias("problem"),
     )

@@ -1,8 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can read."""
 
-import re
-
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class StoragePath:
@@ -20,6 +19,11 @@ class StoragePath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system, as it reads the same from any working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
         """The full address, with its scheme, as other file libraries take it."""
@@ -35,11 +39,6 @@ class StoragePath:
         """Whether this path, read as a glob pattern, matches anything."""
         return bool(self._files.globStatus(self._path))
 
-    def matches(self) -> list[str]:
-        """What this path matches as a glob pattern, escaped so that Spark's readers take each literally."""
-        found = (entry.getPath().toString() for entry in self._files.globStatus(self._path) or [])
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in found]
-
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -49,6 +48,10 @@ class StoragePath:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> str:
+        """Changes when the file is rewritten, or a file of the folder added or removed; empty if there is neither."""
+        return f"{self.size()}@{self._files.getFileStatus(self._path).getModificationTime()}" if self.exists() else ""
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -68,3 +71,23 @@ class StoragePath:
         """Rename to a path that is still free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
+
+
+def file_fingerprint() -> Column:
+    """For a row read from a file: a number that changes whenever that file is rewritten."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """(file_name, modified, fingerprint) of the files that Spark would read at `location`. No content is read."""
+    return spark.read.load(location, "binaryFile").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        file_fingerprint().alias("fingerprint"),
+    )
+
+
+def no_older_than(files: DataFrame) -> Column:
+    """A filter under which a scan does not open files older than all of these listed ones."""
+    oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0]
+    return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long"))

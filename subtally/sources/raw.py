@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from subtally.sources.tables import Table
+from subtally.sources.plain_tables import PlainTable
 
 # The columns of each source in file order; the first is its id.
 SOURCE_COLUMNS = {
@@ -36,17 +36,19 @@ def raw_location(data_dir: str, source: str) -> str:
     return f"{data_dir}/raw_{source}.parquet"
 
 
-def landed_table(spark: SparkSession, warehouse: str, source: str) -> Table:
+def landed_table(spark: SparkSession, warehouse: str, source: str) -> PlainTable:
     """Where a warehouse keeps a source."""
-    return Table(spark, f"{warehouse}/raw/{source}")
+    return PlainTable(spark, f"{warehouse}/raw/{source}")
+
+
+def raw_files(spark: SparkSession, data_dir: str, source: str) -> str:
+    """Where a source's Parquet files are, in a warehouse or a plain data folder."""
+    return landed_table(spark, data_dir, source).folder() or raw_location(data_dir, source)
 
 
 def read_raw(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """A source from a warehouse or a plain data folder. Declaring its schema spares Spark a job."""
-    landed = landed_table(spark, data_dir, source)
-    if landed.exists():
-        return landed.read()
-    return spark.read.schema(raw_schema(source)).parquet(raw_location(data_dir, source))
+    return spark.read.schema(raw_schema(source)).parquet(raw_files(spark, data_dir, source))
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

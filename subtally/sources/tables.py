@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once.
+"""Working tables of jobs, which are appended to or upserted into and change all at once.
 
 Overwriting a Parquet folder deletes it first, so readers see it half written and a stopped job loses
 it. A `Table` only ever adds files: Spark writes a new folder under `data/`, and one small file under
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subtally.operators.frames import Precedence, best_first, small_frame, union_all
-from subtally.operators.joins import fits_broadcast
+from subtally.operators.joins import split_by_keys
 from subtally.sources.paths import StoragePath
 
 MAX_PARTS = 12
@@ -63,23 +63,23 @@ class Table:
         return dict(self._latest().notes)
 
     def read(self) -> DataFrame:
-        """The table as it is now. The DataFrame keeps showing this version after later writes."""
+        """The table as it is now. The DataFrame keeps showing this version after later writes.
+
+        Only the versions of upserted keys are shuffled to be compared; all other rows are a plain scan.
+        """
         commit = self._written()
         rows = self._scan(commit, list(commit.parts))
         if commit.key is None or len(commit.parts) == 1:
             return rows.drop("_part")
-        changed = rows.where(F.col("_part") > 0).select(commit.key)
-        if not fits_broadcast(changed):
-            return _winners(rows, commit)
-        untouched = rows.where(F.col("_part") == 0).join(changed, commit.key, "left_anti").drop("_part")
-        contested = _winners(rows.join(changed, commit.key, "left_semi"), commit)
-        return untouched.unionByName(contested).select(*rows.drop("_part").columns)
+        changes = rows.where(F.col("_part") > 0)
+        contested, untouched = split_by_keys(rows.where(F.col("_part") == 0), changes.select(commit.key))
+        return untouched.drop("_part").unionByName(_winners(contested.unionByName(changes), commit))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows of some upsert keys, given as one column. No other key's versions are compared."""
         commit = self._written()
-        versions = self._scan(commit, list(commit.parts)).join(keys.distinct(), keys.columns, "left_semi")
-        return _winners(versions, commit)
+        versions, _ = split_by_keys(self._scan(commit, list(commit.parts)), keys)
+        return _winners(versions.join(keys.distinct(), keys.columns, "left_semi"), commit)
 
     def create(self, schema: StructType) -> "Table":
         """Start a table that does not exist yet, without rows."""
@@ -91,6 +91,12 @@ class Table:
         self._publish(_Commit(self.version() + 1, rows.schema.jsonValue(), self._write(rows), dict(notes or {})))
         return self
 
+    def note(self, notes: Notes) -> "Table":
+        """Record notes without changing any row."""
+        last = self._written()
+        self._publish(replace(last, version=last.version + 1, notes={**last.notes, **notes}))
+        return self
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
         """Add `rows`, creating the table if need be."""
         return self._add(rows, notes or {}, None, {})

@@ -1,22 +1,33 @@
-"""Where a warehouse keeps its tables."""
+"""Where a warehouse keeps its tables, and which of them are up to date."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.sources.raw import SOURCE_COLUMNS, landed_table
+from subtally.sources.paths import StoragePath
+from subtally.sources.plain_tables import PlainTable
+from subtally.sources.raw import SOURCE_COLUMNS, landed_table, raw_location, read_raw
 from subtally.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables: `raw/`, `merged/` and `rejected/` per source, `marts/`, and `reports/` of the runs."""
+    """A folder of tables: `raw/`, `merged/` and `rejected/` per source, `marts/`, and `reports/` of the runs.
+
+    With `raw_dir` the raw tables are not its own, but those of that data folder or other warehouse.
+    """
 
     spark: SparkSession
     location: str
+    raw_dir: str | None = None
+
+    @property
+    def data_dir(self) -> str:
+        """The folder whose raw tables feed the warehouse."""
+        return self.raw_dir or self.location
 
-    def raw(self, source: str) -> Table:
-        return landed_table(self.spark, self.location, source)
+    def raw(self, source: str) -> PlainTable:
+        return landed_table(self.spark, self.data_dir, source)
 
     def merged(self, source: str) -> Table:
         return Table(self.spark, f"{self.location}/merged/{source}")
@@ -24,17 +35,29 @@ class Warehouse:
     def rejected(self, source: str) -> Table:
         return Table(self.spark, f"{self.location}/rejected/{source}")
 
-    def mart(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/marts/{name}")
+    def mart(self, name: str) -> PlainTable:
+        return PlainTable(self.spark, f"{self.location}/marts/{name}")
 
     def report(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/reports/{name}")
 
+    def read_raw(self, source: str) -> DataFrame:
+        return read_raw(self.spark, self.data_dir, source)
+
+    def source_state(self, source: str) -> str:
+        """Names the present content of a raw table. A merged table begun from it notes this as `started_from`."""
+        return str(self.raw(source).version() or StoragePath(self.spark, raw_location(self.data_dir, source)).stamp())
+
     def raw_state(self) -> str:
-        """Names the present content of the raw layer. A mart built from it notes this as `built_from`."""
-        return "-".join(str(self.raw(source).version()) for source in SOURCE_COLUMNS)
+        """Names the raw layer with the exports merged into it. A mart built from it notes this as `built_from`."""
+        return " ".join(f"{self.source_state(source)}+{self.merged(source).version()}" for source in SOURCE_COLUMNS)
+
+    def current_merge(self, source: str) -> DataFrame | None:
+        """The source's merged table, provided that no full load has superseded it."""
+        table = self.merged(source)
+        return table.read() if table.exists() and table.notes()["started_from"] == self.source_state(source) else None
 
     def current_mart(self, name: str) -> DataFrame | None:
-        """The stored mart, provided that nothing has been loaded since it was built."""
+        """The stored mart, provided that nothing has been loaded or merged since it was built."""
         mart = self.mart(name)
         return mart.read() if mart.exists() and mart.notes().get("built_from") == self.raw_state() else None

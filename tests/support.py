@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subtally.definitions import definition
 from subtally.models.graph import Models
 from subtally.operators.frames import small_frame
+from subtally.sources.plain_tables import PlainTable
 from subtally.sources.raw import SOURCE_COLUMNS, raw_schema
 from subtally.sources.tables import Table
 
@@ -53,6 +55,19 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, tables: Mapping[str, Iterable[Sequence]], suffix: str = "") -> str:
+    """A folder of CSV exports with the given rows per source."""
+    folder.mkdir(exist_ok=True)
+    for source, rows in tables.items():
+        with (folder / f"{source}{suffix}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([SOURCE_COLUMNS[source], *rows])
+    return str(folder)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def models_of(spark: SparkSession, **tables: Sequence[Sequence]) -> Models:
     """The models over the given raw rows per source; the other tables are empty."""
     return Models(lambda source: small_frame(spark, tables.get(source, []), raw_schema(source).toDDL()))
@@ -101,16 +116,17 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_before_commit(table: Table, after: int = 0) -> Iterator[None]:
+def stopped_before_commit(table: Table | PlainTable, after: int = 0) -> Iterator[None]:
     """The block must be stopped when it has made `after` commits to the table and written the next one's files."""
-    publish, last_version = Table._publish, table.version() + after
+    kind, last_version = type(table), table.version() + after
+    publish = kind._publish
 
-    def publish_or_stop(self: Table, commit) -> None:
-        if self.location == table.location and commit.version > last_version:
+    def publish_or_stop(self: Table | PlainTable, commit) -> None:
+        if self.location == table.location and self.version() >= last_version:
             raise Stopped("stopped before a commit")
         publish(self, commit)
 
-    with patch.object(Table, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped before a commit"):
+    with patch.object(kind, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped before a commit"):
         yield
 
 

@@ -1,6 +1,8 @@
 """CSV folders in and out. The damaged files here are made up for the tests."""
 
 import csv
+import io
+import random
 from datetime import date
 from itertools import product
 
@@ -54,15 +56,14 @@ def test_an_export_does_not_displace_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "plans.csv": "\N{BYTE ORDER MARK}plan_id,plan_name,tier,monthly_price,billing_interval\n1, Free ,0,0,monthly\n",
         "plans_more [2].csv": 'tier,note,"plan_id",tier\r\n"2",x,2,9\r\nshort\r\n"",y,NA,9\r\n1,2,3,4,5\r\n',
         "plans/part-1.csv": 'plan_name,plan_id\n"a,""b""\\",3',
         "plansXYZ.csv": "plan_id\nnot a file of this source\n",
     }
-    parsed = CsvDrop(spark, deliver(tmp_path, files), multiline).parsed("plans")
+    parsed = CsvDrop(spark, deliver(tmp_path, files)).parsed("plans")
     assert rows_of(records(parsed), "plan_id", "plan_name", "tier") == [
         ("1", " Free ", "0"),
         ("2", None, "2"),
@@ -72,11 +73,43 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     assert rows_of(rejects(parsed), "line_text", "problem") == [("1,2,3,4,5", "field_count"), ("short", "field_count")]
 
 
-@pytest.mark.parametrize(("delimiter", "multiline"), [("|", False), ("\t", False), (";", True)])
-def test_fields_may_be_separated_by_another_character(spark, tmp_path, delimiter, multiline):
-    files = {"plans.csv": 'plan_id;plan_name\n1;a,b\n2;"c;d"\n'.replace(";", delimiter)}
-    parsed = CsvDrop(spark, deliver(tmp_path, files), multiline, delimiter).parsed("plans")
-    assert rows_of(records(parsed), "plan_id", "plan_name") == [("1", "a,b"), ("2", f"c{delimiter}d")]
+def test_each_file_has_its_own_delimiter_and_line_ends(spark, tmp_path):
+    text = 'plan_id;x,y,z;plan_name\n1;;a b\n2;;"c;d\ne"\n'
+    dialects = [("|", "\n"), ("\t", "\r\n"), (";", "\r\n")]
+    files = {f"plans_{ord(mark)}.csv": text.replace(";", mark).replace("\n", end) for mark, end in dialects}
+    parsed = CsvDrop(spark, deliver(tmp_path, files)).scan("plans")
+    assert sorted(parsed.delimiters) == ["pipe", "semicolon", "tab"]
+    expected = [row for mark, end in dialects for row in [("1", "a b"), ("2", f"c{mark}d{end}e")]]
+    assert rows_of(records(parsed.lines), "plan_id", "plan_name") == sorted(expected)
+
+
+def test_lines_are_joined_only_into_well_formed_records(spark, tmp_path):
+    lines = ["plan_id,plan_name", '1,"stray', "2,plain", '3,"', 'starts low"', '4,"a', "5,looks like a record", 'z"']
+    lines += ['6,"too', 'wide",x', "7,last"]
+    parsed = CsvDrop(spark, deliver(tmp_path, {"plans.csv": "\n".join(lines)})).parsed("plans")
+    assert rows_of(records(parsed), "plan_id", "plan_name") == [
+        ("2", "plain"),
+        ("3", "\nstarts low"),
+        ("4", "a\n5,looks like a record\nz"),
+        ("7", "last"),
+    ]
+    assert rows_of(rejects(parsed), "line_no") == [(2,), (9,), (10,)]
+
+
+def test_one_file_with_line_breaks_in_values_is_split_over_tasks(spark, tmp_path, large_data_plans):
+    chance, text = random.Random(4), io.StringIO()
+    rows = [tuple("".join(chance.choices('ab",\n\r', k=chance.randint(1, 6))) for _ in COLUMNS) for _ in range(1_500)]
+    csv.writer(text).writerows([COLUMNS, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        assert rows_of(read_csv(spark, deliver(tmp_path, {"one.csv": text.getvalue()}), COLUMNS)) == sorted(rows)
+
+
+def test_files_without_open_quotes_are_parsed_where_they_lie(spark, tmp_path):
+    files = {"payments.csv": "payment_id\n" + '"1"\n' * 3_000, "customers.csv": 'customer_id\n"a\nb"\n'}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        lines = CsvDrop(spark, deliver(tmp_path, files)).scan("payments").lines
+        assert any(file.endswith("payments.csv") for file in lines.inputFiles())
+        assert lines.select("block").distinct().count() > 2
 
 
 def test_an_unclosed_quote_spoils_only_its_own_line(spark, tmp_path):
@@ -99,9 +132,7 @@ def test_two_sources_may_use_the_same_file_name(spark):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
-    numbers = {"payments_2025-01-07_a.csv": range(1, 11), "payments_2025-01-07_b.csv": range(11, 3_001)}
-    files = {name: "".join(f"{number}\n" for number in numbers[name]) for name in numbers}
+    files = {"payments.csv": "payment_id\n" + "".join(f"{number}\n" for number in range(2, 3_001))}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        lines = CsvDrop(spark, deliver(tmp_path, files)).lines("payments")
-    expected = [(n, n if n <= 10 else n - 10, str(n), date(2025, 1, 7)) for n in range(1, 3_001)]
-    assert rows_of(lines, "line_id", "line_no", "line_text", "exported_on") == expected
+        lines = CsvDrop(spark, deliver(tmp_path, files)).parsed("payments")
+    assert rows_of(lines, "line_no", "payment_id") == [(number, str(number)) for number in range(2, 3_001)]

@@ -6,7 +6,7 @@ import pytest
 
 from subtally.metrics.dashboard import Dashboard, Slice
 from subtally.operators.concurrent import side_by_side
-from subtally.plans.build import MARTS, build_marts
+from subtally.plans.build import STAR_SCHEMA, build_marts
 from subtally.plans.queries import dashboard_slicing
 from subtally.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, models_of, rows_of, run_definition
 def board(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     build_marts(models_of(spark, **EXAMPLE), warehouse)
-    return Dashboard({name: warehouse.mart(name).read() for name in MARTS})
+    return Dashboard({name: warehouse.mart(name).read() for name in STAR_SCHEMA})
 
 
 def month(number):
@@ -36,14 +36,37 @@ def test_a_range_keeps_the_balance_built_up_before_it(board):
     assert rows_of(answer, "ending_mrr", "net_mrr_change", "payments", "new_customers") == [(198, 34, 2, 1)]
 
 
-def test_a_customer_filter_reaches_payments_without_repeating_the_customer(board):
+def test_a_customer_filter_reaches_every_figure_without_repeating_the_customer(board):
     answer = board.answer(Slice({"country": ["US"]}, "year"))
-    assert rows_of(answer) == [(month(1), None, None, None, 2, 64, 1.0, 1, 64)]
+    assert rows_of(answer) == [(month(1), 12, 12, 0, 2, 64, 1.0, 1, 64)]
 
 
-def test_marts_that_a_filter_cannot_reach_show_nothing(board):
-    assert rows_of(board.answer(Slice({"tier": ["3"]}))) == [(month(3), None, None, 149, *[None] * 5)]
-    assert rows_of(board.answer(Slice({"tier": ["3"], "currency": ["USD"]}))) == []
+def test_tier_and_country_together_find_the_customer_who_churned(board):
+    assert rows_of(board.answer(Slice({"tier": ["3"], "country": ["DE"]}))) == [
+        (month(1), 149, 149, 0, 1, 149, 1.0, 1, 149),
+        (month(2), 149, 0, 0, 1, 0, 0.0, 0, 0),
+        (month(3), 0, -149, 149, 0, 0, None, 0, 0),
+    ]
+    assert rows_of(board.answer(Slice({"tier": ["3"], "country": ["US"]}))) == []
+
+
+def test_a_payment_filter_selects_the_customers_who_made_such_payments(board):
+    answer = board.answer(Slice({"status": ["refunded"]}, "year"))
+    assert rows_of(answer) == [(month(1), 15, 15, 149, 1, 0, 0.0, 1, 149)]
+
+
+@pytest.mark.parametrize(
+    ("column", "balances"), [("country", {"US": 49, "DE": 149, "GB": 0}), ("tier", {"1": 0, "2": 49, "3": 149})]
+)
+def test_the_balances_of_all_slices_add_up_to_the_companys(board, column, balances):
+    def in_february(filters):
+        return board.answer(Slice(filters, "year", last_month=month(2))).first().ending_mrr
+
+    assert {value: in_february({column: [value]}) for value in balances} == balances
+    assert sum(balances.values()) == in_february({})
+
+
+def test_plans_are_listed_by_tier(board):
     assert rows_of(board.plans(Slice({"tier": ["1"]})), "plan_id") == [("2",), ("3",)]
 
 

@@ -1,29 +1,43 @@
 """Merges and the incremental bridge end in the same tables however they are split, stopped or repeated."""
 
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from subtally.models.graph import Models
-from subtally.plans import merge
-from subtally.plans.incremental import loaded_movements, refresh_bridge
-from subtally.plans.queries import merge_subscription_exports
-from subtally.sources.export_lines import parse_lines
-from subtally.sources.raw import read_export_lines, read_raw
+from subtally.plans import merge, queries
+from subtally.plans.build import MARTS, STAR_SCHEMA, outdated_marts, rebuild
+from subtally.plans.load import load_folder
+from subtally.plans.update import MART_KEYS, restate_bridge, update_marts
+from subtally.sources.csv_files import CsvDrop
+from subtally.sources.export_lines import ExportLines, parse_lines
+from subtally.sources.raw import SOURCE_COLUMNS, read_export_lines
 from subtally.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, assert_same_rows, run_definition, stopped_before_commit
+from tests.example import EXAMPLE
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    deliver,
+    rows_of,
+    run_definition,
+    stopped_before_commit,
+    write_source,
+    write_tables,
+)
 
 RULES = {
     "merge_payment_exports": merge.PAYMENTS,
     "merge_subscription_exports": merge.SUBSCRIPTIONS,
     "merge_customer_history": merge.CUSTOMER_HISTORY,
+    "merge_event_exports": merge.EVENTS,
 }
+EXPORT_DAYS = [date(2025, 1, day) for day in (7, 14, 21)]
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path))
+def warehouse(spark, tmp_path, messy_dir):
+    return Warehouse(spark, str(tmp_path / "warehouse"), messy_dir)
 
 
 @pytest.fixture
@@ -31,69 +45,158 @@ def lines(spark, messy_dir):
     return read_export_lines(spark, messy_dir)
 
 
-def assert_holds_definition(table, name, data_dir):
-    stored = table.read()
-    assert_same_rows(stored.collect(), run_definition(name, data_dir).select(*stored.columns).fetchall())
+def assert_query_finishes_the_job(name, warehouse):
+    result = getattr(queries, name)(warehouse.spark, warehouse.raw_dir, warehouse.location)
+    assert_matches_definition(result, name, warehouse.raw_dir)
 
 
 @pytest.mark.parametrize("name", RULES)
-def test_a_stopped_merge_neither_loses_nor_repeats_an_export(spark, messy_dir, lines, warehouse, name):
-    rule = RULES[name]
-    table = merge.start_table(rule, read_raw(spark, messy_dir, rule.source), warehouse)
-    with stopped_before_commit(table, after=1):
-        merge.apply_exports(rule, lines, warehouse)
-    assert list(merge.applied_exports(table)) == ["2025-01-07"]
-    assert merge.apply_exports(rule, lines, warehouse) == ["2025-01-14", "2025-01-21"]
-    assert merge.apply_exports(rule, lines, warehouse) == []
-
-    assert_holds_definition(table, name, messy_dir)
+def test_a_stopped_merge_neither_loses_nor_repeats_an_export(lines, warehouse, name):
+    rule, delivery = RULES[name], ExportLines(lines)
+    with stopped_before_commit(merge.start_table(rule, warehouse), after=1):
+        merge.apply_exports([rule], delivery, warehouse)
+    with stopped_before_commit(merge.applied_files(warehouse, rule.source)):
+        merge.apply_exports([rule], delivery, warehouse)
+    assert merge.apply_exports([rule], delivery, warehouse) == EXPORT_DAYS[1:]
+    assert merge.apply_exports([rule], delivery, warehouse) == []
+
+    assert_query_finishes_the_job(name, warehouse)
     unusable = parse_lines(lines, rule.source).where(F.isnotnull("problem") | F.isnull(rule.key))
     assert warehouse.rejected(f"merged_{rule.source}").read().count() == unusable.count() > 0
 
 
-@pytest.mark.parametrize("name", ["merge_payment_exports", "merge_subscription_exports"])
-def test_an_older_export_never_overwrites_a_newer_one(spark, messy_dir, lines, warehouse, name):
+@pytest.mark.parametrize("name", RULES)
+def test_late_files_of_an_applied_day_and_of_earlier_days_are_applied(lines, warehouse, name):
     rule = RULES[name]
-    table = merge.start_table(rule, read_raw(spark, messy_dir, rule.source), warehouse)
-    merge.apply_exports(rule, lines.where("exported_on = '2025-01-21'"), warehouse)
-    merge.apply_exports(rule, lines, warehouse)
-    assert_holds_definition(table, name, messy_dir)
-
-
-def test_a_rerun_reports_the_same_changes(spark, messy_dir, warehouse):
-    for _ in range(2):
-        merged = merge_subscription_exports(spark, messy_dir, warehouse.location)
-    assert_matches_definition(merged, "merge_subscription_exports", messy_dir)
-
-
-def test_a_late_file_of_an_applied_export_is_warned_about(spark, messy_dir, lines, warehouse, caplog):
-    last_export = lines.where("exported_on = '2025-01-21'")
-    merge.start_table(merge.PAYMENTS, read_raw(spark, messy_dir, "payments"), warehouse)
-    merge.apply_exports(merge.PAYMENTS, last_export.where("file_name = 'payments_2.csv'"), warehouse)
-    assert merge.apply_exports(merge.PAYMENTS, last_export, warehouse) == []
-    assert "the export of 2025-01-21 has changed" in caplog.text
-
-
-def test_the_customer_history_refuses_an_export_out_of_order(spark, messy_dir, lines, warehouse):
-    rule = merge.CUSTOMER_HISTORY
-    merge.start_table(rule, read_raw(spark, messy_dir, rule.source), warehouse)
-    merge.apply_exports(rule, lines.where("exported_on = '2025-01-21'"), warehouse)
-    with pytest.raises(ValueError, match="2025-01-07 is older"):
-        merge.apply_exports(rule, lines, warehouse)
-
-
-def test_the_bridge_built_load_by_load_equals_the_one_built_at_once(spark, messy_dir, warehouse):
-    models = Models.read(spark, messy_dir)
-    movements = loaded_movements(models.raw("subscription_events"), models.stg_subscriptions, models.stg_plans)
-    bridge, log = warehouse.mart("bridge"), warehouse.report("log")
-
-    assert refresh_bridge(movements, bridge, log, through=date(2023, 1, 31)) == ["2022-12-01", "2023-01-01"]
-    assert refresh_bridge(movements, bridge, log, through=date(2023, 2, 28)) == ["2023-02-01"]
-    with stopped_before_commit(bridge):
-        refresh_bridge(movements, bridge, log, through=date(2023, 12, 31))
-    assert refresh_bridge(movements, bridge, log)[0] == "2023-03-01"
-    assert refresh_bridge(movements, bridge, log) == []
-
-    assert_matches_definition(log.read(), "incremental_mrr_refresh", messy_dir)
+    first_to_come = ExportLines(lines.where(F.col("file_name") == f"{rule.source}_2.csv"))
+    assert merge.apply_exports([rule], first_to_come, warehouse) == EXPORT_DAYS[-1:]
+    assert merge.apply_exports([rule], ExportLines(lines), warehouse) == EXPORT_DAYS
+    assert_query_finishes_the_job(name, warehouse)
+
+
+def test_a_late_change_turns_a_later_repeat_into_a_return(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "raw", EXAMPLE))
+    for day, country in (("2025-01-14", "US"), ("2025-01-07", "FR")):
+        export = {"customers": [("1", "2023-01-10", "organic", country, "1-10", None)]}
+        merge.apply_exports(merge.ALL_RULES, CsvDrop(spark, deliver(tmp_path / "weekly", export, f"_{day}")), warehouse)
+    versions = merge.customer_versions(warehouse).where("customer_id = '1'")
+    assert rows_of(versions, "version_no", "country", "valid_from", "valid_to", "is_current") == [
+        (1, "US", None, EXPORT_DAYS[0], False),
+        (2, "FR", EXPORT_DAYS[0], EXPORT_DAYS[1], False),
+        (3, "US", EXPORT_DAYS[1], None, True),
+    ]
+
+
+def test_merged_exports_reach_the_marts_until_a_full_load_supersedes_them(spark, tmp_path):
+    def cash_of_first_customer():
+        rebuild(warehouse, resume=True)
+        return warehouse.mart("dim_customers").read().where("customer_id = '1'").first().lifetime_value
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load_folder(CsvDrop(spark, deliver(tmp_path / "full", EXAMPLE)), warehouse)
+    assert cash_of_first_customer() == 64 and outdated_marts(warehouse) == []
+
+    export = {
+        "payments": [("91", "13", "144", "USD", "succeeded", "2023-05-10")],
+        "subscription_events": [("8", "22", "canceled", "2023-06-28", "2", None, day) for day in ("2023-07-01", None)],
+    }
+    weekly = CsvDrop(spark, deliver(tmp_path / "weekly", export, "_2023-07-03"))
+    merge.apply_exports(merge.ALL_RULES, weekly, warehouse)
+    assert outdated_marts(warehouse) == list(STAR_SCHEMA)
+    assert cash_of_first_customer() == 208 and warehouse.mart("payment_facts").read().count() == 6
+    june = (date(2023, 6, 1), 0, 0, 0, 0, 15, -15, 12)
+    assert rows_of(warehouse.mart("mrr_by_month").read())[-1] == june
+    assert rows_of(restate_bridge(weekly, warehouse))[-1] == (*june, 1, -15)
+
+    load_folder(CsvDrop(spark, deliver(tmp_path / "again", {"payments": EXAMPLE["payments"][:1]})), warehouse)
+    assert cash_of_first_customer() == 15
+
+
+def marts_by_definition(messy_rows, through, folder):
+    """Each mart's rows by key, over the tables that the merges' definitions give for the exports up to a day."""
+    so_far = [line for line in messy_rows["export_lines"] if line[3] <= through]
+    delivered = write_tables(folder / "delivered", messy_rows | {"export_lines": so_far})
+
+    def as_raw(source, name, condition="true"):
+        rows = run_definition(name, delivered).filter(condition)
+        columns = [f"{column}::TEXT" if column in rows.columns else "NULL" for column in SOURCE_COLUMNS[source]]
+        return rows.project(", ".join(columns)).fetchall()
+
+    events = [as_raw("subscription_events", name) for name in ("stg_subscription_events", "appended_events")]
+    merged = {
+        "plans": messy_rows["plans"],
+        "customers": as_raw("customers", "merge_customer_history", "is_current"),
+        "subscriptions": as_raw("subscriptions", "merge_subscription_exports"),
+        "subscription_events": [*events[0], *events[1]],
+        "payments": as_raw("payments", "merge_payment_exports"),
+    }
+    merged_dir, marts = write_tables(folder / "merged", merged), {}
+    for name, key in MART_KEYS.items():
+        defined = run_definition(name, merged_dir)
+        rows = [dict(zip(defined.columns, row, strict=True)) for row in defined.fetchall()]
+        marts[name] = {tuple(row[column] for column in key): row for row in rows}
+    return marts
+
+
+def test_each_export_reaches_the_marts_and_is_reported_once_across_stops(tmp_path, messy_rows, lines, warehouse):
+    with stopped_before_commit(warehouse.mart("dim_customers"), after=1):
+        update_marts(ExportLines(lines), warehouse)
+    with stopped_before_commit(merge.applied_files(warehouse, "payments")):
+        update_marts(ExportLines(lines), warehouse)
+    report = queries.refresh_marts_from_exports(warehouse.spark, warehouse.raw_dir, warehouse.location)
+
+    states = [marts_by_definition(messy_rows, day, tmp_path / str(day)) for day in (date.min, *EXPORT_DAYS)]
+    expected = []
+    for day, before, after in zip(EXPORT_DAYS, states, states[1:], strict=False):
+        for name, summed in MARTS.items():
+            old, new = before[name], after[name]
+            updated = sum(old[key] != new[key] for key in old.keys() & new.keys())
+            control_total = sum(row[summed] or 0 for row in new.values())
+            expected.append((day, name, len(new), control_total, len(new.keys() - old), updated, len(old.keys() - new)))
+    assert_same_rows(report.collect(), expected)
+    for name, rows in states[-1].items():
+        assert_same_rows(warehouse.mart(name).read().collect(), (row.values() for row in rows.values()))
+
+
+def event_folder(folder, tables):
+    """A data folder whose events are still to come, and the folder that takes their files."""
+    for source in ("plans", "subscriptions"):
+        write_source(folder / f"raw_{source}.parquet", source, tables[source])
+    return str(folder), folder / "raw_subscription_events.parquet"
+
+
+def test_a_load_that_grows_after_a_mid_month_run_is_booked_in_full(spark, tmp_path, warehouse):
+    def closing_balance():
+        queries.incremental_mrr_refresh(spark, data_dir, warehouse.location)
+        return rows_of(warehouse.mart("incremental_mrr").read())[-1][-1]
+
+    data_dir, events = event_folder(tmp_path / "data", EXAMPLE)
+    write_source(events / "may_15.parquet", "subscription_events", EXAMPLE["subscription_events"][:5])
+    os.utime(events / "may_15.parquet", (1e9, 1e9))
+    assert closing_balance() == 12
+
+    # The first file is made unreadable on purpose, keeping its size and age, to show that it is not opened again.
+    (events / "may_15.parquet").write_bytes(bytes((events / "may_15.parquet").stat().st_size))
+    os.utime(events / "may_15.parquet", (1e9, 1e9))
+    write_source(events / "june_30.parquet", "subscription_events", EXAMPLE["subscription_events"][5:])
+    assert closing_balance() == 27
+    may = date(2023, 5, 1)
+    assert rows_of(warehouse.report("mrr_restatements").read())[-1] == (may, may, 2, -22, -22, 27, False)
+
+    found_at_last = [*EXAMPLE["subscriptions"], ("9999", "3", "2", "2023-06-01", "2023-06-28", "canceled")]
+    event_folder(tmp_path / "data", EXAMPLE | {"subscriptions": found_at_last})
+    assert closing_balance() == 12
+
+
+def test_the_bridge_built_file_by_file_equals_the_one_built_at_once(spark, tmp_path, messy_rows, messy_dir, warehouse):
+    data_dir, events = event_folder(tmp_path / "data", messy_rows)
+    stops = [*map(warehouse.report, ("mrr_event_tallies", "mrr_restatements")), warehouse.mart("incremental_mrr")]
+    for part, table in enumerate(stops):
+        write_source(events / f"{part}.parquet", "subscription_events", messy_rows["subscription_events"][part::3])
+        with stopped_before_commit(table):
+            queries.incremental_mrr_refresh(spark, data_dir, warehouse.location)
+        log = queries.incremental_mrr_refresh(spark, data_dir, warehouse.location)
+
+    assert_matches_definition(log, "incremental_mrr_refresh", messy_dir)
     dated = run_definition("mrr_by_month", messy_dir).filter("event_month IS NOT NULL")
-    assert_same_rows(bridge.read().collect(), dated.fetchall())
+    assert_same_rows(warehouse.mart("incremental_mrr").read().collect(), dated.fetchall())

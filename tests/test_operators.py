@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import collect_summary, small_frame
 from subtally.operators.graphs import connected_components, find_roots
 from subtally.operators.series import as_of_join, fill_gaps
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": 24}
 
@@ -30,10 +31,6 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, large_data_plans, how):
     facts = skewed(spark, 30_000).withColumn("key", F.when(F.col("id") % 5 > 0, F.col("key")))
@@ -73,6 +70,22 @@ def test_a_few_facts_filter_a_large_dimension_before_it_is_shuffled(spark, how):
     assert rows_of(joined) == rows_of(facts.join(dimension.where("key < 10"), "key", how))
 
 
+def test_a_lookup_on_two_columns_spreads_a_hot_pair(spark, large_data_plans):
+    facts = skewed(spark, 300_000)
+    dimension = facts.select("key", "day").distinct().withColumn("label", F.dayofmonth("day"))
+    with settings(spark, MANY_TASKS):
+        joined = joins.lookup(facts, dimension, ["key", "day"], "left", spread_by="id").where("label = day(day)")
+        assert joined.count() == 300_000 and largest_task_share(joined) < 0.1
+
+
+def test_a_crowded_bitmap_lets_more_rows_through_but_never_fewer(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 8)
+    parts = joins.split_by_keys(spark.range(5_000), spark.range(0, 5_000, 50))
+    maybe, surely_not = (set(rows_of(part)) for part in parts)
+    assert {(key,) for key in range(0, 5_000, 50)} < maybe and len(maybe) < 1_500
+    assert not maybe & surely_not and len(maybe | surely_not) == 5_000
+
+
 def test_only_a_small_catalogue_is_broadcast(spark, large_data_plans):
     facts = spark.range(100)
     assert "Broadcast" in physical_plan(joins.join_catalogue(facts, spark.range(10), "id"))
@@ -153,6 +166,13 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
     assert rows_of(connected_components(small_frame(spark, edges, "a int, b int"))) == expected
 
 
+def test_the_passes_of_a_graph_job_are_cleared_away(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    assert connected_components(spark.range(40).select("id", F.col("id") + 1).toDF("a", "b")).count() == 40
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_a_summary_that_is_too_large_is_refused_rather_than_cut(spark):
     assert len(collect_summary(spark.range(3), 3)) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):

@@ -6,6 +6,7 @@ import pytest
 
 from subtally.metrics import queries as metrics
 from subtally.models.graph import Models
+from tests.support import physical_plan
 
 # The queries that are one lazy plan, and how many shuffles each may take while the dimensions are small.
 SHUFFLE_BUDGETS = {
@@ -36,10 +37,6 @@ def data_dir(test_data):
     return str(test_data / "sf0.001")
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", SHUFFLE_BUDGETS)
 def test_a_query_pairs_no_rows_runs_no_python_and_shuffles_little(spark, data_dir, name):
     plan = physical_plan(getattr(metrics, name)(spark, data_dir))
@@ -68,3 +65,13 @@ def test_customer_months_are_generated_after_the_last_shuffle(spark, data_dir):
 def test_a_large_dimension_is_joined_on_a_salted_key(spark, data_dir, large_data_plans):
     plan = physical_plan(Models.read(spark, data_dir).payment_facts)
     assert re.search(r"SortMergeJoin \[subscription_id#\d+, _salt", plan)
+
+
+def test_the_payment_fact_scans_payments_once_without_broadcasts(spark, data_dir, large_data_plans):
+    plan = physical_plan(Models.read(spark, data_dir).payment_facts)
+    assert plan.count("FileScan parquet [payment_id") == 1 and len(re.findall(r"\bExchange ", plan)) == 3
+
+
+def test_ordinary_customers_of_the_ledger_take_one_window_shuffle(spark, data_dir, large_data_plans):
+    ordinary = physical_plan(metrics.customer_cash_ledger(spark, data_dir)).partition("FileScan")[0]
+    assert re.findall(r"\bExchange (\w+\(\w+)", ordinary) == ["hashpartitioning(customer_id"]

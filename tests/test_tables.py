@@ -1,15 +1,18 @@
 """Stored tables change all at once, and scratch space is where the session says."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from subtally.operators.frames import small_frame
 from subtally.sources import tables
+from subtally.sources.paths import StoragePath
+from subtally.sources.plain_tables import PlainTable
 from subtally.sources.scratch import pinned, scratch_folder
 from subtally.sources.tables import Table
-from tests.support import rows_of, settings, stopped_before_commit
+from tests.support import physical_plan, rows_of, settings, stopped_before_commit
 
 
 @pytest.fixture
@@ -76,6 +79,36 @@ def test_an_upsert_of_lower_precedence_changes_nothing(spark, table, monkeypatch
             assert rows_of(Table(spark, table.location).read()) == [(1, 9), (2, 5), (3, 5), (4, 5), (5, None)]
 
 
+def test_reading_an_upserted_table_does_not_shuffle_its_untouched_rows(spark, table, large_data_plans):
+    table.replace(pairs(spark, *((key, 0) for key in range(2_000)))).upsert(pairs(spark, (7, 1)), "key")
+    untouched, contested = re.split(r"\n   \+- ", physical_plan(table.read()))
+    assert "LeftAnti" in untouched and not re.search(r"\bExchange ", untouched.partition("FileScan")[0])
+    assert "LeftSemi" in contested.partition("Exchange hashpartitioning(key")[2]
+    assert rows_of(table.read()) == [(key, int(key == 7)) for key in range(2_000)]
+
+
+@pytest.mark.parametrize(("renames", "survivor"), [(0, 1), (1, 1), (2, 2)])
+def test_a_plain_table_is_whole_wherever_its_replacement_stops(spark, tmp_path, monkeypatch, renames, survivor):
+    table = PlainTable(spark, str(tmp_path / "table")).replace(pairs(spark, (1, 1)), {"run": 1})
+    move, allowed = StoragePath.move_to, iter(range(renames))
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(StoragePath, "move_to", lambda *paths: (next(allowed), move(*paths)))
+        table.replace(pairs(spark, (2, 2)), {"run": 2})
+    assert (rows_of(table.read()), table.notes()) == ([(survivor, survivor)], {"run": survivor})
+
+    table.replace(pairs(spark, (3, 3)))
+    assert rows_of(spark.read.parquet(table.location)) == [(3, 3)]
+    assert rows_of(table.read(version=1)) == [(1, 1)]
+
+
+def test_a_plain_table_does_not_displace_other_files(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        PlainTable(spark, str(tmp_path / "table")).replace(pairs(spark))
+    assert (tmp_path / "table" / "notes.txt").exists()
+
+
 def test_appends_keep_every_row_through_compactions(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     table.create(pairs(spark).schema)

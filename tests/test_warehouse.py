@@ -1,28 +1,30 @@
 """Loading, building, testing and refreshing a warehouse, with stops on the way."""
 
-import csv
 import json
 
+import duckdb
 import pytest
 
 from subtally import cli
 from subtally.models.graph import Models
 from subtally.plans import queries
-from subtally.plans.build import MARTS, VIEWS, build_marts, rebuild
+from subtally.plans.build import MARTS, VIEWS, OutdatedMartsError, build_marts, rebuild
 from subtally.plans.load import load_folder
 from subtally.plans.refresh import refresh_warehouse
 from subtally.quality.consistency import mart_consistency
 from subtally.quality.queries import check_unreadable_values
 from subtally.quality.suite import DataQualityError, NotNull, Relationship, Unique, run_tests
-from subtally.sources.csv_files import CsvDrop, read_csv
+from subtally.sources.csv_files import CsvDrop, read_csv, write_csv
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.tables import Table
 from subtally.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import (
     assert_matches_definition,
+    deliver,
     in_order,
     models_of,
+    physical_plan,
     rows_of,
     run_definition,
     stopped_before_commit,
@@ -35,14 +37,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-def deliver(folder, tables, suffix=""):
-    folder.mkdir(exist_ok=True)
-    for source, rows in tables.items():
-        with (folder / f"{source}{suffix}.csv").open("w", newline="", encoding="utf-8") as file:
-            csv.writer(file).writerows([SOURCE_COLUMNS[source], *rows])
-    return str(folder)
-
-
 def versions(warehouse):
     tables = [*map(warehouse.raw, SOURCE_COLUMNS), *map(warehouse.mart, MARTS), warehouse.report("violations")]
     return {table.location.rpartition("/")[2]: table.version() for table in tables}
@@ -61,6 +55,70 @@ def test_a_load_replaces_what_was_delivered_and_keeps_the_rest(spark, tmp_path,
     assert rejected.file_name.endswith("second/payments.csv") and rejected.line_text == "cut,short"
 
 
+def test_an_unclosed_quote_costs_one_row_and_is_reported(spark, tmp_path, warehouse):
+    drop = CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE))
+    lines = [f"{number},2023-01-10,direct,US,1-10,a@example.com" for number in range(1, 101)]
+    lines[2] = lines[2].replace("a@", '"a@')
+    (tmp_path / "drop" / "customers.csv").write_text("\n".join([",".join(SOURCE_COLUMNS["customers"]), *lines]))
+    result = refresh_warehouse(drop, warehouse)
+    assert ("customers", "loaded", 99, 1) in result.loads
+    assert rows_of(result.report.where("stage = 'reject'")) == [("reject", "customers", 1, "fail")]
+    assert rows_of(warehouse.rejected("customers").read(), "line_no", "line_text") == [(4, lines[2])]
+
+
+def test_an_export_loads_back_whole_without_options(spark, tmp_path, messy_dir, warehouse):
+    customers = Models.read(spark, messy_dir).raw("customers")
+    write_csv(customers, str(tmp_path / "drop" / "customers"))
+    assert ("customers", "loaded", 130, 0) in load_folder(CsvDrop(spark, str(tmp_path / "drop")), warehouse)
+    assert rows_of(warehouse.raw("customers").read()) == rows_of(customers.replace("", None))
+
+
+@pytest.mark.parametrize("text", ["id,x\n1,2\n", "plan_id:tier\n1:0\n", "plan_id,tier\r1,0\r", '"plan_id\n1\n', ""])
+def test_a_file_without_a_usable_header_is_refused_and_the_older_table_stays(spark, tmp_path, warehouse, text):
+    warehouse.raw("plans").replace(models_of(spark, **EXAMPLE).raw("plans"))
+    (tmp_path / "plans.csv").write_bytes(text.encode())
+    assert ("plans", "refused", 4, 0) in load_folder(CsvDrop(spark, str(tmp_path)), warehouse)
+
+
+def test_a_header_alone_empties_its_table(spark, tmp_path, warehouse):
+    drop = CsvDrop(spark, deliver(tmp_path / "drop", {"plans": []}))
+    assert ("plans", "loaded", 0, 0) in load_folder(drop, warehouse)
+    assert rows_of(warehouse.read_raw("plans")) == []
+
+
+def test_other_tools_and_plain_sql_see_exactly_the_current_rows(spark, tmp_path, warehouse):
+    for payments in (EXAMPLE["payments"], EXAMPLE["payments"][:4]):
+        load_folder(CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE | {"payments": payments})), warehouse)
+        queries.publish_warehouse(spark, warehouse.location, warehouse.location, prefix="twice_")
+        assert spark.table("twice_raw.payments").count() == len(payments)
+        assert spark.table("twice_staging.stg_payments").count() == spark.table("twice_marts.payment_facts").count()
+
+    assert spark.read.parquet(f"{warehouse.location}/marts/dim_customers").count() == 3
+    facts = f"{warehouse.location}/marts/payment_facts"
+    assert sorted(duckdb.sql(f"SELECT payment_id FROM '{facts}/*/*.parquet'").fetchall()) == [("1",), ("2",)]
+    for table in (spark.read.parquet(facts), spark.table("twice_marts.payment_facts")):
+        february = table.where("payment_month = DATE '2023-02-01'")
+        assert rows_of(february, "payment_id") == [("2",)]
+        assert "PartitionFilters: [isnotnull(payment_month" in physical_plan(february)
+
+
+def test_published_views_and_marts_hold_their_definitions(spark, messy_dir, warehouse):
+    seen = queries.publish_warehouse(spark, messy_dir, warehouse.location, prefix="messy_").collect()
+    objects = {(row.schema_name, row.object_name, row.object_type) for row in seen}
+    assert objects == {
+        *(("raw", source, "table") for source in SOURCE_COLUMNS),
+        *(("staging" if name.startswith("stg_") else "intermediate", name, "view") for name in VIEWS),
+        *(("marts", name, "table") for name in (*MARTS, "churn_events")),
+    }
+    for schema, name, _ in objects - {("raw", source, "table") for source in SOURCE_COLUMNS}:
+        defined = run_definition(name, messy_dir).df()
+        published = spark.table(f"messy_{schema}.{name}").select(*defined.columns)
+        assert_matches_definition(published, name, messy_dir)
+        assert {(row.column_name, *row[-3:]) for row in seen if row.object_name == name} == {
+            (column, data_type, len(defined), defined[column].isna().sum()) for column, data_type in published.dtypes
+        }
+
+
 def test_a_build_stores_the_defined_marts_and_registers_the_views(spark, messy_dir, warehouse):
     build_marts(Models.read(spark, messy_dir), warehouse)
     for name in MARTS:
@@ -96,7 +154,7 @@ def test_a_refresh_from_csv_reports_what_the_definitions_give(spark, tmp_path, m
 
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_work(spark, tmp_path, warehouse):
-    drop = CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE), multiline=True)
+    drop = CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE))
     for table in (warehouse.raw("payments"), warehouse.mart("dim_customers")):
         with stopped_before_commit(table):
             refresh_warehouse(drop, warehouse)
@@ -121,6 +179,8 @@ def test_queries_use_the_stored_marts_only_while_those_are_current(spark, tmp_pa
     assert cash_and_layers() == (213, {"marts"})
     load_folder(CsvDrop(spark, deliver(tmp_path / "second", {"payments": EXAMPLE["payments"][:1]})), warehouse)
     assert cash_and_layers() == (15, {"raw"})
+    with pytest.raises(OutdatedMartsError, match="payment_facts"):
+        queries.executive_dashboard(spark, warehouse.location)
 
 
 def test_every_test_runs_and_stores_its_rows_although_others_fail_or_break(spark, tmp_path):
@@ -158,6 +218,26 @@ def test_marts_from_different_builds_are_found_inconsistent(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("stale", "kept", "finding"),
+    [
+        ("mrr_by_month", "event_month <> '2023-03-01'", ("churned_mrr_per_month", 0, 1)),
+        ("churn_by_tier", "event_month <> '2023-03-01'", ("churned_mrr_per_month", 1, 0)),
+        ("dim_customers", "customer_id <> '2'", ("lifetime_value_per_customer", 0, 1)),
+    ],
+)
+def test_a_key_missing_from_either_mart_fails_the_check(spark, stale, kept, finding):
+    marts = {name: models_of(spark, **EXAMPLE).named(name) for name in MARTS}
+    failed = mart_consistency(marts | {stale: marts[stale].where(kept)}).where("NOT passed")
+    assert rows_of(failed, "check_name", "mismatches", "missing_keys") == [finding]
+
+
+def test_the_books_close_only_on_a_month_end(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "mrr_snapshot", "anywhere", "--as-of", "2023-02-15"])
+    assert "not the last day of a month" in capsys.readouterr().err
+
+
 def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path, warehouse, capsys):
     drop, report = deliver(tmp_path / "drop", EXAMPLE), str(tmp_path / "report")
     assert cli.main(["load", drop, warehouse.location]) == 0
@@ -169,9 +249,19 @@ def test_the_command_line_goes_from_csv_files_to_a_report(spark, tmp_path, wareh
     assert cli.main(["sql", "SELECT count(*) AS n FROM stg_payments", warehouse.location, "--csv", report]) == 0
     assert rows_of(read_csv(spark, report, ["n"]), "n") == [("5",)]
 
+    wanted = ["--where", "tier=3", "--where", "country=DE", "--grain", "year", "--months", "2023-02", "2023-12"]
+    assert cli.main(["query", "dashboard_slicing", warehouse.location, *wanted, "--csv", report]) == 0
+    assert rows_of(read_csv(spark, report, ["churned_mrr", "payments"])) == [("149.00", "1")]
+
     refund = {"payments": [("1", "11", "15", "USD", "refunded", "2023-07-01")]}
     assert cli.main(["merge", deliver(tmp_path / "weekly", refund, "_2023-07-03"), warehouse.location]) == 0
     assert rows_of(warehouse.merged("payments").read().where("payment_id = '1'"), "status") == [("refunded",)]
 
+    assert cli.main(["query", "executive_dashboard", warehouse.location]) == 1
+    assert cli.main(["update", str(tmp_path / "weekly"), warehouse.location]) == 0
+    statement = "SELECT sum(lifetime_value) AS cash, (SELECT count(*) FROM raw.payments) AS n FROM marts.dim_customers"
+    assert cli.main(["sql", statement, warehouse.location, "--publish", "--csv", report]) == 0
+    assert rows_of(read_csv(spark, report, ["cash", "n"])) == [("198.00", "7")]
+
     assert cli.main(["list"]) == 0
     assert "receivables_aging" in capsys.readouterr().out
