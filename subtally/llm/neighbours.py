@@ -19,7 +19,7 @@ from subtally.llm.rows import hash_fraction
 from subtally.llm.tasks import Rows, in_batches, map_rows, map_to_columns
 from subtally.operators.frames import first_per_key, small_frame
 from subtally.operators.joins import lookup
-from subtally.operators.ordered import running_sum, scan_groups
+from subtally.operators.ordered import running_sum, scan_in_slices
 from subtally.sources.scratch import pinned
 
 RESULT = "query_id long, rank int, vec_id long, score double"
@@ -117,7 +117,7 @@ def _places(candidates: DataFrame, asked: DataFrame, layout: ShiftedCurves, widt
         return map_to_columns(rows, keys, "vec_id long, curve int, key long").withColumn("is_stored", F.lit(is_stored))
 
     stored = F.col("is_stored").cast("int")
-    return scan_groups(
+    return scan_in_slices(
         pinned(keyed(candidates, True).union(keyed(asked, False))),
         ["curve"],
         ["key", "is_stored", "vec_id"],
