@@ -7,12 +7,13 @@ that training loaders map into memory.
 import base64
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.tasks import annotate
@@ -23,23 +24,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Places that no match spans or looks across: where white space begins, and where punctuation follows a letter or
 # digit. The ranges are Latin, kana and Han characters that every version of Unicode classes alike.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[0-9A-Za-zぁ-ん一-龥])[!-/:-@、。，]")
+SPAN_CHARS = 16_384
+
 _ID = np.dtype("<u4")
+_ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
 
 
-def encode(docs: DataFrame, rank_file: str, span_chars: int = 16_384) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, span_chars: int = SPAN_CHARS) -> DataFrame:
     """Add `token_ids` and `n_tokens` for `text`, in place of any columns of those names.
 
     The ids are those that tiktoken gives the whole text without special tokens, though a long text is encoded in
     spans of about `span_chars`. A null text has no tokens, like an empty one. Rows are encoded one by one, so
     repeats and nulls elsewhere do not matter. `rank_file` is read here and sent along with the job.
     """
-    ranks = Path(rank_file).read_bytes()
-
-    def start() -> Callable[[list], Iterator[tuple]]:
-        encoder = _Encoder(ranks, span_chars)
-        return lambda texts: ((ids, len(ids) // _ID.itemsize) for ids in map(encoder.encode, texts))
-
-    return annotate(docs, F.col("text").cast("string"), start, "token_ids binary, n_tokens long")
+    return _with_codec(docs, F.col("text").cast("string"), _Codec.encode, _ENCODED, rank_file, span_chars)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -47,13 +45,12 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     It is null if the ids are null, cut short or not all in the vocabulary.
     """
-    ranks = Path(rank_file).read_bytes()
+    return _with_codec(encoded, F.col("token_ids"), _Codec.decode, _DECODED, rank_file)
 
-    def start() -> Callable[[list], Iterator[tuple]]:
-        encoding = _encoding(ranks, SPLIT_PATTERN)
-        return lambda values: ((_decoded(encoding, ids),) for ids in values)
 
-    return annotate(encoded, F.col("token_ids"), start, "decoded binary")
+def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
+    """`decode` after `encode`, in one Python worker per task where chaining the two would take two."""
+    return _with_codec(docs, F.col("text").cast("string"), _Codec.round_trip, f"{_ENCODED}, {_DECODED}", rank_file)
 
 
 def safe_spans(text: str, span_chars: int) -> Iterator[str]:
@@ -65,7 +62,9 @@ def safe_spans(text: str, span_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
-class _Encoder:
+class _Codec:
+    """A task's vocabulary. Each public method gives the values of one row's new columns."""
+
     # tiktoken's pattern engine overflows its stack on runs of about a million characters.
     LONGEST_SPAN = 200_000
 
@@ -74,9 +73,23 @@ class _Encoder:
         self._splitting = _encoding(ranks, SPLIT_PATTERN)
         self._unsplit = None
 
-    def encode(self, text: str | None) -> bytes:
-        spans = safe_spans(text or "", self._span_chars)
-        return b"".join(np.array(self._ids(span), _ID).tobytes() for span in spans)
+    def encode(self, text: str | None) -> tuple[bytes, int]:
+        ids = b"".join(np.array(self._ids(span), _ID).tobytes() for span in safe_spans(text or "", self._span_chars))
+        return ids, len(ids) // _ID.itemsize
+
+    def decode(self, ids: bytes | None) -> tuple[bytes | None]:
+        if ids is None or len(ids) % _ID.itemsize:
+            return (None,)
+        tokens = np.frombuffer(ids, _ID)
+        spans = (tokens[at : at + self._span_chars].tolist() for at in range(0, len(tokens), self._span_chars))
+        try:
+            return (b"".join(map(self._splitting.decode_bytes, spans)),)
+        except KeyError:
+            return (None,)
+
+    def round_trip(self, text: str | None) -> tuple[bytes, int, bytes | None]:
+        ids, count = self.encode(text)
+        return ids, count, *self.decode(ids)
 
     def _ids(self, span: str) -> list[int]:
         if len(span) <= self.LONGEST_SPAN:
@@ -85,17 +98,18 @@ class _Encoder:
         return [token for piece in regex.findall(SPLIT_PATTERN, span) for token in self._unsplit.encode_ordinary(piece)]
 
 
+def _with_codec(
+    rows: DataFrame, value: Column, method: Callable, schema: str, rank_file: str, span_chars: int = SPAN_CHARS
+) -> DataFrame:
+    ranks = Path(rank_file).read_bytes()
+
+    def start() -> Callable[[list], Iterator[tuple]]:
+        return partial(map, partial(method, _Codec(ranks, span_chars)))
+
+    return annotate(rows, value, start, schema)
+
+
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     lines = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
-
-
-def _decoded(encoding: tiktoken.Encoding, ids: bytes | None) -> bytes | None:
-    if ids is None or len(ids) % _ID.itemsize:
-        return None
-    tokens, step = np.frombuffer(ids, _ID), 65_536
-    try:
-        return b"".join(encoding.decode_bytes(tokens[at : at + step].tolist()) for at in range(0, len(tokens), step))
-    except KeyError:
-        return None

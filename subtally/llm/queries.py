@@ -116,8 +116,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids): the texts encoded, and decoded again as a check."""
-    ranks = rank_file(tokenizer_dir)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), rank_file(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -39,6 +39,7 @@ def map_to_columns(rows: DataFrame, work: Callable[[Rows], Iterable[Sequence]],
         tuples = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         for columns in work(tuples):
             yield _record_batch(columns, layout)
+        _release_buffers()
 
     _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -70,6 +71,7 @@ def annotate(
         for batch in batches:
             columns = list(zip(*compute(batch.to_pylist()), strict=True)) or [[]] * len(layout)
             yield _record_batch(columns, layout).to_struct_array()
+        _release_buffers()
 
     _keep_batches_small(rows.sparkSession)
     return with_fields(rows, annotation(value), fields.names)
@@ -94,6 +96,11 @@ def _record_batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
+def _release_buffers() -> None:
+    """Workers outlive their tasks, and Arrow would keep the memory of each task's batches for the next."""
+    pa.default_memory_pool().release_unused()
+
+
 def _row_bytes(row: tuple[Any, ...]) -> int:
     return sum(64 + len(value) if isinstance(value, bytes | str) else 64 for value in row)
 
