@@ -15,6 +15,7 @@ SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder in the shared folder that the session names.
 
+    All of an application's lie in one folder, named by its id, which can go once the application has ended.
     Only a single-machine session that names none falls back on a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
@@ -26,7 +27,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
         context.setCheckpointDir(temporary)
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def pinned(rows: DataFrame) -> DataFrame:

@@ -168,9 +168,9 @@ def test_components_equal_those_found_by_merging_sets(spark, shape):
 
 def test_the_passes_of_a_graph_job_are_cleared_away(spark):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.iterdir())
+    before = set(scratch.glob("*/*"))
     assert connected_components(spark.range(40).select("id", F.col("id") + 1).toDF("a", "b")).count() == 40
-    assert len(set(scratch.iterdir()) - before) == 1
+    assert len(set(scratch.glob("*/*")) - before) == 1
 
 
 def test_a_summary_that_is_too_large_is_refused_rather_than_cut(spark):

@@ -92,10 +92,10 @@ def test_ten_micro_batches_leave_nothing_in_scratch_space(spark, tmp_path):
     payments, events = (read_arrivals(spark, str(tmp_path / name), name, max_batch_bytes=1) for name in sources)
     episodes, accepted, quarantine = (Table(spark, str(tmp_path / name)) for name in "abc")
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.iterdir())
+    before = set(scratch.glob("*/*"))
 
     start_failure_episodes(payments, episodes).awaitTermination()
     start_event_intake(events, spark.sql("SELECT '1' AS subscription_id"), accepted, quarantine).awaitTermination()
     assert episodes.notes() == accepted.notes() == {"last_batch": 4}
     assert (rows_of(episodes.read(), "attempts"), accepted.read().count()) == ([(5,)], 5)
-    assert set(scratch.iterdir()) == before
+    assert set(scratch.glob("*/*")) == before
