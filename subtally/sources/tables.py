@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,12 +24,19 @@ from subtally.sources.paths import StoragePath
 
 MAX_PARTS = 12
 
+# A large folded part of an upserted table is partitioned by a hash of the key, into folders of about this size.
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4_096
+
 Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. `parts` maps its data folders, oldest first, to their bytes."""
+    """One version of a table. `parts` maps its data folders, oldest first, to their bytes.
+
+    `buckets` has the number of partitions, a power of two, of each part that is partitioned.
+    """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
@@ -37,6 +44,7 @@ class _Commit:
     notes: dict[str, Any] = field(default_factory=dict)
     key: str | None = None
     precedence: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -76,9 +84,11 @@ class Table:
         return untouched.drop("_part").unionByName(_winners(contested.unionByName(changes), commit))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of some upsert keys, given as one column. No other key's versions are compared."""
+        """The stored rows of some upsert keys, given as one column. Only their buckets are opened."""
         commit = self._written()
-        versions, _ = split_by_keys(self._scan(commit, list(commit.parts)), keys)
+        touched = keys.select(_bucket(*keys.columns, MAX_BUCKETS)).distinct()
+        wanted = [bucket for (bucket,) in touched.collect()] if commit.buckets else None
+        versions, _ = split_by_keys(self._scan(commit, list(commit.parts), wanted), keys)
         return _winners(versions.join(keys.distinct(), keys.columns, "left_semi"), commit)
 
     def create(self, schema: StructType) -> "Table":
@@ -118,13 +128,14 @@ class Table:
 
     def _add(self, rows: DataFrame, notes: Notes, key: str | None, precedence: dict[str, str]) -> "Table":
         last = self._latest()
-        if len(last.parts) > 1 and (last.key, last.precedence) != (key, precedence):
+        if (len(last.parts) > 1 or last.buckets) and (last.key, last.precedence) != (key, precedence):
             raise ValueError(f"{self.location} is merged on {last.key} by {last.precedence or 'recency'}")
         schema = StructType.fromJson(last.schema) if last.version else rows.schema
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise ValueError(f"{self.location} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         parts = last.parts | self._write(rows)
-        commit = _Commit(last.version + 1, schema.jsonValue(), parts, {**last.notes, **notes}, key, precedence)
+        notes = {**last.notes, **notes}
+        commit = _Commit(last.version + 1, schema.jsonValue(), parts, notes, key, precedence, last.buckets)
         self._publish(self._folded(commit) if len(parts) > MAX_PARTS else commit)
         return self
 
@@ -133,19 +144,34 @@ class Table:
         names, sizes = list(commit.parts), list(commit.parts.values())
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
         kept = {name: commit.parts[name] for name in names[:start]}
-        rows = _winners(self._scan(commit, names[start:]), commit).hint("rebalance")
-        return replace(commit, parts=kept | self._write(rows))
-
-    def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        """All rows of the parts, with each part's place in the list as `_part`."""
+        rows = _winners(self._scan(commit, names[start:]), commit)
+        buckets = min(1 << (sum(sizes[start:]) // BUCKET_BYTES).bit_length(), MAX_BUCKETS) if commit.key else 1
+        counts = {name: count for name, count in commit.buckets.items() if name in kept}
+        if buckets == 1:
+            return replace(commit, parts=kept | self._write(rows.hint("rebalance")), buckets=counts)
+        bucketed = rows.withColumn("_bucket", _bucket(commit.key, buckets)).hint("rebalance", "_bucket")
+        part = self._write(bucketed, "_bucket")
+        return replace(commit, parts=kept | part, buckets=counts | dict.fromkeys(part, buckets))
+
+    def _scan(self, commit: _Commit, parts: Sequence[str], wanted: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the parts, with each part's place in the list as `_part`.
+
+        `wanted` names buckets out of `MAX_BUCKETS`; partitioned parts then skip the folders of all others.
+        """
         schema = StructType.fromJson(commit.schema)
-        scans = [self.spark.read.schema(schema).parquet(self._folder(name)) for name in parts]
-        scans = scans or [small_frame(self.spark, [], schema.toDDL())]
-        return union_all(scan.withColumn("_part", F.lit(place)) for place, scan in enumerate(scans))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+        def scan(name: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(self._folder(name))
+            if wanted is not None and "_bucket" in rows.columns:
+                rows = rows.where(F.col("_bucket").isin({bucket % commit.buckets[name] for bucket in wanted}))
+            return rows.drop("_bucket")
+
+        scans = [scan(name) for name in parts] or [small_frame(self.spark, [], schema.toDDL())]
+        return union_all(rows.withColumn("_part", F.lit(place)) for place, rows in enumerate(scans))
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> dict[str, int]:
         name = uuid4().hex
-        rows.write.parquet(self._folder(name))
+        rows.write.partitionBy(*partition_by).parquet(self._folder(name))
         return {name: self._path(f"data/{name}").size()}
 
     def _publish(self, commit: _Commit) -> None:
@@ -181,6 +207,10 @@ class Table:
         return StoragePath(self.spark, f"{self.location}/{relative}")
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def _winners(versions: DataFrame, commit: _Commit) -> DataFrame:
     """Each key's rows of the highest precedence, and among those of the newest part; all rows if there is no key."""
     if commit.key is not None:

@@ -25,7 +25,7 @@ def pairs(spark, *rows):
 
 
 def session_without_shared_folder(master):
-    context = SimpleNamespace(master=master, folder=None)
+    context = SimpleNamespace(master=master, applicationId="application", folder=None)
     context.getCheckpointDir = lambda: context.folder
     context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
     return SimpleNamespace(sparkContext=context, conf={})
@@ -87,6 +87,18 @@ def test_reading_an_upserted_table_does_not_shuffle_its_untouched_rows(spark, ta
     assert rows_of(table.read()) == [(key, int(key == 7)) for key in range(2_000)]
 
 
+def test_looking_up_a_few_keys_opens_only_their_buckets(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 1_000)
+    for value in range(3):
+        table.upsert(pairs(spark, *((key, value) for key in range(500))).coalesce(1), "key")
+    table.upsert(pairs(spark, (7, 9)), "key")
+    found = Table(spark, table.location).read_keys(small_frame(spark, [(7,), (8,), (999,)], "key int"))
+    assert re.search(r"PartitionFilters: \[_bucket#\d+ IN \(", physical_plan(found))
+    assert rows_of(found) == [(7, 9), (8, 2)]
+    assert rows_of(table.read()) == [(key, 9 if key == 7 else 2) for key in range(500)]
+
+
 @pytest.mark.parametrize(("renames", "survivor"), [(0, 1), (1, 1), (2, 2)])
 def test_a_plain_table_is_whole_wherever_its_replacement_stops(spark, tmp_path, monkeypatch, renames, survivor):
     table = PlainTable(spark, str(tmp_path / "table")).replace(pairs(spark, (1, 1)), {"run": 1})
