@@ -27,7 +27,7 @@ PUBLISHED_MARTS = (*MARTS, "churn_events")
 def publish(warehouse: Warehouse, prefix: str = "") -> None:
     """Bring the marts up to date, and register every object as `<prefix><schema>.<name>`.
 
-    Publish again after a load or build, so that the catalog learns of new files and months.
+    The names follow later loads and builds. Only `churn_events` waits for the next publishing.
     """
     if not f"{prefix}raw".isidentifier():
         raise ValueError("a prefix may hold only letters, digits and underscores")
@@ -67,9 +67,14 @@ def _register(spark: SparkSession, name: str, folder: str, schema: StructType, p
             raise FileExistsError(f"{name} exists and is not a published table")
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} {_at(spark, folder)}")
-    if partitions:
-        spark.catalog.recoverPartitions(name)
+    # A table made under this setting finds its partitions in its folder, so a rebuild's new months are never missed.
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} {_at(spark, folder)}")
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _at(spark: SparkSession, folder: str) -> str:

@@ -86,6 +86,8 @@ class PlainTable:
             if table.exists():
                 table.move_to(self._path(f"{self._history}/v{self.version()}"))
             incoming.move_to(table)
+            # The session remembers the files of catalog tables, and any of them may point here.
+            self.spark._jsparkSession.sessionState().catalog().invalidateAllCachedTables()
 
     def _publish(self, draft: str) -> None:
         if self._path(self.location).exists() and self.folder() != self.location:

@@ -55,7 +55,7 @@ class Warehouse:
     def current_merge(self, source: str) -> DataFrame | None:
         """The source's merged table, provided that no full load has superseded it."""
         table = self.merged(source)
-        return table.read() if table.exists() and table.notes()["started_from"] == self.source_state(source) else None
+        return table.read() if table.notes().get("started_from") == self.source_state(source) else None
 
     def current_mart(self, name: str) -> DataFrame | None:
         """The stored mart, provided that nothing has been loaded or merged since it was built."""

@@ -101,6 +101,11 @@ def test_other_tools_and_plain_sql_see_exactly_the_current_rows(spark, tmp_path,
         assert rows_of(february, "payment_id") == [("2",)]
         assert "PartitionFilters: [isnotnull(payment_month" in physical_plan(february)
 
+    load_folder(CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE)), warehouse)
+    assert spark.table("twice_staging.stg_payments").count() == 5
+    rebuild(warehouse)
+    assert spark.table("twice_marts.payment_facts").count() == 5
+
 
 def test_published_views_and_marts_hold_their_definitions(spark, messy_dir, warehouse):
     seen = queries.publish_warehouse(spark, messy_dir, warehouse.location, prefix="messy_").collect()
