@@ -116,8 +116,8 @@ def _shared_blocks(texts: DataFrame, sketcher: ParitySketcher, buckets: int) ->
         for batch in in_batches(sketches(rows), lambda sketch: len(sketch[1]) + 16, _PACKED_KEYS):
             yield from _packets(batch, buckets)
 
-    packets = map_rows(texts, pack, "bucket long, names binary, owners binary, known binary")
-    by_bucket = packets.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    packets = map_rows(texts, pack, "bucket int, names binary, owners binary, known binary")
+    by_bucket = packets.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
     return map_to_columns(by_bucket, _repeats, "doc_id long, block long")
 
 
