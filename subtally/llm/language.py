@@ -47,9 +47,9 @@ class LanguageClassifier:
 def train_language_classifier(
     docs: DataFrame, examples_per_language: int = 5_000, landmarks: int = 384, ridge: float = 0.01
 ) -> LanguageClassifier:
-    """Learn from a random sample of at most `examples_per_language` rows of `docs` (doc_id, text, lang) per language.
+    """Learn from a random sample of `docs` (doc_id, text, lang), of `examples_per_language` on average at most.
 
-    The languages share the `landmarks` equally, with at least one each. Rows without an id, a language or a letter
+    The languages share the examples and the `landmarks` about equally. Rows without an id, a language or a letter
     teach nothing, and repeated rows count once. Without examples the classifier knows no language.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), F.col("text").cast("string"))
@@ -59,7 +59,7 @@ def train_language_classifier(
     if not languages:
         return LanguageClassifier([], np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
-    chosen = examples.select("label", "draw").orderBy("draw", "label").limit(max(landmarks, len(languages)))
+    chosen = examples.select("label", "draw").orderBy("draw", "label").limit(landmarks)
     basis = _Landmarks(_collect_spectra(examples.join(F.broadcast(chosen), ["label", "draw"])))
     moments = _moments(examples.select("text", "label"), basis, languages)
 

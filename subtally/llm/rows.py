@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.frames import collect_summary, small_frame
@@ -41,14 +41,14 @@ def hash_fraction(*columns: Column | str) -> Column:
 
 
 def sample_per_label(labels: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` distinct rows (doc_id, label) of each label, numbered from 1 by `draw` in random order.
+    """About `limit` distinct rows (doc_id, label) of each label, and never more than `limit` times the labels.
 
-    Large classes are thinned where they lie, so no task ranks much more than `limit` rows. Nulls are left out.
+    `draw` is a row's expected place in a random order of its label's rows, so no label has to be sorted. A label
+    with fewer rows keeps them all. Nulls are left out.
     """
     labels = labels.select("doc_id", "label").dropna()
     sizes = collect_summary(labels.groupBy("label").count(), MAX_CLASSES)
-    schema = f"label {dict(labels.dtypes)['label']}, share double"
-    shares = small_frame(labels.sparkSession, [(label, (1.1 * limit + 20) / size) for label, size in sizes], schema)
-    thinned = labels.join(F.broadcast(shares), "label").where(hash_fraction("doc_id") < F.col("share"))
-    draw = F.dense_rank().over(Window.partitionBy("label").orderBy(hash_fraction("doc_id"), "doc_id"))
-    return thinned.select("doc_id", "label", draw.alias("draw")).where(F.col("draw") <= limit).distinct()
+    schema = f"label {dict(labels.dtypes)['label']}, size long"
+    sized = labels.join(F.broadcast(small_frame(labels.sparkSession, sizes, schema)), "label")
+    drawn = sized.select("doc_id", "label", (hash_fraction("doc_id") * F.col("size")).alias("draw"))
+    return drawn.where(F.col("draw") < limit).distinct().orderBy("draw", "label").limit(limit * len(sizes))

@@ -61,8 +61,9 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and a random sample of `labels` (doc_id, toxic).
 
-    The sample has at most `examples_per_label` toxic and as many clean rows. Labels other than 0 and 1, null ids and
-    blank texts teach nothing, and copies of a text count once. Without both kinds of example every score is 0.
+    The sample has up to about `examples_per_label` rows of each label, and at most twice that in all. Labels other
+    than 0 and 1, null ids and blank texts teach nothing, and copies of a text count once. Without both kinds of
+    example every score is 0.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     drawn = docs.select("doc_id", "text").join(F.broadcast(sample_per_label(marked, examples_per_label)), "doc_id")
