@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from subtally.models.graph import Models
+from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import small_frame
 from subtally.plans.build import MARTS, control_totals, rebuild
 from subtally.plans.load import LoadResult, load_folder
@@ -39,15 +40,18 @@ def refresh_warehouse(
 
     report = warehouse.report("refresh")
     inputs = {"marts": [warehouse.mart(name).version() for name in MARTS], "tests": repr(tuple(tests))}
-    if report.notes().get("inputs") == inputs:
-        outcome = SuiteResult([Verdict(*verdict) for verdict in report.notes()["verdicts"]])
-    else:
-        outcome = check_warehouse(warehouse, tests)
 
+    def verdicts() -> SuiteResult:
+        if report.notes().get("inputs") == inputs:
+            return SuiteResult([Verdict(*verdict) for verdict in report.notes()["verdicts"]])
+        return check_warehouse(warehouse, tests)
+
+    jobs = [verdicts, lambda: control_totals(warehouse).collect()]
+    outcome, marts = side_by_side(warehouse.spark, lambda job: job(), jobs)
     stages = [
         *(("load", load.source, load.row_count, "ok" if load.status == "loaded" else load.status) for load in loads),
         *(("reject", load.source, load.rejected_lines, "fail") for load in loads if load.rejected_lines),
-        *(("build", mart.mart_name, mart.row_count, "ok") for mart in control_totals(warehouse).collect()),
+        *(("build", mart.mart_name, mart.row_count, "ok") for mart in marts),
         *(("test", test.name, test.failures, "ok" if test.passed else "fail") for test in outcome.verdicts),
     ]
     rows = small_frame(warehouse.spark, stages, "stage string, object_name string, row_count bigint, status string")

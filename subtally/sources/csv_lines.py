@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.functions.csv_fields import has_odd_quotes, may_begin_record, may_end_record, split_fields, without_return
 from subtally.operators.joins import lookup, split_by_keys
 from subtally.operators.ordered import earlier_max, following, preceding, row_number, scan_groups
-from subtally.sources.scratch import pinned
+from subtally.sources.scratch import pinned, pinned_with_check
 
 # A quote that is still open after this many lines is taken for a stray one, and its line is set aside.
 MAX_RECORD_LINES = 100_000
@@ -54,9 +54,11 @@ def join_multiline_records(lines: DataFrame, layouts: DataFrame, delimiters: Seq
     Such a record runs from a line with an odd number of quotes to the next. Lines are joined only if together they
     are a well-formed record as wide as the header in `layouts`, so a stray quote spoils no line but its own.
     """
-    stored = pinned(lines)
-    lines = numbered(stored, stored)
-    members = pinned(_spans(lines, layouts, delimiters).withColumn("line_no", F.explode(F.sequence("first", "last"))))
+    stored, is_split = pinned_with_check(lines, "block > 0")
+    # Lines only have to be numbered consecutively, which the positions in a file of one block already are.
+    lines = numbered(stored, stored) if is_split else stored.drop("block").withColumnRenamed("position", "line_no")
+    spans = _spans(lines, layouts, delimiters).withColumn("line_no", F.explode(F.sequence("first", "last")))
+    members, may_overlap = pinned_with_check(spans, "first_also_ends")
     near, apart = split_by_keys(lines, members.select(_LINE))
 
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
@@ -67,7 +69,7 @@ def join_multiline_records(lines: DataFrame, layouts: DataFrame, delimiters: Seq
         .withColumn("line_text", without_return("line_text"))
         .where(F.array_size(by_delimiter(delimiters, split_fields)) == F.col("width"))
     )
-    joined = pinned(_without_overlaps(candidates))
+    joined = pinned(_without_overlaps(candidates) if may_overlap else candidates)
     used = joined.select("file_name", F.explode(F.sequence("first", "last")).alias("line_no"))
     records = joined.select("file_name", F.col("first").alias("line_no"), "line_text")
     return (
@@ -86,7 +88,7 @@ def _spans(lines: DataFrame, layouts: DataFrame, delimiters: Sequence[str]) -> D
     )
     paired = scan_groups(pinned(edges.drop("line_text")), ["file_name"], ["line_no"], next=following("line_no", "ends"))
     return paired.where(f"begins AND next.ends AND next.line_no - line_no < {MAX_RECORD_LINES}").selectExpr(
-        "file_name", "line_no AS first", "next.line_no AS last", "delimiter", "width"
+        "file_name", "line_no AS first", "next.line_no AS last", "ends AS first_also_ends", "delimiter", "width"
     )
 
 

@@ -50,7 +50,7 @@ class PlainTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version that is still kept."""
-        folder = self.folder() if version in (None, self.version()) else f"{self._history}/v{version}"
+        folder = self.folder() if version is None or version == self.version() else f"{self._history}/v{version}"
         if folder is None:
             raise FileNotFoundError(f"no table has been written to {self.location}")
         schema = StructType.fromJson(self._description(folder)["schema"])

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +39,12 @@ def pinned(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "pinned"))
 
 
+def pinned_with_check(rows: DataFrame, condition: str) -> tuple[DataFrame, bool]:
+    """`pinned` rows, and whether any of them meets the SQL condition, which the same job finds out."""
+    totals = Observation()
+    return pinned(rows.observe(totals, F.count_if(F.expr(condition)).alias("rows"))), totals.get["rows"] > 0
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `pinned` for the passes of one job. They share a folder, made here, which is removed after the block."""
