@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.frames import collect_summary, small_frame
+from subtally.operators.joins import BITMAP_WORDS, split_by_keys
 
 BROADCAST_IDS = 2_000_000
+# With one id per two bits, the bitmap still clears three in five of the rows that are not listed.
+BITMAP_IDS = 32 * BITMAP_WORDS
 MAX_CLASSES = 1_000
 
 
@@ -27,12 +30,22 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str, key: Column | None
     """Keep ('left_semi') or remove ('left_anti') the rows whose `key` is in the stored one-column table `ids`.
 
     The key is by default the column of the same name. Up to `BROADCAST_IDS` ids are broadcast, which spares the
-    texts a shuffle. More are joined in the usual way.
+    texts a shuffle. Up to `BITMAP_IDS`, a bitmap of fixed size stands in for them, and only the rows that it lets
+    through are shuffled for the exact test. More are joined in the usual way. The rows are the same in each case.
     """
     key = F.col(ids.columns[0]) if key is None else key
-    name = f"_{uuid4().hex}"
-    listed = F.broadcast(ids.toDF(name)) if ids.count() <= BROADCAST_IDS else ids.toDF(name)
-    return docs.join(listed, key == F.col(name), how)
+    name, n_ids = f"_{uuid4().hex}", ids.count()
+    listed = ids.toDF(name)
+    if n_ids <= BROADCAST_IDS:
+        return docs.join(F.broadcast(listed), key == F.col(name), how)
+    if n_ids > BITMAP_IDS:
+        return docs.join(listed, key == F.col(name), how)
+
+    # Equal values hash alike only if their types are equal.
+    keyed = docs.select(F.struct("*").alias("row"), key.cast(listed.schema[name].dataType).alias(name))
+    suspects, cleared = split_by_keys(keyed, listed)
+    judged = suspects.join(listed, name, how).select("row.*")
+    return judged.union(cleared.select("row.*")) if how == "left_anti" else judged
 
 
 def hash_fraction(*columns: Column | str) -> Column:
