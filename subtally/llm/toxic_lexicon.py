@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from subtally.llm.levenshtein import STEM_MARK, FuzzyLexicon, Match
 from subtally.llm.tasks import Rows, in_batches, map_rows, map_to_columns
+from subtally.operators.frames import collect_summary
 from subtally.sources.scratch import pinned
 
 # Words, with the signs that people put inside them to get past filters.
@@ -20,10 +21,6 @@ WORD = re.compile(r"\w+(?:[*@$!]\w+)*")
 # The inflected forms of a word may each be too rare to judge, so beginnings of these lengths are judged too.
 STEM_LENGTHS = (4, 5, 6)
 
-# Bounds on the size of a lexicon.
-MAX_TERMS = 5_000
-MAX_KNOWN_SPELLINGS = 100_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -45,18 +42,21 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) else min(len(term) // 4, 2)
 
 
-def learn_lexicon(examples: DataFrame) -> Lexicon:
-    """The lexicon of the stored `examples` (text, label), where label 1 is toxic and 0 is clean."""
+def learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
+    """The lexicon of the stored `examples` (text, label), where label 1 is toxic and 0 is clean.
+
+    It holds every term and spelling that they support. More than `max_words` of either raise a ValueError.
+    """
     counts = pinned(_word_counts(examples))
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return Lexicon({}, {}, {})
     base_rate = toxic / (toxic + clean)
 
-    suspects = _suspects(counts, base_rate)
+    suspects = _suspects(counts, base_rate, max_words)
     max_edits = {word: allowed_edits(word) for word in _without_companions(examples, suspects)}
     precision = {word: (suspects[word][0] + base_rate / 4) / (sum(suspects[word]) + 1 / 4) for word in max_edits}
-    return _with_spellings(counts, max_edits, precision, base_rate)
+    return _with_spellings(counts, max_edits, precision, base_rate, max_words)
 
 
 def _words_and_stems(text: str) -> tuple[set[str], set[str]]:
@@ -80,7 +80,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(F.col("texts") - toxic).alias("clean"))
 
 
-def _suspects(counts: DataFrame, base_rate: float) -> dict[str, tuple[int, int]]:
+def _suspects(counts: DataFrame, base_rate: float, max_words: int) -> dict[str, tuple[int, int]]:
     """The words that are mostly found in toxic texts, with their counts, most surprising first.
 
     Surprise is the log likelihood ratio against the base rate. It must exceed what chance would give to one of the
@@ -94,7 +94,7 @@ def _suspects(counts: DataFrame, base_rate: float) -> dict[str, tuple[int, int]]
     )
     is_suspect = (F.col("toxic") > texts * (1 + base_rate) / 2) & (surprise > math.log(judged.count() + 1))
     ranked = judged.where(is_suspect).orderBy(surprise.desc(), _is_stem(), F.desc(F.length("word")), "word")
-    return {word: (toxic, clean) for word, toxic, clean in ranked.take(MAX_TERMS)}
+    return {word: (toxic, clean) for word, toxic, clean in collect_summary(ranked, max_words)}
 
 
 def _is_stem() -> Column:
@@ -126,7 +126,7 @@ def _without_companions(examples: DataFrame, suspects: Mapping[str, tuple[int, i
 
 
 def _with_spellings(
-    counts: DataFrame, max_edits: Mapping[str, int], precision: Mapping[str, float], base_rate: float
+    counts: DataFrame, max_edits: Mapping[str, int], precision: Mapping[str, float], base_rate: float, max_words: int
 ) -> Lexicon:
     """Tell misspellings from ordinary words that happen to lie near a term, as "closer" does to "loser".
 
@@ -139,8 +139,7 @@ def _with_spellings(
         return ((word, toxic, clean, *match) for word, toxic, clean in rows if (match := nearest(word)))
 
     found = map_rows(counts.where(~_is_stem()), near, "word string, toxic long, clean long, term string, edits int")
-    most_used = found.where(F.col("word") != F.col("term")).orderBy((F.col("toxic") + F.col("clean")).desc(), "word")
-    spellings = most_used.take(MAX_KNOWN_SPELLINGS)
+    spellings = collect_summary(pinned(found.where(F.col("word") != F.col("term"))), max_words)
     singles = Counter((term, edits, toxic) for _, toxic, clean, term, edits in spellings if toxic + clean == 1)
 
     trust = {}

@@ -58,17 +58,20 @@ class ToxicityModel:
     background: float = 0.0
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, examples_per_label: int = 20_000, max_words: int = 500_000
+) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and a random sample of `labels` (doc_id, toxic).
 
     The sample has up to about `examples_per_label` rows of each label, and at most twice that in all. Labels other
     than 0 and 1, null ids and blank texts teach nothing, and copies of a text count once. Without both kinds of
-    example every score is 0.
+    example every score is 0. The lexicon is never cut: if the sample supports more than `max_words` terms or
+    spellings, which every task would have to carry, a ValueError is raised.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     drawn = docs.select("doc_id", "text").join(F.broadcast(sample_per_label(marked, examples_per_label)), "doc_id")
     examples = pinned(_one_per_family(drawn))
-    lexicon = learn_lexicon(examples)
+    lexicon = learn_lexicon(examples, max_words)
     return _fit_context(examples, lexicon) if lexicon.max_edits else ToxicityModel(lexicon)
 
 

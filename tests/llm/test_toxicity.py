@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from subtally.llm import queries
 from subtally.llm.levenshtein import FuzzyLexicon
+from subtally.llm.toxic_lexicon import learn_lexicon
 from subtally.llm.toxicity import score_toxicity, train_toxicity_model
 from subtally.operators.frames import small_frame
 from tests.llm.corpus import documents, edited, prose
@@ -90,6 +91,14 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert scores(spark, blank, "idiot") == [0.0]
 
 
+def test_a_lexicon_that_is_too_large_is_refused_rather_than_cut(spark):
+    texts = [(insult, 1) for insult in INSULTS] * 10 + [("fine", 0)] * 300
+    examples = small_frame(spark, texts, "text string, label int")
+    assert set(learn_lexicon(examples, max_words=100).max_edits) == set(INSULTS)
+    with pytest.raises(ValueError, match="at most 2 rows"):
+        learn_lexicon(examples, max_words=2)
+
+
 def test_accuracy_on_held_out_sample_documents(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     judged = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
