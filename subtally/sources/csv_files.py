@@ -7,9 +7,10 @@ lines may end in LF or CRLF, and quoted values may hold line breaks.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
+from operator import itemgetter
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.csv_fields import has_odd_quotes, header_names, split_fields, without_return
@@ -32,6 +33,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What the job that finds the headers also finds out about the files as a whole.
+_FOUND = {
+    "files": "count(*)",
+    "delimiters": "array_join(sort_array(collect_set(if(known > 0, delimiter, NULL))), '')",
+    "has_open_quotes": "count_if(has_open_quote) > 0",
+    "foreign_file": "coalesce(min(if(known = 0, file_name, NULL)), '')",
+}
+
 
 def write_csv(table: DataFrame, folder: str) -> None:
     """Export a table as a folder of headed UTF-8 files. Null and empty text both become an empty field.
@@ -71,13 +80,9 @@ def parse_files(lines: DataFrame, columns: Sequence[str]) -> ParsedFiles:
     A first pass, which splits no data line, finds the headers. Unless it meets an open quote, lines are then parsed
     straight from the files.
     """
-    layouts = pinned(_layouts(lines, columns))
-    files, delimiters, has_open_quotes, foreign = layouts.selectExpr(
-        "count(*)",
-        "sort_array(collect_set(if(known > 0, delimiter, NULL)))",
-        "bool_or(has_open_quote)",
-        "min(if(known = 0, file_name, NULL))",
-    ).first()
+    seen = Observation()
+    layouts = pinned(_layouts(lines, columns).observe(seen, *(F.expr(sql).alias(name) for name, sql in _FOUND.items())))
+    files, delimiters, has_open_quotes, foreign = itemgetter(*_FOUND)(seen.get)
     if has_open_quotes and delimiters:
         lines = join_multiline_records(lines, layouts, delimiters)
     parsed = (
