@@ -1,6 +1,6 @@
 """Rebuilding the star schema: staging and intermediate models as views, marts as tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from subtally.operators.frames import union_all
 from subtally.quality.raw_audit import unreadable_rows
 from subtally.quality.suite import DataQualityError
 from subtally.sources.raw import SOURCE_COLUMNS, require_columns
-from subtally.sources.warehouse import Warehouse
+from subtally.sources.warehouse import MART_SOURCES, Warehouse
 
 VIEWS = (
     "stg_customers",
@@ -57,14 +57,20 @@ class OutdatedMartsError(Exception):
 def rebuild(warehouse: Warehouse, *, strict: bool = False, resume: bool = False) -> None:
     """Build the marts from the warehouse's raw layer and merged exports. With `resume`, current ones are left alone."""
     current = set(STAR_SCHEMA) - set(outdated_marts(warehouse)) if resume else ()
-    models = Models(warehouse.read_raw, merged=warehouse.current_merge)
-    build_marts(models, warehouse, strict=strict, skip=current, built_from=warehouse.raw_state())
+    states = {name: warehouse.raw_state(name) for name in STAR_SCHEMA if name not in current}
+    build_marts(_source_models(warehouse), warehouse, strict=strict, skip=current, built_from=states)
+
+
+def build_ahead(warehouse: Warehouse, ready: Collection[str]) -> None:
+    """Bring the marts up to date that need only the `ready` sources. The others may still be loading."""
+    possible = [name for name in STAR_SCHEMA if set(MART_SOURCES[name]) <= set(ready)]
+    states = {name: warehouse.raw_state(name) for name in possible if not warehouse.is_current(name)}
+    _store_marts(_source_models(warehouse), warehouse, set(STAR_SCHEMA) - states.keys(), states)
 
 
 def outdated_marts(warehouse: Warehouse) -> list[str]:
-    """The tables of the star schema that are absent, or older than the last load or merge."""
-    state = warehouse.raw_state()
-    return [name for name in STAR_SCHEMA if warehouse.mart(name).notes().get("built_from") != state]
+    """The tables of the star schema that are absent, or older than the last load or merge of one of their sources."""
+    return [name for name in STAR_SCHEMA if not warehouse.is_current(name)]
 
 
 def current_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -80,25 +86,17 @@ def build_marts(
     *,
     strict: bool = False,
     skip: Collection[str] = (),
-    built_from: str | None = None,
+    built_from: Mapping[str, str] | None = None,
 ) -> None:
     """Register the `VIEWS` and replace the `STAR_SCHEMA`, each table all at once.
 
     An unreadable date or amount counts as null; with `strict` it fails the build before anything is written.
+    `built_from` has the `raw_state` that each table notes; one that notes none never counts as current.
     """
     side_by_side(warehouse.spark, lambda source: require_columns(models.raw(source), source), list(SOURCE_COLUMNS))
     if strict:
         _require_readable(models)
-
-    def build(lane: Sequence[str]) -> None:
-        for name in lane:
-            if name in skip:
-                warehouse.mart(name).settle()
-            else:
-                rows = _mart_rows(name, models, warehouse)
-                warehouse.mart(name).replace(rows, {"built_from": built_from}, PARTITIONS.get(name, ()))
-
-    side_by_side(warehouse.spark, build, _LANES)
+    _store_marts(models, warehouse, skip, built_from or {})
     register_views(models, VIEWS)
 
 
@@ -118,6 +116,22 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _source_models(warehouse: Warehouse) -> Models:
+    return Models(warehouse.read_raw, merged=warehouse.current_merge)
+
+
+def _store_marts(models: Models, warehouse: Warehouse, skip: Collection[str], built_from: Mapping[str, str]) -> None:
+    def build(lane: Sequence[str]) -> None:
+        for name in lane:
+            if name in skip:
+                warehouse.mart(name).settle()
+            else:
+                rows = _mart_rows(name, models, warehouse)
+                warehouse.mart(name).replace(rows, {"built_from": built_from.get(name)}, PARTITIONS.get(name, ()))
+
+    side_by_side(warehouse.spark, build, _LANES)
+
+
 def _mart_rows(name: str, models: Models, warehouse: Warehouse) -> DataFrame:
     if name == "mrr_by_month":
         return mrr_by_month(warehouse.mart("movement_facts").read())

@@ -5,7 +5,7 @@ was not delivered, or whose files are not recognisably its own, is warned about
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -33,8 +33,8 @@ class LoadResult(NamedTuple):
     rejected_lines: int
 
 
-def load_folder(drop: CsvDrop, warehouse: Warehouse) -> list[LoadResult]:
-    """Load a folder of CSV files. A table that already holds exactly these files is not loaded again.
+def load_folder(drop: CsvDrop, warehouse: Warehouse, sources: Iterable[str] = SOURCE_COLUMNS) -> list[LoadResult]:
+    """Load the `sources` from a folder of CSV files. A table that already holds exactly these files is not loaded again.
 
     Each table notes the `delimiters` found, and its files also keep the name of every row's CSV file.
     """
@@ -54,7 +54,7 @@ def load_folder(drop: CsvDrop, warehouse: Warehouse) -> list[LoadResult]:
             _store(warehouse, source, parsed.lines, origin, numbered_rejects, headers=parsed.files)
         return _loaded(warehouse, source)
 
-    return side_by_side(warehouse.spark, load, list(SOURCE_COLUMNS))
+    return side_by_side(warehouse.spark, load, list(sources))
 
 
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> list[LoadResult]:

@@ -36,7 +36,7 @@ def publish(warehouse: Warehouse, prefix: str = "") -> None:
     if warehouse.current_mart("churn_events") is None:
         star = current_marts(warehouse)
         rows = churn_events(star["movement_facts"], star["dim_plans"], star["dim_customers"])
-        warehouse.mart("churn_events").replace(rows, {"built_from": warehouse.raw_state()})
+        warehouse.mart("churn_events").replace(rows, {"built_from": warehouse.raw_state("churn_events")})
 
     for schema in SCHEMAS:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} {_at(spark, f'{warehouse.location}/{schema}')}")

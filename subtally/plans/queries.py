@@ -157,7 +157,7 @@ def _built_warehouse(spark: SparkSession, data_dir: str, target: str | None) ->
     """The files' own schemas are read here, not the declared ones, so that the build can check them."""
     warehouse = _warehouse(spark, target, data_dir)
     models = Models(lambda name: spark.read.parquet(raw_files(spark, data_dir, name)), merged=warehouse.current_merge)
-    build.build_marts(models, warehouse, built_from=warehouse.raw_state())
+    build.build_marts(models, warehouse, built_from={name: warehouse.raw_state(name) for name in build.STAR_SCHEMA})
     return warehouse
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from subtally.models.graph import Models
 from subtally.operators.concurrent import side_by_side
 from subtally.operators.frames import small_frame
-from subtally.plans.build import MARTS, control_totals, rebuild
+from subtally.plans.build import MARTS, build_ahead, control_totals, rebuild
 from subtally.plans.load import LoadResult, load_folder
 from subtally.quality.suite import WAREHOUSE_TESTS, DataTest, SuiteResult, Verdict, run_tests
 from subtally.sources.csv_files import CsvDrop
+from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.warehouse import Warehouse
 
 
@@ -35,7 +36,8 @@ def refresh_warehouse(
 
     A source with malformed lines gets a further row in the report, of stage 'reject', that counts them.
     """
-    loads = load_folder(drop, warehouse)
+    # A strict build must see every source before it writes anything.
+    loads = load_folder(drop, warehouse) if strict else _load_and_build_ahead(drop, warehouse)
     rebuild(warehouse, strict=strict, resume=True)
 
     report = warehouse.report("refresh")
@@ -63,3 +65,16 @@ def check_warehouse(warehouse: Warehouse, tests: Sequence[DataTest] = WAREHOUSE_
     """Test the stored marts, and the staging views over the stored raw layer."""
     models = Models(warehouse.read_raw, lambda name: warehouse.mart(name).read(), warehouse.current_merge)
     return run_tests(models.named, warehouse.report("violations"), tests)
+
+
+def _load_and_build_ahead(drop: CsvDrop, warehouse: Warehouse) -> list[LoadResult]:
+    """Load all sources. The facts do not wait for the customers, whose multi-line notes take further passes."""
+
+    def load(sources: Sequence[str]) -> list[LoadResult]:
+        results = load_folder(drop, warehouse, sources)
+        if "customers" not in sources:
+            build_ahead(warehouse, [source for source in sources if warehouse.raw(source).exists()])
+        return results
+
+    groups = [["customers"], [source for source in SOURCE_COLUMNS if source != "customers"]]
+    return [result for results in side_by_side(warehouse.spark, load, groups) for result in results]

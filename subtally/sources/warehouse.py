@@ -9,6 +9,17 @@ from subtally.sources.plain_tables import PlainTable
 from subtally.sources.raw import SOURCE_COLUMNS, landed_table, raw_location, read_raw
 from subtally.sources.tables import Table
 
+# The sources behind each table of the star schema. Any other mart counts as made from all of them.
+MART_SOURCES = {
+    "dim_customers": ("customers", "plans", "subscriptions", "payments"),
+    "dim_plans": ("plans",),
+    "dim_subscriptions": ("subscriptions",),
+    "payment_facts": ("subscriptions", "payments"),
+    "movement_facts": ("plans", "subscriptions", "subscription_events"),
+    "mrr_by_month": ("plans", "subscriptions", "subscription_events"),
+    "churn_by_tier": ("plans", "subscriptions", "subscription_events"),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -48,9 +59,10 @@ class Warehouse:
         """Names the present content of a raw table. A merged table begun from it notes this as `started_from`."""
         return str(self.raw(source).version() or StoragePath(self.spark, raw_location(self.data_dir, source)).stamp())
 
-    def raw_state(self) -> str:
-        """Names the raw layer with the exports merged into it. A mart built from it notes this as `built_from`."""
-        return " ".join(f"{self.source_state(source)}+{self.merged(source).version()}" for source in SOURCE_COLUMNS)
+    def raw_state(self, mart: str) -> str:
+        """Names a mart's sources with the exports merged into them. The built mart notes this as `built_from`."""
+        sources = MART_SOURCES.get(mart, SOURCE_COLUMNS)
+        return " ".join(f"{self.source_state(source)}+{self.merged(source).version()}" for source in sources)
 
     def current_merge(self, source: str) -> DataFrame | None:
         """The source's merged table, provided that no full load has superseded it."""
@@ -58,6 +70,10 @@ class Warehouse:
         return table.read() if table.notes().get("started_from") == self.source_state(source) else None
 
     def current_mart(self, name: str) -> DataFrame | None:
-        """The stored mart, provided that nothing has been loaded or merged since it was built."""
-        mart = self.mart(name)
-        return mart.read() if mart.exists() and mart.notes().get("built_from") == self.raw_state() else None
+        """The stored mart, provided that it is current."""
+        return self.mart(name).read() if self.is_current(name) else None
+
+    def is_current(self, mart: str) -> bool:
+        """Whether the mart is stored, and none of its sources has been loaded or merged since it was built."""
+        built_from = self.mart(mart).notes().get("built_from")
+        return built_from is not None and built_from == self.raw_state(mart)

@@ -102,14 +102,18 @@ def test_merged_exports_reach_the_marts_until_a_full_load_supersedes_them(spark,
     }
     weekly = CsvDrop(spark, deliver(tmp_path / "weekly", export, "_2023-07-03"))
     merge.apply_exports(merge.ALL_RULES, weekly, warehouse)
-    assert outdated_marts(warehouse) == list(STAR_SCHEMA)
+    assert set(STAR_SCHEMA) - set(outdated_marts(warehouse)) == {"dim_plans", "dim_subscriptions"}
     assert cash_of_first_customer() == 208 and warehouse.mart("payment_facts").read().count() == 6
     june = (date(2023, 6, 1), 0, 0, 0, 0, 15, -15, 12)
     assert rows_of(warehouse.mart("mrr_by_month").read())[-1] == june
     assert rows_of(restate_bridge(weekly, warehouse))[-1] == (*june, 1, -15)
 
+    rebuild(warehouse, resume=True)
+    movements_version = warehouse.mart("movement_facts").version()
     load_folder(CsvDrop(spark, deliver(tmp_path / "again", {"payments": EXAMPLE["payments"][:1]})), warehouse)
+    assert outdated_marts(warehouse) == ["dim_customers", "payment_facts"]
     assert cash_of_first_customer() == 15
+    assert warehouse.mart("movement_facts").version() == movements_version
 
 
 def marts_by_definition(messy_rows, through, folder):

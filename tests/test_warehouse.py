@@ -1,6 +1,7 @@
 """Loading, building, testing and refreshing a warehouse, with stops on the way."""
 
 import json
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from subtally import cli
 from subtally.models.graph import Models
 from subtally.plans import queries
-from subtally.plans.build import MARTS, VIEWS, OutdatedMartsError, build_marts, rebuild
+from subtally.plans.build import MARTS, STAR_SCHEMA, VIEWS, OutdatedMartsError, build_marts, rebuild
 from subtally.plans.load import load_folder
 from subtally.plans.refresh import refresh_warehouse
 from subtally.quality.consistency import mart_consistency
@@ -17,7 +18,7 @@ from subtally.quality.suite import DataQualityError, NotNull, Relationship, Uniq
 from subtally.sources.csv_files import CsvDrop, read_csv, write_csv
 from subtally.sources.raw import SOURCE_COLUMNS
 from subtally.sources.tables import Table
-from subtally.sources.warehouse import Warehouse
+from subtally.sources.warehouse import MART_SOURCES, Warehouse
 from tests.example import EXAMPLE
 from tests.support import (
     assert_matches_definition,
@@ -132,6 +133,21 @@ def test_a_build_stores_the_defined_marts_and_registers_the_views(spark, messy_d
         assert_matches_definition(spark.table(name), name, messy_dir)
 
 
+@pytest.mark.parametrize("mart", STAR_SCHEMA)
+def test_a_mart_declares_exactly_the_sources_that_it_reads(spark, mart):
+    raw = Mock(side_effect=models_of(spark, **EXAMPLE).raw)
+    Models(raw).named(mart)
+    assert {call.args[0] for call in raw.call_args_list} == set(MART_SOURCES[mart])
+
+
+def test_a_strict_refresh_builds_no_fact_if_a_customer_is_unreadable(spark, tmp_path, warehouse):
+    customers = [("1", "10/01/2023", "organic", "US", "1-10", "a@example.com")]
+    drop = CsvDrop(spark, deliver(tmp_path / "drop", EXAMPLE | {"customers": customers}))
+    with pytest.raises(DataQualityError, match="signup_date"):
+        refresh_warehouse(drop, warehouse, strict=True)
+    assert not any(warehouse.mart(name).exists() for name in STAR_SCHEMA)
+
+
 def test_a_strict_build_writes_nothing_if_a_value_is_unreadable(spark, warehouse):
     models = models_of(spark, **EXAMPLE | {"payments": [("8", "11", "12,50", "USD", "failed", "2023-01-10")]})
     with pytest.raises(DataQualityError, match="raw_payments.amount of record 8"):
