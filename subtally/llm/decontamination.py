@@ -3,6 +3,9 @@
 Both sides are reduced to templates, in which such values are typed placeholders, and windows of the templates are
 hash-joined. Windows at one offset between a document and an item form an alignment. It counts only if its slots
 are filled consistently: where the item says Tom twice, the document must not say Ann once and Bob once.
+
+A value may also change its length, as from Tom to Mary Ann or from 25 to twenty-five. So a text in which
+placeholders of one kind follow each other is read a second time, with each such run merged into one slot.
 """
 
 from collections.abc import Sequence
@@ -53,13 +56,14 @@ def find_items(
     tells whether any value was changed, and first_token is where the match begins in the document.
     """
     windows = pinned(_item_windows(benchmark, window))
-    counts = dict(collect_summary(windows.groupBy(F.size("item_values")).count(), window))
+    counts = dict(collect_summary(windows.groupBy(F.size("kinds")).count(), window))
     if sum(counts.values()) <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
 
     texts = _templated(docs.select(document_key().alias("document"), "text"), F.lit(True))
-    probes = _windows(texts, sorted(counts) or [window]).select("document", "start", "hash", "values")
-    hits = probes.join(windows, "hash")
+    widths = sorted(counts) or [window]
+    probes = _windows(texts, widths).select("document", "merged", "start", "hash", "values", "edges")
+    hits = probes.join(windows, "hash").where(F.coalesce(F.col("merged") == F.col("item_merged"), F.lit(True)))
     alignments = _alignments(hits.where(F.col("is_telling") | (F.col("values") == F.col("item_values"))))
 
     covered = alignments.where(F.col("consistency") >= min_consistency).withColumn("place", F.explode("places"))
@@ -125,17 +129,43 @@ def _templated(texts: DataFrame, with_names: Column) -> DataFrame:
     )
 
 
+def _readings(templated: DataFrame) -> DataFrame:
+    """Each template once with its runs apart and once `merged`. `bounds` has the first token of each part, and the end.
+
+    A text without runs reads the same either way. It is read once, and `merged` is null.
+    """
+
+    def is_bound(at: Column) -> Column:
+        kind = F.get("template", at)
+        return ~(kind.eqNullSafe(F.get("template", at - 1)) & kind.isin(NUMBER, NAME, UNIT))
+
+    tokens = F.sequence(F.lit(0), F.size("template"))
+    return (
+        templated.withColumn("readings", F.array(tokens, F.filter(tokens, is_bound)))
+        .withColumn("has_runs", F.size(F.col("readings")[1]) < F.size(F.col("readings")[0]))
+        .select("*", F.posexplode(F.slice("readings", 1, F.col("has_runs").cast("int") + 1)).alias("merged", "bounds"))
+        .withColumn("merged", F.when(F.col("has_runs"), F.col("merged") == 1))
+        .drop("readings", "has_runs")
+    )
+
+
 def _windows(templated: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add the `start`, `width`, template `hash` and `values` of every window of each of the widths."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - min(widths), F.lit(0)))
-    tokens = [F.get("template", F.col("start") + place) for place in range(max(widths))]
-    hashes = [F.when(F.col("width") == width, F.xxhash64(*tokens[:width])) for width in widths]
+    """Every window of each of the widths, in each reading.
+
+    `start` and `width` count parts of the template. `values` are the window's words, and `edges` its parts' bounds.
+    """
+    start, width, n_parts = F.col("start"), F.col("width"), F.size("bounds") - 1
+    parts = [F.get("template", F.get("bounds", start + place)) for place in range(max(widths))]
+    hashes = [F.when(width == size, F.xxhash64(*parts[:size])) for size in widths]
+    first, end = F.get("bounds", start), F.get("bounds", start + width)
     return (
-        templated.withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("start", F.explode(starts))
-        .where(F.col("start") + F.col("width") <= F.size("template"))
+        _readings(templated)
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(n_parts - min(widths), F.lit(0)))))
+        .where(start + width <= n_parts)
         .withColumn("hash", F.coalesce(*hashes, F.lit(0)))
-        .withColumn("values", F.slice("words", F.col("start") + 1, F.col("width")))
+        .withColumn("values", F.slice("words", first + 1, end - first))
+        .withColumn("edges", F.slice("bounds", start + 1, width + 1))
     )
 
 
@@ -145,15 +175,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         "item_id", "text", F.xxhash64("text").alias("text_hash"), F.explode(F.lit([True, False])).alias("with_names")
     )
     windows = _windows(_templated(readings, F.col("with_names")), range(min(MIN_ITEM_TOKENS, window), window + 1))
-    kinds = F.slice("template", F.col("start") + 1, F.col("width"))
+    kinds = F.transform(F.slice("edges", 1, F.col("width")), lambda at: F.get("template", at))
     fixed_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     return (
-        windows.where(F.col("width") == F.least(F.size("template"), F.lit(window)))
+        windows.where(F.col("width") == F.least(F.size("bounds") - 1, F.lit(window)))
         .select(
             "hash",
             F.struct("item_id", "text_hash", F.size("template").alias("n_tokens")).alias("item"),
-            F.col("start").alias("item_start"),
-            F.col("values").alias("item_values"),
+            *(F.col(name).alias(f"item_{name}") for name in ("merged", "start", "values", "edges")),
             kinds.alias("kinds"),
             (fixed_words >= MIN_FIXED_WORDS).alias("is_telling"),
         )
@@ -164,21 +193,52 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _alignments(hits: DataFrame) -> DataFrame:
     """The item's `places` that match at each offset, and how consistently their slots are filled.
 
-    An alignment holds at most two entries per token of the item, however long or repetitive the document is.
+    An alignment holds at most two entries per token of the item, however long or repetitive the document is. One
+    with merged runs counts only if a value inside the item changed its length; the finer reading judges all others.
     """
-    pairs = F.arrays_zip(F.col("kinds").alias("kind"), F.col("item_values").alias("old"), F.col("values").alias("new"))
-    tokens = hits.select("document", "item", "start", "item_start", F.posexplode(pairs).alias("step", "pair"))
-    aligned = tokens.groupBy("document", "item", F.col("start") - F.col("item_start")).agg(
-        F.min("start").alias("first_token"),
-        F.collect_set(F.col("item_start") + F.col("step")).alias("places"),
-        F.collect_set(F.when(F.col("pair.kind").isin(NUMBER, NAME, UNIT), F.col("pair"))).alias("slots"),
+
+    def span(edges: str) -> tuple[Column, Column]:
+        return F.get(edges, F.col("step")), F.get(edges, F.col("step") + 1)
+
+    def filling(values: str, edges: str) -> Column:
+        first, end = span(edges)
+        return F.slice(values, first - F.get(edges, 0) + 1, end - first)
+
+    first, end = span("item_edges")
+    parts = hits.select("*", F.posexplode("kinds").alias("step", "kind")).withColumns(
+        {
+            "merged": F.coalesce("merged", "item_merged", F.lit(False)),
+            "old": filling("item_values", "item_edges"),
+            "new": filling("values", "edges"),
+            "is_inner": (first > 0) & (end < F.col("item.n_tokens")),
+        }
+    )
+    slot = F.when(F.col("kind").isin(NUMBER, NAME, UNIT), F.struct("kind", "old", "new"))
+    may_overrun = F.col("merged") & ~F.col("is_inner")
+    aligned = parts.groupBy("document", "item", "merged", F.col("start") - F.col("item_start")).agg(
+        F.min(F.get("edges", 0)).alias("first_token"),
+        F.flatten(F.collect_set(F.sequence(first, end - 1))).alias("places"),
+        F.collect_set(F.when(~may_overrun, slot)).alias("slots"),
+        F.collect_set(F.when(may_overrun, slot)).alias("outer_slots"),
+        F.bool_or(F.col("is_inner") & (F.size("old") != F.size("new"))).alias("is_resized"),
     )
     one_to_one = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
-    return aligned.select(
-        "document",
-        "item",
-        "first_token",
-        "places",
-        F.coalesce(F.try_divide(one_to_one, F.size("slots")), F.lit(1.0)).alias("consistency"),
-        F.exists("slots", lambda slot: slot["old"] != slot["new"]).alias("is_changed"),
+    return (
+        aligned.where(~F.col("merged") | F.col("is_resized"))
+        .withColumn("slots", F.concat("slots", F.filter("outer_slots", lambda outer: ~_repeats_a_slot(outer))))
+        .select(
+            "document",
+            "item",
+            "first_token",
+            "places",
+            F.coalesce(F.try_divide(one_to_one, F.size("slots")), F.lit(1.0)).alias("consistency"),
+            F.exists("slots", lambda slot: slot["old"] != slot["new"]).alias("is_changed"),
+        )
+    )
+
+
+def _repeats_a_slot(outer: Column) -> Column:
+    """Whether a run at an end of the item agrees with an inner slot but for words beyond, as in "Task: Mary Ann"."""
+    return F.exists(
+        "slots", lambda slot: (slot["old"] == outer["old"]) & (F.size(F.array_except(slot["new"], outer["new"])) == 0)
     )

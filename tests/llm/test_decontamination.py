@@ -12,6 +12,7 @@ from tests.support import rows_of
 # The questions are made up for the tests.
 QUESTION = "{} walks {} {} to the lake and then {} walks {} {} back. How far has {} walked when {} gets home?"
 ORIGINAL = QUESTION.format("Tom", 3, "miles", "Tom", 4, "miles", "Tom", "Tom")
+LENGTHENED = QUESTION.format("Mary Ann", "twenty-five", "km", "Mary Ann", "1 1/2", "km", "Mary Ann", "Mary Ann")
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "Why do cats purr so?"), (3, "12 + 7 + 5 = 24"), (4, "Yes."), (None, None)]
 
 
@@ -42,6 +43,38 @@ def test_copies_are_caught_and_lookalikes_are_not(spark, benchmark, large_data_p
     assert [row[1:] for row in flagged] == [case[1:] for case in cases]
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1_000])
+def test_values_may_change_their_length(spark, benchmark, large_data_plans, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
+    strangers = QUESTION.format("Mary Ann", 3, "kg", "Bob Lee", 3, "hours", "Cid Ray", "Dee Dee")
+    docs = documents(spark, [(1, LENGTHENED), (2, f"see 1 2 3 Task: {LENGTHENED}"), (3, strangers)])
+    found = find_items(docs, benchmark)
+    assert rows_of(found.select("document.doc_id", *found.columns[1:])) == [
+        (1, 1, 23, 1.0, True, 0),
+        (2, 1, 23, 1.0, True, 4),
+    ]
+
+
+def test_an_item_with_long_values_is_found_shortened_and_unchanged(spark):
+    docs = documents(spark, [(1, ORIGINAL), (2, LENGTHENED), (3, f"Task: {LENGTHENED}"), (4, LENGTHENED.upper())])
+    found = find_items(docs, small_frame(spark, [(5, LENGTHENED)], "item_id long, text string"))
+    assert rows_of(found.select("document.doc_id", *found.columns[2:])) == [
+        (1, 30, 1.0, True, 0),
+        (2, 30, 1.0, False, 0),
+        (3, 30, 1.0, False, 1),
+        (4, 30, 1.0, False, 0),
+    ]
+
+
+def test_a_name_that_runs_into_the_text_before_must_still_agree(spark):
+    # The riddle is made up for the test.
+    riddle = "{} hid the key where only {} would ever think to look"
+    cases = [(1, "Mary Ann", "Mary Ann"), (2, "Bob Lee", "Mary Ann")]
+    docs = documents(spark, [(doc_id, f"Riddle: {riddle.format(*names)}") for doc_id, *names in cases])
+    items = small_frame(spark, [(6, riddle.format("Tom", "Tom"))], "item_id long, text string")
+    assert rows_of(flag_contaminated(docs, items), "doc_id", "contaminated") == [(1, True), (2, False)]
+
+
 def test_a_finding_says_which_item_and_where(spark, benchmark):
     found = find_items(documents(spark, [(8, f"Here is one: {ORIGINAL} Again: {ORIGINAL}")]), benchmark)
     assert rows_of(found.select("document.doc_id", *found.columns[1:])) == [(8, 1, 23, 1.0, False, 3)]
