@@ -10,7 +10,8 @@
    the pairs there, their sets decide, and only a spanning forest of the links comes out.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
@@ -31,6 +32,8 @@ from subtally.sources.scratch import pinned
 # What a task holds at once: block keys while packing them, and the shingles behind one bucket of keys.
 _PACKED_KEYS = 1_000_000
 _BUCKET_SHINGLES = 2_000_000
+# Beyond this many buckets, a task works through several, one after the other.
+_MAX_TASKS = 100_000
 # A document weighs this much more than its shingles, which bounds the number of tiny documents in a tile too.
 _DOCUMENT_WEIGHT = 128
 
@@ -117,12 +120,13 @@ def _shared_blocks(texts: DataFrame, sketcher: ParitySketcher, buckets: int) ->
             yield from _packets(batch, buckets)
 
     packets = map_rows(texts, pack, "bucket int, names binary, owners binary, known binary")
-    by_bucket = packets.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
+    tasks = min(buckets, _MAX_TASKS)
+    by_bucket = packets.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
     return map_to_columns(by_bucket, _repeats, "doc_id long, block long")
 
 
 def _packets(sketches: Sequence[tuple[int, np.ndarray]], buckets: int) -> Iterator[tuple]:
-    """One row per bucket for a batch of (doc_id, block keys).
+    """One row per occupied bucket for a batch of (doc_id, block keys).
 
     A block that repeats within the batch goes to its bucket once, without an owner, after the owned ones. Its
     holders are `known` to share it and are dealt evenly over all buckets, so a hot block burdens no single task.
@@ -133,19 +137,21 @@ def _packets(sketches: Sequence[tuple[int, np.ndarray]], buckets: int) -> Iterat
     holdings = np.column_stack([np.repeat(doc_ids, [len(own) for own in key_sets]), blocks])
     repeats = _is_repeated(blocks)
 
-    single, repeated = holdings[~repeats], np.unique(blocks[repeats])
+    single, repeated, shared = holdings[~repeats], np.unique(blocks[repeats]), holdings[repeats]
     single = single[np.argsort(single[:, 1] >> 32, kind="stable")]
-    ends = np.arange(1, buckets)
-    shares = zip(
-        np.split(single, np.searchsorted(single[:, 1] >> 32, ends)),
-        np.split(repeated, np.searchsorted(repeated >> 32, ends)),
-        np.array_split(holdings[repeats], buckets),
-        strict=True,
-    )
-    for bucket, (owned, unowned, known) in enumerate(shares):
-        if len(owned) or len(unowned) or len(known):
-            names = np.concatenate([owned[:, 1], unowned]).astype(np.uint32)
-            yield bucket, names.tobytes(), owned[:, 0].tobytes(), known.tobytes()
+    owned, unowned = _by_bucket(single, single[:, 1] >> 32), _by_bucket(repeated, repeated >> 32)
+    # Each batch begins dealing at another bucket, as it may have fewer holders than there are buckets.
+    hands = np.array_split(shared, min(buckets, len(shared))) if len(shared) else []
+    known = {bucket % buckets: hand for bucket, hand in enumerate(hands, int(keys.sum()))}
+    for bucket in sorted({*owned, *unowned, *known}):
+        names = np.concatenate([owned[bucket][:, 1], unowned[bucket]]).astype(np.uint32)
+        yield bucket, names.tobytes(), owned[bucket][:, 0].tobytes(), known.get(bucket, shared[:0]).tobytes()
+
+
+def _by_bucket(rows: np.ndarray, buckets: np.ndarray) -> Mapping[int, np.ndarray]:
+    """The rows of each of their sorted `buckets`; none for any other."""
+    starts = run_starts(buckets)
+    return defaultdict(lambda: rows[:0], zip(buckets[starts].tolist(), np.split(rows, starts)[1:], strict=True))
 
 
 def _repeats(packets: Rows) -> Iterator[Sequence[np.ndarray]]:

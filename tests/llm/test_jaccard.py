@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from subtally.llm import queries
+from subtally.llm import jaccard, queries
 from subtally.llm.jaccard import drop_near_duplicates, jaccard_components
 from subtally.llm.parity import ParitySketcher, fold
 from tests.llm.corpus import documents, edited, prose
@@ -48,7 +49,8 @@ def test_components_equal_brute_force_when_groups_span_many_tiles(spark, large_d
     assert rows_of(jaccard_components(documents(spark, rows), chunk_shingles=2_000)) == brute_force(rows)
 
 
-def test_other_shingle_widths_and_thresholds(spark):
+def test_other_shingle_widths_and_thresholds_with_several_buckets_per_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_MAX_TASKS", 3)
     rows = borderline_corpus()
     assert rows_of(jaccard_components(documents(spark, rows), words=3, percent=60)) == brute_force(rows, 3, 60)
 
@@ -73,6 +75,18 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept) == [(None, "a b", "w"), (2, "A B", "y"), (4, None, None), (5, None, "z")]
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 10_000_000])
+def test_shared_blocks_are_found_however_many_buckets_there_are(buckets):
+    keys = np.random.default_rng(3).integers(0, 2**64, 8, np.uint64)
+    batches = [[(1, keys[[0, 1, 2]]), (2, keys[[2, 3]])], [(3, keys[[1, 4]])], [(4, keys[[2, 5]]), (5, keys[[6, 7]])]]
+    packets = sorted(packet for batch in batches for packet in jaccard._packets(batch, buckets))
+    holders = defaultdict(list)
+    for doc_ids, blocks in jaccard._repeats(packets):
+        for doc_id, block in zip(doc_ids.tolist(), blocks.tolist(), strict=True):
+            holders[block].append(doc_id)
+    assert sorted(map(sorted, holders.values())) == [[1, 2, 4], [1, 3]]
+
+
 hash_sets = st.sets(st.integers(0, 2**64 - 1), max_size=60)
 
 
