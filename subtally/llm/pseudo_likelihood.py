@@ -1,11 +1,13 @@
 """Scoring documents by masked pseudo-likelihood: the sum of log P(word | words on both sides) over all their words.
 
-The most frequent words are symbols of their own to the window network. All others share symbols by hash, and a
-word's probability within its symbol is its share of the exact corpus counts, so no word is ever "unknown".
+Every word that occurs often enough to learn from is a symbol of its own to the window network, however many such words
+there are. Rarer ones share symbols by hash, and a word's probability within its symbol is its share of the exact corpus
+counts, so no word is ever "unknown".
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from subtally.llm.hashing import word_hashes
 from subtally.llm.rows import document_key, hash_fraction
-from subtally.llm.tasks import Rows, in_batches, map_rows, map_to_columns, sum_vectors
-from subtally.llm.window_network import EDGE, PARAMETERS, REACH, SYMBOLS, WindowNetwork, initial_parameters
+from subtally.llm.tasks import Rows, in_batches, map_rows, map_to_columns
+from subtally.llm.window_network import EDGE, REACH, SYMBOLS, WIDTH, WindowNetwork, initial_parameters
 from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 
@@ -25,15 +27,20 @@ AVERAGING_POINTS = (0.03, 0.15, 0.5, 1.0)
 
 _TEXT_BYTES = 2_000_000
 _MINIBATCH = 2_048
+_BLOCK_ROWS = 1_024
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that tasks carry, most frequent first, and how often each symbol occurs in the whole corpus."""
+    """The words that tasks carry, most frequent first, and how often each symbol occurs in the whole corpus.
+
+    The first `n_own` words have symbols of their own.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     symbol_counts: np.ndarray
+    n_own: int
 
 
 @dataclass(frozen=True)
@@ -46,23 +53,25 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, epochs: int = 1, learning_rate: float = 0.01, carried_words: int = 2_000_000
+    docs: DataFrame, epochs: int = 1, learning_rate: float = 0.01, carried_words: int = 2_000_000, min_count: int = 5
 ) -> MaskedModel:
     """Count and learn from every word of `text`. Words are parted by white space, and A-Z count as a-z.
 
-    Each task trains on its own documents, and the networks are averaged at the `AVERAGING_POINTS`, so the last digits
-    of a score depend on the partitioning. Tasks carry the counts of words that make up at least one in
-    `carried_words` of the corpus, which bounds their number; all others are joined. An empty corpus gives a model to
-    which all symbols are equally likely.
+    Each word that occurs `min_count` times or more gets its own embedding and output, so the network, which every task
+    holds, grows with the vocabulary. Of the rarer words, tasks carry the counts of those that make up at least
+    one in `carried_words` of the corpus; all others are joined.
+
+    Each task trains on its own documents, and the networks are averaged at the `AVERAGING_POINTS`, so scores depend a
+    little on the partitioning. An empty corpus gives a model to which all symbols are equally likely.
     """
     texts = docs.select(F.col("text").cast("binary"), hash_fraction("doc_id").alias("turn"))
     word_counts = pinned(_word_counts(texts.select("text")))
-    vocabulary = _vocabulary(word_counts, carried_words)
+    vocabulary = _vocabulary(word_counts, carried_words, min_count)
     parameters = initial_parameters(vocabulary.symbol_counts)
     turns = list(zip((0.0, *AVERAGING_POINTS), AVERAGING_POINTS, strict=False)) * epochs
     for done, (start, end) in enumerate(turns):
         share = texts.where((F.col("turn") >= start) & (F.col("turn") < end)).select("text")
-        parameters = _train_and_average(share, vocabulary, parameters, learning_rate * (1 - done / len(turns)))
+        _train_and_average(share, vocabulary, parameters, learning_rate * (1 - done / len(turns)))
     return MaskedModel(parameters, vocabulary, word_counts)
 
 
@@ -72,14 +81,15 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Logarithms are natural. A text without words, or a null one, has log_likelihood 0 and a null pseudo_perplexity. A
     word that the model never saw counts as seen once. Rows with null or repeated ids are each scored on their own.
     """
-    parameters, vocabulary = model.parameters, model.vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast((model.parameters, model.vocabulary))
 
     def score(rows: Rows) -> Iterator[tuple]:
-        network, index = WindowNetwork(parameters), pd.Index(vocabulary.words)
+        parameters, vocabulary = shared.value
+        network, index, totals = WindowNetwork(parameters), pd.Index(vocabulary.words), vocabulary.symbol_counts
         log_counts = np.log(np.append(vocabulary.counts, 1))
-        log_totals = np.log(np.maximum(vocabulary.symbol_counts + (np.arange(SYMBOLS) < SHARED_SYMBOLS), 1))
+        log_totals = np.log(np.maximum(totals + (np.arange(len(totals)) < SHARED_SYMBOLS), 1))
         for batch in in_batches(rows, _text_bytes, _TEXT_BYTES):
-            stream = _Stream([text for text, *_ in batch], index)
+            stream = _Stream([text for text, *_ in batch], index, vocabulary.n_own)
             terms = log_counts[stream.ranks] - log_totals[stream.symbols[stream.positions]]
             for at in range(0, len(terms), _MINIBATCH):
                 span = slice(at, at + _MINIBATCH)
@@ -91,6 +101,7 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     key_type = f"struct<doc_id: {dict(docs.select('doc_id').toDF('id').dtypes)['id']}, text_hash: long>"
     schema = f"document {key_type}, n_tokens long, partial double, rare array<long>"
     scored = pinned(map_rows(docs.select(F.col("text").cast("binary"), document_key()), score, schema))
+    shared.destroy()
 
     rare = scored.dropDuplicates(["document"]).select("document", F.explode("rare").alias("word"))
     repeated = model.word_counts.where(F.col("count") > 1)
@@ -112,15 +123,15 @@ class _Stream:
     and `spans` has each text's slice of them.
     """
 
-    def __init__(self, texts: Sequence[bytes | None], vocabulary: pd.Index):
+    def __init__(self, texts: Sequence[bytes | None], vocabulary: pd.Index, n_own: int):
         hashes = [word_hashes(text) for text in texts]
         lengths = [len(words) for words in hashes]
         self.spans = [slice(end - n, end) for n, end in zip(lengths, np.cumsum(lengths).tolist(), strict=True)]
         self.words = np.concatenate(hashes).view(np.int64)
         self.ranks = vocabulary.get_indexer(self.words)
         self.positions = np.arange(len(self.words)) + REACH * np.repeat(np.arange(1, len(texts) + 1), lengths)
-        self.symbols = np.full(len(self.words) + REACH * (len(texts) + 1), EDGE, np.int16)
-        has_own = (self.ranks >= 0) & (self.ranks < SYMBOLS - SHARED_SYMBOLS)
+        self.symbols = np.full(len(self.words) + REACH * (len(texts) + 1), EDGE, np.int32)
+        has_own = (self.ranks >= 0) & (self.ranks < n_own)
         self.symbols[self.positions] = np.where(has_own, SHARED_SYMBOLS + self.ranks, self.words & (SHARED_SYMBOLS - 1))
 
 
@@ -136,33 +147,67 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return map_to_columns(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _vocabulary(word_counts: DataFrame, carried_words: int) -> Vocabulary:
-    symbol_counts = np.zeros(SYMBOLS, np.int64)
+def _vocabulary(word_counts: DataFrame, carried_words: int, min_count: int) -> Vocabulary:
+    shared = np.zeros(SHARED_SYMBOLS, np.int64)
     for symbol, count in word_counts.groupBy(F.pmod("word", F.lit(SHARED_SYMBOLS))).sum("count").collect():
-        symbol_counts[symbol] = count
+        shared[symbol] = count
 
-    frequent = word_counts.where(F.col("count") >= int(symbol_counts.sum()) / carried_words).toArrow()
+    frequent = word_counts.where(F.col("count") >= min(min_count, int(shared.sum()) / carried_words)).toArrow()
     words, counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
     order = np.lexsort((words, -counts))
-    own = order[: SYMBOLS - SHARED_SYMBOLS]
-    np.subtract.at(symbol_counts, words[own] % SHARED_SYMBOLS, counts[own])
-    symbol_counts[SHARED_SYMBOLS : SHARED_SYMBOLS + len(own)] = counts[own]
-    return Vocabulary(words[order], counts[order], symbol_counts)
+    own = order[: np.count_nonzero(counts >= min_count)]
+    np.subtract.at(shared, words[own] % SHARED_SYMBOLS, counts[own])
+    unused = np.zeros(max(SYMBOLS - SHARED_SYMBOLS - len(own), 0), np.int64)
+    return Vocabulary(words[order], counts[order], np.concatenate([shared, counts[own], unused]), len(own))
 
 
-def _train_and_average(texts: DataFrame, vocabulary: Vocabulary, parameters: np.ndarray, rate: float) -> np.ndarray:
-    """One pass over the texts from the given parameters. Each task's result weighs as much as its words."""
-    own_words = vocabulary.words[: SYMBOLS - SHARED_SYMBOLS]
+def _train_and_average(texts: DataFrame, vocabulary: Vocabulary, parameters: np.ndarray, rate: float) -> None:
+    """Advance the parameters by one pass over the texts.
 
-    def train(rows: Rows) -> np.ndarray:
-        network, index, random, seen = WindowNetwork(parameters), pd.Index(own_words), np.random.default_rng(0), 0
+    One network is trained per core. Each returns the changes to just the rows that it used, which weigh as much as they
+    were used. So what one task learns of a rare word is not diluted by the tasks that never met it.
+    """
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((parameters, vocabulary.words[: vocabulary.n_own]))
+
+    def train(rows: Rows) -> Iterator[tuple]:
+        start, own_words = shared.value
+        network, index, random = WindowNetwork(start.copy()), pd.Index(own_words), np.random.default_rng(0)
         for batch in in_batches(rows, _text_bytes, _TEXT_BYTES):
-            stream = _Stream([text for (text,) in batch], index)
+            stream = _Stream([text for (text,) in batch], index, len(index))
             positions = random.permutation(stream.positions)
             for at in range(0, len(positions), _MINIBATCH):
                 network.learn(stream.symbols, positions[at : at + _MINIBATCH], rate)
-            seen += len(positions)
-        return np.append(network.parameters.astype(np.float64), 1) * seen
-
-    weighted = sum_vectors(texts, train, PARAMETERS + 1)
-    return (weighted[:-1] / weighted[-1]).astype(np.float32) if weighted[-1] else parameters
+        for first in range(0, len(network.rows), _BLOCK_ROWS):
+            if len(used := first + np.flatnonzero(network.uses[first : first + _BLOCK_ROWS])):
+                changes = network.rows[used] - start.reshape(-1, WIDTH)[used]
+                yield first, network.uses[used].astype(np.float32).tobytes(), *_packed(used - first, changes)
+
+    layout = "places binary, changes binary"
+    blocks = map_rows(texts.coalesce(context.defaultParallelism), train, f"first long, uses binary, {layout}")
+    gathered = blocks.repartition("first").sortWithinPartitions("first")
+    for first, *block in map_rows(gathered, _average_blocks, f"first long, {layout}").collect():
+        places, changes = _unpacked(*block)
+        parameters.reshape(-1, WIDTH)[first + places] += changes
+    shared.destroy(blocking=True)
+
+
+def _average_blocks(blocks: Rows) -> Iterator[tuple]:
+    for first, versions in groupby(blocks, lambda block: block[0]):
+        sums, totals = np.zeros((_BLOCK_ROWS, WIDTH)), np.zeros((_BLOCK_ROWS, 1))
+        for _, uses, *block in versions:
+            (places, changes), weights = _unpacked(*block), np.frombuffer(uses, np.float32)[:, None]
+            sums[places] += weights * changes
+            totals[places] += weights
+        places = np.flatnonzero(totals)
+        yield first, *_packed(places, sums[places] / totals[places])
+
+
+def _packed(places: np.ndarray, changes: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending places in a block as a bitmap, and their rows' changes, for which half precision is ample."""
+    return np.packbits(np.bincount(places)).tobytes(), changes.astype(np.float16).tobytes()
+
+
+def _unpacked(places: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    bitmap = np.unpackbits(np.frombuffer(places, np.uint8))
+    return np.flatnonzero(bitmap), np.frombuffer(changes, np.float16).reshape(-1, WIDTH)

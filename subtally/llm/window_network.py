@@ -1,7 +1,8 @@
 """A small network that predicts a masked symbol from the symbols on both sides of it.
 
-The neighbours' embeddings feed one tanh layer. The output is a softmax over groups of symbols times a softmax within
-the group, which is exactly normalised at the cost of two small layers instead of one large one.
+The neighbours' embeddings feed one tanh layer. The output is a tree: a softmax over groups, a softmax over the
+group's classes, and binary forks down to the symbol. It is exactly normalised, every symbol has an embedding and a
+leaf of its own, and the cost of a prediction grows only with the logarithm of the number of symbols.
 """
 
 from collections.abc import Iterator
@@ -10,85 +11,135 @@ import numpy as np
 
 REACH = 2
 GROUPS = 32
-SYMBOLS = GROUPS * GROUPS
+CLASSES = GROUPS * GROUPS
 # Stands beyond both ends of a text. It is seen but never predicted.
-EDGE = SYMBOLS
+EDGE = -1
+# Parameters come in rows of this many: the layers that all symbols use, then one per embedding, then one per fork.
+WIDTH = 8
 
-_EMBEDDING, _HIDDEN = 8, 24
+_HIDDEN = 24
 _OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
-_SHAPES = ((SYMBOLS + 1, _EMBEDDING), (_HIDDEN, 2 * REACH * _EMBEDDING), (GROUPS, _HIDDEN), (GROUPS, GROUPS, _HIDDEN))
+_SHAPES = ((_HIDDEN, 2 * REACH * WIDTH), (GROUPS, _HIDDEN), (GROUPS, GROUPS, _HIDDEN))
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
-PARAMETERS = int(_ENDS[-1])
+_DENSE = int(_ENDS[-1])
+_FIRST_EMBEDDING = _DENSE // WIDTH - EDGE
+
+# The size of the smallest network, which has one symbol per class. Each further symbol adds an embedding and a fork.
+SYMBOLS = CLASSES
+PARAMETERS = (_FIRST_EMBEDDING + SYMBOLS) * WIDTH
 
 
 def initial_parameters(symbol_counts: np.ndarray) -> np.ndarray:
-    """Parameters under which the network predicts each symbol by its frequency alone."""
-    parameters, random = np.zeros(PARAMETERS, np.float32), np.random.default_rng(0)
-    embedding, hidden, groups, members = _layers(parameters)
-    embedding[:] = random.normal(0, 0.3, embedding.shape)
+    """Parameters under which the network predicts each of `SYMBOLS` or more symbols by its frequency alone."""
+    size, random = len(symbol_counts), np.random.default_rng(0)
+    parameters, tree = np.zeros(PARAMETERS + 2 * WIDTH * (size - SYMBOLS), np.float32), _Tree(size)
+    rows, (hidden, groups, members) = parameters.reshape(-1, WIDTH), _layers(parameters)
+    rows[_FIRST_EMBEDDING + EDGE : tree.first_fork] = 0.3 * random.standard_normal((size + 1, WIDTH), np.float32)
     hidden[:] = random.normal(0, hidden.shape[1] ** -0.5, hidden.shape)
-    counts = symbol_counts.reshape(GROUPS, GROUPS) + 0.01
+    counts = np.bincount(tree.classes, symbol_counts + 0.01).reshape(GROUPS, GROUPS)
     groups[:, 0] = np.log(counts.sum(axis=1) / counts.sum())
     members[:, :, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    rows[tree.first_fork :, 0] = tree.log_odds(symbol_counts + 0.01)
     return parameters
 
 
 class WindowNetwork:
-    """The network over its own copy of the parameters, with the state of the Adam optimiser.
+    """The network over the given parameters, which `learn` changes in place. Their number tells that of the symbols.
 
     Activations have one column per masked position, and the first hidden unit is a constant that carries the biases.
+    Forks read the first `WIDTH` hidden units. `uses` counts the examples that each of the `rows` has learned from.
     """
 
     def __init__(self, parameters: np.ndarray):
-        self.parameters = parameters.copy()
-        self._embedding, self._hidden, self._groups, self._members = _layers(self.parameters)
-        self._mean, self._square, self._steps = np.zeros_like(parameters), np.zeros_like(parameters), 0
+        self.parameters, self.rows = parameters, parameters.reshape(-1, WIDTH)
+        self.uses = np.zeros(len(self.rows), np.int64)
+        self._tree = _Tree(SYMBOLS + (len(parameters) - PARAMETERS) // (2 * WIDTH))
+        self._hidden, self._groups, self._members = _layers(parameters)
+        (self._mean, self._square), self._steps = np.zeros((2, _DENSE), parameters.dtype), 0
+        self._row_square, self._slots = np.zeros(len(self.rows), parameters.dtype), np.zeros(len(self.rows), np.int32)
 
     def log_probabilities(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural log probability of the symbol at each position, given its neighbours."""
-        batch = _Batch(symbols, positions)
-        logits = self._forward(batch)[-1]
+        batch = _Batch(symbols, positions, self._tree)
+        _, hidden, logits = self._forward(batch)
         chosen = logits.ravel()[batch.targets]
+        of_class = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+        odds = self._forks(batch, hidden)[-1]
+        of_turns = np.minimum(odds, 0) - np.log1p(np.exp(-abs(odds)))
         result = np.empty(len(positions))
-        result[batch.order] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+        result[batch.order] = of_class + np.bincount(batch.owners, of_turns, len(positions))
         return result
 
     def gradient(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The gradient of the negative sum of `log_probabilities`."""
-        batch = _Batch(symbols, positions)
+        dense, rows, _, of_rows = self._sparse_gradient(symbols, positions)
+        gradient = np.zeros_like(self.parameters)
+        gradient[:_DENSE], gradient.reshape(-1, WIDTH)[rows] = dense, of_rows.T
+        return gradient
+
+    def learn(self, symbols: np.ndarray, positions: np.ndarray, rate: float) -> None:
+        """Take one step on the positions: of Adam in the layers, of RMSProp in just the embeddings and forks used."""
+        gradient, rows, uses, of_rows = self._sparse_gradient(symbols, positions)
+        # A row's first steps are the largest, which suits rare symbols. The constant damps steps on little evidence.
+        square = 0.99 * self._row_square[rows] + 0.01 / WIDTH * np.einsum("ij,ij->j", of_rows, of_rows)
+        of_rows *= rate / np.sqrt(square + 0.01)
+        self._row_square[rows] = square
+        self.rows[rows] = self.rows.take(rows, axis=0) - of_rows.T
+        self.uses[rows] += uses
+        self.uses[: _DENSE // WIDTH] += len(positions)
+
+        self._steps += 1
+        # The tiny constants keep unused parameters' moments out of the slow subnormal range.
+        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
+        self._square += 0.01 * (gradient * gradient + 1e-20 - self._square)
+        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.parameters[:_DENSE] -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+
+    def _sparse_gradient(self, symbols: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The layers' gradient, then the other rows that were used, how often, and a column of gradient for each."""
+        batch = _Batch(symbols, positions, self._tree)
         inputs, hidden, errors = self._forward(batch)
         np.exp(errors, out=errors)
         errors *= 1 / errors.sum(axis=1, keepdims=True)
         errors.ravel()[batch.targets] -= 1
 
-        gradient = np.zeros_like(self.parameters)
-        of_embedding, of_hidden, of_groups, of_members = _layers(gradient)
+        dense = np.zeros(_DENSE, hidden.dtype)
+        of_hidden, of_groups, of_members = _layers(dense)
         of_groups[:] = errors[0] @ hidden.T
         back = self._groups.T @ errors[0]
         for group, span in batch.spans():
             of_members[group] = errors[1, :, span] @ hidden[:, span].T
             back[:, span] += self._members[group].T @ errors[1, :, span]
+        weights, features, odds = self._forks(batch, hidden)
+        misses = batch.turns * (np.tanh(odds / 2) - 1) / 2
+        for unit in range(1, WIDTH):
+            back[unit] += np.bincount(batch.owners, weights[:, unit] * misses, len(positions))
         back *= 1 - hidden * hidden
         of_hidden[:] = back @ inputs
-        by_dimension = (self._hidden.T @ back).reshape(len(_OFFSETS), _EMBEDDING, -1).swapaxes(0, 1)
-        neighbours = batch.neighbours.T.ravel()
-        for dimension, values in enumerate(by_dimension):
-            of_embedding[:, dimension] = np.bincount(neighbours, values.ravel(), SYMBOLS + 1)
-        return gradient
 
-    def learn(self, symbols: np.ndarray, positions: np.ndarray, rate: float) -> None:
-        """Take one step of Adam on the positions."""
-        gradient = self.gradient(symbols, positions)
-        self._steps += 1
-        # The tiny constants keep unused parameters' moments out of the slow subnormal range.
-        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
-        self._square += 0.01 * (gradient * gradient + 1e-20 - self._square)
-        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        of_inputs = (self._hidden.T @ back).reshape(len(_OFFSETS), WIDTH, -1)
+        rows, places = self._distinct(np.concatenate([*batch.neighbours.T, batch.forks]))
+        of_rows = np.empty((WIDTH, len(rows)), hidden.dtype)
+        for unit in range(WIDTH):
+            values = np.concatenate([*of_inputs[:, unit], features[:, unit] * misses], dtype=np.float64)
+            of_rows[unit] = np.bincount(places, values)
+        return dense, rows, np.bincount(places), of_rows
+
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows and each row's place among them, found without sorting."""
+        self._slots[rows] = places = np.arange(len(rows), dtype=np.int32)
+        distinct = rows.compress(self._slots.take(rows) == places)
+        self._slots[distinct] = places[: len(distinct)]
+        return distinct, self._slots.take(rows).astype(np.intp)
+
+    def _forks(self, batch: "_Batch", hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each fork above a true symbol: its weights, the hidden units it reads, and the true turn's log odds."""
+        weights, features = self.rows.take(batch.forks, axis=0), hidden[:WIDTH].T.take(batch.owners, axis=0)
+        return weights, features, np.einsum("ij,ij->i", weights, features) * batch.turns
 
     def _forward(self, batch: "_Batch") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, the hidden layer, and the logits of the groups and of the true group's members."""
-        inputs = self._embedding.take(batch.neighbours, axis=0).reshape(len(batch.order), -1)
+        inputs = self.rows.take(batch.neighbours, axis=0).reshape(len(batch.order), -1)
         hidden = np.tanh(self._hidden @ inputs.T)
         hidden[0] = 1
         logits = np.empty((2, GROUPS, len(batch.order)), hidden.dtype)
@@ -99,14 +150,49 @@ class WindowNetwork:
         return inputs, hidden, logits
 
 
+class _Tree:
+    """The symbols, frequent ones first, dealt into `classes` of growing size, so that common symbols have short paths.
+
+    A class of n symbols is a binary heap, with its forks at places 1 to n - 1 and its symbols at n to 2n - 1.
+    """
+
+    def __init__(self, symbols: int):
+        growth = np.rint(np.geomspace(1, symbols - CLASSES + 1, CLASSES * 3 // 4 + 1)).astype(np.intp) - 1
+        forks_before = np.append(np.zeros(CLASSES // 4, np.intp), growth)
+        sizes = np.diff(forks_before) + 1
+        self.first_fork = _FIRST_EMBEDDING + symbols
+        self.classes = np.repeat(np.arange(CLASSES, dtype=np.int16), sizes)
+        self._to_leaf = 2 * sizes - np.cumsum(sizes)
+        self._to_row = self.first_fork + forks_before[:-1] - 1
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each fork above each symbol: the place in `symbols`, the fork's row, and the turn there, -1 or 1."""
+        classes = self.classes[symbols]
+        leaves = symbols + self._to_leaf[classes]
+        depths = np.frexp(leaves)[1] - 1
+        owners = np.repeat(np.arange(len(symbols)), depths)
+        below = leaves[owners] >> (np.arange(len(owners)) - (np.cumsum(depths) - depths)[owners])
+        return owners, self._to_row[classes][owners] + (below >> 1), (below & 1).astype(np.float32) * 2 - 1
+
+    def log_odds(self, counts: np.ndarray) -> np.ndarray:
+        """The log odds of turn 1 at each fork, if symbols occur as often as `counts` says."""
+        sides = np.zeros((len(counts) - CLASSES, 2))
+        for symbols in np.array_split(np.arange(len(counts)), len(counts) // 16_384 + 1):
+            owners, forks, turns = self.paths(symbols)
+            np.add.at(sides.ravel(), 2 * (forks - self.first_fork) + (turns > 0), counts[symbols][owners])
+        return np.log(sides[:, 1] / sides[:, 0])
+
+
 class _Batch:
-    """Masked positions sorted by the group of their symbol, so that each group takes one matrix product."""
+    """Masked positions sorted by the class of their symbol, so that each group takes one matrix product."""
 
-    def __init__(self, symbols: np.ndarray, positions: np.ndarray):
-        self.order = np.argsort(symbols[positions], kind="stable")
+    def __init__(self, symbols: np.ndarray, positions: np.ndarray, tree: _Tree):
+        classes = tree.classes[symbols[positions]]
+        self.order = np.argsort(classes, kind="stable")
         positions, size = positions[self.order], len(positions)
-        self.neighbours = symbols[positions[:, None] + _OFFSETS].astype(np.intp)
-        groups, members = np.divmod(symbols[positions].astype(np.intp), GROUPS)
+        self.neighbours = symbols[positions[:, None] + _OFFSETS].astype(np.intp) + _FIRST_EMBEDDING
+        self.owners, self.forks, self.turns = tree.paths(symbols[positions])
+        groups, members = np.divmod(classes[self.order].astype(np.intp), GROUPS)
         self.targets = np.array([groups, GROUPS + members]) * size + np.arange(size)
         self._bounds = np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()
 
@@ -117,4 +203,4 @@ class _Batch:
 
 
 def _layers(parameters: np.ndarray) -> list[np.ndarray]:
-    return [part.reshape(shape) for part, shape in zip(np.split(parameters, _ENDS[:-1]), _SHAPES, strict=True)]
+    return [part.reshape(shape) for part, shape in zip(np.split(parameters, _ENDS)[:-1], _SHAPES, strict=True)]

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from subtally.llm import window_network
-from subtally.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from subtally.llm.hashing import word_hashes
+from subtally.llm.pseudo_likelihood import SHARED_SYMBOLS, score_pseudo_likelihood, train_masked_model
 from subtally.llm.window_network import PARAMETERS, SYMBOLS, WindowNetwork
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -40,6 +41,37 @@ def test_the_gradient_agrees_with_finite_differences(network):
     assert network.gradient(symbols, positions) @ nudge == pytest.approx((down - up).sum() / 2, rel=1e-4)
 
 
+def test_a_large_network_starts_from_frequencies_stays_normalised_and_has_the_right_gradient():
+    chance = np.random.default_rng(2)
+    counts = chance.integers(1, 100, 40_000)
+    start = window_network.initial_parameters(counts)
+    windows = np.array([[5, 39_999, symbol, window_network.EDGE, 7] for symbol in range(len(counts))]).ravel()
+    centres = np.arange(2, len(windows), 5)
+    untrained = np.exp(WindowNetwork(start).log_probabilities(windows, centres))
+    assert np.allclose(untrained, counts / counts.sum(), rtol=0.011, atol=0)
+
+    large, nudge = WindowNetwork(chance.normal(0, 0.3, len(start))), chance.normal(0, 1e-6, len(start))
+    assert np.exp(large.log_probabilities(windows, centres)).sum() == pytest.approx(1)
+    up, down = (WindowNetwork(large.parameters + by).log_probabilities(windows, centres) for by in (nudge, -nudge))
+    assert large.gradient(windows, centres) @ nudge == pytest.approx((down - up).sum() / 2, rel=1e-4)
+
+
+def test_less_frequent_words_of_one_hash_and_count_are_told_apart_by_their_context(spark):
+    chance = random.Random(7)
+    topics = {topic: [f"{topic}{n}" for n in range(600)] for topic in ("sea", "land")}
+    phrases = [f"{topic} {word} {topic}" for topic, words in topics.items() for word in words] * 100
+    phrases += [f"common{n}" for n in range(1_000)] * 110
+    chance.shuffle(phrases)
+    docs = documents(spark, [(n, " ".join(phrases[n::500])) for n in range(500)])
+    learned = train_masked_model(docs, epochs=2, learning_rate=0.03)
+
+    sea, land = ({word_hashes(word.encode())[0] % SHARED_SYMBOLS: word for word in words} for words in topics.values())
+    texts = [" ".join(f"sea {words[key]} sea" for key in sorted(sea.keys() & land.keys())) for words in (sea, land)]
+    fitting, swapped = sorted(score_pseudo_likelihood(documents(spark, enumerate(texts)), learned).collect())
+    assert swapped.pseudo_perplexity > 2 * fitting.pseudo_perplexity
+    assert learned.vocabulary.n_own == 2_202
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     chance = random.Random(4)
     words = sentences(chance, 100).split()
