@@ -6,6 +6,10 @@ are filled consistently: where the item says Tom twice, the document must not sa
 
 A value may also change its length, as from Tom to Mary Ann or from 25 to twenty-five. So a text in which
 placeholders of one kind follow each other is read a second time, with each such run merged into one slot.
+
+Two kinds of window prove nothing alone: those with few fixed words and changed values, and seeds. A seed is a half
+window of a short item, around which the whole item is compared with the document, so that one swapped word cannot hide
+it. Both count only in a tentative alignment, which must cover the item by itself.
 """
 
 from collections.abc import Sequence
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from subtally.llm.rows import document_key, filter_by_ids
 from subtally.operators.frames import collect_summary
+from subtally.operators.joins import split_by_keys
 from subtally.sources.scratch import pinned
 
 # Numbers with their separators, words, and signs that are units. Other punctuation is ignored.
@@ -33,7 +38,7 @@ UNITS = """
     weeks month months year years $ € £ ¥ cent cents dollar dollars euro euros yen % percent ° degree degrees
 """.split()
 
-# A window with fewer fixed words says too little as a template, and matches only with the item's own values.
+# A window with fewer fixed words says too little alone: it needs the item's own values, or the rest of the item.
 MIN_FIXED_WORDS = 3
 # Shorter items, such as "Yes.", cannot be told from chance.
 MIN_ITEM_TOKENS = 4
@@ -54,17 +59,26 @@ def find_items(
     share. An item is found at `min_tokens` tokens or at `min_coverage`; one shorter than `window` must match whole.
     An alignment is consistent if at least `min_consistency` of its slot fillings are one to one. reparameterised
     tells whether any value was changed, and first_token is where the match begins in the document.
+
+    A tentative alignment must reach `min_coverage` and keep `MIN_FIXED_WORDS` of the item's words, capitalised or not,
+    or all if it has fewer. An item of numbers and units alone matches only with its own values.
     """
-    windows = pinned(_item_windows(benchmark, window))
-    counts = dict(collect_summary(windows.groupBy(F.size("kinds")).count(), window))
-    if sum(counts.values()) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    # One swapped word can cost a window's worth of tokens, which only longer items than this can spare.
+    short = min_tokens + window - 1
+    windows = pinned(_item_windows(benchmark, window, short))
+    counts = dict(collect_summary(windows.groupBy("width").count(), window))
 
     texts = _templated(docs.select(document_key().alias("document"), "text"), F.lit(True))
-    widths = sorted(counts) or [window]
-    probes = _windows(texts, widths).select("document", "merged", "start", "hash", "values", "edges")
-    hits = probes.join(windows, "hash").where(F.coalesce(F.col("merged") == F.col("item_merged"), F.lit(True)))
-    alignments = _alignments(hits.where(F.col("is_telling") | (F.col("values") == F.col("item_values"))))
+    reach = F.when(F.col("width") == _seed_width(window), short - F.col("width")).otherwise(0)
+    probes, windows = _windows(texts, sorted(counts) or [window]), windows.drop("width")
+    # Cutting out a stretch costs more than hashing a window, so it waits until the window is known or likely to hit.
+    if sum(counts.values()) <= BROADCAST_WINDOWS:
+        hits = _with_context(probes.join(F.broadcast(windows), "hash"), reach)
+    else:
+        likely, _ = split_by_keys(probes, windows.select("hash"))
+        hits = _with_context(likely, reach).join(windows, "hash")
+    hits = hits.where(F.coalesce(F.col("merged") == F.col("item_merged"), F.lit(True)))
+    alignments = _alignments(_matching_parts(hits, min_coverage), min_coverage)
 
     covered = alignments.where(F.col("consistency") >= min_consistency).withColumn("place", F.explode("places"))
     found = covered.groupBy("document", "item").agg(
@@ -150,39 +164,70 @@ def _readings(templated: DataFrame) -> DataFrame:
 
 
 def _windows(templated: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Every window of each of the widths, in each reading.
-
-    `start` and `width` count parts of the template. `values` are the window's words, and `edges` its parts' bounds.
-    """
+    """Every window of each of the widths, in each reading. `start` and `width` count parts of the template."""
     start, width, n_parts = F.col("start"), F.col("width"), F.size("bounds") - 1
-    parts = [F.get("template", F.get("bounds", start + place)) for place in range(max(widths))]
+    parts = [F.get("part_hashes", start + place) for place in range(max(widths))]
     hashes = [F.when(width == size, F.xxhash64(*parts[:size])) for size in widths]
-    first, end = F.get("bounds", start), F.get("bounds", start + width)
     return (
         _readings(templated)
+        .withColumn("part_hashes", F.transform("bounds", lambda at: F.xxhash64(F.get("template", at))))
         .withColumn("width", F.explode(F.lit(list(widths))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(n_parts - min(widths), F.lit(0)))))
         .where(start + width <= n_parts)
         .withColumn("hash", F.coalesce(*hashes, F.lit(0)))
-        .withColumn("values", F.slice("words", first + 1, end - first))
-        .withColumn("edges", F.slice("bounds", start + 1, width + 1))
     )
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of every item, read with and without names: a copy in one case throughout shows none."""
+def _with_context(windows: DataFrame, reach: Column) -> DataFrame:
+    """Add the stretch of each window and up to `reach` parts on either side, of which `lead` lie before it.
+
+    `values` are its words, `shapes` their template, and `edges` its parts' bounds.
+    """
+    low = F.greatest(F.col("start") - reach, F.lit(0))
+    high = F.least(F.col("start") + F.col("width") + reach, F.size("bounds") - 1)
+    first, end = F.get("bounds", low), F.get("bounds", high)
+    return windows.withColumns(
+        {
+            "lead": F.col("start") - low,
+            "values": F.slice("words", first + 1, end - first),
+            "shapes": F.slice("template", first + 1, end - first),
+            "edges": F.slice("bounds", low + 1, high - low + 1),
+        }
+    )
+
+
+def _seed_width(window: int) -> int:
+    """Whichever word of a window is swapped, so many in a row remain."""
+    return max(window // 2, 1)
+
+
+def _item_windows(benchmark: DataFrame, window: int, short: int) -> DataFrame:
+    """The windows of every item, read with and without names: a copy in one case throughout shows none.
+
+    Items of `window` to `short` parts also have seeds, which carry the whole item.
+    """
     readings = benchmark.select(
         "item_id", "text", F.xxhash64("text").alias("text_hash"), F.explode(F.lit([True, False])).alias("with_names")
     )
-    windows = _windows(_templated(readings, F.col("with_names")), range(min(MIN_ITEM_TOKENS, window), window + 1))
-    kinds = F.transform(F.slice("edges", 1, F.col("width")), lambda at: F.get("template", at))
+    widths = sorted({_seed_width(window), *range(min(MIN_ITEM_TOKENS, window), window + 1)})
+    n_parts = F.size("bounds") - 1
+    windows = (
+        _windows(_templated(readings, F.col("with_names")), widths)
+        .withColumn("is_seed", (F.col("width") == _seed_width(window)) & n_parts.between(window, short))
+        .withColumn("is_seed", F.col("is_seed") & (F.col("width") < window))
+        .where(F.col("is_seed") | (F.col("width") == F.least(n_parts, F.lit(window))))
+    )
+    kinds = F.transform(F.slice("edges", 1, F.size("edges") - 1), lambda at: F.get("template", at))
     fixed_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
+    n_words = F.size(F.filter("template", lambda kind: ~kind.isin(NUMBER, UNIT))).alias("n_words")
     return (
-        windows.where(F.col("width") == F.least(F.size("bounds") - 1, F.lit(window)))
+        _with_context(windows, F.when(F.col("is_seed"), short).otherwise(0))
         .select(
             "hash",
-            F.struct("item_id", "text_hash", F.size("template").alias("n_tokens")).alias("item"),
-            *(F.col(name).alias(f"item_{name}") for name in ("merged", "start", "values", "edges")),
+            "width",
+            "is_seed",
+            F.struct("item_id", "text_hash", F.size("template").alias("n_tokens"), n_words).alias("item"),
+            *(F.col(name).alias(f"item_{name}") for name in ("merged", "start", "lead", "values", "edges")),
             kinds.alias("kinds"),
             (fixed_words >= MIN_FIXED_WORDS).alias("is_telling"),
         )
@@ -190,41 +235,72 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
+def _matching_parts(hits: DataFrame, min_coverage: float) -> DataFrame:
+    """The parts in which each hit agrees with its item, at `step` of the document's stretch and `item_step` of its own.
+
+    All hits join the `tentative` alignment of their offset, and those that can stand alone the firm one too. Seeds
+    around which too little agrees are dropped here, before anything is shuffled.
+    """
+    shift, origin = F.col("lead") - F.col("item_lead"), F.get("edges", 0)
+
+    def agrees(at: Column) -> Column:
+        return F.get("shapes", F.get("edges", at + shift) - origin) == F.get("kinds", at)
+
+    steps = F.filter(F.sequence(F.lit(0), F.size("kinds") - 1), agrees)
+    tokens = F.aggregate(steps, F.lit(0), lambda n, at: n + F.get("item_edges", at + 1) - F.get("item_edges", at))
+    is_close = ~F.col("is_seed") | (tokens / F.col("item.n_tokens") >= min_coverage)
+
+    first, end = F.get("edges", F.col("lead")), F.get("edges", F.col("lead") + F.col("width"))
+    is_verbatim = F.slice("values", first - origin + 1, end - first) == F.col("item_values")
+    return (
+        hits.withColumn("is_firm", ~F.col("is_seed") & (F.col("is_telling") | is_verbatim))
+        .withColumn("item_step", F.explode(F.when(F.col("is_firm") | ((F.col("item.n_words") > 0) & is_close), steps)))
+        .withColumn("tentative", F.explode(F.when(F.col("is_firm"), F.lit([True, False])).otherwise(F.lit([True]))))
+        .withColumns({"step": F.col("item_step") + shift, "kind": F.get("kinds", F.col("item_step"))})
+    )
+
+
+def _alignments(parts: DataFrame, min_coverage: float) -> DataFrame:
     """The item's `places` that match at each offset, and how consistently their slots are filled.
 
     An alignment holds at most two entries per token of the item, however long or repetitive the document is. One
     with merged runs counts only if a value inside the item changed its length; the finer reading judges all others.
     """
 
-    def span(edges: str) -> tuple[Column, Column]:
-        return F.get(edges, F.col("step")), F.get(edges, F.col("step") + 1)
+    def span(side: str) -> tuple[Column, Column]:
+        return F.get(f"{side}edges", F.col(f"{side}step")), F.get(f"{side}edges", F.col(f"{side}step") + 1)
 
-    def filling(values: str, edges: str) -> Column:
-        first, end = span(edges)
-        return F.slice(values, first - F.get(edges, 0) + 1, end - first)
+    def filling(side: str) -> Column:
+        first, end = span(side)
+        return F.slice(f"{side}values", first - F.get(f"{side}edges", 0) + 1, end - first)
 
-    first, end = span("item_edges")
-    parts = hits.select("*", F.posexplode("kinds").alias("step", "kind")).withColumns(
+    first, end = span("item_")
+    parts = parts.withColumns(
         {
             "merged": F.coalesce("merged", "item_merged", F.lit(False)),
-            "old": filling("item_values", "item_edges"),
-            "new": filling("values", "edges"),
+            "old": filling("item_"),
+            "new": filling(""),
             "is_inner": (first > 0) & (end < F.col("item.n_tokens")),
         }
     )
+    places = F.sequence(first, end - 1)
+    is_kept_word = ~F.col("kind").isin(NUMBER, UNIT) & (F.size(F.array_except("old", "new")) == 0)
     slot = F.when(F.col("kind").isin(NUMBER, NAME, UNIT), F.struct("kind", "old", "new"))
     may_overrun = F.col("merged") & ~F.col("is_inner")
-    aligned = parts.groupBy("document", "item", "merged", F.col("start") - F.col("item_start")).agg(
-        F.min(F.get("edges", 0)).alias("first_token"),
-        F.flatten(F.collect_set(F.sequence(first, end - 1))).alias("places"),
+    aligned = parts.groupBy("document", "item", "merged", "tentative", F.col("start") - F.col("item_start")).agg(
+        F.min(F.get("edges", F.col("step"))).alias("first_token"),
+        F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.when(is_kept_word, places))))).alias("kept_words"),
         F.collect_set(F.when(~may_overrun, slot)).alias("slots"),
         F.collect_set(F.when(may_overrun, slot)).alias("outer_slots"),
         F.bool_or(F.col("is_inner") & (F.size("old") != F.size("new"))).alias("is_resized"),
     )
     one_to_one = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
+    covers_item = F.size("places") / F.col("item.n_tokens") >= min_coverage
+    keeps_words = F.col("kept_words") >= F.least("item.n_words", F.lit(MIN_FIXED_WORDS))
     return (
         aligned.where(~F.col("merged") | F.col("is_resized"))
+        .where(~F.col("tentative") | (covers_item & keeps_words))
         .withColumn("slots", F.concat("slots", F.filter("outer_slots", lambda outer: ~_repeats_a_slot(outer))))
         .select(
             "document",

@@ -75,6 +75,40 @@ def test_a_name_that_runs_into_the_text_before_must_still_agree(spark):
     assert rows_of(flag_contaminated(docs, items), "doc_id", "contaminated") == [(1, True), (2, False)]
 
 
+def test_items_with_few_ordinary_words_are_found_with_other_values(spark):
+    # The questions and their lookalikes are made up for the test.
+    listing = "Sort the numbers {} from lowest to highest and add {} to each one"
+    items = ["What is 15% of 80 dollars?", "Convert 5 miles to km.", listing.format("4 8 1 9 3 7 2 6 5 " * 2, 10)]
+    cases = [
+        ("so: What is 20% of 50 euros? well", True),
+        ("Task: What is twenty-five percent of 60 dollars?", True),
+        ("Convert 3 kg to pounds.", True),
+        (listing.format("14 18 11 19 13 17 12 16 15 " * 2, 20), True),
+        ("Rent is 30% of 900 dollars.", False),
+        ("What is 20% of 20 dollars?", True),
+        ("What is 20 dollars of 20 dollars?", False),
+        ("What is 20% of that?", False),
+        ("14 18 11 19 13 17 12 16 15 " * 4, False),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    flagged = flag_contaminated(docs, small_frame(spark, enumerate(items), "item_id long, text string"))
+    expected = [(n, float(is_copy), is_copy) for n, (_, is_copy) in enumerate(cases)]
+    assert rows_of(flagged, "doc_id", "coverage", "reparameterised") == expected
+
+
+@pytest.mark.parametrize("broadcast_windows", [0, 1_000])
+def test_one_swapped_word_does_not_hide_a_short_item(spark, large_data_plans, monkeypatch, broadcast_windows):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
+    chance = random.Random(20)
+    items = {n: prose(chance, n).split() for n in range(8, 23)}
+    copies = [(n, [*words[:at], "other", *words[at + 1 :]]) for n, words in items.items() for at in range(n)]
+    halves = [(n, [*words[: n // 2], *prose(chance, n, "south").split()]) for n, words in items.items()]
+    texts = [" ".join([prose(chance, n % 2 * 30, "south"), *words]) for n, words in copies + halves]
+    benchmark = small_frame(spark, [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = find_items(documents(spark, enumerate(texts)), benchmark).select("document.doc_id", "item_id")
+    assert rows_of(found) == [(doc_id, n) for doc_id, (n, _) in enumerate(copies)]
+
+
 def test_a_finding_says_which_item_and_where(spark, benchmark):
     found = find_items(documents(spark, [(8, f"Here is one: {ORIGINAL} Again: {ORIGINAL}")]), benchmark)
     assert rows_of(found.select("document.doc_id", *found.columns[1:])) == [(8, 1, 23, 1.0, False, 3)]
