@@ -42,10 +42,13 @@ def allowed_edits(term: str) -> int:
     return 0 if term.endswith(STEM_MARK) else min(len(term) // 4, 2)
 
 
-def learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
+def learn_lexicon(examples: DataFrame, max_words: int, clean_weight: float = 1.0) -> Lexicon:
     """The lexicon of the stored `examples` (text, label), where label 1 is toxic and 0 is clean.
 
     It holds every term and spelling that they support. More than `max_words` of either raise a ValueError.
+
+    If the labels were sampled at different rates, a clean example stands for `clean_weight` times as many texts as a
+    toxic one. Chances are weighted back by that, while the strength of evidence rests on the examples really seen.
     """
     counts = pinned(_word_counts(examples))
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -53,10 +56,10 @@ def learn_lexicon(examples: DataFrame, max_words: int) -> Lexicon:
         return Lexicon({}, {}, {})
     base_rate = toxic / (toxic + clean)
 
-    suspects = _suspects(counts, base_rate, max_words)
-    max_edits = {word: allowed_edits(word) for word in _without_companions(examples, suspects)}
+    suspects = _suspects(counts, base_rate, clean_weight, max_words)
+    max_edits = {word: allowed_edits(word) for word in _without_companions(examples, suspects, clean_weight)}
     precision = {word: (suspects[word][0] + base_rate / 4) / (sum(suspects[word]) + 1 / 4) for word in max_edits}
-    return _with_spellings(counts, max_edits, precision, base_rate, max_words)
+    return _with_spellings(counts, max_edits, precision, base_rate, clean_weight, max_words)
 
 
 def _words_and_stems(text: str) -> tuple[set[str], set[str]]:
@@ -80,7 +83,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(F.col("texts") - toxic).alias("clean"))
 
 
-def _suspects(counts: DataFrame, base_rate: float, max_words: int) -> dict[str, tuple[int, int]]:
+def _suspects(counts: DataFrame, base_rate: float, clean_weight: float, max_words: int) -> dict[str, tuple[int, int]]:
     """The words that are mostly found in toxic texts, with their counts, most surprising first.
 
     Surprise is the log likelihood ratio against the base rate. It must exceed what chance would give to one of the
@@ -92,16 +95,23 @@ def _suspects(counts: DataFrame, base_rate: float, max_words: int) -> dict[str,
         F.coalesce(F.col(name) * F.log(F.col(name) / texts / rate), F.lit(0.0))
         for name, rate in (("toxic", base_rate), ("clean", 1 - base_rate))
     )
-    is_suspect = (F.col("toxic") > texts * (1 + base_rate) / 2) & (surprise > math.log(judged.count() + 1))
+    weighted_texts = F.col("toxic") + clean_weight * F.col("clean")
+    is_mostly_toxic = F.col("toxic") > weighted_texts * (1 + _weighted_back(base_rate, clean_weight)) / 2
+    is_suspect = is_mostly_toxic & (surprise > math.log(judged.count() + 1))
     ranked = judged.where(is_suspect).orderBy(surprise.desc(), _is_stem(), F.desc(F.length("word")), "word")
     return {word: (toxic, clean) for word, toxic, clean in collect_summary(ranked, max_words)}
 
 
+def _weighted_back(share: float, clean_weight: float) -> float:
+    """The toxic share of all texts, given that of the sampled ones."""
+    return share / (share + clean_weight * (1 - share))
+
+
 def _is_stem() -> Column:
     return F.col("word").endswith(STEM_MARK)
 
 
-def _without_companions(examples: DataFrame, suspects: Mapping[str, tuple[int, int]]) -> list[str]:
+def _without_companions(examples: DataFrame, suspects: Mapping[str, tuple[int, int]], clean_weight: float) -> list[str]:
     """Leave out suspects that only keep bad company, such as the other words of a much-copied toxic text.
 
     Apart from the texts that any one stronger suspect explains, a fifth must remain, and outnumber the clean ones.
@@ -122,16 +132,25 @@ def _without_companions(examples: DataFrame, suspects: Mapping[str, tuple[int, i
     for word, (toxic, _) in suspects.items():
         for stem in _words_and_stems(word)[1] - {word}:
             explained[stem] = max(explained.get(stem, 0), toxic)
-    return [word for word, (toxic, clean) in suspects.items() if toxic - explained.get(word, 0) > max(clean, toxic / 5)]
+    return [
+        word
+        for word, (toxic, clean) in suspects.items()
+        if toxic - explained.get(word, 0) > max(clean_weight * clean, toxic / 5)
+    ]
 
 
 def _with_spellings(
-    counts: DataFrame, max_edits: Mapping[str, int], precision: Mapping[str, float], base_rate: float, max_words: int
+    counts: DataFrame,
+    max_edits: Mapping[str, int],
+    precision: Mapping[str, float],
+    base_rate: float,
+    clean_weight: float,
+    max_words: int,
 ) -> Lexicon:
     """Tell misspellings from ordinary words that happen to lie near a term, as "closer" does to "loser".
 
     A word that was seen is judged by the labels of its texts. The words seen only once show how far to trust an
-    unseen one at the same distance from the same term.
+    unseen one at the same distance from the same term. `precision` and `base_rate` are those of the sample.
     """
 
     def near(rows: Rows) -> Iterator[tuple]:
@@ -146,14 +165,14 @@ def _with_spellings(
     for term, most in max_edits.items():
         for edits in range(most + 1):
             toxic, clean = singles[term, edits, 1], singles[term, edits, 0]
-            trust[term, edits] = (toxic + 0.99 - edits**2 / len(term)) / (toxic + clean + 1)
+            trust[term, edits] = (toxic + 0.99 - edits**2 / len(term)) / (toxic + clean_weight * clean + 1)
 
-    known = {}
+    known, chance = {}, {term: _weighted_back(share, clean_weight) for term, share in precision.items()}
     for word, toxic, clean, term, edits in spellings:
         log_odds = (
             math.log(trust[term, edits] / (1 - trust[term, edits]))
             + toxic * math.log(precision[term] / base_rate)
             + clean * math.log((1 - precision[term]) / (1 - base_rate))
         )
-        known[word] = precision[term] * (1 + math.tanh(log_odds / 2)) / 2
-    return Lexicon(max_edits, known, {match: share * precision[match[0]] for match, share in trust.items()})
+        known[word] = chance[term] * (1 + math.tanh(log_odds / 2)) / 2
+    return Lexicon(max_edits, known, {match: share * chance[match[0]] for match, share in trust.items()})

@@ -67,12 +67,16 @@ def train_toxicity_model(
     than 0 and 1, null ids and blank texts teach nothing, and copies of a text count once. Without both kinds of
     example every score is 0. The lexicon is never cut: if the sample supports more than `max_words` terms or
     spellings, which every task would have to carry, a ValueError is raised.
+
+    Counts are weighted back by each label's sampling rate, so scores are chances among all the labelled texts.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     drawn = docs.select("doc_id", "text").join(F.broadcast(sample_per_label(marked, examples_per_label)), "doc_id")
     examples = pinned(_one_per_family(drawn))
-    lexicon = learn_lexicon(examples, max_words)
-    return _fit_context(examples, lexicon) if lexicon.max_edits else ToxicityModel(lexicon)
+    sizes = Counter(dict(marked.dropna().groupBy("label").count().collect()))
+    clean_weight = max(sizes[0], examples_per_label) / max(sizes[1], examples_per_label)
+    lexicon = learn_lexicon(examples, max_words, clean_weight)
+    return _fit_context(examples, lexicon, clean_weight) if lexicon.max_edits else ToxicityModel(lexicon)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -145,8 +149,8 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return first_per_key(families, ["family", "label"], {"draw": "lowest"}).select("text", "label")
 
 
-def _fit_context(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:
-    """Move the context weights from their priors as far as the labels demand.
+def _fit_context(examples: DataFrame, lexicon: Lexicon, clean_weight: float) -> ToxicityModel:
+    """Move the context weights from their priors as far as the labels demand. Clean ones weigh `clean_weight`.
 
     Only each example's distinct hits and their counts are collected, and there are few possible hits.
     """
@@ -159,12 +163,12 @@ def _fit_context(examples: DataFrame, lexicon: Lexicon) -> ToxicityModel:
     summaries = map_rows(examples, summarise, "label int, hits array<array<double>>")
     patterns = sorted(summaries.groupBy("label", "hits").count().collect())
     without_hits = Counter({label: count for label, hits, count in patterns if not hits})
-    background = min((without_hits[1] + 0.1) / (without_hits.total() + 1), 0.25)
+    background = min((without_hits[1] + 0.1) / (without_hits[1] + clean_weight * without_hits[0] + 1), 0.25)
     patterns = [pattern for pattern in patterns if pattern.hits]
     if not patterns:
         return ToxicityModel(lexicon, PRIOR_WEIGHTS, background)
 
-    is_toxic, n_texts = np.array([(label, count) for label, _, count in patterns]).T
+    is_toxic, n_texts = np.array([(label, n if label else clean_weight * n) for label, _, n in patterns]).T
     table = np.array([hit for pattern in patterns for hit in pattern.hits])
     features, repeats = table[:, :-1], table[:, -1]
     owner = np.repeat(np.arange(len(patterns)), [len(pattern.hits) for pattern in patterns])

@@ -99,6 +99,25 @@ def test_a_lexicon_that_is_too_large_is_refused_rather_than_cut(spark):
         learn_lexicon(examples, max_words=2)
 
 
+def test_held_out_accuracy_and_scores_hold_when_the_sample_is_bound(spark):
+    chance = random.Random(17)
+
+    def example(toxic):
+        insult = chance.choice(INSULTS) if toxic and chance.random() < 0.9 else ""
+        lookalike = "w{}{}thless".format(*chance.choices("abcdefghijklmnpqsuvxyzäöüéèàñçåø0123456789", k=2))
+        harmless = lookalike if chance.random() < (0.3 if toxic else 0.15) else ""
+        return f"{prose(chance, 10)} {insult} {prose(chance, 10)} {harmless}", toxic, bool(insult)
+
+    seen, held_out = ([example(int(n % 10 == 0)) for n in range(size)] for size in (6_000, 1_000))
+    docs = documents(spark, [(n, *row[:2]) for n, row in enumerate(seen)], "toxic int")
+    whole, bound = (train_toxicity_model(docs, docs, examples_per_label=limit) for limit in (6_000, 400))
+    unseen = documents(spark, [(n, row[0]) for n, row in enumerate(held_out)])
+    judged = rows_of(score_toxicity(unseen, bound), "doc_id", "n_hits", "score")
+    assert [(hits > 0, score >= 0.5) for _, hits, score in judged] == [(row[2], row[2]) for row in held_out]
+    assert bound.background == pytest.approx(whole.background, rel=0.3)
+    assert bound.lexicon.unseen["worthless", 2] == pytest.approx(whole.lexicon.unseen["worthless", 2], abs=0.1)
+
+
 def test_accuracy_on_held_out_sample_documents(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     judged = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
