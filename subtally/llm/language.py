@@ -49,8 +49,9 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from a random sample of `docs` (doc_id, text, lang), of `examples_per_language` on average at most.
 
-    The languages share the examples and the `landmarks` about equally. Rows without an id, a language or a letter
-    teach nothing, and repeated rows count once. Without examples the classifier knows no language.
+    The languages share the examples and the `landmarks` about equally, and each gets a landmark even if that takes
+    more. Rows without an id, a language or a letter teach nothing, and repeated rows count once. Without examples the
+    classifier knows no language.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"), F.col("text").cast("string"))
     drawn = labelled.join(F.broadcast(sample_per_label(labelled, examples_per_language)), ["doc_id", "label"])
@@ -59,7 +60,13 @@ def train_language_classifier(
     if not languages:
         return LanguageClassifier([], np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
-    chosen = examples.select("label", "draw").orderBy("draw", "label").limit(landmarks)
+    draws = examples.select("label", "draw")
+    chosen = (
+        draws.join(F.broadcast(draws.groupBy("label").agg(F.min("draw").alias("lowest"))), "label")
+        .orderBy(F.col("draw") > F.col("lowest"), "draw", "label")
+        .limit(max(landmarks, len(languages)))
+        .drop("lowest")
+    )
     basis = _Landmarks(_collect_spectra(examples.join(F.broadcast(chosen), ["label", "draw"])))
     moments = _moments(examples.select("text", "label"), basis, languages)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import MIN_LANGUAGE_SCORE
 from subtally.llm import queries
 from subtally.llm.language import identify_language, spectrum, train_language_classifier
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -43,6 +44,20 @@ def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark
     assert [score for _, score in scores] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-3)
 
 
+@pytest.mark.parametrize(("n_languages", "landmarks"), [(200, 384), (40, 10)])
+def test_every_language_gets_a_landmark(spark, n_languages, landmarks):
+    # The languages are made up for the test: each has four letters of its own.
+    chance = random.Random(21)
+    scripts = {f"lang{n}": [chr(0x4E00 + 4 * n + at) for at in range(4)] for n in range(n_languages)}
+
+    def texts(each):
+        rows = [(n, "".join(chance.choices(scripts[lang], k=150)), lang) for n, lang in enumerate([*scripts] * each)]
+        return documents(spark, rows, "lang string")
+
+    identified = identify_language(texts(1), train_language_classifier(texts(10), landmarks=landmarks)).collect()
+    assert sum(row.lang_pred == row.lang and row.score >= MIN_LANGUAGE_SCORE for row in identified) == n_languages
+
+
 def test_odd_rows(spark, classifier):
     chance = random.Random(13)
     late_turn = "ka ka " * 200_000 + prose(chance, 2_000, "east")
