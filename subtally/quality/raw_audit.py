@@ -4,8 +4,9 @@ Every function takes `raw`, which returns the raw table of a source, and reports
 full name, such as 'raw_payments'. A record is named by the value of its table's first column.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,10 @@ CALENDAR_COUNTS = {
     "payment_rows": ("payments", "payment_date"),
 }
 
+# The profile counts values in chunks of about CHUNK_BYTES, and merges the counts of CELLS_PER_TASK cells in a task.
+CHUNK_BYTES = 32 * 1024 * 1024
+CELLS_PER_TASK = 2_000_000
+
 
 def repeated_ids(raw: RawTables) -> DataFrame:
     """Ids held by several rows. A `version_count` of 1 means exact copies; more means conflicting rows."""
@@ -123,22 +128,26 @@ def unreadable_values(quarantined: DataFrame) -> DataFrame:
 def column_profile(raw: RawTables) -> DataFrame:
     """Exact counts of nulls, blanks, padding and spellings for every column, from one scan of each table.
 
-    Cells are counted per distinct value first, so each spelling is cleaned only once.
+    Cells are counted per distinct value in bounded chunks first, so a frequent value is neither cleaned nor shuffled
+    often. One shuffle then brings all spellings of a value together, into more tasks the more cells there are.
     """
     column = ["table_name", "column_name"]
-    cells = union_all(
-        raw(source).unpivot([_table_name(source)], list(columns), "column_name", "value")
-        for source, columns in SOURCE_COLUMNS.items()
-    )
+    tables = {source: raw(source).select(*columns) for source, columns in SOURCE_COLUMNS.items()}
+    cells = union_all(_value_counts(table).select(_table_name(source), "*") for source, table in tables.items())
+    widths = union_all(table.select(F.lit(len(table.columns)).alias("width")) for table in tables.values())
+    cell_count = widths.agg(F.sum("width")).first()[0] or 0
+    tasks = max(cell_count // CELLS_PER_TASK + 1, cells.sparkSession.sparkContext.defaultParallelism)
     value, rows = F.col("value"), F.col("rows")
     cleaned_values = (
-        cells.groupBy(*column, value)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("trimmed", trimmed("value"))
-        .groupBy(*column, ascii_lower("trimmed").alias("cleaned"))
+        cells.withColumn("trimmed", trimmed("value"))
+        .select(*cells.columns, ascii_lower("trimmed").alias("cleaned"))
+        .repartition(tasks, *column, "cleaned")
+        .groupBy(*column, "cleaned", value)
+        .agg(F.sum(rows).alias("rows"))
+        .groupBy(*column, "cleaned")
         .agg(
             F.sum(rows).alias("rows"),
-            F.sum(F.when(value != F.col("trimmed"), rows)).alias("padded"),
+            F.sum(F.when(value != trimmed("value"), rows)).alias("padded"),
             F.count(value).alias("spellings"),
             F.max(F.length(value)).alias("longest"),
         )
@@ -200,6 +209,30 @@ def _record_id(source: str) -> Column:
     return F.col(SOURCE_COLUMNS[source][0]).alias("record_id")
 
 
+def _value_counts(table: DataFrame) -> DataFrame:
+    """(column_name, value, rows) for each chunk of a text table. A `groupBy` would hold all values of a task."""
+    chunk_bytes = CHUNK_BYTES
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= chunk_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for name in chunk.column_names:
+                values, rows = chunk[name].value_counts().flatten()
+                yield pa.record_batch([pa.repeat(name, len(values)), values, rows], ["column_name", "value", "rows"])
+
+    return table.mapInArrow(counted, "column_name string, value string, rows bigint")
+
+
 def _per_failing_column(table: DataFrame, fails: Mapping[str, Column]) -> DataFrame:
     """Each row once for every column whose test it fails, named in `column_name`, from a single scan."""
     names = F.array(*(F.when(condition, name) for name, condition in fails.items()))
