@@ -16,6 +16,7 @@ from subtally.operators.frames import small_frame, union_all
 from subtally.sources.csv_files import CsvDrop
 from subtally.sources.csv_lines import numbered
 from subtally.sources.export_lines import parse_lines, rejects
+from subtally.sources.partitioned import write_partitioned
 from subtally.sources.raw import SOURCE_COLUMNS, raw_schema
 from subtally.sources.warehouse import Warehouse
 
@@ -119,7 +120,7 @@ def _store(
     draft, is_record = table.draft_folder(), F.isnull("problem")
     sorted_out = parsed.withColumns({"line_text": F.when(~is_record, F.col("line_text")), "is_record": is_record})
     tallies = F.count_if("is_record").alias("rows"), F.count("*").alias("lines")
-    sorted_out.observe(counts, *tallies).write.partitionBy("is_record").parquet(draft)
+    write_partitioned(sorted_out.observe(counts, *tallies), draft, ["is_record"])
 
     rejected = counts.get["lines"] - counts.get["rows"] - headers
     if rejected:

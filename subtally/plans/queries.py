@@ -48,14 +48,17 @@ def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Deliver the raw tables as CSV, then load, build and test a warehouse from the files; report each stage.
+    """Deliver the raw tables as gzipped CSV, then load, build and test a warehouse from the files; report each stage.
 
     Run again on the same `target` it resumes, and so keeps the files that were already delivered.
     """
     warehouse = _warehouse(spark, target)
     drop = CsvDrop(spark, f"{warehouse.location}/delivery")
-    undelivered = [source for source in SOURCE_COLUMNS if not drop.has(source)]
-    side_by_side(spark, lambda name: write_csv(read_raw(spark, data_dir, name), f"{drop.folder}/{name}"), undelivered)
+
+    def deliver(source: str) -> None:
+        write_csv(read_raw(spark, data_dir, source), f"{drop.folder}/{source}", compress=True)
+
+    side_by_side(spark, deliver, [source for source in SOURCE_COLUMNS if not drop.has(source)])
     return refresh_warehouse(drop, warehouse).report
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import or_open_end
-from subtally.operators.joins import HotKeys, fits_broadcast, lookup, measured
+from subtally.operators.frames import union_all
+from subtally.operators.joins import HotKeys, fits_broadcast, lookup, measured, split_by_keys
 from subtally.operators.ordered import earlier_max, scan_groups
 
 
@@ -29,7 +30,7 @@ def mark_orphans(rows: DataFrame, children: DataFrame, column: str, parents: Dat
     """`rows`, which are `children` with any earlier marks, and a `flag` on the orphans among them.
 
     Against a large parent only the children's distinct keys are shuffled. The missing ones are usually
-    few enough to be broadcast back.
+    few enough to be broadcast back; if not, only the rows that may have one of them are shuffled.
     """
     parent_ids = parents.select(F.col(parents.columns[0]).alias(column))
     if fits_broadcast(parent_ids):
@@ -37,7 +38,11 @@ def mark_orphans(rows: DataFrame, children: DataFrame, column: str, parents: Dat
         return joined.select(*rows.columns, F.coalesce(flag, F.isnotnull(column)).alias(flag))
     missing = measured(children.select(column).dropna().distinct().join(parent_ids, column, "left_anti"))
     flags, hot = missing.withColumn(flag, F.lit(True)), HotKeys(children, column)
-    joined = lookup(rows, flags, column, "left", spread_by=children.columns[0], hot=hot)
+    if fits_broadcast(flags):
+        joined = rows.join(flags, column, "left")
+    else:
+        suspects, cleared = split_by_keys(rows, missing)
+        joined = union_all([lookup(suspects, flags, column, "left", spread_by=children.columns[0], hot=hot), cleared])
     return joined.select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 

@@ -24,6 +24,9 @@ from subtally.sources.scratch import pinned
 
 DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
 
+# A compressed file is read by one task, so it is kept short.
+ROWS_PER_COMPRESSED_FILE = 500_000
+
 # Quotes are escaped by doubling them, backslashes are ordinary, and padding is part of the value.
 _DIALECT = {
     "header": True,
@@ -42,19 +45,20 @@ _FOUND = {
 }
 
 
-def write_csv(table: DataFrame, folder: str) -> None:
+def write_csv(table: DataFrame, folder: str, *, compress: bool = False) -> None:
     """Export a table as a folder of headed UTF-8 files. Null and empty text both become an empty field.
 
     The files are written beside `folder` and moved in when complete, so a stopped export leaves the
     earlier one as it was. That one is not deleted but kept as `_<name>.replaced-<id>`. A folder that
-    holds anything but an earlier export is refused.
+    holds anything but an earlier export is refused. With `compress` the files are gzipped.
     """
     spark, export_id = table.sparkSession, uuid4().hex
     target = StoragePath(spark, folder)
-    if not all(name == "_SUCCESS" or fnmatch(name, "part-*.csv") for name in target.children()):
+    if not all(name == "_SUCCESS" or fnmatch(name.removesuffix(".gz"), "part-*.csv") for name in target.children()):
         raise FileExistsError(f"{folder} holds something other than an earlier export")
     draft = target.sibling(f"_{target.name}.draft-{export_id}")
-    table.write.options(**_DIALECT, emptyValue="").csv(str(draft))
+    packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_COMPRESSED_FILE} if compress else {}
+    table.write.options(**_DIALECT, **packing, emptyValue="").csv(str(draft))
     if target.exists():
         target.move_to(target.sibling(f"_{target.name}.replaced-{export_id}"))
     draft.move_to(target)
