@@ -18,7 +18,7 @@ from subtally.models.intermediate import is_event
 from subtally.models.marts import with_ending_mrr
 from subtally.models.staging import has_status
 from subtally.operators.frames import union_all
-from subtally.operators.joins import join_catalogue, lookup
+from subtally.operators.joins import fits_broadcast, join_catalogue, lookup, split_by_keys
 
 CUSTOMER_FILTERS = frozenset(
     {"acquisition_channel", "country", "company_size", "cohort_month", "initial_tier", "is_currently_active"}
@@ -27,6 +27,9 @@ PAYMENT_FILTERS = frozenset({"currency", "status"})
 PLAN_FILTERS = frozenset({"tier"})
 GRAINS = ("month", "quarter", "year")
 
+# A page holds a bitmap of the chosen keys for each of its filters at once, so these are kept small.
+SCREEN_WORDS = 1 << 19
+
 # The figures that add up over time, and their types.
 _ADDITIVE = {
     "net_mrr_change": TOTAL,
@@ -155,7 +158,7 @@ class Dashboard:
             return self._marts["mrr_by_month"]
         movements = self._marts["movement_facts"]
         if request.filters.keys() & PAYMENT_FILTERS:
-            movements = _matching(movements, self._payments(request), "customer_id", distinct=True)
+            movements = _matching(movements, self._payers(request), "customer_id")
         elif request.filters.keys() & CUSTOMER_FILTERS:
             movements = _matching(movements, self._with_attributes(request), "customer_id")
 
@@ -178,10 +181,19 @@ class Dashboard:
             payments = _matching(payments, self._in_tiers(self._marts["dim_subscriptions"], request), "subscription_id")
         return payments
 
+    def _payers(self, request: Slice) -> DataFrame:
+        """The customers of the slice's payments. Their attributes are looked up once each, not once per payment."""
+        unattributed = Slice({name: request.filters[name] for name in request.filters.keys() - CUSTOMER_FILTERS})
+        payers = self._payments(unattributed).select("customer_id").dropna()
+        if not request.filters.keys() & CUSTOMER_FILTERS:
+            return payers.distinct()
+        chosen = self._with_attributes(request).select("customer_id")
+        return _screened(payers, chosen).distinct().join(chosen, "customer_id", "left_semi")
+
     def _customers(self, request: Slice) -> DataFrame:
         customers = self._with_attributes(request)
         if request.filters.keys() & PAYMENT_FILTERS:
-            return _matching(customers, self._payments(request), "customer_id", distinct=True)
+            return _matching(customers, self._payers(request), "customer_id")
         if request.filters.keys() & PLAN_FILTERS:
             subscriptions = self._in_tiers(self._marts["dim_subscriptions"], request)
             return _matching(customers, subscriptions, "customer_id", distinct=True)
@@ -201,4 +213,9 @@ class Dashboard:
 def _matching(rows: DataFrame, chosen: DataFrame, key: str, distinct: bool = False) -> DataFrame:
     """The rows, whose id comes first, with a `key` that is in `chosen`. Set `distinct` if it repeats there."""
     keys = chosen.select(key).distinct() if distinct else chosen.select(key)
-    return lookup(rows, keys, key, "left_semi", spread_by=rows.columns[0]).select(rows.columns)
+    return lookup(_screened(rows, keys), keys, key, "left_semi", spread_by=rows.columns[0]).select(rows.columns)
+
+
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Where a join to `keys` has to shuffle the rows, drop those that surely have no match first."""
+    return rows if fits_broadcast(keys) or fits_broadcast(rows) else split_by_keys(rows, keys, SCREEN_WORDS)[0]

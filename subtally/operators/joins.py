@@ -104,17 +104,18 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, keys: DataFrame, words: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows that may match `keys` on its columns, and those that surely do not. `rows` is never shuffled.
 
     Keys too many to broadcast are hashed into a bitmap of bounded size. That also lets through about one
-    other key in a thousand for every 270,000 keys given, always with all its rows.
+    other key in a thousand for every 270,000 keys given, always with all its rows. A bitmap of fewer `words`
+    than `BITMAP_WORDS` lets through that many times more.
     """
     if fits_broadcast(keys):
         matched, unmatched = (rows.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
         return matched.select(rows.columns), unmatched.select(rows.columns)
     place = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(place, 6), F.lit(BITMAP_WORDS))
+    word = F.pmod(F.shiftright(place, 6), F.lit(words or BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
     bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
