@@ -1,4 +1,6 @@
-"""Words and shingles of one text as arrays of 64-bit hashes."""
+"""Words and shingles of texts as arrays of 64-bit hashes."""
+
+from collections.abc import Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -13,6 +15,30 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def batch_word_hashes(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The `word_hashes` of all the texts end to end, and each text's number of words.
+
+    Making a Python object of a word costs far more than hashing it. For up to 16 bytes XXH3 is a few multiplications,
+    so those words are hashed as arrays, straight from the texts' bytes.
+    """
+    data = b" ".join([b"", *(text or b"" for text in texts), b" " * 8]).lower()
+    codes = np.frombuffer(data, np.uint8)
+    is_space = (codes == 32) | (codes - 9 <= 4)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    hashes = np.empty(len(starts), np.uint64)
+    for least, most, formula in (1, 3, _xxh3_to_3), (4, 8, _xxh3_to_8), (9, 16, _xxh3_to_16):
+        words = np.flatnonzero((sizes >= least) & (sizes <= most))
+        hashes[words] = formula(codes, starts.take(words), sizes.take(words))
+    words = np.flatnonzero(sizes > 16)
+    spans = zip(starts[words].tolist(), sizes[words].tolist(), strict=True)
+    hashes[words] = np.fromiter((xxh3_64_intdigest(data[at : at + size]) for at, size in spans), np.uint64, len(words))
+
+    text_bounds = np.cumsum([0, *(len(text or b"") + 1 for text in texts)])
+    return hashes, np.diff(np.searchsorted(starts, text_bounds))
+
+
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
     """The sorted hashes of the distinct runs of `width` words. Fewer words than that make one shingle."""
     words = word_hashes(text)
@@ -34,3 +60,43 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     is_first = np.ones(len(values), bool)
     is_first[1:] = values[1:] != values[:-1]
     return is_first.nonzero()[0]
+
+
+def _xxh3_to_3(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    first, middle, last = (_read(codes, starts + offset, 1) for offset in (0, sizes >> 1, sizes - 1))
+    value = (middle << 24 | first << 16 | sizes.astype(np.uint64) << 8 | last) ^ 0x87275A9B
+    value *= 0xC2B2AE3D27D4EB4F
+    value ^= value >> 29
+    value *= 0x165667B19E3779F9
+    return value ^ value >> 32
+
+
+def _xxh3_to_8(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    value = (_read(codes, starts, 4) << 32 | _read(codes, starts + sizes - 4, 4)) ^ 0xC73AB174C5ECD5A2
+    value ^= (value << 49 | value >> 15) ^ (value << 24 | value >> 40)
+    value *= 0x9FB21C651E98DF25
+    value ^= (value >> 35) + sizes.astype(np.uint64)
+    value *= 0x9FB21C651E98DF25
+    return value ^ value >> 28
+
+
+def _xxh3_to_16(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    head = _read(codes, starts, 8) ^ 0x6782737BEA4239B9
+    tail = _read(codes, starts + sizes - 8, 8) ^ 0xAF56BC3B0996523A
+    value = sizes.astype(np.uint64) + head.byteswap() + tail + (head * tail ^ _high_product(head, tail))
+    value ^= value >> 37
+    value *= 0x165667919E3779F9
+    return value ^ value >> 32
+
+
+def _high_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The upper 64 bits of each 128-bit product."""
+    (left_high, left_low), (right_high, right_low) = ((factor >> 32, factor & 0xFFFFFFFF) for factor in (left, right))
+    cross = left_high * right_low + (left_low * right_low >> 32)
+    return left_high * right_high + (cross >> 32) + (left_low * right_high + (cross & 0xFFFFFFFF) >> 32)
+
+
+def _read(codes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The little-endian number of `size` bytes at each of the starts."""
+    numbers = np.ndarray(len(codes) - size + 1, f"<u{size}", codes, strides=1)
+    return numbers[starts].astype(np.uint64, copy=False)

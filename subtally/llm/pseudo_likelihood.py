@@ -7,17 +7,18 @@ counts, so no word is ever "unknown".
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from functools import cached_property
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.hashing import word_hashes
+from subtally.llm.hashing import batch_word_hashes, run_starts
 from subtally.llm.rows import document_key, hash_fraction
-from subtally.llm.tasks import Rows, in_batches, map_rows, map_to_columns
-from subtally.llm.window_network import EDGE, REACH, SYMBOLS, WIDTH, WindowNetwork, initial_parameters
+from subtally.llm.tasks import BATCH_BYTES, Rows, in_batches, map_rows, map_to_columns
+from subtally.llm.window_network import EDGE, REACH, SYMBOLS, WIDTH, WindowNetwork, aligned_copy, initial_parameters
 from subtally.operators.joins import lookup
 from subtally.sources.scratch import pinned
 
@@ -26,8 +27,8 @@ SHARED_SYMBOLS = 256
 AVERAGING_POINTS = (0.03, 0.15, 0.5, 1.0)
 
 _TEXT_BYTES = 2_000_000
-_MINIBATCH = 2_048
 _BLOCK_ROWS = 1_024
+_RANGE_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,11 @@ class Vocabulary:
     symbol_counts: np.ndarray
     n_own: int
 
+    @cached_property
+    def index(self) -> pd.Index:
+        """Finds the ranks of words. A worker builds it once for all its tasks."""
+        return pd.Index(self.words)
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -85,18 +91,20 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(rows: Rows) -> Iterator[tuple]:
         parameters, vocabulary = shared.value
-        network, index, totals = WindowNetwork(parameters), pd.Index(vocabulary.words), vocabulary.symbol_counts
+        network, totals = WindowNetwork(aligned_copy(parameters)), vocabulary.symbol_counts
         log_counts = np.log(np.append(vocabulary.counts, 1))
-        log_totals = np.log(np.maximum(totals + (np.arange(len(totals)) < SHARED_SYMBOLS), 1))
+        log_totals = np.log(totals[:SHARED_SYMBOLS] + 1)
         for batch in in_batches(rows, _text_bytes, _TEXT_BYTES):
-            stream = _Stream([text for text, *_ in batch], index, vocabulary.n_own)
-            terms = log_counts[stream.ranks] - log_totals[stream.symbols[stream.positions]]
-            for at in range(0, len(terms), _MINIBATCH):
-                span = slice(at, at + _MINIBATCH)
-                terms[span] += network.log_probabilities(stream.symbols, stream.positions[span])
-            for (_, document), span in zip(batch, stream.spans, strict=True):
-                rare = stream.words[span][stream.ranks[span] < 0]
-                yield document, span.stop - span.start, terms[span].sum(), rare
+            stream = _Stream([text for text, *_ in batch], vocabulary.index, vocabulary.n_own)
+            terms = network.log_probabilities(stream.symbols, stream.positions)
+            # A word with a symbol of its own has all of that symbol's probability.
+            sharing = stream.sharing
+            terms[sharing] += log_counts[stream.ranks[sharing]] - log_totals[stream.symbols[stream.positions[sharing]]]
+            sums = np.bincount(stream.owners, terms, len(batch)).tolist()
+            absent = sharing[stream.ranks[sharing] < 0]
+            rare, bounds = stream.words[absent], stream.owners[absent].searchsorted(np.arange(len(batch) + 1)).tolist()
+            for at, (_, document) in enumerate(batch):
+                yield document, stream.lengths[at], sums[at], rare[bounds[at] : bounds[at + 1]]
 
     key_type = f"struct<doc_id: {dict(docs.select('doc_id').toDF('id').dtypes)['id']}, text_hash: long>"
     schema = f"document {key_type}, n_tokens long, partial double, rare array<long>"
@@ -119,20 +127,20 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 class _Stream:
     """Texts laid end to end as `symbols`, with edges between them so that no window sees two.
 
-    `words`, their `ranks` in the vocabulary (-1 if absent) and their `positions` among the symbols run in parallel,
-    and `spans` has each text's slice of them.
+    `words`, their `ranks` in the vocabulary (-1 if absent), their `positions` among the symbols and the numbers of
+    their texts (`owners`) run in parallel. `sharing` has the places of the words without a symbol of their own, and
+    `lengths` each text's number of words.
     """
 
     def __init__(self, texts: Sequence[bytes | None], vocabulary: pd.Index, n_own: int):
-        hashes = [word_hashes(text) for text in texts]
-        lengths = [len(words) for words in hashes]
-        self.spans = [slice(end - n, end) for n, end in zip(lengths, np.cumsum(lengths).tolist(), strict=True)]
-        self.words = np.concatenate(hashes).view(np.int64)
+        hashes, self.lengths = batch_word_hashes(texts)
+        self.words, self.owners = hashes.view(np.int64), np.repeat(np.arange(len(texts)), self.lengths)
         self.ranks = vocabulary.get_indexer(self.words)
-        self.positions = np.arange(len(self.words)) + REACH * np.repeat(np.arange(1, len(texts) + 1), lengths)
+        self.positions = np.arange(REACH, REACH + len(self.words)) + REACH * self.owners
         self.symbols = np.full(len(self.words) + REACH * (len(texts) + 1), EDGE, np.int32)
-        has_own = (self.ranks >= 0) & (self.ranks < n_own)
-        self.symbols[self.positions] = np.where(has_own, SHARED_SYMBOLS + self.ranks, self.words & (SHARED_SYMBOLS - 1))
+        self.sharing = np.flatnonzero((self.ranks < 0) | (self.ranks >= n_own))
+        self.symbols[self.positions] = SHARED_SYMBOLS + self.ranks
+        self.symbols[self.positions[self.sharing]] = self.words[self.sharing] & (SHARED_SYMBOLS - 1)
 
 
 def _text_bytes(row: tuple) -> int:
@@ -140,11 +148,37 @@ def _text_bytes(row: tuple) -> int:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(rows: Rows) -> Iterator[Sequence]:
-        for batch in in_batches((word_hashes(text) for (text,) in rows), lambda words: len(words) + 16, 3_000_000):
-            yield np.unique(np.concatenate(batch).view(np.int64), return_counts=True)
+    """The exact (word, count) of every word's hash.
+
+    Most words are rare, so counting within a task leaves many of them. They are shuffled packed by range of hash,
+    which costs a fraction of a row for each.
+    """
 
-    return map_to_columns(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+    def count(rows: Rows) -> Iterator[tuple]:
+        parts = in_batches(rows, _text_bytes, _TEXT_BYTES)
+        hashes = (batch_word_hashes([text for (text,) in part])[0] for part in parts)
+        for batch in in_batches(hashes, lambda words: len(words) + 16, 3_000_000):
+            pairs = np.column_stack(np.unique(np.concatenate(batch).view(np.int64), return_counts=True))
+            ranges = pairs[:, 0] >> (64 - _RANGE_BITS)
+            for start, end in pairwise([*run_starts(ranges).tolist(), len(pairs)]):
+                yield int(ranges[start]), pairs[start:end].tobytes()
+
+    counted = map_rows(texts, count, "range long, pairs binary")
+    gathered = counted.repartition("range").sortWithinPartitions("range")
+    return map_to_columns(gathered, _add_counts, "word long, count long")
+
+
+def _add_counts(ranges: Rows) -> Iterator[Sequence]:
+    """Fold each range's packed pairs into its totals as they come, so memory is bound by one range's distinct words."""
+    for _, versions in groupby(ranges, lambda row: row[0]):
+        words = counts = np.empty(0, np.int64)
+        for batch in in_batches((packed for _, packed in versions), len, BATCH_BYTES):
+            pairs = np.frombuffer(b"".join(batch), np.int64).reshape(-1, 2)
+            words, counts = np.append(words, pairs[:, 0]), np.append(counts, pairs[:, 1])
+            order = words.argsort(kind="stable")
+            starts = run_starts(words[order])
+            words, counts = words[order[starts]], np.add.reduceat(counts[order], starts)
+        yield words, counts
 
 
 def _vocabulary(word_counts: DataFrame, carried_words: int, min_count: int) -> Vocabulary:
@@ -172,16 +206,15 @@ def _train_and_average(texts: DataFrame, vocabulary: Vocabulary, parameters: np.
 
     def train(rows: Rows) -> Iterator[tuple]:
         start, own_words = shared.value
-        network, index, random = WindowNetwork(start.copy()), pd.Index(own_words), np.random.default_rng(0)
+        network, index, random = WindowNetwork(aligned_copy(start)), pd.Index(own_words), np.random.default_rng(0)
         for batch in in_batches(rows, _text_bytes, _TEXT_BYTES):
             stream = _Stream([text for (text,) in batch], index, len(index))
-            positions = random.permutation(stream.positions)
-            for at in range(0, len(positions), _MINIBATCH):
-                network.learn(stream.symbols, positions[at : at + _MINIBATCH], rate)
+            network.learn(stream.symbols, random.permutation(stream.positions), rate)
+        uses = network.uses()
         for first in range(0, len(network.rows), _BLOCK_ROWS):
-            if len(used := first + np.flatnonzero(network.uses[first : first + _BLOCK_ROWS])):
-                changes = network.rows[used] - start.reshape(-1, WIDTH)[used]
-                yield first, network.uses[used].astype(np.float32).tobytes(), *_packed(used - first, changes)
+            if len(used := first + np.flatnonzero(uses[first : first + _BLOCK_ROWS])):
+                changes = network.rows.take(used, axis=0) - start.reshape(-1, WIDTH).take(used, axis=0)
+                yield first, uses[used].astype(np.float32).tobytes(), *_packed(used - first, changes)
 
     layout = "places binary, changes binary"
     blocks = map_rows(texts.coalesce(context.defaultParallelism), train, f"first long, uses binary, {layout}")

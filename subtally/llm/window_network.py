@@ -6,6 +6,8 @@ leaf of its own, and the cost of a prediction grows only with the logarithm of t
 """
 
 from collections.abc import Iterator
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,12 +19,18 @@ EDGE = -1
 # Parameters come in rows of this many: the layers that all symbols use, then one per embedding, then one per fork.
 WIDTH = 8
 
+_MINIBATCH = 2_048
 _HIDDEN = 24
 _OFFSETS = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
-_SHAPES = ((_HIDDEN, 2 * REACH * WIDTH), (GROUPS, _HIDDEN), (GROUPS, GROUPS, _HIDDEN))
-_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
-_DENSE = int(_ENDS[-1])
+_HIDDEN_WEIGHTS = _HIDDEN * 2 * REACH * WIDTH
+_DENSE = _HIDDEN_WEIGHTS + (1 + GROUPS) * GROUPS * _HIDDEN
 _FIRST_EMBEDDING = _DENSE // WIDTH - EDGE
+# Scores do not depend on the size of a batch, and larger ones spread the cost of each call over more positions.
+_SCORING_BATCH = 32_768
+# A step clears the processor's cache, so the indices of this many steps are worked out in one go.
+_STEPS_AHEAD = 8
+_CACHE_LINE = 64
+_ONES = np.ones(max(GROUPS, WIDTH), np.float32)
 
 # The size of the smallest network, which has one symbol per class. Each further symbol adds an embedding and a fork.
 SYMBOLS = CLASSES
@@ -33,121 +41,172 @@ def initial_parameters(symbol_counts: np.ndarray) -> np.ndarray:
     """Parameters under which the network predicts each of `SYMBOLS` or more symbols by its frequency alone."""
     size, random = len(symbol_counts), np.random.default_rng(0)
     parameters, tree = np.zeros(PARAMETERS + 2 * WIDTH * (size - SYMBOLS), np.float32), _Tree(size)
-    rows, (hidden, groups, members) = parameters.reshape(-1, WIDTH), _layers(parameters)
+    rows, (hidden, outputs) = parameters.reshape(-1, WIDTH), _layers(parameters)
     rows[_FIRST_EMBEDDING + EDGE : tree.first_fork] = 0.3 * random.standard_normal((size + 1, WIDTH), np.float32)
     hidden[:] = random.normal(0, hidden.shape[1] ** -0.5, hidden.shape)
     counts = np.bincount(tree.classes, symbol_counts + 0.01).reshape(GROUPS, GROUPS)
-    groups[:, 0] = np.log(counts.sum(axis=1) / counts.sum())
-    members[:, :, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
-    rows[tree.first_fork :, 0] = tree.log_odds(symbol_counts + 0.01)
+    outputs[0, :, 0] = np.log(counts.sum(axis=1) / counts.sum())
+    outputs[1:, :, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    left, right = tree.turn_counts(symbol_counts + 0.01)
+    rows[tree.first_fork :, 0] = np.log(right / left)
     return parameters
 
 
+def aligned_copy(parameters: np.ndarray) -> np.ndarray:
+    """A copy that starts on a line of the processor's cache, so that no row takes two fetches from memory."""
+    room = np.empty(parameters.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(parameters.shape, parameters.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy[:] = parameters
+    return copy
+
+
 class WindowNetwork:
     """The network over the given parameters, which `learn` changes in place. Their number tells that of the symbols.
 
-    Activations have one column per masked position, and the first hidden unit is a constant that carries the biases.
-    Forks read the first `WIDTH` hidden units. `uses` counts the examples that each of the `rows` has learned from.
+    Activations have one row per masked position, and the first hidden unit is a constant that carries the biases.
+    Forks read the first `WIDTH` hidden units. A position costs least when a call is given many minibatches of them.
     """
 
     def __init__(self, parameters: np.ndarray):
         self.parameters, self.rows = parameters, parameters.reshape(-1, WIDTH)
-        self.uses = np.zeros(len(self.rows), np.int64)
         self._tree = _Tree(SYMBOLS + (len(parameters) - PARAMETERS) // (2 * WIDTH))
-        self._hidden, self._groups, self._members = _layers(parameters)
-        (self._mean, self._square), self._steps = np.zeros((2, _DENSE), parameters.dtype), 0
+        self._hidden, outputs = _layers(parameters)
+        self._outputs = list(outputs)
+        (self._sum, self._square_sum), self._steps = np.zeros((2, _DENSE), parameters.dtype), 0
         self._row_square, self._slots = np.zeros(len(self.rows), parameters.dtype), np.zeros(len(self.rows), np.int32)
+        self._times_seen = np.zeros(self._tree.first_fork, np.int64)
+        self._times_masked = np.zeros(len(self._tree.classes), np.int64)
+        # With each row as one item, numpy writes it at once rather than number by number.
+        self._whole_rows = self.rows.view(f"V{WIDTH * parameters.itemsize}")
+
+    def uses(self) -> np.ndarray:
+        """The number of examples that each of the `rows` has learned from."""
+        uses = np.concatenate([self._times_seen, self._tree.turn_counts(self._times_masked).sum(axis=0)])
+        uses[: _DENSE // WIDTH] = self._times_masked.sum()
+        return uses
 
     def log_probabilities(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The natural log probability of the symbol at each position, given its neighbours."""
-        batch = _Batch(symbols, positions, self._tree)
-        _, hidden, logits = self._forward(batch)
-        chosen = logits.ravel()[batch.targets]
-        of_class = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
-        odds = self._forks(batch, hidden)[-1]
-        of_turns = np.minimum(odds, 0) - np.log1p(np.exp(-abs(odds)))
         result = np.empty(len(positions))
-        result[batch.order] = of_class + np.bincount(batch.owners, of_turns, len(positions))
+        with _unshifted_logits():
+            for batch in _batches(symbols, positions, self._tree, _SCORING_BATCH):
+                result[batch.places] = self._score(batch)
         return result
 
     def gradient(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The gradient of the negative sum of `log_probabilities`."""
-        dense, rows, _, of_rows = self._sparse_gradient(symbols, positions)
         gradient = np.zeros_like(self.parameters)
-        gradient[:_DENSE], gradient.reshape(-1, WIDTH)[rows] = dense, of_rows.T
+        with _unshifted_logits():
+            for dense, rows, of_rows in self._sparse_gradients(symbols, positions):
+                gradient[:_DENSE] += dense
+                gradient.reshape(-1, WIDTH)[rows] += of_rows
         return gradient
 
     def learn(self, symbols: np.ndarray, positions: np.ndarray, rate: float) -> None:
-        """Take one step on the positions: of Adam in the layers, of RMSProp in just the embeddings and forks used."""
-        gradient, rows, uses, of_rows = self._sparse_gradient(symbols, positions)
+        """Take a step per minibatch of positions: of Adam in the layers, of RMSProp in just the other rows used."""
+        per_place = np.bincount(positions, minlength=len(symbols))
+        np.add.at(self._times_masked, symbols, per_place)
+        np.add.at(self._times_seen, symbols + _FIRST_EMBEDDING, sum(np.roll(per_place, offset) for offset in _OFFSETS))
+        with _unshifted_logits():
+            for dense, rows, of_rows in self._sparse_gradients(symbols, positions):
+                self._step_rows(rows, of_rows, rate)
+                self._step_layers(dense, rate)
+
+    def _score(self, batch: "_Batch") -> np.ndarray:
+        inputs, weights = batch.split(_pick(self.rows, batch.rows))
+        hidden = self._hidden_layer(inputs)
+        odds = _forks(batch.paths, weights, hidden)[1]
+        terms = batch.paths.sums(np.minimum(odds, 0) - np.log(1 + np.exp(-abs(odds))))
+        for choice in batch.choices:
+            scales, chosen = self._softmax(hidden, choice)[1:]
+            terms += chosen + np.log(scales)
+        return terms
+
+    def _step_rows(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
         # A row's first steps are the largest, which suits rare symbols. The constant damps steps on little evidence.
-        square = 0.99 * self._row_square[rows] + 0.01 / WIDTH * np.einsum("ij,ij->j", of_rows, of_rows)
-        of_rows *= rate / np.sqrt(square + 0.01)
+        square = 0.01 / WIDTH * _row_sums(gradients * gradients) + 0.99 * _pick(self._row_square, rows)
         self._row_square[rows] = square
-        self.rows[rows] = self.rows.take(rows, axis=0) - of_rows.T
-        self.uses[rows] += uses
-        self.uses[: _DENSE // WIDTH] += len(positions)
+        gradients *= _widened(rate / np.sqrt(square + 0.01))
+        moved = np.subtract(_pick(self.rows, rows), gradients, out=gradients)
+        self._whole_rows.put(rows, moved.view(self._whole_rows.dtype), mode="wrap")
 
+    def _step_layers(self, gradient: np.ndarray, rate: float) -> None:
+        """Adam in place. The fading sums are 10 and 100 times its moments, so its epsilon of 0.001 appears as 0.01."""
         self._steps += 1
-        # The tiny constants keep unused parameters' moments out of the slow subnormal range.
-        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
-        self._square += 0.01 * (gradient * gradient + 1e-20 - self._square)
-        rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.parameters[:_DENSE] -= rate * self._mean / (np.sqrt(self._square) + 1e-3)
-
-    def _sparse_gradient(self, symbols: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The layers' gradient, then the other rows that were used, how often, and a column of gradient for each."""
-        batch = _Batch(symbols, positions, self._tree)
-        inputs, hidden, errors = self._forward(batch)
-        np.exp(errors, out=errors)
-        errors *= 1 / errors.sum(axis=1, keepdims=True)
-        errors.ravel()[batch.targets] -= 1
-
-        dense = np.zeros(_DENSE, hidden.dtype)
-        of_hidden, of_groups, of_members = _layers(dense)
-        of_groups[:] = errors[0] @ hidden.T
-        back = self._groups.T @ errors[0]
-        for group, span in batch.spans():
-            of_members[group] = errors[1, :, span] @ hidden[:, span].T
-            back[:, span] += self._members[group].T @ errors[1, :, span]
-        weights, features, odds = self._forks(batch, hidden)
-        misses = batch.turns * (np.tanh(odds / 2) - 1) / 2
-        for unit in range(1, WIDTH):
-            back[unit] += np.bincount(batch.owners, weights[:, unit] * misses, len(positions))
-        back *= 1 - hidden * hidden
-        of_hidden[:] = back @ inputs
-
-        of_inputs = (self._hidden.T @ back).reshape(len(_OFFSETS), WIDTH, -1)
-        rows, places = self._distinct(np.concatenate([*batch.neighbours.T, batch.forks]))
-        of_rows = np.empty((WIDTH, len(rows)), hidden.dtype)
-        for unit in range(WIDTH):
-            values = np.concatenate([*of_inputs[:, unit], features[:, unit] * misses], dtype=np.float64)
-            of_rows[unit] = np.bincount(places, values)
-        return dense, rows, np.bincount(places), of_rows
-
-    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows and each row's place among them, found without sorting."""
-        self._slots[rows] = places = np.arange(len(rows), dtype=np.int32)
-        distinct = rows.compress(self._slots.take(rows) == places)
-        self._slots[distinct] = places[: len(distinct)]
-        return distinct, self._slots.take(rows).astype(np.intp)
-
-    def _forks(self, batch: "_Batch", hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork above a true symbol: its weights, the hidden units it reads, and the true turn's log odds."""
-        weights, features = self.rows.take(batch.forks, axis=0), hidden[:WIDTH].T.take(batch.owners, axis=0)
-        return weights, features, np.einsum("ij,ij->i", weights, features) * batch.turns
-
-    def _forward(self, batch: "_Batch") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the hidden layer, and the logits of the groups and of the true group's members."""
-        inputs = self.rows.take(batch.neighbours, axis=0).reshape(len(batch.order), -1)
-        hidden = np.tanh(self._hidden @ inputs.T)
-        hidden[0] = 1
-        logits = np.empty((2, GROUPS, len(batch.order)), hidden.dtype)
-        np.matmul(self._groups, hidden, out=logits[0])
-        for group, span in batch.spans():
-            np.matmul(self._members[group], hidden[:, span], out=logits[1, :, span])
-        logits -= logits.max(axis=1, keepdims=True)
-        return inputs, hidden, logits
+        # The tiny constant keeps unused parameters' sums out of the slow subnormal range.
+        gradient += 1e-18
+        self._sum *= 0.9
+        self._sum += gradient
+        self._square_sum *= 0.99
+        self._square_sum += np.multiply(gradient, gradient, out=gradient)
+        step = np.sqrt(self._square_sum, out=gradient)
+        step += 0.01
+        np.divide(self._sum, step, out=step)
+        step *= rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.parameters[:_DENSE] -= step
+
+    def _sparse_gradients(self, symbols: np.ndarray, positions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each minibatch: the layers' gradient, then the other rows that were used, and the gradient of each.
+
+        Each is computed only when it is asked for, from the parameters as they are then.
+        """
+        batches = _batches(symbols, positions, self._tree, _MINIBATCH)
+        while ahead := [(batch, _Repeats(batch.rows, self._slots)) for batch in islice(batches, _STEPS_AHEAD)]:
+            for batch, repeats in ahead:
+                dense, of_rows = self._backward(batch)
+                of_rows = repeats.merge(of_rows)
+                yield dense, repeats.distinct, of_rows
+
+    def _backward(self, batch: "_Batch") -> tuple[np.ndarray, np.ndarray]:
+        """The layers' gradient, and one for each of the batch's `rows`."""
+        # The rows' copies are overwritten by their gradients, which keeps more of a step in the processor's cache.
+        copies = _pick(self.rows, batch.rows)
+        inputs, weights = batch.split(copies)
+        hidden, dense = self._hidden_layer(inputs), np.zeros(_DENSE, copies.dtype)
+        of_hidden, of_outputs = _layers(dense)
+        from_forks = _back_through_forks(batch.paths, weights, hidden)
+        back, from_members = (self._back_through_softmax(hidden, choice, of_outputs) for choice in batch.choices)
+        back += from_members
+        back[:, :WIDTH] += from_forks
+        back *= np.subtract(1, np.multiply(hidden, hidden, out=hidden), out=hidden)
+        back.T.dot(inputs, out=of_hidden)
+        back.dot(self._hidden, out=inputs)
+        return dense, copies
+
+    def _hidden_layer(self, inputs: np.ndarray) -> np.ndarray:
+        hidden = inputs.dot(self._hidden.T)
+        np.tanh(hidden, out=hidden)
+        hidden[:, 0] = 1
+        return hidden
+
+    def _softmax(self, hidden: np.ndarray, choice: "_Choice", shifted: bool = False) -> tuple[np.ndarray, ...]:
+        """For each position: its logits' exponentials, the scale that normalises them, and the true option's logit.
+
+        Shifting logits by their maximum is slow, so it is done only if a total nears the limits of floating point.
+        """
+        logits = np.empty((len(hidden), GROUPS), hidden.dtype)
+        for layer, span in choice.spans:
+            hidden[span].dot(self._outputs[layer].T, out=logits[span])
+        if shifted:
+            logits -= logits.max(axis=1, keepdims=True)
+        chosen = _pick(logits.ravel(), choice.targets)
+        totals = _row_sums(np.exp(logits, out=logits))
+        scales = 1 / totals
+        if shifted or totals.dot(totals) + scales.dot(scales) < 1e36:
+            return logits, scales, chosen
+        return self._softmax(hidden, choice, shifted=True)
+
+    def _back_through_softmax(self, hidden: np.ndarray, choice: "_Choice", of_outputs: np.ndarray) -> np.ndarray:
+        """The gradient of the hidden units from one choice. That of its layers is written to `of_outputs`."""
+        errors, scales, _ = self._softmax(hidden, choice)
+        errors *= scales[:, None]
+        errors.put(choice.targets, _pick(errors.ravel(), choice.targets) - 1)
+        back = np.empty_like(hidden)
+        for layer, span in choice.spans:
+            of_logits = errors[span]
+            of_logits.T.dot(hidden[span], out=of_outputs[layer])
+            of_logits.dot(self._outputs[layer], out=back[span])
+        return back
 
 
 class _Tree:
@@ -162,45 +221,159 @@ class _Tree:
         sizes = np.diff(forks_before) + 1
         self.first_fork = _FIRST_EMBEDDING + symbols
         self.classes = np.repeat(np.arange(CLASSES, dtype=np.int16), sizes)
-        self._to_leaf = 2 * sizes - np.cumsum(sizes)
+        self._to_leaf = (2 * sizes - np.cumsum(sizes)).astype(np.int32)
         self._to_row = self.first_fork + forks_before[:-1] - 1
 
-    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each fork above each symbol: the place in `symbols`, the fork's row, and the turn there, -1 or 1."""
-        classes = self.classes[symbols]
-        leaves = symbols + self._to_leaf[classes]
-        depths = np.frexp(leaves)[1] - 1
-        owners = np.repeat(np.arange(len(symbols)), depths)
-        below = leaves[owners] >> (np.arange(len(owners)) - (np.cumsum(depths) - depths)[owners])
-        return owners, self._to_row[classes][owners] + (below >> 1), (below & 1).astype(np.float32) * 2 - 1
-
-    def log_odds(self, counts: np.ndarray) -> np.ndarray:
-        """The log odds of turn 1 at each fork, if symbols occur as often as `counts` says."""
-        sides = np.zeros((len(counts) - CLASSES, 2))
-        for symbols in np.array_split(np.arange(len(counts)), len(counts) // 16_384 + 1):
-            owners, forks, turns = self.paths(symbols)
-            np.add.at(sides.ravel(), 2 * (forks - self.first_fork) + (turns > 0), counts[symbols][owners])
-        return np.log(sides[:, 1] / sides[:, 0])
-
-
-class _Batch:
-    """Masked positions sorted by the class of their symbol, so that each group takes one matrix product."""
-
-    def __init__(self, symbols: np.ndarray, positions: np.ndarray, tree: _Tree):
-        classes = tree.classes[symbols[positions]]
-        self.order = np.argsort(classes, kind="stable")
-        positions, size = positions[self.order], len(positions)
-        self.neighbours = symbols[positions[:, None] + _OFFSETS].astype(np.intp) + _FIRST_EMBEDDING
-        self.owners, self.forks, self.turns = tree.paths(symbols[positions])
-        groups, members = np.divmod(classes[self.order].astype(np.intp), GROUPS)
-        self.targets = np.array([groups, GROUPS + members]) * size + np.arange(size)
-        self._bounds = np.searchsorted(groups, np.arange(GROUPS + 1)).tolist()
-
-    def spans(self) -> Iterator[tuple[int, slice]]:
-        for group in range(GROUPS):
-            if self._bounds[group] < self._bounds[group + 1]:
-                yield group, slice(self._bounds[group], self._bounds[group + 1])
-
-
-def _layers(parameters: np.ndarray) -> list[np.ndarray]:
-    return [part.reshape(shape) for part, shape in zip(np.split(parameters, _ENDS)[:-1], _SHAPES, strict=True)]
+    def class_order(self, symbols: np.ndarray, run: int) -> np.ndarray:
+        """The order that sorts each `run` of consecutive symbols by class."""
+        classes, order = self.classes.take(symbols), np.empty(len(symbols), np.intp)
+        for at in range(0, len(symbols), run):
+            order[at : at + run] = at + classes[at : at + run].argsort(kind="stable")
+        return order
+
+    def locate(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each symbol: its class, its place and depth in that heap, and the row from which the heap counts."""
+        classes = self.classes.take(symbols)
+        leaves = symbols + _pick(self._to_leaf, classes)
+        return classes, leaves, np.frexp(leaves)[1].astype(np.int8) - 1, _pick(self._to_row, classes)
+
+    def turn_counts(self, counts: np.ndarray) -> np.ndarray:
+        """How often each fork is left by turn -1, and how often by turn 1, if symbols occur as `counts` says."""
+        sides = []
+        for members in np.split(counts, np.flatnonzero(np.diff(self.classes)) + 1):
+            heap, end = np.concatenate([np.zeros_like(members), members]), len(members)
+            while end > 1:
+                start = (end + 1) // 2
+                heap[start:end] = heap[2 * start : 2 * end : 2] + heap[2 * start + 1 : 2 * end : 2]
+                end = start
+            sides.append(heap[2:])
+        return np.concatenate(sides).reshape(-1, 2).T
+
+
+class _Paths:
+    """For each fork above each of some leaves: the leaf's place (`owners`), the fork's row, and the turn, -1 or 1.
+
+    Forks are listed level by level from the leaves up, the longest paths first. So the paths that reach a level are
+    always the first ones, and sums along them are sums of plain slices.
+    """
+
+    def __init__(self, leaves: np.ndarray, depths: np.ndarray, heap_rows: np.ndarray):
+        order = (-depths).argsort(kind="stable")
+        levels = np.arange(int(depths[order[0]]) + 1, dtype=np.int8)
+        widths = (-_pick(depths, order)).searchsorted(-levels)
+        self._widths, self._ranks = widths.tolist(), np.empty_like(order)
+        self._ranks[order] = np.arange(len(order))
+        self.owners = np.concatenate([order[:width] for width in self._widths])
+        below = _pick(leaves, self.owners) >> levels.astype(leaves.dtype).repeat(widths)
+        self.forks = _pick(heap_rows, self.owners) + (below >> 1)
+        self.turns = (below & 1).astype(np.float32) * 2 - 1
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each leaf, the sum of the values at its forks."""
+        sums, start = np.zeros((len(self._ranks), *values.shape[1:]), values.dtype), 0
+        for width in self._widths[:-1]:
+            sums[:width] += values[start : start + width]
+            start += width
+        return _pick(sums, self._ranks)
+
+
+class _Repeats:
+    """The `distinct` ones of some rows, found without sorting by way of a scratch table with a slot for every row.
+
+    Most rows come once and need no adding. Each of the others has one leading place, to which the rest are added.
+    """
+
+    def __init__(self, rows: np.ndarray, slots: np.ndarray):
+        slots[rows] = places = np.arange(len(rows), dtype=slots.dtype)
+        leaders = _pick(slots, rows)
+        self._kept, self._others = np.flatnonzero(leaders == places), np.flatnonzero(leaders != places)
+        self.distinct, self._leaders = _pick(rows, self._kept), _pick(leaders, self._others).astype(np.intp)
+
+    def merge(self, gradients: np.ndarray) -> np.ndarray:
+        """The sum of each distinct row's `gradients`, which are overwritten."""
+        # Seen as complex numbers, two units are added at a time.
+        pairs = gradients.view(f"c{2 * gradients.itemsize}")
+        others = _pick(pairs, self._others)
+        for pair in range(WIDTH // 2):
+            np.add.at(pairs[:, pair], self._leaders, others[:, pair])
+        return _pick(gradients, self._kept)
+
+
+class _Choice(NamedTuple):
+    """A softmax over a batch: the output layer for each span of positions, and the true options among all logits."""
+
+    spans: list[tuple[int, slice]]
+    targets: np.ndarray
+
+
+class _Batch(NamedTuple):
+    """The masked positions at some `places`. `rows` has the embeddings of each one's neighbours, then all forks."""
+
+    places: np.ndarray
+    rows: np.ndarray
+    paths: _Paths
+    choices: tuple[_Choice, _Choice]
+
+    def split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two views of values that run parallel to `rows`: each position's neighbours side by side, and the forks."""
+        first_fork = len(self.rows) - len(self.paths.forks)
+        return values[:first_fork].reshape(-1, len(_OFFSETS) * WIDTH), values[first_fork:]
+
+
+def _batches(symbols: np.ndarray, positions: np.ndarray, tree: _Tree, size: int) -> Iterator[_Batch]:
+    """Batches of `size` consecutive positions, each sorted by class so that a group takes one matrix product."""
+    order = tree.class_order(symbols.take(positions), size)
+    starts, embeddings = _pick(positions, order) - REACH, symbols + _FIRST_EMBEDDING
+    neighbours = np.stack([_pick(embeddings[REACH + offset :], starts) for offset in _OFFSETS], axis=1)
+    classes, *in_heaps = tree.locate(_pick(symbols[REACH:], starts))
+    groups, members = np.divmod(classes, GROUPS)
+    first_logits, every_group = GROUPS * np.arange(size), np.arange(GROUPS + 1, dtype=groups.dtype)
+    for at in range(0, len(positions), size):
+        span, first = slice(at, at + size), first_logits[: len(positions) - at]
+        paths = _Paths(*(column[span] for column in in_heaps))
+        bounds = pairwise(groups[span].searchsorted(every_group).tolist())
+        by_group = [(layer, slice(start, end)) for layer, (start, end) in enumerate(bounds, 1) if start < end]
+        choices = _Choice([(0, slice(None))], first + groups[span]), _Choice(by_group, first + members[span])
+        yield _Batch(order[span], np.concatenate([neighbours[span].ravel(), paths.forks]), paths, choices)
+
+
+def _unshifted_logits() -> np.errstate:
+    """A softmax that leaves the range of floating point is worked out again, so numpy need not warn of it."""
+    return np.errstate(over="ignore", divide="ignore")
+
+
+def _forks(paths: _Paths, weights: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each fork above a true symbol: the hidden units it reads, and the true turn's log odds."""
+    features = _pick(hidden.reshape(-1, WIDTH), paths.owners * (_HIDDEN // WIDTH))
+    return features, _row_sums(weights * features) * paths.turns
+
+
+def _back_through_forks(paths: _Paths, weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """The gradient of the hidden units that forks read. The forks' `weights` are overwritten by their own gradients."""
+    features, odds = _forks(paths, weights, hidden)
+    misses = _widened(paths.turns * (np.tanh(odds * 0.5) - 1) * 0.5)
+    weights *= misses
+    back = paths.sums(weights)
+    np.multiply(features, misses, out=weights)
+    return back
+
+
+def _layers(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden layer, and the output layers: one to choose the group, then one per group to choose its class."""
+    hidden, outputs = parameters[:_HIDDEN_WEIGHTS], parameters[_HIDDEN_WEIGHTS:_DENSE]
+    return hidden.reshape(_HIDDEN, -1), outputs.reshape(-1, GROUPS, _HIDDEN)
+
+
+def _widened(factors: np.ndarray) -> np.ndarray:
+    """Each factor as a whole row. Rows are too short for broadcasting to be quick."""
+    return factors.repeat(WIDTH).reshape(-1, WIDTH)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of each row. On short rows a product with ones is much quicker than `sum`."""
+    return values.dot(_ONES[: values.shape[1]])
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`values[places]` for places that are known to be in range, by numpy's quickest loop."""
+    return values.take(places, axis=0, mode="wrap")

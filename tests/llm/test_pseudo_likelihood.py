@@ -1,13 +1,16 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from subtally.llm import window_network
+from subtally.llm import hashing, pseudo_likelihood, window_network
 from subtally.llm.hashing import word_hashes
 from subtally.llm.pseudo_likelihood import SHARED_SYMBOLS, score_pseudo_likelihood, train_masked_model
 from subtally.llm.window_network import PARAMETERS, SYMBOLS, WindowNetwork
+from tests.costs import stages_of
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -112,3 +115,69 @@ def test_an_empty_corpus_makes_all_symbols_equally_likely(spark):
     assert rows_of(score_pseudo_likelihood(documents(spark, []), blank)) == []
     (row,) = score_pseudo_likelihood(documents(spark, [(1, "two words")]), blank).collect()
     assert row.pseudo_perplexity == pytest.approx(SYMBOLS, rel=1e-4)
+
+
+def test_words_are_counted_exactly_without_shuffling_a_row_for_each(spark):
+    texts = [" ".join(f"w{word}" for word in range(1_000 * n, 1_000 * n + 1_500)) + " the The" for n in range(300)]
+    with stages_of(spark) as stages:
+        learned = train_masked_model(documents(spark, enumerate([*texts, None, ""])).coalesce(4))
+    expected = Counter(word_hashes(" ".join(texts).encode()).view(np.int64).tolist())
+    assert sorted(learned.word_counts.collect()) == sorted(expected.items())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(expected) / 10
+
+
+def test_a_range_with_more_counts_than_fit_in_one_batch_is_added_up_whole():
+    words = np.arange(100_000)
+    versions = [(0, np.column_stack([words + shift, words * 0 + 2**31]).tobytes()) for shift in range(8)]
+    ((found, counts),) = pseudo_likelihood._add_counts(iter(versions))
+    assert np.array_equal(found, np.arange(100_007))
+    assert np.array_equal(counts, 2**31 * np.convolve(np.ones(100_000, int), np.ones(8, int)))
+
+
+def test_only_long_words_are_hashed_one_at_a_time(monkeypatch):
+    singly, long = [], b"incomprehensibilities"
+    monkeypatch.setattr(hashing, "xxh3_64_intdigest", lambda word: singly.append(word) or 0)
+    stream = pseudo_likelihood._Stream([b"a fair ordinary characterisation", long], pd.Index([1]), 1)
+    assert len(stream.words) == 5 and singly == [long]
+
+
+def test_hashing_texts_together_gives_each_its_own_words():
+    chance = random.Random(8)
+    # Arbitrary bytes made up for the test: words of every length, and every byte as a possible separator.
+    texts = [chance.randbytes(size) for size in range(300) for _ in range(20)]
+    texts += [None, b"", b" \t\r\n", "Öl\u00a0UND Ärger ".encode(), *(b"A%cz" % byte for byte in range(256))]
+    for batch in texts, [], [None], [b"a"]:
+        hashes, lengths = hashing.batch_word_hashes(batch)
+        assert lengths.tolist() == [len(word_hashes(text)) for text in batch]
+        assert hashes.tolist() == [word for text in batch for word in word_hashes(text).tolist()]
+
+
+def test_learning_many_minibatches_at_once_takes_the_same_steps_and_counts_every_use():
+    chance = np.random.default_rng(3)
+    start = window_network.initial_parameters(chance.integers(1, 100, 9_000))
+    symbols, positions = chance.integers(0, 9_000, 25_004), chance.permutation(25_000) + 2
+    together, apart = WindowNetwork(start.copy()), WindowNetwork(start.copy())
+    together.learn(symbols, positions, 0.01)
+    for at in range(0, len(positions), 2_048):
+        apart.learn(symbols, positions[at : at + 2_048], 0.01)
+    assert np.allclose(together.parameters, apart.parameters, rtol=0, atol=1e-6)
+
+    counting = WindowNetwork(chance.normal(0, 0.3, len(start)))
+    symbols, positions = np.array([window_network.EDGE, *range(8_999, 0, -173)]), np.array([*range(2, 50), 7])
+    counting.learn(symbols, positions, 0)
+    gradients = (counting.gradient(symbols, np.array([at])).reshape(counting.rows.shape) for at in positions)
+    expected = sum(gradient.any(axis=1) for gradient in gradients)
+    expected[: PARAMETERS // window_network.WIDTH - SYMBOLS - 1] = len(positions)
+    assert np.array_equal(counting.uses(), expected)
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("shift", [-200, -95, 60, 200])
+def test_logits_beyond_the_range_of_the_exponential_change_nothing(shift):
+    chance = np.random.default_rng(4)
+    plain = WindowNetwork(chance.normal(0, 0.3, PARAMETERS).astype(np.float32))
+    extreme = WindowNetwork(plain.parameters.copy())
+    window_network._layers(extreme.parameters)[-1][:, :, 0] += shift
+    windows = chance.integers(0, SYMBOLS, 60), np.arange(2, 58)
+    assert np.allclose(extreme.log_probabilities(*windows), plain.log_probabilities(*windows), rtol=0, atol=1e-3)
+    assert np.allclose(extreme.gradient(*windows), plain.gradient(*windows), rtol=0, atol=1e-3)
